@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgercast.functions.countries import by_country
 from ledgercast.functions.dates import compact_day
 from ledgercast.functions.missing import total_or_null
 from ledgercast.operators.columns import stack
-from ledgercast.operators.indicators import by_country
 from ledgercast.operators.panel import has_codes
 from ledgercast.schema import CODES, TARGET_CAPTIONS, TARGETS
 

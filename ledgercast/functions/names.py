@@ -1,6 +1,5 @@
 """Names derived from other names: columns from captions, tables and outputs from file paths."""
 
-import hashlib
 import re
 from collections.abc import Iterable
 
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 PATH_SEGMENTS = ("country", "report_type", "file_name")
 CLEAN_TABLE_PREFIX = "pl_data_"
-REPORTING_COUNTRIES = ("US", "CAN", "MEX", "Brazil")
 
 # Captions whose signs can't stay in a column name, after lower-casing and replacing blanks.
 CAPTION_RENAMES = {
@@ -26,18 +24,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_one_of(name: str, values: Iterable[str]) -> Column:
-    """``isin`` for long lists of text: one parsed expression, in which hex literals need no escaping."""
-    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
-    return F.expr(f"{quoted(name)} IN ({literals})" if literals else "false")
+def text_literal(value: str) -> str:
+    """Any text as an SQL literal. Unusual characters go as hex, which no parser setting can misread."""
+    return f"'{value}'" if re.fullmatch(r"[\w .#/-]*", value) else f"string(X'{value.encode().hex()}')"
 
 
-def country_slug(country: str) -> str:
-    """A country as part of a table or model name. Spellings that differ only in case or signs stay apart."""
-    if country in REPORTING_COUNTRIES:
-        return country.lower()
-    digest = hashlib.sha256(country.encode()).hexdigest()[:8]
-    return f"{re.sub('[^a-z0-9]', '', country.lower())[:24]}{digest}"
+def is_one_of(expression: str, values: Iterable[str]) -> str:
+    """An SQL condition like ``isin``, for lists of text that are too long to pass to the JVM one by one."""
+    literals = ", ".join(map(text_literal, values))
+    return f"{expression} IN ({literals})" if literals else "false"
 
 
 def path_segments(path: Column) -> dict[str, Column]:

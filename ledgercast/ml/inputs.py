@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 from ledgercast.operators.indicators import DUMMY_COLUMNS, Encoding, with_dummies
 from ledgercast.operators.panel import RUN_DATE, before_cutoff
 from ledgercast.operators.series import labels_per_target, with_year_ago_ratios
-from ledgercast.schema import COSTS, MEASURES, NUMERIC_INPUTS, PANEL_KEY, QUANTITIES, RATIOS, TARGETS, TREND_MEASURES
+from ledgercast.schema import (
+    COSTS,
+    LABEL_COLUMNS,
+    MEASURES,
+    NUMERIC_INPUTS,
+    PANEL_KEY,
+    QUANTITIES,
+    RATIOS,
+    TARGETS,
+    TREND_MEASURES,
+)
 
 
 @dataclass(frozen=True)
@@ -51,7 +61,9 @@ def feature_table(
     The cut at the training date comes last, so that labels may lie beyond it.
     """
     rows = with_dummies(with_model_inputs(panel), encoding)
-    return labels_per_target(rows, targets, [*PANEL_KEY, *NUMERIC_INPUTS, *DUMMY_COLUMNS]).where(before_cutoff(run_date))
+    inputs = [*NUMERIC_INPUTS, *DUMMY_COLUMNS]
+    labelled = labels_per_target(rows, targets, [*PANEL_KEY, *inputs]).where(before_cutoff(run_date))
+    return labelled.selectExpr(*PANEL_KEY, "target_name", *inputs, *LABEL_COLUMNS)
 
 
 def as_matrix(arrays: pa.ListArray) -> np.ndarray:

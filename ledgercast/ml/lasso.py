@@ -4,14 +4,15 @@ Squared error depends on the rows only through their means and cross-products. S
 and every model, penalty and cross-validation fold is then solved exactly from a matrix of about 50 by 50.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
+from ledgercast.ml.blocks import Examples
 from ledgercast.ml.settings import Slot
-from ledgercast.ml.training_set import Examples, TrainingSet
+from ledgercast.ml.training_set import TrainingSet
 
 PENALTY = 0.8
 FOLDS = 5
@@ -35,24 +36,21 @@ class LinearPredictor(NamedTuple):
         return self.intercept + (scaled * self.weights).sum(axis=1)
 
 
-def fit_lasso(
-    data: TrainingSet, slots: Collection[Slot], penalty: float = PENALTY, range_scaled: bool = False
-) -> dict[Slot, LinearPredictor]:
+def fit_lasso(data: TrainingSet, penalty: float = PENALTY) -> dict[Slot, LinearPredictor]:
     """Minimise half the mean squared error on the training rows plus ``penalty`` times the weights' L1 norm.
 
-    The intercept is free. With ``range_scaled``, each input is first mapped to 0..1 over those rows.
+    The intercept is free. If the settings ask for it, each input is first mapped to 0..1 over those rows.
     """
-    groups, targets = dict.fromkeys((slot.country, slot.horizon) for slot in slots), data.settings.targets
+    targets, range_scaled = data.settings.targets, data.settings.range_scaled
 
     def summarize(examples: Examples) -> Iterator[tuple]:
-        if (examples.country, examples.horizon) in groups:
-            yield (examples.country, examples.horizon), moments_of(_inputs_and_labels(examples)[~examples.is_test])
+        yield examples.group, moments_of(_inputs_and_labels(examples)[~examples.is_test])
 
     def solve_targets(_, moments: dict) -> list[tuple]:
         return [tuple(model) for model in solve_lasso(moments, len(targets), penalty, range_scaled)]
 
-    solved = data.aggregate(groups, summarize, merge_moments, solve_targets)
-    return {slot: LinearPredictor(*solved[slot.country, slot.horizon][targets.index(slot.target)]) for slot in slots}
+    solved = data.blocks.aggregate(data.sizes, summarize, merge_moments, solve_targets)
+    return {slot: LinearPredictor(*solved[slot.group][targets.index(slot.target)]) for slot in data.slots}
 
 
 def cross_validate(data: TrainingSet, penalties: Sequence[float], folds: int = FOLDS) -> dict[Slot, list[float]]:
@@ -60,14 +58,13 @@ def cross_validate(data: TrainingSet, penalties: Sequence[float], folds: int = F
 
     All labelled rows take part, dealt out evenly over the folds. Slots with fewer rows than folds are left out.
     """
-    groups = dict.fromkeys(group for group, size in data.sizes.items() if size.n_rows >= folds)
+    groups = [group for group, size in data.sizes.items() if size.n_rows >= folds]
     targets = data.settings.targets
 
     def summarize(examples: Examples) -> Iterator[tuple]:
-        if (examples.country, examples.horizon) in groups:
+        if examples.group in groups:
             rows = _inputs_and_labels(examples)
-            dealt = [moments_of(rows[(fold + examples.block) % folds :: folds]) for fold in range(folds)]
-            yield (examples.country, examples.horizon), dealt
+            yield examples.group, [moments_of(rows[(fold + examples.block) % folds :: folds]) for fold in range(folds)]
 
     def errors(_, by_fold: list[dict]) -> np.ndarray:
         squared = np.zeros((len(targets), len(penalties)))
@@ -78,12 +75,8 @@ def cross_validate(data: TrainingSet, penalties: Sequence[float], folds: int = F
                     squared[target, column] += _squared_error(held_out, model, target)
         return np.sqrt(squared / sum(moments["count"] for moments in by_fold))
 
-    scored = data.aggregate(groups, summarize, lambda left, right: list(map(merge_moments, left, right)), errors)
-    return {
-        Slot(country, target, horizon): row.tolist()
-        for (country, horizon), table in scored.items()
-        for target, row in zip(targets, table)
-    }
+    scored = data.blocks.aggregate(groups, summarize, lambda *sides: list(map(merge_moments, *sides)), errors)
+    return {group.slot(name): row.tolist() for group in groups for name, row in zip(targets, scored[group])}
 
 
 def moments_of(rows: np.ndarray) -> dict:

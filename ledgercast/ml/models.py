@@ -41,15 +41,15 @@ def fit_family(data: TrainingSet, family: str) -> list[Model]:
         return Model(name, family, slot, data.layouts[slot.country], predictor, best_round)
 
     if family not in BOOSTED_FAMILIES:
-        return [model(*fit) for fit in fit_lasso(data, data.slots, range_scaled=data.settings.range_scaled).items()]
+        return [model(*fit) for fit in fit_lasso(data).items()]
     boosting = BOOSTED_FAMILIES[family]
-    fits = fit_boosted(data, data.slots, boosting)
+    fits = fit_boosted(data.blocks, data.slots, boosting)
     return [model(slot, fit.forest, fit.best_round if boosting.patience else None) for slot, fit in fits.items()]
 
 
 def fit_families(data: TrainingSet, families: Sequence[str]) -> Iterator[tuple[str, list[Model]]]:
     """Fit families as concurrent Spark jobs, which fill each other's pauses, and yield each when it is done."""
-    fit = inheritable_thread_target(data.blocks.sparkSession)(lambda family: (family, fit_family(data, family)))
+    fit = inheritable_thread_target(data.rows.sparkSession)(lambda family: (family, fit_family(data, family)))
     with ThreadPoolExecutor() as pool:
         for finished in as_completed([pool.submit(fit, family) for family in families]):
             yield finished.result()

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from ledgercast.functions.countries import by_country
 from ledgercast.ml.inputs import as_matrix, with_model_inputs
 from ledgercast.ml.models import Model, predict
-from ledgercast.operators.indicators import by_country
 from ledgercast.schema import FORECAST_COLUMNS, FORECAST_ORIGIN, HORIZONS, MODEL_FAMILIES, SERIES, TARGETS
 
 # Earlier months serve only as history for the year-ago values.

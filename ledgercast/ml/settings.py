@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from ledgercast.functions.names import country_slug
+from ledgercast.functions.countries import country_slug
 from ledgercast.operators.indicators import STANDARD_LIST
 from ledgercast.operators.panel import RUN_DATE
 from ledgercast.operators.splitting import SEED, TEST_SHARE
@@ -18,6 +18,20 @@ class Slot(NamedTuple):
     target: str
     horizon: int
 
+    @property
+    def group(self) -> "Group":
+        return Group(self.country, self.horizon)
+
+
+class Group(NamedTuple):
+    """The slots that share their rows and their hold-out: all targets at one horizon."""
+
+    country: str | None
+    horizon: int
+
+    def slot(self, target: str) -> Slot:
+        return Slot(self.country, target, self.horizon)
+
 
 @dataclass(frozen=True)
 class TrainingSettings:

@@ -1,273 +1,95 @@
-"""The training rows of all models, spread over the cluster in blocks of bounded size.
-
-A run fits hundreds of models on the same inputs. Fitting them one after the other would read the rows
-hundreds of times over, so here every pass serves all models at once: each task sums up its block for each
-model, Spark shuffles and merges those summaries by model, and only fitted parameters return to the caller.
-
-Rows go to blocks by a hash of their key. That makes each block a fair draw of the rows however skewed the
-customers are, and makes the models independent of how the input was ordered or partitioned.
-"""
+"""From a panel to the inputs, labels and hold-out of all models of a run."""
 
 import math
-import pickle
-from collections.abc import Callable, Collection, Hashable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import groupby
+from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.ml.inputs import InputLayout, as_matrix, measures_needed, with_model_inputs
-from ledgercast.ml.settings import Slot, TrainingSettings
+from ledgercast.functions.countries import by_country
+from ledgercast.ml.blocks import Blocks
+from ledgercast.ml.inputs import InputLayout, measures_needed, with_model_inputs
+from ledgercast.ml.settings import Group, Slot, TrainingSettings
 from ledgercast.operators.bounded import MAX_COUNTRIES, collect_at_most
-from ledgercast.operators.indicators import CodeLists, by_country, fit_country_encodings, fit_encoding
+from ledgercast.operators.indicators import CodeLists, fit_country_encodings, fit_encoding
 from ledgercast.operators.panel import before_cutoff
 from ledgercast.operators.series import with_values_ahead
-from ledgercast.operators.splitting import is_held_out, row_hash, split_labelled_rows
+from ledgercast.operators.splitting import is_held_out, with_draw
 from ledgercast.schema import HORIZONS, PANEL_KEY
-from ledgercast.sources.storage import checkpointed, work_folder
+from ledgercast.sources.storage import checkpointed
 
 ROWS_PER_BLOCK = 65_536
 MIN_BLOCKS = 2
-# No task merges the summaries of more blocks than this for one model; more blocks add a level of merging.
-MERGE_FAN_IN = 256
-_BLOCK_FIELDS = "country string, block int, horizons array<int>, arrays binary"
-_RESULT_FIELDS = "key int, block int, value binary"
-
-
-@dataclass(frozen=True)
-class Examples:
-    """The rows of one block that have labels at one horizon, in a fixed random order."""
-
-    country: str | None
-    horizon: int
-    block: int
-    inputs: np.ndarray
-    labels: dict[Slot, np.ndarray]
-    is_test: np.ndarray
 
 
 class Size(NamedTuple):
-    """The labelled rows at one horizon, and how many of them are held out."""
+    """The labelled rows of a group, and how many of them are held out."""
 
     n_rows: int
     n_test: int
 
 
-Work = Callable[[Examples], Iterable[tuple[Hashable, object]]]
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has the panel key, ``inputs``, ``labels`` and ``held_out``; ``blocks`` has them packed."""
+    """``rows`` has the panel key and the arrays ``inputs``, ``labels`` and ``held_out``; ``blocks`` packs them."""
 
     settings: TrainingSettings
     layouts: dict[str | None, InputLayout]
-    sizes: dict[tuple[str | None, int], Size]
-    block_counts: dict[str | None, int]
+    sizes: dict[Group, Size]
     rows: DataFrame
-    blocks: DataFrame
+    blocks: Blocks
 
     @property
     def slots(self) -> list[Slot]:
         """The models that can be fitted. A horizon without labelled rows has none."""
-        return [Slot(country, name, horizon) for country, horizon in self.sizes for name in self.settings.targets]
-
-    def examples_frame(self, work: Callable[[Examples], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The rows that ``work`` yields for every block and horizon."""
-        targets = self.settings.targets
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _rows(batches):
-                for examples in _examples(block, targets):
-                    yield from work(examples)
-
-        return self.blocks.mapInArrow(run, schema)
-
-    def gather(self, keys: Collection[Hashable], work: Work, blocks: Collection[int]) -> dict:
-        """Run ``work`` on the numbered blocks only, where it yields at most one value for each key."""
-        chosen = replace(self, blocks=self.blocks.where(F.col("block").isin(sorted(blocks))))
-        return _collect(chosen._keyed_results(keys, work), keys)
-
-    def aggregate(self, keys: Collection[Hashable], summarize: Work, merge: Callable, finish: Callable) -> dict:
-        """Summarize every block, merge the summaries of each key, and return ``finish(key, summary)`` by key."""
-        summaries = self._keyed_results(keys, summarize)
-        cores = self.blocks.sparkSession.sparkContext.defaultParallelism
-        remaining = max(self.block_counts.values(), default=0)
-        while remaining > MERGE_FAN_IN:
-            remaining = math.ceil(remaining / MERGE_FAN_IN)
-            summaries = _merge_level(summaries, merge, lambda _, summary: summary, max(cores, remaining))
-        numbered = list(keys)
-        finished = _merge_level(summaries, merge, lambda key, summary: finish(numbered[key], summary), cores)
-        return _collect(finished, keys)
-
-    def with_labels_less(self, predict: Callable[[Slot, np.ndarray], np.ndarray | float]) -> "TrainingSet":
-        """A stored copy of the blocks with ``predict(slot, inputs)`` subtracted from each slot's labels."""
-        targets = self.settings.targets
-
-        def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in _rows([batch]):
-                    inputs, labels, held_out = _unpack(block["arrays"])
-                    for horizon, of_horizon in zip(block["horizons"], labels):
-                        for target, values in zip(targets, of_horizon):
-                            values -= predict(Slot(block["country"], target, horizon), inputs)
-                    changed = block | {"arrays": _pack((inputs, labels, held_out))}
-                    yield pa.RecordBatch.from_pylist([changed], batch.schema)
-
-        return replace(self, blocks=_stored(self.blocks.mapInArrow(subtract, _BLOCK_FIELDS)))
-
-    def _keyed_results(self, keys: Collection[Hashable], work: Work) -> DataFrame:
-        numbers = {key: number for number, key in enumerate(keys)}
-
-        def numbered(examples: Examples) -> Iterator[pa.RecordBatch]:
-            return (_result(numbers[key], examples.block, value) for key, value in work(examples))
-
-        return self.examples_frame(numbered, _RESULT_FIELDS)
+        return [group.slot(target) for group in self.sizes for target in self.settings.targets]
 
 
 def build_training_set(panel: DataFrame, code_lists: CodeLists, settings: TrainingSettings) -> TrainingSet:
-    """Derive inputs, labels and the hold-out from a panel, and store them in blocks in the shared folder."""
+    """Derive the training rows once for all targets, horizons and families, and store them in blocks."""
     panel = checkpointed(panel.selectExpr(*PANEL_KEY, *measures_needed(settings.targets)))
     if settings.per_country:
         encodings, owner = fit_country_encodings(panel, code_lists), F.col("country")
     else:
-        encodings, owner = {None: fit_encoding(panel, code_lists.named(settings.code_list))}, F.lit(None)
+        encodings, owner = {None: fit_encoding(panel, code_lists.named(settings.code_list))}, F.expr("string(NULL)")
     layouts = {country: InputLayout(encoding) for country, encoding in encodings.items()}
-    panel = panel.withColumn("owner", owner.cast("string"))
+    rows = _training_rows(panel, layouts, settings)
 
-    sizes = _labelled_row_counts(panel, settings)
+    lengths = panel.where(before_cutoff(settings.run_date)).groupBy(owner).count()
     block_counts = {
-        country: max(MIN_BLOCKS, math.ceil(size.n_rows / ROWS_PER_BLOCK))
-        for (country, horizon), size in sizes.items()
-        if horizon == min(settings.horizons)
+        country: max(MIN_BLOCKS, math.ceil(length / ROWS_PER_BLOCK))
+        for country, length in collect_at_most(lengths, MAX_COUNTRIES, "countries")
     }
-
-    def held_out(horizon: int) -> Column:
-        drawn = is_held_out(horizon, settings.test_share, settings.seed)
-        untested = (country for (country, at), size in sizes.items() if at == horizon and not size.n_test)
-        return reduce(lambda flag, country: flag & ~F.col("owner").eqNullSafe(country), untested, drawn)
-
+    first_tasks = dict(zip(block_counts, accumulate(block_counts.values(), initial=0)))
+    block = F.pmod("draw", _of_owner(block_counts, F.lit)).cast("int")
+    task = _of_owner(first_tasks, F.lit) + block
+    dealt = rows.withColumns({"owner": owner, "block": block, "task": task}).drop(*PANEL_KEY)
+    blocks = Blocks.store(dealt, settings.targets, settings.horizons, block_counts)
+
+    # Where the draw would leave nothing to train on, nothing is held out.
+    counted = sorted(collect_at_most(blocks.row_counts(), MAX_COUNTRIES * len(HORIZONS), "countries and horizons"))
+    sizes = {Group(country, horizon): Size(n, drawn if drawn < n else 0) for country, horizon, n, drawn in counted}
+    untested = frozenset(group for group, size in sizes.items() if not size.n_test)
+    return TrainingSet(settings, layouts, sizes, rows, replace(blocks, untested=untested))
+
+
+def _training_rows(panel: DataFrame, layouts: dict[str | None, InputLayout], settings: TrainingSettings) -> DataFrame:
+    """The cut at the training date comes after the windows, so that labels may lie beyond it."""
+    horizons = settings.horizons
+    labelled = with_values_ahead(with_model_inputs(panel), settings.targets, horizons)
+    usable = labelled.where(before_cutoff(settings.run_date)).where(f"ahead_{min(horizons)} IS NOT NULL")
     unknown = f"array_repeat(double('NaN'), {len(settings.targets)})"
-    rows = (
-        with_values_ahead(with_model_inputs(panel), settings.targets, settings.horizons)
-        .where(before_cutoff(settings.run_date) & F.col(f"ahead_{min(settings.horizons)}").isNotNull())
-        .select(
-            *PANEL_KEY,
-            "owner",
-            _of_owner(layouts, InputLayout.vector).cast("array<double>").alias("inputs"),
-            F.expr(f"concat({', '.join(f'coalesce(ahead_{h}, {unknown})' for h in settings.horizons)}) AS labels"),
-            F.array(*map(held_out, settings.horizons)).alias("held_out"),
-        )
+    return with_draw(usable, settings.seed).select(
+        *PANEL_KEY,
+        "draw",
+        _of_owner(layouts, InputLayout.vector).cast("array<double>").alias("inputs"),
+        F.expr(f"concat({', '.join(f'coalesce(ahead_{h}, {unknown})' for h in horizons)}) AS labels"),
+        F.array(*(is_held_out(horizon, settings.test_share) for horizon in horizons)).alias("held_out"),
     )
-    blocks = _stored(_packed(rows, block_counts, settings))
-    return TrainingSet(settings, layouts, sizes, block_counts, rows.drop("owner"), blocks)
 
 
-def _of_owner(choices: dict, build: Callable) -> Column:
+def _of_owner[T](choices: dict[str | None, T], build: Callable[[T], Column]) -> Column:
     return build(choices[None]) if None in choices else by_country(choices, build)
-
-
-def _labelled_row_counts(panel: DataFrame, settings: TrainingSettings) -> dict[tuple[str | None, int], Size]:
-    """Where the draw would leave nothing to train on, nothing is held out."""
-    split = split_labelled_rows(panel.select(*PANEL_KEY, "owner"), settings.run_date, settings.test_share, settings.seed)
-    counts = (
-        split.where(F.col("horizon").isin(*settings.horizons))
-        .groupBy("owner", "horizon")
-        .agg(F.count("*").alias("n_rows"), F.count_if("is_test").alias("n_test"))
-    )
-    counted = sorted(collect_at_most(counts, MAX_COUNTRIES * len(HORIZONS), "countries and horizons"))
-    return {(owner, horizon): Size(n_rows, n_test if n_test < n_rows else 0) for owner, horizon, n_rows, n_test in counted}
-
-
-def _packed(rows: DataFrame, block_counts: dict[str | None, int], settings: TrainingSettings) -> DataFrame:
-    """One row per block. While there are fewer blocks than cores, each is dealt out by horizon as well."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(1, sum(block_counts.values()))
-    horizons = np.array(settings.horizons)
-    lanes = np.array_split(np.arange(len(horizons)), min(len(horizons), max(1, cores // n_blocks)))
-    first_blocks = dict(zip(block_counts, np.cumsum([0, *block_counts.values()]).tolist()))
-    schema = pa.schema(
-        [("country", pa.string()), ("block", pa.int32()), ("horizons", pa.list_(pa.int32())), ("arrays", pa.binary())]
-    )
-
-    def pack(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by("draw")
-        inputs, labels, held_out = (as_matrix(ordered[name].combine_chunks()) for name in ("inputs", "labels", "held_out"))
-        country, block, lane = (ordered[name][0].as_py() for name in ("owner", "block", "lane"))
-        labels = labels.T.reshape(len(horizons), -1, len(inputs))
-        arrays = _pack((inputs, labels[lanes[lane]], held_out.T[lanes[lane]]))
-        return pa.table([[country], [block], [horizons[lanes[lane]].tolist()], [arrays]], schema=schema)
-
-    return (
-        rows.withColumn("draw", row_hash("'block'", settings.seed))
-        .withColumn("block", F.pmod("draw", _of_owner(block_counts, F.lit)).cast("int"))
-        .withColumn("lane", F.explode(F.lit(list(range(len(lanes))))))
-        .withColumn("task", (_of_owner(first_blocks, F.lit) + F.col("block")) * len(lanes) + F.col("lane"))
-        .drop(*PANEL_KEY)
-        .repartitionById(n_blocks * len(lanes), "task")
-        .groupBy("task")
-        .applyInArrow(pack, _BLOCK_FIELDS)
-    )
-
-
-def _stored(blocks: DataFrame) -> DataFrame:
-    """Write one file per block, so that a pass over a few blocks reads nothing else."""
-    spark = blocks.sparkSession
-    folder = work_folder(spark, "training-blocks")
-    blocks.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
-    return spark.read.schema(_BLOCK_FIELDS).parquet(folder)
-
-
-def _examples(block: dict, targets: tuple[str, ...]) -> Iterator[Examples]:
-    inputs, labels, held_out = _unpack(block["arrays"])
-    country = block["country"]
-    for horizon, of_horizon, is_test in zip(block["horizons"], labels, held_out):
-        known = ~np.isnan(of_horizon[0])
-        if known.any():
-            by_slot = {Slot(country, name, horizon): values[known] for name, values in zip(targets, of_horizon)}
-            yield Examples(country, horizon, block["block"], inputs[known], by_slot, is_test[known])
-
-
-def _merge_level(summaries: DataFrame, merge: Callable, finish: Callable, partitions: int) -> DataFrame:
-    """Merge each key's summaries by runs of neighbouring blocks, one at a time and always in block order."""
-
-    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (key, run), members in groupby(_rows(batches), lambda row: (row["key"], row["run"])):
-            yield _result(key, run, finish(key, reduce(merge, (_unpack(row["value"]) for row in members))))
-
-    return (
-        summaries.selectExpr("*", f"int(block DIV {MERGE_FAN_IN}) AS run")
-        .repartitionById(partitions, F.expr("key + run"))
-        .sortWithinPartitions("key", "block")
-        .mapInArrow(merge_runs, _RESULT_FIELDS)
-    )
-
-
-def _collect(results: DataFrame, keys: Collection[Hashable]) -> dict:
-    """One small value per model, so the size depends on the settings and not on the data."""
-    numbered = list(keys)
-    return {numbered[row.key]: _unpack(row.value) for row in results.collect()} if numbered else {}
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _result(key: int, block: int, value: object) -> pa.RecordBatch:
-    columns = [pa.array([key], pa.int32()), pa.array([block], pa.int32()), pa.array([_pack(value)], pa.binary())]
-    return pa.record_batch(columns, names=["key", "block", "value"])
-
-
-def _pack(value: object) -> bytes:
-    """Serialize arrays and built-in containers of them."""
-    plain = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
-    return len(plain).to_bytes(8) + pa.compress(plain, "lz4", asbytes=True)
-
-
-def _unpack(packed: bytes):
-    return pickle.loads(pa.decompress(memoryview(packed)[8:], int.from_bytes(packed[:8]), "lz4"))

@@ -6,9 +6,8 @@ import numpy as np
 
 _QUANTILE_CUTS, _EVEN_CUTS = 40, 24
 _CELLS_PER_CHUNK = 1 << 17
-# Residuals are rounded to whole multiples of their largest / 2**20. Sums of those are exact, so equally good
-# splits tie exactly and the choice among them doesn't hang on rounding noise.
-_RESIDUAL_STEPS = 1 << 20
+_EXACT_BITS, _RESIDUAL_BITS = 52, 18
+_NEGLIGIBLE = 1e-9
 
 
 def tree_inputs(inputs: np.ndarray) -> np.ndarray:
@@ -69,92 +68,102 @@ class Forest(NamedTuple):
 
 
 class SplitFinder:
-    """Grows trees level by level on histograms of the rows of one block."""
+    """Grows trees level by level on histograms of the rows of one block.
+
+    A row enters the histograms as one whole number: its rounded residual in the high bits and a count of 1 in
+    the low bits. One sum then carries both, and is exact, so rounding noise never decides between two splits.
+    """
 
     def __init__(self, columns: np.ndarray):
-        self._columns = columns
         cuts = [_cut_points(column) for column in columns]
-        sizes = np.array([len(points) for points in cuts])
+        self._columns = columns
+        self._count_bits = columns.shape[1].bit_length()
+        self._cuts_per_input = np.array([len(points) for points in cuts])
         self._thresholds = np.concatenate(cuts)
-        self._features = np.repeat(np.arange(len(cuts)), sizes)
-        self._last_bins, self._sizes = sizes.cumsum(), sizes
+        self._features = np.repeat(np.arange(len(cuts)), self._cuts_per_input)
         # All inputs share one row of bins, in which bin k + 1 lies just above cut k. Values below an input's
         # first cut need no bin, which leaves out most of the indicators.
-        above = np.column_stack([points.searchsorted(column) for points, column in zip(cuts, columns)])
-        bins = np.sort(np.where(above > 0, above + (self._last_bins - sizes), 0), axis=1)
-        self._bins = np.ascontiguousarray(bins[:, bins.any(axis=0)])
-        self._root_counts = self._sums_above_cuts(self._bins, 1)
+        self._last_bins = self._cuts_per_input.cumsum()
+        above = np.array([points.searchsorted(column) for points, column in zip(cuts, columns)], np.int32)
+        above += (above > 0) * (self._last_bins - self._cuts_per_input).astype(np.int32)[:, None]
+        bins = np.sort(above.T.copy(), axis=1)
+        self._bins = np.ascontiguousarray(bins[:, bins.any(axis=0)], np.intp)
 
     def draft(self, residuals: np.ndarray, n_trees: int, depth: int, rate: float) -> Forest:
         """The splits of the next trees, found by boosting on this block. Leaf values are left at 0."""
         forest, residuals = Forest.unsplit(n_trees, depth), residuals - residuals.mean()
         for tree in range(n_trees):
             largest = np.abs(residuals).max()
-            if not (self._thresholds.size and 0 < largest < np.inf):
+            if not (self._thresholds.size and _NEGLIGIBLE < largest < np.inf):
                 break
-            parents, cuts, leaves = self._grow(np.rint(residuals * (_RESIDUAL_STEPS / largest)), depth)
+            rounded = np.rint(residuals * (2.0 ** min(_RESIDUAL_BITS, _EXACT_BITS - 2 * self._count_bits) / largest))
+            parents, cuts, leaves = self._grow(rounded * 2.0**self._count_bits + 1, depth)
             forest.parents[tree, : len(cuts)] = parents
             forest.features[tree, : len(cuts)] = self._features[cuts]
             forest.thresholds[tree, : len(cuts)] = self._thresholds[cuts]
             residuals -= (rate * np.bincount(leaves, residuals) / np.bincount(leaves))[leaves]
         return forest
 
-    def _grow(self, residuals: np.ndarray, depth: int) -> tuple[list[int], list[int], np.ndarray]:
+    def _grow(self, entries: np.ndarray, depth: int) -> tuple[list[int], list[int], np.ndarray]:
         """One tree: the leaf and the cut of each split, and the leaf that each row ends in."""
-        parents, cuts, leaves = [], [], np.zeros(len(residuals), np.intp)
-        open_leaves = np.zeros(1, np.intp)
-        counts_above, sums_above = self._root_counts, self._sums_above_cuts(self._bins, 1, residuals)
-        for level in range(depth):
-            counts, sums = np.bincount(leaves)[open_leaves, None], np.bincount(leaves, residuals)[open_leaves, None]
-            gains = np.square(sums_above * counts - counts_above * sums)
-            gains /= np.maximum(counts_above * (counts - counts_above), 1)
-            splitting = np.flatnonzero(gains.max(axis=1) > 0)
+        parents, cuts, rows = [], [], np.arange(len(entries))
+        leaves, open_leaves = np.zeros_like(rows), np.zeros(1, np.intp)
+        totals, above = np.array([entries.sum()], np.int64), self._sums_above_cuts(self._bins, entries, 1)
+        for levels_left in reversed(range(depth)):
+            gains = self._gains(totals[:, None], above)
+            best = gains.argmax(axis=1)
+            splitting = np.flatnonzero(gains[np.arange(len(best)), best])
             if not splitting.size:
                 break
-            best, old = gains[splitting].argmax(axis=1), open_leaves[splitting]
-            new = len(cuts) + 1 + np.arange(len(old))
-            split_of_leaf = np.full(len(cuts) + 1, -1)
-            split_of_leaf[old] = np.arange(len(old))
-            parents.extend(old)
-            cuts.extend(best)
-
-            split = split_of_leaf[leaves]
-            rows = np.flatnonzero(split >= 0)
-            split = split[rows]
-            cells = (self._features[best] * len(leaves))[split] + rows
-            moves = self._columns.take(cells) > self._thresholds[best][split]
-            leaves[rows[moves]] = new[split[moves]]
-            if level + 1 == depth:
+            best, old = best[splitting], open_leaves[splitting]
+            new = np.arange(len(old)) + (len(cuts) + 1)
+            parents += old.tolist()
+            cuts += best.tolist()
+
+            cut_of_leaf, step_of_leaf, bins_of_leaf = np.zeros((3, len(cuts) + 1), np.intp)
+            cut_of_leaf[old], step_of_leaf[old] = best, new - old
+            compared = self._columns.take((self._features[cut_of_leaf] * len(rows))[leaves] + rows)
+            leaves += step_of_leaf[leaves] * (compared > self._thresholds[cut_of_leaf][leaves])
+            if not levels_left:
                 break
 
             # Only the smaller side of each split is counted; the other side is what remains of its parent.
-            new_is_smaller = 2 * counts_above[splitting, best] <= counts[splitting, 0]
-            in_smaller = moves == new_is_smaller[split]
-            rows, split = rows[in_smaller], split[in_smaller]
-            bins = self._bins.take(rows, axis=0) + split[:, None] * (len(self._thresholds) + 1)
-            smaller_counts = self._sums_above_cuts(bins, len(old))
-            smaller_sums = self._sums_above_cuts(bins, len(old), residuals[rows])
-            open_leaves = np.concatenate([np.where(new_is_smaller, new, old), np.where(new_is_smaller, old, new)])
-            counts_above = np.concatenate([smaller_counts, counts_above[splitting] - smaller_counts])
-            sums_above = np.concatenate([smaller_sums, sums_above[splitting] - smaller_sums])
+            moved = above[splitting, best]
+            stayed = totals[splitting] - moved
+            sides = np.array([[new, moved], [old, stayed]])
+            sides = np.where(self._counts(moved) <= self._counts(stayed), sides, sides[::-1])
+            open_leaves, totals = sides[:, 0].ravel(), sides[:, 1].ravel()
+            bins_of_leaf[:] = -1
+            bins_of_leaf[sides[0, 0]] = np.arange(len(old)) * (len(self._thresholds) + 1)
+            first_bins = bins_of_leaf[leaves]
+            (counted,) = (first_bins >= 0).nonzero()
+            bins = self._bins.take(counted, axis=0) + first_bins[counted, None]
+            smaller = self._sums_above_cuts(bins, entries[counted], len(old))
+            above = np.concatenate([smaller, above[splitting] - smaller])
         return parents, cuts, leaves
 
-    def _sums_above_cuts(self, bins: np.ndarray, n_leaves: int, values: np.ndarray | None = None) -> np.ndarray:
-        """Per leaf and cut, the sum of ``values`` over the rows above the cut, or the number of those rows."""
-        weights = None if values is None else np.repeat(values, bins.shape[1])
-        histograms = np.bincount(bins.ravel(), weights, n_leaves * (len(self._thresholds) + 1))
-        running = histograms.astype(np.int64, copy=False).reshape(n_leaves, -1).cumsum(axis=1)
-        return (np.repeat(running[:, self._last_bins], self._sizes, axis=1) - running[:, :-1]).astype(float)
+    def _counts(self, sums: np.ndarray) -> np.ndarray:
+        return (sums.astype(np.int32) & ((1 << self._count_bits) - 1)).astype(np.float32)
+
+    def _gains(self, totals: np.ndarray, above: np.ndarray) -> np.ndarray:
+        """Per leaf and cut, a number proportional to the squared error that the split removes; 0 if none."""
+        count, count_above = self._counts(totals), self._counts(above)
+        surplus = above.astype(np.float32) - count_above / count * totals.astype(np.float32)
+        return surplus * surplus / np.maximum(count_above * (count - count_above), 1)
+
+    def _sums_above_cuts(self, bins: np.ndarray, entries: np.ndarray, n_leaves: int) -> np.ndarray:
+        """Per leaf and cut, the sum of the entries of the rows above the cut."""
+        histograms = np.bincount(bins.ravel(), entries.repeat(bins.shape[1]), n_leaves * (len(self._thresholds) + 1))
+        running = histograms.astype(np.int64).reshape(n_leaves, -1).cumsum(axis=1)
+        return running.take(self._last_bins[self._features], axis=1) - running[:, :-1]
 
 
 def _cut_points(column: np.ndarray) -> np.ndarray:
     """Thresholds halfway between neighbouring values: at quantiles, and evenly spaced to resolve the tails."""
     ordered = np.sort(column[np.isfinite(column)])
-    distinct = np.unique(ordered)
-    gaps = np.arange(len(distinct) - 1)
-    if len(gaps) > _QUANTILE_CUTS + _EVEN_CUTS:
-        quantiles = ordered[np.linspace(0, len(ordered) - 1, _QUANTILE_CUTS + 2).astype(int)[1:-1]]
-        even = np.linspace(distinct[0], distinct[-1], _EVEN_CUTS + 2)[1:-1]
-        wanted = distinct.searchsorted(np.concatenate([quantiles, even]), side="right") - 1
-        gaps = np.unique(wanted.clip(0, gaps[-1]))
-    return distinct[gaps] / 2 + distinct[gaps + 1] / 2
+    (steps,) = (ordered[1:] > ordered[:-1]).nonzero()
+    if len(steps) > _QUANTILE_CUTS + _EVEN_CUTS:
+        quantiles = np.linspace(0, len(ordered), _QUANTILE_CUTS + 2)[1:-1]
+        even = ordered.searchsorted(np.linspace(ordered[0], ordered[-1], _EVEN_CUTS + 2)[1:-1]) - 1
+        steps = steps[np.unique(steps[:-1].searchsorted(np.concatenate([quantiles, even]).astype(int)))]
+    return ordered[steps] / 2 + ordered[steps + 1] / 2

@@ -6,13 +6,14 @@ the models, so that scoring builds exactly the columns that training saw.
 """
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.dates import month_text
+from ledgercast.functions.countries import by_country
+from ledgercast.functions.names import is_one_of, text_literal
 from ledgercast.operators.bounded import MAX_COUNTRIES, collect_at_most
 
 # Each group's column, and the prefix of its indicators' names.
@@ -39,24 +40,19 @@ class Encoding:
 
     def level(self, group: str) -> Column:
         """The name of a panel row's level in one of the three groups."""
-        if group == "month_dummy":
-            level = month_text(F.col("month_start"))
-        elif group == "product_dummy":
-            level = _listed_or_other(F.col("material"), self.materials)
-        else:
-            level = _listed_or_other(F.col("ship_to_party"), self.customers)
-        return F.concat(F.lit(INDICATOR_PREFIXES[group]), level)
+        return F.expr(f"concat('{INDICATOR_PREFIXES[group]}', {self._level(group)})")
 
     def active_indicator(self, group: str) -> Column:
         """The name of the group's indicator that is 1; null if the row's level has none."""
-        names = [name for name in self.indicators if group_of(name) == group]
-        level = self.level(group)
-        return F.when(level.isin(names), level)
+        levels = [_level_of(name) for name in self.indicators if group_of(name) == group]
+        return F.when(F.expr(is_one_of(self._level(group), levels)), self.level(group))
 
     def indicator_columns(self) -> dict[str, Column]:
         """A 0/1 column per indicator."""
-        levels = {group: self.level(group) for group in DUMMY_COLUMNS}
-        return {name: (levels[group_of(name)] == name).cast("int") for name in self.indicators}
+        return {
+            name: F.expr(f"int({self._level(group_of(name))} = {text_literal(_level_of(name))})")
+            for name in self.indicators
+        }
 
     def with_levels(self, levels: Mapping[str, list[str]]) -> "Encoding":
         """This encoding with an indicator for each level but the first of its group."""
@@ -70,9 +66,15 @@ class Encoding:
     def from_json(cls, text: str) -> "Encoding":
         return cls(**{name: tuple(values) for name, values in json.loads(text).items()})
 
+    def _level(self, group: str) -> str:
+        if group == "month_dummy":
+            return "lpad(month(month_start), 2, '0')"
+        code, listed = ("material", self.materials) if group == "product_dummy" else ("ship_to_party", self.customers)
+        return f"if({is_one_of(code, listed)}, {code}, '{OTHER}')"
+
 
-def _listed_or_other(code: Column, listed: tuple[str, ...]) -> Column:
-    return F.when(code.isin(list(listed)), code).otherwise(OTHER)
+def _level_of(indicator: str) -> str:
+    return indicator.removeprefix(INDICATOR_PREFIXES[group_of(indicator)])
 
 
 def group_of(name: str) -> str | None:
@@ -99,14 +101,6 @@ class CodeLists:
         return self.named(COUNTRY_LISTS.get(country, STANDARD_LIST))
 
 
-def by_country(choices: Mapping[str, object], build: Callable, otherwise: Column | None = None) -> Column:
-    """``build(choice)`` for the choice of each row's country. The choices are inlined, so there is no join."""
-    column = F.when(F.lit(False), otherwise)
-    for country, choice in choices.items():
-        column = column.when(F.col("country") == country, build(choice))
-    return column.otherwise(otherwise)
-
-
 def list_of_country() -> Column:
     """The name of the code list that applies to each row's country."""
     return by_country(COUNTRY_LISTS, F.lit, F.lit(STANDARD_LIST))

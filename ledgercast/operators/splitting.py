@@ -14,17 +14,17 @@ SEED = 123
 _DRAWS = 1 << 30
 
 
-def row_hash(salt: str, seed: int = SEED) -> Column:
-    """A random 64-bit number that depends only on the seed, the panel row's key and the SQL value ``salt``.
+def with_draw(panel: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add ``draw``, a random 64-bit number that depends only on the seed and the row's key.
 
     Unlike ``rand()``, it is the same however the rows are ordered or partitioned, and when a task is retried.
     """
-    return F.expr(f"xxhash64({seed}L, {', '.join(PANEL_KEY)}, {salt})")
+    return panel.selectExpr("*", f"xxhash64({seed}L, {', '.join(PANEL_KEY)}) AS draw")
 
 
-def is_held_out(horizon: int | str, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
-    """Whether a row is a test row at a horizon, given as a number or a column name. Rows are drawn singly."""
-    return row_hash(str(horizon), seed).bitwiseAND(_DRAWS - 1) < round(test_share * _DRAWS)
+def is_held_out(horizon: int | str, test_share: float = TEST_SHARE) -> Column:
+    """Whether a row with a ``draw`` is a test row at a horizon, given as a number or a column name."""
+    return F.expr(f"pmod(xxhash64(draw, {horizon}), {_DRAWS}) < {round(test_share * _DRAWS)}")
 
 
 def split_labelled_rows(
@@ -33,8 +33,8 @@ def split_labelled_rows(
     """One row per horizon and training row that has a label there, marked ``is_test`` or not."""
     labelled = with_rows_ahead(panel).where(before_cutoff(run_date) & (F.col("rows_ahead") > 0))
     horizons = F.sequence(F.lit(1), F.least("rows_ahead", F.lit(max(HORIZONS))))
-    by_horizon = labelled.select(*panel.columns, F.explode(horizons).alias("horizon"))
-    return by_horizon.withColumn("is_test", is_held_out("horizon", test_share, seed))
+    by_horizon = with_draw(labelled, seed).withColumn("horizon", F.explode(horizons))
+    return by_horizon.select(*PANEL_KEY, "horizon", is_held_out("horizon", test_share).alias("is_test"))
 
 
 def labelled_row_counts(panel: DataFrame, run_date: date = RUN_DATE) -> DataFrame:

@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.functions.names import country_slug
+from ledgercast.functions.countries import by_country, country_slug
 from ledgercast.operators.bounded import collect_at_most, countries_in
 from ledgercast.operators.columns import name_by_position, nan_to_null
 from ledgercast.operators.forecasts import pivot_targets
-from ledgercast.operators.indicators import by_country
 from ledgercast.operators.panel import has_codes
 from ledgercast.schema import LEDGER_COLUMNS, LEDGER_FIELDS, LEDGER_TEXT, MEASURES, TARGETS, fields
 from ledgercast.sources.csv_files import read_csv

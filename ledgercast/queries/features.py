@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast.functions.countries import country_slug
 from ledgercast.functions.dates import month_text
-from ledgercast.functions.names import country_slug
 from ledgercast.ml.inputs import feature_table, measures_needed, with_model_inputs
 from ledgercast.operators import series, sparsity
 from ledgercast.operators.indicators import CodeLists, fit_country_encodings, fit_encoding, with_country_dummies
