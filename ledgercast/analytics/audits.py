@@ -9,8 +9,9 @@ from ledgercast.functions.missing import total_or_null, zero_if_missing
 from ledgercast.functions.names import PATH_SEGMENTS, caption_to_name, clean_table_name
 from ledgercast.operators.cleaning import drop_total_lines, is_total_line, with_path_columns, with_report_month
 from ledgercast.operators.columns import stack
-from ledgercast.operators.ordering import with_group_extreme
+from ledgercast.operators.deliveries import delivery_slices, join_slices
 from ledgercast.schema import CODES, DELIVERY, LEDGER_TEXT, MEASURES, REVENUE, TARGETS
+from ledgercast.sources.storage import checkpointed
 
 _SLICES_PER_CONTENT = 1024
 
@@ -18,20 +19,23 @@ _SLICES_PER_CONTENT = 1024
 def file_catalog(workbooks: DataFrame) -> DataFrame:
     """Every file with its place in the store, and ``copy_of``: the first upload with the same bytes.
 
-    Files are compared by their SHA-256, so their bytes are never shuffled.
+    Files are compared by their SHA-256, so their bytes are read once and never shuffled. The copies of one
+    content are split into slices: the first upload is found per slice, then across slices, and joined back.
     """
-    files = workbooks.select(
-        *DELIVERY, F.length("workbook").cast("bigint").alias("size_bytes"), F.sha2("workbook", 256).alias("digest")
+    files = checkpointed(
+        workbooks.select(
+            *DELIVERY,
+            F.length("workbook").cast("bigint").alias("size_bytes"),
+            F.sha2("workbook", 256).alias("digest"),
+            F.pmod(F.hash("file_path"), _SLICES_PER_CONTENT).alias("slice"),
+        )
     )
-    files = with_group_extreme(
-        files,
-        "original",
-        F.min,
-        F.struct("uploaded_at", "file_path"),
-        group=["digest", "size_bytes"],
-        salt=F.pmod(F.hash("file_path"), _SLICES_PER_CONTENT),
+    originals = (
+        files.groupBy("digest", "slice")
+        .agg(F.min(F.struct("uploaded_at", "file_path")).alias("original"))
+        .withColumn("original", F.min("original").over(Window.partitionBy("digest")))
     )
-    return with_path_columns(files).select(
+    return with_path_columns(files.join(originals, ["digest", "slice"])).select(
         "file_path",
         *PATH_SEGMENTS,
         clean_table_name(F.col("report_type")).alias("table_name"),
@@ -120,19 +124,18 @@ def repeated_loads(actuals: DataFrame) -> DataFrame:
 def restatements(lines: DataFrame) -> DataFrame:
     """What each corrected delivery added, removed or changed against the delivery before it."""
     previous = F.lag("uploaded_at").over(Window.partitionBy("file_path").orderBy("uploaded_at"))
+    slices = delivery_slices(lines)
     corrections = (
-        lines.select(*DELIVERY)
+        slices.select(*DELIVERY)
         .distinct()
         .select("file_path", F.col("uploaded_at").alias("corrected_at"), previous.alias("previous_uploaded_at"))
         .where(F.col("previous_uploaded_at").isNotNull())
         .withColumn("uploaded_at", F.explode(F.array("corrected_at", "previous_uploaded_at")))
     )
-    details = drop_total_lines(lines).select(*DELIVERY, *CODES, *TARGETS).fillna("0", list(CODES)).fillna(0.0)
+    details = drop_total_lines(lines).fillna("0", list(CODES)).fillna(0.0, list(TARGETS))
     keys = ["file_path", "corrected_at", *CODES, "previous_uploaded_at"]
-    # The join drops the files that came only once. Both its sides are plain shuffles, so adaptive execution
-    # splits a very large delivery over several tasks.
     sums = (
-        details.join(corrections, list(DELIVERY))
+        join_slices(details, slices.join(corrections, list(DELIVERY)), "inner")
         .groupBy(*keys)
         .agg(
             *(total_or_null(name, "uploaded_at < corrected_at").alias(f"old_{name}") for name in TARGETS),

@@ -1,4 +1,4 @@
-"""Which customers and products matter enough to get an indicator of their own."""
+"""Customer and product codes: which matter enough to get an indicator, and which are misspelt."""
 
 import math
 from datetime import date
@@ -53,3 +53,22 @@ def frequent_codes(lines: DataFrame, share: float = 0.01) -> DataFrame:
         sketched.select("country", "code_kind", F.inline("top").alias("code", "estimated_lines"), "n_lines")
         .where(F.col("estimated_lines") >= F.col("n_lines") * (0.75 * share))
     )
+
+
+def spelling_variants(lines: DataFrame) -> DataFrame:
+    """The codes that equal a more common one but for case, outer blanks and leading zeros.
+
+    The panel compares codes exactly, so each variant takes its lines and revenue out of the ``usual_code``'s
+    series. Ties for the usual spelling go to the smaller code.
+    """
+    alike = ["country", "code_kind", "plain"]
+    spellings = (
+        stack(lines, ["country", REVENUE], "code_kind", ["code"], _CODE_KINDS)
+        .where(F.col("code").isNotNull())
+        .groupBy("country", "code_kind", "code")
+        .agg(F.count("*").alias("n_lines"), total(REVENUE).alias("revenue"))
+        .withColumn("plain", F.ltrim(F.upper(F.trim("code")), F.lit("0")))
+    )
+    usual = F.first("code").over(Window.partitionBy(*alike).orderBy(F.desc("n_lines"), "code"))
+    variants = spellings.select("country", "code_kind", "code", usual.alias("usual_code"), "n_lines", "revenue")
+    return variants.where(F.col("code") != F.col("usual_code"))

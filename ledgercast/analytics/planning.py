@@ -1,4 +1,4 @@
-"""How the plans relate to each other and to the actuals. Inputs are lines with a ``month_start``."""
+"""How the plans relate to each other and to the actuals."""
 
 from datetime import date
 
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from ledgercast.analytics.comparison import by_measure, side_by_side, source_column, tagged
 from ledgercast.analytics.reconciliation import FIRST_COMPARED_DAY
 from ledgercast.functions.missing import total
-from ledgercast.operators.panel import roll_up
-from ledgercast.schema import ACTUALS, BUDGET, PANEL_KEY, PLAN_ROUNDS, REVENUE
+from ledgercast.operators.panel import dated_lines, reported_since, roll_up
+from ledgercast.schema import ACTUALS, BUDGET, PANEL_KEY, PLAN_ROUNDS, REVENUE, TONS
+
+# Tons are reported to two decimals, so a smaller sum is lines that cancel out.
+_NO_TONS = 0.005
 
 
 def _against_budget(actuals: DataFrame, budget: DataFrame, since: date) -> DataFrame:
-    both = tagged(actuals, ACTUALS).unionByName(tagged(budget, BUDGET))
-    return both.where(F.col("month_start") >= since).withColumn("report_year", F.year("month_start"))
+    actuals, budget = (dated_lines(lines.where(reported_since(since))) for lines in (actuals, budget))
+    return tagged(actuals, ACTUALS).unionByName(tagged(budget, BUDGET)).withColumn("report_year", F.year("month_start"))
 
 
 def variance_to_date(actuals: DataFrame, budget: DataFrame, since: date = FIRST_COMPARED_DAY) -> DataFrame:
@@ -67,7 +70,7 @@ def largest_variances(
 
 def rounds_side_by_side(plans: DataFrame) -> DataFrame:
     """The three plan rounds per series, month and measure, with the latest estimate and its drift."""
-    rounds = by_measure(tagged(plans, F.col("report_type")), PANEL_KEY, PLAN_ROUNDS)
+    rounds = by_measure(tagged(dated_lines(plans), F.col("report_type")), PANEL_KEY, PLAN_ROUNDS)
     newest_first = {name: F.col(name.lower()) for name in reversed(PLAN_ROUNDS)}
     latest_value = F.coalesce(*newest_first.values())
     return rounds.withColumns(
@@ -86,9 +89,7 @@ def coverage(actuals: DataFrame, plans: DataFrame) -> DataFrame:
     handful of patterns, so the actuals never have to be repeated for each plan.
     """
     month = ["country", "month_start"]
-    lines = plans.select(*PANEL_KEY, "report_type", REVENUE).unionByName(
-        actuals.select(*PANEL_KEY, REVENUE), allowMissingColumns=True
-    )
+    lines = dated_lines(plans.unionByName(actuals, allowMissingColumns=True))
     is_actual, same_cell = F.col("report_type").isNull(), Window.partitionBy(*PANEL_KEY)
     patterns = (
         roll_up(lines, [REVENUE], keys=[*PANEL_KEY, "report_type"])
@@ -115,3 +116,30 @@ def coverage(actuals: DataFrame, plans: DataFrame) -> DataFrame:
             F.expr(f"aggregate({unplanned}, 0D, (amount, sale) -> amount + sale.revenue) AS unplanned_revenue"),
         )
     )
+
+
+def price_volume_bridge(actuals: DataFrame, budget: DataFrame, since: date = FIRST_COMPARED_DAY) -> DataFrame:
+    """Per country and month, why third-party revenue differs from the budget. The four effects add up to it.
+
+    Where a series has tons on both sides, the difference in tons at the planned price is the volume effect, and
+    the rest is the price effect. The others were sold without planned tons, or planned without being sold.
+    """
+    sides = [ACTUALS, BUDGET]
+    cells = side_by_side(_against_budget(actuals, budget, since), PANEL_KEY, sides, [TONS, REVENUE]).fillna(0.0)
+    tons, planned_tons, revenue, planned_revenue = (
+        F.col(source_column(side, measure)) for measure in (TONS, REVENUE) for side in sides
+    )
+    is_planned, is_sold = F.abs(planned_tons) > _NO_TONS, F.abs(tons) > _NO_TONS
+    variance = revenue - planned_revenue
+    volume = (tons - planned_tons) * F.try_divide(planned_revenue, planned_tons)
+    effects = {
+        "volume_effect": F.when(is_planned & is_sold, volume),
+        "price_effect": F.when(is_planned & is_sold, variance - volume),
+        "unplanned_effect": F.when(~is_planned, variance),
+        "unsold_effect": F.when(is_planned & ~is_sold, variance),
+    }
+    return cells.groupBy("country", "month_start").agg(
+        F.sum(revenue).alias("actuals"),
+        F.sum(planned_revenue).alias("le0"),
+        *(F.sum(effect.otherwise(0.0)).alias(name) for name, effect in effects.items()),
+    )

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.countries import by_country
-from ledgercast.functions.dates import compact_day
 from ledgercast.functions.missing import total_or_null
 from ledgercast.operators.columns import stack
-from ledgercast.operators.panel import has_codes
+from ledgercast.operators.panel import has_codes, reported_since, with_report_date
 from ledgercast.schema import CODES, TARGET_CAPTIONS, TARGETS
 
 # The countries that are compared, with the names that the comparison shows.
@@ -60,13 +59,5 @@ def reconcile(actuals: DataFrame, budget: DataFrame, since: date = FIRST_COMPARE
 
 
 def _side(lines: DataFrame, since: date, is_actual: bool) -> DataFrame:
-    dated = lines.where(F.col("country").isin(*COUNTRY_NAMES)).select(
-        "country",
-        compact_day(F.col("file_date")).alias("report_date"),
-        *CODES,
-        F.lit(is_actual).alias("is_actual"),
-        *TARGETS,
-        "file_date",
-    )
-    # Valid dates sort as their text does, and a comparison on the text reaches the Parquet scan.
-    return dated.where((F.col("file_date") >= f"{since:%Y%m%d}") & F.col("report_date").isNotNull())
+    compared = with_report_date(lines.where(F.col("country").isin(*COUNTRY_NAMES) & reported_since(since)))
+    return compared.select(*_CELL, *TARGETS, F.lit(is_actual).alias("is_actual"))

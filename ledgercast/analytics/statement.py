@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.dates import compact_day
 from ledgercast.operators.columns import nan_to_null, stack
+from ledgercast.operators.panel import with_report_date
 from ledgercast.schema import MEASURES
 
 ALL = "All"
@@ -16,9 +16,9 @@ def yearly_statement(actuals: DataFrame, components: DataFrame) -> DataFrame:
     The lines are summed while still wide. Unpivoting and the subtotals then work on the few summed rows.
     """
     keys = ["report_year", "country", "bpc_product"]
-    dated = nan_to_null(actuals).withColumn("report_year", F.year(compact_day(F.col("file_date"))))
     families = (
-        dated.where(F.col("report_year").isNotNull())
+        with_report_date(nan_to_null(actuals))
+        .withColumn("report_year", F.year("report_date"))
         .fillna("0", ["bpc_product"])
         .groupBy(*keys)
         .agg(*(F.expr(f"{how}({name}) AS {how}_{name}") for name in MEASURES for how in ("count", "sum")))

@@ -7,14 +7,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgercast.functions.names import is_one_of
+
 REPORTING_COUNTRIES = ("US", "CAN", "MEX", "Brazil")
 
 
 def by_country[T](choices: Mapping[str, T], build: Callable[[T], Column], otherwise: Column | None = None) -> Column:
     """``build(choice)`` for the choice of each row's country. The choices are inlined, so there is no join."""
     column = F.when(F.lit(False), otherwise)
-    for country, choice in choices.items():
-        column = column.when(F.col("country") == country, build(choice))
+    for choice in dict.fromkeys(choices.values()):
+        countries = [country for country, chosen in choices.items() if chosen == choice]
+        column = column.when(F.expr(is_one_of("country", countries)), build(choice))
     return column.otherwise(otherwise)
 
 

@@ -1,12 +1,14 @@
 """Size guards for the few small results that leave the cluster, and for inputs too coarse to share out."""
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from ledgercast.functions.names import is_one_of
 
 # Countries name tables and model sets, so a longer list means that the column holds something else.
 MAX_COUNTRIES = 1_000
 MAX_FILTER_VALUES = 5_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -26,13 +28,14 @@ def countries_in(rows: DataFrame) -> list[str]:
 def restricted_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep the rows whose value in the one text column of ``wanted`` occurs there.
 
-    A short list becomes a filter, which reaches the scan and skips files unread. A long one is joined.
+    A short list becomes a filter, which reaches the scan and skips files unread. A longer one is broadcast, which
+    spares ``rows`` a shuffle, and only a very long one takes an ordinary join.
     """
     (column,) = wanted.columns
     values = [value for (value,) in wanted.limit(MAX_FILTER_VALUES + 1).collect()]
     if len(values) <= MAX_FILTER_VALUES:
         return rows.where(is_one_of(column, values))
-    return rows.join(wanted, column, "left_semi")
+    return rows.join(F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted, column, "left_semi")
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:

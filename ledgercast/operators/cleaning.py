@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.dates import file_date_text, period_month_start
 from ledgercast.functions.names import path_segments
-from ledgercast.operators.ordering import with_group_extreme
 from ledgercast.schema import MEASURES, REPORT_TEXT
 
 # A report marks its total lines with this word in place of a company.
 TOTAL_MARK = "Result"
 BAD_PATH, BAD_PERIOD, UNREADABLE = "bad_path", "bad_period", "unreadable"
-_LINES_PER_SLICE = 50_000
 
 
 def is_total_line() -> Column:
@@ -52,16 +50,3 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     stamped = fill_blanks(with_report_month(with_path_columns(drop_total_lines(lines))))
     reason = F.when(F.col("country").isNull(), BAD_PATH).when(F.col("month_start").isNull(), BAD_PERIOD)
     return stamped.withColumn("reason", reason)
-
-
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """Keep, for each file path, only the lines of its newest upload."""
-    marked = with_group_extreme(
-        lines,
-        "_newest",
-        F.max,
-        F.col("uploaded_at"),
-        group=["file_path"],
-        salt=F.floor(F.col("sheet_row") / _LINES_PER_SLICE),
-    )
-    return marked.where(F.col("uploaded_at") == F.col("_newest")).drop("_newest")

@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgercast.functions.missing import null_if_missing
 from ledgercast.functions.names import quoted
@@ -33,6 +34,14 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: null_if_missing(name) for name, kind in rows.dtypes if kind == "double"})
 
 
+def where_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a costly column and keep the rows on which it isn't null.
+
+    As a generator, the expression runs once per row. As a projection, Spark would repeat it in every filter.
+    """
+    return rows.withColumn(name, F.explode(F.array(parsed))).where(F.col(name).isNotNull())
+
+
 def stack(
     rows: DataFrame,
     keep: Sequence[str],

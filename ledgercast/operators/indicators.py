@@ -8,6 +8,7 @@ the models, so that scoring builds exactly the columns that training saw.
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +43,6 @@ class Encoding:
         """The name of a panel row's level in one of the three groups."""
         return F.expr(f"concat('{INDICATOR_PREFIXES[group]}', {self._level(group)})")
 
-    def active_indicator(self, group: str) -> Column:
-        """The name of the group's indicator that is 1; null if the row's level has none."""
-        levels = [_level_of(name) for name in self.indicators if group_of(name) == group]
-        return F.when(F.expr(is_one_of(self._level(group), levels)), self.level(group))
-
     def indicator_columns(self) -> dict[str, Column]:
         """A 0/1 column per indicator."""
         return {
@@ -128,19 +124,29 @@ def fit_country_encodings(panel: DataFrame, lists: CodeLists) -> dict[str, Encod
 
 
 def with_dummies(panel: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add, per group, the name of the indicator that is 1."""
-    return panel.withColumns({group: encoding.active_indicator(group) for group in DUMMY_COLUMNS})
+    """Add, per group, the name of the indicator that is 1; null if the row's level has none."""
+    levels = panel.withColumns({group: encoding.level(group) for group in DUMMY_COLUMNS})
+    return _keep_indicated(levels, _name_array(encoding))
 
 
 def with_country_dummies(panel: DataFrame, encodings: Mapping[str, Encoding]) -> DataFrame:
     """``with_dummies`` under the encoding of each row's country."""
-
-    def active(group: str) -> Column:
-        return by_country(encodings, lambda encoding: encoding.active_indicator(group)).cast("string")
-
-    return panel.withColumns({group: active(group) for group in DUMMY_COLUMNS})
+    lists = {country: Encoding(encoding.materials, encoding.customers) for country, encoding in encodings.items()}
+    levels = {group: by_country(lists, methodcaller("level", group)).cast("string") for group in DUMMY_COLUMNS}
+    return _keep_indicated(panel.withColumns(levels), by_country(encodings, _name_array))
 
 
 def with_indicators(panel: DataFrame, encoding: Encoding) -> DataFrame:
     """Add the indicators as 0/1 columns."""
     return panel.withColumns(encoding.indicator_columns())
+
+
+def _name_array(encoding: Encoding) -> Column:
+    return F.expr(f"array({', '.join(map(text_literal, encoding.indicators))})")
+
+
+def _keep_indicated(levels: DataFrame, indicators: Column) -> DataFrame:
+    names = indicators.cast("array<string>")
+    return levels.withColumns(
+        {group: F.when(F.array_contains(names, F.col(group)), F.col(group)) for group in DUMMY_COLUMNS}
+    )

@@ -1,18 +1,13 @@
-"""Row numbers and group extremes for groups of any size.
+"""Row numbers for groups of any size. ``row_number()`` would put a whole group into one task."""
 
-A window function puts a whole group into one task. These operators give the same results while a group
-that holds most of the rows stays spread over the cluster.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgercast.operators.bounded import MAX_BROADCAST_ROWS
 from ledgercast.sources.storage import checkpointed
 
-MAX_BROADCAST_OFFSETS = 500_000
-
 
 def range_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort across partitions, so that files written from them follow each other in ``order``."""
@@ -42,30 +37,8 @@ def with_position(
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
         .select(*within, "_slice", offset.alias("_offset"))
     )
-    if offsets.count() <= MAX_BROADCAST_OFFSETS:
+    if offsets.count() <= MAX_BROADCAST_ROWS:
         joined = placed.join(F.broadcast(offsets), [*within, "_slice"])
     else:
         joined = range_sorted(placed.join(offsets, [*within, "_slice"]), sort_key)
     return joined.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
-
-
-def with_group_extreme(
-    rows: DataFrame,
-    name: str,
-    extreme: Callable[[Column], Column],
-    value: Column,
-    group: Sequence[str],
-    salt: Column,
-) -> DataFrame:
-    """Give each row the ``F.min`` or ``F.max`` of ``value`` over its group.
-
-    ``salt`` splits a large group into slices. The extreme is taken per slice, then across a group's slices,
-    and joined back slice by slice. Neither ``group`` nor ``salt`` may be null.
-    """
-    salted = rows.withColumn("_salt", salt)
-    extremes = (
-        salted.groupBy(*group, "_salt")
-        .agg(extreme(value).alias(name))
-        .withColumn(name, extreme(F.col(name)).over(Window.partitionBy(*group)))
-    )
-    return salted.join(extremes, [*group, "_salt"], "left").drop("_salt")

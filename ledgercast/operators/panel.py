@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.dates import add_days, compact_day, month_start
 from ledgercast.functions.missing import total_or_null, totals
+from ledgercast.operators.columns import where_parsed
 from ledgercast.schema import MEASURES, PANEL_KEY
 
 RUN_DATE = date(2020, 1, 1)
@@ -24,19 +25,24 @@ def has_codes() -> Column:
     return F.col("ship_to_party").isNotNull() & F.col("material").isNotNull()
 
 
-def with_file_month(lines: DataFrame) -> DataFrame:
-    """Add ``month_start`` from ``file_date``; null if that is no valid ``yyyyMMdd``."""
-    return lines.withColumn("month_start", month_start(compact_day(F.col("file_date"))))
-
-
 def is_placeable() -> Column:
     """True on the lines that have a place in the panel: both codes and a month."""
     return has_codes() & F.col("month_start").isNotNull()
 
 
+def reported_since(day: date) -> Column:
+    """True on lines whose ``file_date``, if valid, is ``day`` or later. Comparing the text reaches the scan."""
+    return F.col("file_date") >= f"{day:%Y%m%d}"
+
+
+def with_report_date(lines: DataFrame) -> DataFrame:
+    """The actual or plan lines whose ``file_date`` is a valid ``yyyyMMdd``, with that ``report_date``."""
+    return where_parsed(lines, "report_date", compact_day(F.col("file_date")))
+
+
 def dated_lines(lines: DataFrame) -> DataFrame:
-    """Actual or plan lines that have a place in the panel, with their ``month_start``."""
-    return with_file_month(lines).where(is_placeable())
+    """The actual or plan lines that have a place in the panel, with their ``month_start``."""
+    return where_parsed(lines.where(has_codes()), "month_start", month_start(compact_day(F.col("file_date"))))
 
 
 def roll_up(lines: DataFrame, measures: Sequence[str] = MEASURES, keys: Sequence[str] = PANEL_KEY) -> DataFrame:

@@ -32,17 +32,15 @@ def missing_shares(
     )
 
 
-def pruned_panels(
-    panel: DataFrame, measures: Sequence[str] = MEASURES, labels: Sequence[str] = LABEL_COLUMNS
-) -> dict[str, DataFrame]:
-    """Each country's panel with only its keys, the measures that it keeps, and last the labels."""
-    kept = missing_shares(panel, measures, labels).where("is_kept").groupBy("country")
-    countries = collect_at_most(kept.agg(F.collect_set("column_name")), MAX_COUNTRIES, "countries")
+def pruned_panels(panel: DataFrame, shares: DataFrame) -> dict[str, DataFrame]:
+    """Each country's panel with only its keys and the columns that its ``missing_shares`` keep, labels last."""
+    kept = shares.where("is_kept").groupBy("country").agg(F.collect_set("column_name"))
+    labels_last = sorted(panel.columns, key=lambda name: name in LABEL_COLUMNS)
     return {
-        country: panel.where(F.col("country") == country).select(
-            *PANEL_KEY, *(name for name in (*measures, *labels) if name in names)
+        country: panel.where(F.col("country") == country).selectExpr(
+            *PANEL_KEY, *(name for name in labels_last if name in names)
         )
-        for country, names in countries
+        for country, names in collect_at_most(kept, MAX_COUNTRIES, "countries")
     }
 
 

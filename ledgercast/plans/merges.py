@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgercast.functions.missing import null_if_missing, totals
 from ledgercast.functions.names import PATH_SEGMENTS
 from ledgercast.operators.cleaning import clean_lines
+from ledgercast.operators.deliveries import extreme_slices, join_slices
 from ledgercast.operators.forecasts import if_target, of_targets
 from ledgercast.operators.panel import monthly_panel
 from ledgercast.operators.series import with_labels, with_year_ago
@@ -30,14 +31,14 @@ class DeliveredReports:
 
         Every delivery leaves a receipt, so that it also replaces its predecessor if it has no clean line.
         """
-        newer = lines.groupBy("file_path").agg(F.max("uploaded_at").alias("uploaded_at"))
+        newer = extreme_slices(lines)
         if self._table.exists():
             stored = self._content("receipts").select("file_path", F.col("uploaded_at").alias("stored_at"))
             is_newer = F.ifnull(F.col("uploaded_at") > F.col("stored_at"), F.lit(True))
-            newer = newer.join(stored, "file_path", "left").where(is_newer).select(*DELIVERY)
+            newer = newer.join(stored, "file_path", "left").where(is_newer).drop("stored_at")
         content = F.when(F.col("reason").isNull(), "lines").otherwise("quarantine")
-        cleaned = clean_lines(lines.join(newer, list(DELIVERY), "left_semi")).withColumn("content", content)
-        receipts = newer.withColumn("content", F.lit("receipts"))
+        cleaned = clean_lines(join_slices(lines, newer)).withColumn("content", content)
+        receipts = newer.select(*DELIVERY, F.lit("receipts").alias("content")).distinct()
         self._table.upsert(cleaned.unionByName(receipts, allowMissingColumns=True))
 
     def lines(self) -> DataFrame:

@@ -7,12 +7,19 @@ from ledgercast.functions.countries import country_slug
 from ledgercast.functions.dates import month_text
 from ledgercast.ml.inputs import feature_table, measures_needed, with_model_inputs
 from ledgercast.operators import series, sparsity
-from ledgercast.operators.indicators import CodeLists, fit_country_encodings, fit_encoding, with_country_dummies
+from ledgercast.operators.indicators import (
+    CodeLists,
+    fit_country_encodings,
+    fit_encoding,
+    with_country_dummies,
+    with_indicators,
+)
 from ledgercast.operators.panel import before_cutoff, dated_lines, monthly_panel, panel_keys, panel_with_blanks
 from ledgercast.operators.scaling import RangeScaler
 from ledgercast.operators.splitting import labelled_row_counts, split_labelled_rows
+from ledgercast.plans.preparation import PrunedPanels
 from ledgercast.schema import NUMERIC_INPUTS, PANEL_KEY, QUANTITIES, RATIOS, REVENUE, TARGETS, TREND_MEASURES
-from ledgercast.sources.storage import Folder, work_folder
+from ledgercast.sources.storage import Folder, checkpointed, work_folder
 from ledgercast.sources.tables import read_table, read_tables
 
 
@@ -49,9 +56,11 @@ def series_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country, the missing share of each column and whether ``sparsity.pruned_panels`` keeps it."""
-    panel = panel_with_blanks(read_table(spark, data_dir, "pl_actuals"))
-    return sparsity.missing_shares(series.with_labels(panel, REVENUE))
+    """Store each country's panel without its sparse columns, and return the missing shares that decided it."""
+    panel = series.with_labels(panel_with_blanks(read_table(spark, data_dir, "pl_actuals")), REVENUE)
+    pruned = PrunedPanels(spark, work_folder(spark, "pruned"))
+    pruned.store(panel)
+    return pruned.shares.read()
 
 
 def fill_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +87,21 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(monthly_panel(actuals, measures_needed()), encoding)
 
 
+def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel row as the models see it: the numeric inputs, then one 0/1 column per indicator."""
+    actuals, lists = read_tables(spark, data_dir, "pl_actuals", "category_lists")
+    encoding = fit_encoding(dated_lines(actuals), CodeLists(lists).named())
+    inputs = with_model_inputs(monthly_panel(actuals, measures_needed()))
+    return with_indicators(inputs.selectExpr(*PANEL_KEY, *NUMERIC_INPUTS), encoding)
+
+
 def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric inputs of all months, scaled to the ranges seen in training, which are saved."""
-    inputs = with_model_inputs(monthly_panel(read_table(spark, data_dir, "pl_actuals"), measures_needed()))
+    panel = monthly_panel(read_table(spark, data_dir, "pl_actuals"), measures_needed())
+    inputs = checkpointed(with_model_inputs(panel).selectExpr(*PANEL_KEY, *NUMERIC_INPUTS))
     scaler = RangeScaler.fit(inputs.where(before_cutoff()), NUMERIC_INPUTS)
     Folder(spark, work_folder(spark, "scaling")).create_text("ranges.json", scaler.to_json())
-    return scaler.transform(inputs.selectExpr(*PANEL_KEY, *NUMERIC_INPUTS))
+    return scaler.transform(inputs)
 
 
 def horizon_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.analytics import audits
+from ledgercast.analytics import audits, codes
 from ledgercast.functions.missing import totals
 from ledgercast.plans.clean_load import CleanTables, load_progress, load_reports
 from ledgercast.plans.consolidation import consolidate
@@ -16,7 +16,7 @@ from ledgercast.schema import CODES, MEASURES, REPORT_COLUMNS
 from ledgercast.sources import consolidated_csv
 from ledgercast.sources.storage import work_folder
 from ledgercast.sources.tables import read_table
-from ledgercast.sources.workbooks import scan_headers, scan_lines
+from ledgercast.sources.workbooks import scan_headers, scan_lines, unreadable_files
 
 PREVIEW_RECORDS = 3
 
@@ -26,6 +26,11 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_lines(read_table(spark, data_dir, "report_workbooks")).drop("uploaded_at")
 
 
+def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that are no workbook or lack the ``Data`` sheet, each with its problem."""
+    return unreadable_files(read_table(spark, data_dir, "report_workbooks"))
+
+
 def normalize_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header captions of all workbooks with their column names, showing how layouts drift."""
     return audits.header_drift(scan_headers(read_table(spark, data_dir, "report_workbooks")))
@@ -43,6 +48,13 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.lines()
 
 
+def quarantined_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all workbooks, and return the files and lines that the load set aside, each with its reason."""
+    tables = CleanTables(spark, work_folder(spark, "clean"))
+    load_reports(read_table(spark, data_dir, "report_workbooks"), tables)
+    return tables.quarantine()
+
+
 def clean_reports_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the workbooks in two slices and a final run for the rest, and tell which run took which file."""
     workbooks = read_table(spark, data_dir, "report_workbooks")
@@ -82,12 +94,26 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_panels(read_table(spark, data_dir, "report_lines"), work_folder(spark, "prepared")).panel()
 
 
+def workbooks_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The way from raw files to training: convert the workbooks, register them as a data set, and prepare it."""
+    folder = work_folder(spark, "intake")
+    converted = convert_reports(read_table(spark, data_dir, "report_workbooks"), f"{folder}/converted")
+    catalog, name = DatasetCatalog(spark, f"{folder}/datasets"), "converted_reports"
+    version = catalog.register(name, converted.distinct_lines())
+    return prepare_panels(catalog.get(name), f"{folder}/prepared", input_id=f"{name}/{version}").panel()
+
+
 def scan_consolidated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the consolidated CSV exports. Malformed ones go to a quarantine folder."""
     lines = read_table(spark, data_dir, "csv_lines")
     return consolidated_csv.scan_records(lines, quarantine_folder=work_folder(spark, "csv-quarantine"))
 
 
+def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the consolidated exports that are quarantined, with their place and text."""
+    return consolidated_csv.malformed_records(read_table(spark, data_dir, "csv_lines"))
+
+
 def preview_consolidated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three good records of every consolidated export."""
     return consolidated_csv.first_records(read_table(spark, data_dir, "csv_lines"), PREVIEW_RECORDS)
@@ -120,3 +146,8 @@ def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each corrected report changed against its previous delivery, per customer and product."""
     return audits.restatements(read_table(spark, data_dir, "report_lines"))
+
+
+def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that lost leading zeros, gained blanks or changed case, and so split a series in two."""
+    return codes.spelling_variants(read_table(spark, data_dir, "pl_actuals"))

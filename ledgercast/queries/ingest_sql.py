@@ -63,6 +63,11 @@ WHERE len(f) = 52
   AND list_bool_and([regexp_full_match(x, '{_NUMBER}') FOR x IN f[12:]])
 """
 
+MALFORMED_CSV_LINES = f"""
+FROM csv_lines ANTI JOIN ({CSV_RECORDS}) USING (file_path, line_no)
+WHERE line_text <> '' AND NOT starts_with(line_text, ',year,month,')
+"""
+
 FIRST_CSV_RECORDS = f"FROM ({CSV_RECORDS}) QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY line_no) <= 3"
 
 CSV_PANEL = f"""
@@ -140,3 +145,17 @@ FROM earlier FULL JOIN later
     USING (file_path, uploaded_at, previous_uploaded_at, ship_to_party, material, measure_name)
 WHERE coalesce(abs(earlier.amount - later.amount) > 0.005, true)
 """
+
+SPELLING_VARIANTS = """
+WITH spellings AS (
+    SELECT country, code_kind, code, ltrim(upper(trim(code, ' ')), '0') AS plain, count(*) AS n_lines,
+           coalesce(sum(n3p_net_revenue) FILTER (NOT isnan(n3p_net_revenue)), 0) AS revenue
+    FROM (UNPIVOT (SELECT country, n3p_net_revenue, ship_to_party AS customer, material FROM pl_actuals)
+          ON customer, material INTO NAME code_kind VALUE code)
+    GROUP BY ALL
+), usual AS (
+    SELECT country, code_kind, plain, first(code ORDER BY n_lines DESC, code) AS usual_code FROM spellings GROUP BY ALL
+)
+SELECT country, code_kind, code, usual_code, n_lines, revenue
+FROM spellings JOIN usual USING (country, code_kind, plain) WHERE code <> usual_code
+"""

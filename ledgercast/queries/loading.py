@@ -1,12 +1,12 @@
 """Filling and correcting the tables that reports read."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.operators.forecasts import melt_horizons, with_parsed_origin
+from ledgercast.operators.deliveries import extreme_slices, join_slices
+from ledgercast.operators.forecasts import melt_horizons, of_targets, with_parsed_origin
 from ledgercast.plans import publishing
 from ledgercast.plans.forecasting import ForecastFiles
 from ledgercast.plans.merges import CurrentForecasts, DeliveredReports, FeatureTable
@@ -43,7 +43,9 @@ def load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_redelivered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after an initial load, a merge of all corrected files, and a replay of the initial load."""
-    initial, corrections = _initial_and_later(read_table(spark, data_dir, "report_lines"), ["file_path"], "uploaded_at")
+    lines = read_table(spark, data_dir, "report_lines")
+    firsts = checkpointed(extreme_slices(lines.where(F.col("uploaded_at") < INITIAL_LOAD_UNTIL), F.min))
+    initial, corrections = join_slices(lines, firsts), join_slices(lines, firsts, "left_anti")
     reports = DeliveredReports(spark, work_folder(spark, "delivered"))
     for batch in (initial, corrections, initial):
         reports.merge(batch)
@@ -52,7 +54,14 @@ def upsert_redelivered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table after an initial load, a merge of all later exports, and a replay of the initial load."""
-    initial, corrections = _initial_and_later(read_table(spark, data_dir, "forecast_long"), FORECAST_KEY, "exported_at")
+    exports = of_targets(read_table(spark, data_dir, "forecast_long"))
+    initial = checkpointed(
+        exports.where(F.col("exported_at") < INITIAL_LOAD_UNTIL)
+        .groupBy(*FORECAST_KEY)
+        .agg(F.min_by("forecast", "exported_at").alias("forecast"), F.min("exported_at").alias("exported_at"))
+    )
+    # Copies are removed before the join, so that a key repeated very often doesn't gather in one task.
+    corrections = exports.distinct().join(initial, [*FORECAST_KEY, "exported_at"], "left_anti")
     forecasts = CurrentForecasts(spark, work_folder(spark, "current-forecasts"))
     for batch in (initial, corrections, initial):
         forecasts.merge(batch)
@@ -66,15 +75,3 @@ def refresh_features_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     features.merge(actuals.where(is_initial), Batch("pl_actuals", 1))
     features.merge(actuals.where(~is_initial), Batch("pl_actuals", 2))
     return features.read().selectExpr(*PANEL_KEY, "row_state", REVENUE, f"{REVENUE}_12", *LABEL_COLUMNS)
-
-
-def _initial_and_later(rows: DataFrame, key: Sequence[str], arrival: str) -> tuple[DataFrame, DataFrame]:
-    """Divide rows into each key's first arrival, if that was in time for the initial load, and all others."""
-    firsts = rows.where(F.col(arrival) < INITIAL_LOAD_UNTIL).groupBy(*key).agg(F.min(arrival).alias(arrival))
-    same_arrival = F.expr(" AND ".join(f"given.{name} <=> firsts.{name}" for name in (*key, arrival)))
-    marked = checkpointed(
-        rows.alias("given")
-        .join(firsts.alias("firsts"), same_arrival, "left")
-        .selectExpr("given.*", f"firsts.{arrival} IS NOT NULL AS is_initial")
-    )
-    return marked.where("is_initial").drop("is_initial"), marked.where("NOT is_initial").drop("is_initial")

@@ -17,6 +17,7 @@ from ledgercast.plans.monthly_cycle import run_monthly_cycle
 from ledgercast.plans.preparation import prepare_panels
 from ledgercast.plans.training import prepare_then_train, train_models, train_on
 from ledgercast.schema import FORECAST_COLUMNS, PANEL_KEY, SERIES
+from ledgercast.sources.consolidated_csv import csv_panel
 from ledgercast.sources.storage import checkpointed, work_folder
 from ledgercast.sources.stored_table import StoredTable
 from ledgercast.sources.tables import read_table
@@ -119,8 +120,17 @@ def latest_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the newest registered linear models, without any training."""
-    panel, code_lists = _panel_and_lists(spark, data_dir)
-    models = registered_linear_models(read_table(spark, data_dir, "model_registry"), code_lists.named())
+    return _registered_forecasts(spark, data_dir, monthly_panel(read_table(spark, data_dir, "pl_actuals")))
+
+
+def score_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forecasts for a team without the database: straight from the consolidated exports of actuals."""
+    return _registered_forecasts(spark, data_dir, csv_panel(read_table(spark, data_dir, "csv_lines")))
+
+
+def _registered_forecasts(spark: SparkSession, data_dir: str, panel: DataFrame) -> DataFrame:
+    codes = _code_lists(spark, data_dir).named()
+    models = registered_linear_models(read_table(spark, data_dir, "model_registry"), codes)
     wide = score_panel(panel, models, families=["lasso"])
     return wide.selectExpr(*SERIES, "origin_date", "feature_forecasted", *FORECAST_COLUMNS)
 

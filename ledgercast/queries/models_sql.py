@@ -1,7 +1,8 @@
 """DuckDB statements of the model queries that involve no fitting."""
 
 from ledgercast.queries.features_sql import STANDARD_LEVELS
-from ledgercast.queries.shared_sql import PANEL_WITH_RATIOS, SERIES, TARGET_NAMES, each
+from ledgercast.queries.ingest_sql import CSV_PANEL
+from ledgercast.queries.shared_sql import PANEL, PANEL_WITH_RATIOS, SERIES, TARGET_NAMES, each
 from ledgercast.schema import HORIZONS, MEASURES, RATIOS
 
 MODEL_OVERVIEW = r"""
@@ -42,3 +43,5 @@ WITH cells AS (
 SELECT {SERIES}, origin_date, feature_forecasted, {each("max(forecast) FILTER (horizon = {0}) AS forecast_{0}", HORIZONS)}
 FROM scored GROUP BY ALL
 """
+
+CSV_EXPORT_FORECASTS = REGISTERED_MODEL_FORECASTS.replace(PANEL, f"(FROM ({CSV_PANEL}) WHERE report_type = 'Actuals')")

@@ -38,22 +38,27 @@ def comparison_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan round and month, the series that were planned and sold, only planned, or only sold."""
-    return planning.coverage(*map(dated_lines, read_tables(spark, data_dir, "pl_actuals", "pl_plans")))
+    return planning.coverage(*read_tables(spark, data_dir, "pl_actuals", "pl_plans"))
 
 
 def plan_variance_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's monthly and year-to-date variance against the budget."""
-    return planning.variance_to_date(*map(dated_lines, _actuals_and_budget(spark, data_dir)))
+    return planning.variance_to_date(*_actuals_and_budget(spark, data_dir))
 
 
 def top_variance_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers per country and year whose operating income strays most from the budget."""
-    return planning.largest_variances(*map(dated_lines, _actuals_and_budget(spark, data_dir)))
+    return planning.largest_variances(*_actuals_and_budget(spark, data_dir))
+
+
+def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue variance against the budget, split into volume, price, unplanned and unsold."""
+    return planning.price_volume_bridge(*_actuals_and_budget(spark, data_dir))
 
 
 def plan_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three plan rounds side by side, with the latest estimate and its drift from the budget."""
-    return planning.rounds_side_by_side(dated_lines(read_table(spark, data_dir, "pl_plans")))
+    return planning.rounds_side_by_side(read_table(spark, data_dir, "pl_plans"))
 
 
 def statement_by_component(spark: SparkSession, data_dir: str) -> DataFrame:

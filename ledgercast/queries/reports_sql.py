@@ -135,6 +135,22 @@ FROM customers JOIN main USING (country, report_year, ship_to_party)
 QUALIFY variance_rank <= 10
 """
 
+PRICE_VOLUME_BRIDGE = f"""
+WITH cells AS (
+    SELECT country, month_start, tons.actual AS q, tons.plan AS q0, usd.actual AS r, usd.plan AS r0,
+           abs(q0) > 0.005 AS planned, abs(q) > 0.005 AS sold
+    FROM (SELECT {SERIES}, month_start, sum(actual) AS actual, sum(plan) AS plan FROM {_AGAINST_BUDGET}
+          WHERE measure_name = 'p3_sales_qty_total_mt' GROUP BY ALL) tons
+    JOIN (SELECT {SERIES}, month_start, sum(actual) AS actual, sum(plan) AS plan FROM {_AGAINST_BUDGET}
+          WHERE measure_name = 'n3p_net_revenue' GROUP BY ALL) usd USING ({SERIES}, month_start)
+)
+SELECT country, month_start, sum(r) AS actuals, sum(r0) AS le0,
+       sum(if(planned AND sold, (q - q0) * r0 / q0, 0)) AS volume_effect,
+       sum(if(planned AND sold, (r / q - r0 / q0) * q, 0)) AS price_effect,
+       sum(if(planned, 0, r - r0)) AS unplanned_effect, sum(if(planned AND NOT sold, r - r0, 0)) AS unsold_effect
+FROM cells GROUP BY ALL
+"""
+
 PLAN_ROUNDS_SIDE_BY_SIDE = f"""
 SELECT {SERIES}, month_start, measure_name,
        {each("max(amount) FILTER (lower(report_type) = '{0}') AS {0}", ("le0", "le2", "le3"))},

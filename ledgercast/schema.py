@@ -62,7 +62,7 @@ TARGET_CAPTIONS = {
     "operating_income": "Operating Income",
 }
 TARGETS = tuple(TARGET_CAPTIONS)
-REVENUE = "n3p_net_revenue"
+TONS, REVENUE = "p3_sales_qty_total_mt", "n3p_net_revenue"
 
 # The measures that the models compare with their value a year earlier.
 TREND_MEASURES = (

@@ -11,8 +11,8 @@ from ledgercast.functions.dates import year_month_start
 from ledgercast.operators.cleaning import on_report_paths
 from ledgercast.operators.columns import nan_to_null
 from ledgercast.operators.ordering import with_position
-from ledgercast.operators.panel import is_placeable
-from ledgercast.schema import MEASURES, REPORT_FIELDS, REPORT_TEXT
+from ledgercast.operators.panel import is_placeable, roll_up
+from ledgercast.schema import ACTUALS, MEASURES, REPORT_FIELDS, REPORT_TEXT
 from ledgercast.sources.storage import path_below
 from ledgercast.sources.stored_table import StoredTable
 
@@ -90,3 +90,8 @@ def dated_records(lines: DataFrame) -> DataFrame:
     """The good records that have a place in a panel, with ``country``, ``report_type`` and ``month_start``."""
     month = year_month_start(F.col("report_year"), F.col("report_month"))
     return on_report_paths(good_records(lines)).withColumn("month_start", month).where(is_placeable())
+
+
+def csv_panel(lines: DataFrame, report_type: str = ACTUALS) -> DataFrame:
+    """The monthly panel of one report type's exports."""
+    return roll_up(dated_records(lines).where(F.col("report_type") == report_type))

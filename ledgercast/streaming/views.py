@@ -18,7 +18,7 @@ from ledgercast.functions.errors import HALF_CENT
 from ledgercast.functions.missing import null_if_missing, total, totals
 from ledgercast.operators.cleaning import is_total_line, on_report_paths, with_path_columns, with_report_month
 from ledgercast.operators.forecasts import of_targets, with_target_month
-from ledgercast.operators.panel import dated_lines
+from ledgercast.operators.panel import dated_lines, reported_since
 from ledgercast.schema import DELIVERY, PANEL_KEY, REVENUE, SERIES, TARGETS
 from ledgercast.sources.stored_table import Batch, StoredTable
 from ledgercast.streaming import sinks
@@ -153,7 +153,7 @@ class PlanAttainment(DerivedView):
 
     @staticmethod
     def _revenue(lines: DataFrame, name: str) -> DataFrame:
-        compared = dated_lines(lines).where(F.col("month_start") >= FIRST_COMPARED_DAY)
+        compared = dated_lines(lines.where(reported_since(FIRST_COMPARED_DAY)))
         return compared.groupBy(*PANEL_KEY).agg(total(REVENUE).alias(name))
 
     def summarize(self, actuals: DataFrame) -> DataFrame:
