@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.operators.indicators import DUMMY_COLUMNS, Encoding, with_dummies
 from ledgercast.operators.panel import RUN_DATE, before_cutoff
-from ledgercast.operators.series import labels_per_target, with_year_ago_ratios
+from ledgercast.operators.series import labels_per_target, with_values_ahead, with_year_ago_ratios
 from ledgercast.schema import (
     COSTS,
     LABEL_COLUMNS,
@@ -60,7 +60,7 @@ def feature_table(
 
     The cut at the training date comes last, so that labels may lie beyond it.
     """
-    rows = with_dummies(with_model_inputs(panel), encoding)
+    rows = with_dummies(with_model_inputs(with_values_ahead(panel, targets)), encoding)
     inputs = [*NUMERIC_INPUTS, *DUMMY_COLUMNS]
     labelled = labels_per_target(rows, targets, [*PANEL_KEY, *inputs]).where(before_cutoff(run_date))
     return labelled.selectExpr(*PANEL_KEY, "target_name", *inputs, *LABEL_COLUMNS)

@@ -48,11 +48,16 @@ def fit_family(data: TrainingSet, family: str) -> list[Model]:
 
 
 def fit_families(data: TrainingSet, families: Sequence[str]) -> Iterator[tuple[str, list[Model]]]:
-    """Fit families as concurrent Spark jobs, which fill each other's pauses, and yield each when it is done."""
-    fit = inheritable_thread_target(data.rows.sparkSession)(lambda family: (family, fit_family(data, family)))
+    """Fit families as concurrent Spark jobs, which fill each other's pauses, and yield each when it is done.
+
+    If one fails, its error is raised after the others have been yielded, so that their work isn't lost.
+    """
+    in_thread = inheritable_thread_target(data.rows.sparkSession)
     with ThreadPoolExecutor() as pool:
-        for finished in as_completed([pool.submit(fit, family) for family in families]):
-            yield finished.result()
+        fits = {pool.submit(in_thread(fit_family), data, family): family for family in families}
+        yield from ((fits[fit], fit.result()) for fit in as_completed(fits) if not fit.exception())
+    for fit in fits:
+        fit.result()
 
 
 def predict(models: Sequence[Model], inputs: np.ndarray) -> np.ndarray:

@@ -79,7 +79,7 @@ def build_training_set(panel: DataFrame, code_lists: CodeLists, settings: Traini
 def _training_rows(panel: DataFrame, layouts: dict[str | None, InputLayout], settings: TrainingSettings) -> DataFrame:
     """The cut at the training date comes after the windows, so that labels may lie beyond it."""
     horizons = settings.horizons
-    labelled = with_values_ahead(with_model_inputs(panel), settings.targets, horizons)
+    labelled = with_model_inputs(with_values_ahead(panel, settings.targets, horizons))
     usable = labelled.where(before_cutoff(settings.run_date)).where(f"ahead_{min(horizons)} IS NOT NULL")
     unknown = f"array_repeat(double('NaN'), {len(settings.targets)})"
     return with_draw(usable, settings.seed).select(

@@ -36,7 +36,7 @@ def with_labels(panel: DataFrame, target: str) -> DataFrame:
 def labels_per_target(
     panel: DataFrame, targets: Sequence[str], keep: Sequence[str], **per_target: str
 ) -> DataFrame:
-    """One row per panel row and ``target_name``, with that target's twelve labels.
+    """Turn each row of ``with_values_ahead`` into one per ``target_name``, with that target's twelve labels.
 
     ``per_target`` adds columns that differ by target, each given as the name of its source column with
     ``{}`` in place of the target, such as ``value_12="{}_12"``.
@@ -48,7 +48,7 @@ def labels_per_target(
         ]
         for index, target in enumerate(targets)
     }
-    return stack(with_values_ahead(panel, targets), keep, "target_name", [*per_target, *LABEL_COLUMNS], groups)
+    return stack(panel, keep, "target_name", [*per_target, *LABEL_COLUMNS], groups)
 
 
 def with_rows_ahead(panel: DataFrame) -> DataFrame:

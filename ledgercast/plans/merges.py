@@ -118,8 +118,8 @@ class FeatureTable:
                     F.max("last_merge").alias("last_merge"),
                 )
             )
-        lagged = [name for name in self._measures if name in (*TREND_MEASURES, self._target)]
-        self._table.upsert(with_labels(with_year_ago(panel, lagged), self._target), batch, merges_done=merge_no)
+        lagged = [name for name in dict.fromkeys((*TREND_MEASURES, self._target)) if name in self._measures]
+        self._table.upsert(with_year_ago(with_labels(panel, self._target), lagged), batch, merges_done=merge_no)
 
     def read(self) -> DataFrame:
         """The table, with ``row_state`` telling what the latest merge did to each row's own sums."""

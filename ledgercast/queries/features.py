@@ -31,16 +31,15 @@ def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row's next twelve values of each target: the models' labels."""
     panel = monthly_panel(read_table(spark, data_dir, "pl_actuals"), TARGETS)
-    return series.labels_per_target(panel, TARGETS, PANEL_KEY, current_value="{}")
+    return series.labels_per_target(series.with_values_ahead(panel, TARGETS), TARGETS, PANEL_KEY, current_value="{}")
 
 
 def calendar_lead_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels and year-ago values that follow the calendar, with a series' missing months filled by zeros."""
     panel = monthly_panel(read_table(spark, data_dir, "pl_actuals"), TARGETS)
-    complete = series.with_year_ago(series.fill_calendar_gaps(panel, TARGETS), TARGETS)
-    return series.labels_per_target(
-        complete, TARGETS, PANEL_KEY, is_filled="is_filled", current_value="{}", value_12="{}_12"
-    )
+    complete = series.with_values_ahead(series.fill_calendar_gaps(panel, TARGETS), TARGETS)
+    per_target = {"is_filled": "is_filled", "current_value": "{}", "value_12": "{}_12"}
+    return series.labels_per_target(series.with_year_ago(complete, TARGETS), TARGETS, PANEL_KEY, **per_target)
 
 
 def lag_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
