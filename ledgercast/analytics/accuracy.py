@@ -14,15 +14,11 @@ from ledgercast.operators.series import ALONG_SERIES, ROWS_PER_YEAR, with_values
 from ledgercast.schema import ACTUALS, HORIZONS, MODEL_FAMILIES, PANEL_KEY, SERIES, TARGETS
 
 
-def with_actuals(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
-    """Keep the forecasts whose series has a panel row in their ``target_month``, and add its ``actual``."""
-    outcomes = panel.select(*SERIES, F.col("month_start").alias("target_month"), *TARGETS)
-    return forecasts.join(outcomes, [*SERIES, "target_month"]).withColumn("actual", value_of_target()).drop(*TARGETS)
-
-
 def forecast_outcomes(exports: DataFrame, panel: DataFrame) -> DataFrame:
-    """Each standing forecast of a target beside the actual that followed."""
-    return with_actuals(standing_forecasts(of_targets(exports)), panel)
+    """Each standing forecast of a target beside the ``actual`` of its month, if the panel has that month."""
+    outcomes = panel.select(*SERIES, F.col("month_start").alias("target_month"), *TARGETS)
+    paired = standing_forecasts(of_targets(exports)).join(outcomes, [*SERIES, "target_month"])
+    return paired.withColumn("actual", value_of_target()).drop(*TARGETS)
 
 
 def accuracy_by_horizon(outcomes: DataFrame) -> DataFrame:

@@ -39,4 +39,5 @@ def error_quantiles(outcomes: DataFrame) -> DataFrame:
         F.count("*").alias("n_pairs"),
         F.percentile_approx(error, list(_QUANTILES.values()), _RANK_ACCURACY).alias("quantiles"),
     )
-    return sketched.select(*keys, "n_pairs", *(F.col("quantiles")[at].alias(name) for at, name in enumerate(_QUANTILES)))
+    quantiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES))
+    return sketched.select(*keys, "n_pairs", *quantiles)

@@ -1,7 +1,8 @@
 """What the models see: quantities, costs, year-ago ratios and indicators."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 import numpy as np
@@ -38,8 +39,15 @@ class InputLayout:
 
     def vector(self) -> Column:
         """The inputs of a row of ``with_model_inputs`` as one array of doubles."""
-        indicators = F.array(*self.encoding.indicator_columns().values()).cast("array<double>")
-        return F.concat(F.expr(f"array({', '.join(self.numeric)})"), indicators)
+        return F.concat(F.expr(f"array({', '.join(self.numeric)})"), self.encoding.indicator_array())
+
+    def to_json(self) -> str:
+        return json.dumps({"numeric": self.numeric} | asdict(self.encoding))
+
+    @classmethod
+    def from_json(cls, text: str) -> "InputLayout":
+        lists = {name: tuple(values) for name, values in json.loads(text).items()}
+        return cls(numeric=lists.pop("numeric"), encoding=Encoding(**lists))
 
 
 def measures_needed(targets: Sequence[str] = TARGETS) -> list[str]:

@@ -52,9 +52,9 @@ def fit_families(data: TrainingSet, families: Sequence[str]) -> Iterator[tuple[s
 
     If one fails, its error is raised after the others have been yielded, so that their work isn't lost.
     """
-    in_thread = inheritable_thread_target(data.rows.sparkSession)
+    spark = data.rows.sparkSession
     with ThreadPoolExecutor() as pool:
-        fits = {pool.submit(in_thread(fit_family), data, family): family for family in families}
+        fits = {pool.submit(inheritable_thread_target(spark)(fit_family), data, family): family for family in families}
         yield from ((fits[fit], fit.result()) for fit in as_completed(fits) if not fit.exception())
     for fit in fits:
         fit.result()

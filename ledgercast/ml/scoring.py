@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,23 +66,24 @@ def score_panel(
     )
     scored = with_predictions(rows, models, [vectors[model.layout] for model in models])
 
-    positions = {(model.family, *model.slot): index for index, model in enumerate(models)}
+    outputs = partial(_outputs, models, families, targets)
+    own_countries = {model.slot.country: model.slot.country for model in models if model.slot.country is not None}
+    forecasts = (f"get(predictions, picks[{step}]) AS {name}" for step, name in enumerate(FORECAST_COLUMNS))
+    per_output = scored.select("*", F.inline(by_country(own_countries, outputs, outputs(None))))
+    return per_output.selectExpr(*FORECAST_ORIGIN, *forecasts)
 
-    def outputs(country: str | None) -> Column:
-        """Per family and target, where the prediction of each horizon stands in ``predictions``."""
 
-        def picks(family: str, target: str) -> str:
-            shared = [positions.get((family, None, target, h), -1) for h in HORIZONS]
-            return ", ".join(str(positions.get((family, country, target, h), at)) for h, at in zip(HORIZONS, shared))
+def _outputs(models: Sequence[Model], families: Sequence[str], targets: Sequence[str], country: str | None) -> Column:
+    """Per family and target, ``picks``: for each horizon the index of its model, or -1 if there is none."""
+    indexes = {
+        (model.family, model.slot.target, model.slot.horizon): index
+        for owner in (None, country)
+        for index, model in enumerate(models)
+        if model.slot.country == owner
+    }
 
-        entries = (
-            f"struct('{family}' AS model_type, '{target}' AS feature_forecasted, array({picks(family, target)}) AS picks)"
-            for family in families
-            for target in targets
-        )
-        return F.expr(f"array({', '.join(entries)})")
+    def output(family: str, target: str) -> str:
+        picks = ", ".join(str(indexes.get((family, target, horizon), -1)) for horizon in HORIZONS)
+        return f"struct('{family}' AS model_type, '{target}' AS feature_forecasted, array({picks}) AS picks)"
 
-    own_countries = {model.slot.country: model.slot.country for model in models if model.slot.country is not None}
-    return scored.select("*", F.inline(by_country(own_countries, outputs, outputs(None)))).selectExpr(
-        *FORECAST_ORIGIN, *(f"get(predictions, picks[{step}]) AS {name}" for step, name in enumerate(FORECAST_COLUMNS))
-    )
+    return F.expr(f"array({', '.join(output(family, target) for family in families for target in targets)})")

@@ -5,9 +5,9 @@ level is left without an indicator. The levels are fixed when an ``Encoding`` is
 the models, so that scoring builds exactly the columns that training saw.
 """
 
-import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from itertools import groupby
 from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
@@ -43,25 +43,22 @@ class Encoding:
         """The name of a panel row's level in one of the three groups."""
         return F.expr(f"concat('{INDICATOR_PREFIXES[group]}', {self._level(group)})")
 
-    def indicator_columns(self) -> dict[str, Column]:
-        """A 0/1 column per indicator."""
-        return {
-            name: F.expr(f"int({self._level(group_of(name))} = {text_literal(_level_of(name))})")
-            for name in self.indicators
-        }
+    def indicator_array(self) -> Column:
+        """The indicators of a panel row as an array of zeros and ones, in the order of their names."""
+        groups = []
+        for group, names in groupby(self.indicators, group_of):
+            levels = [text_literal(name.removeprefix(INDICATOR_PREFIXES[group])) for name in names]
+            # A slice of zeros with one 1 in the middle: one lookup per group, however many levels it has.
+            padded = f"array_insert(array_repeat(0D, {2 * len(levels)}), {len(levels)}, 1D)"
+            position = f"int(array_position(array({', '.join(levels)}), {self._level(group)}))"
+            groups.append(f"slice({padded}, {len(levels) + 1} - {position}, {len(levels)})")
+        return F.expr(f"concat({', '.join(groups)})" if groups else "CAST(array() AS ARRAY<DOUBLE>)")
 
     def with_levels(self, levels: Mapping[str, list[str]]) -> "Encoding":
         """This encoding with an indicator for each level but the first of its group."""
         indicators = tuple(name for group in DUMMY_COLUMNS for name in sorted(levels[group])[1:])
         return Encoding(self.materials, self.customers, indicators)
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> "Encoding":
-        return cls(**{name: tuple(values) for name, values in json.loads(text).items()})
-
     def _level(self, group: str) -> str:
         if group == "month_dummy":
             return "lpad(month(month_start), 2, '0')"
@@ -69,10 +66,6 @@ class Encoding:
         return f"if({is_one_of(code, listed)}, {code}, '{OTHER}')"
 
 
-def _level_of(indicator: str) -> str:
-    return indicator.removeprefix(INDICATOR_PREFIXES[group_of(indicator)])
-
-
 def group_of(name: str) -> str | None:
     """The group that an indicator belongs to; none for any other name."""
     return next((group for group, prefix in INDICATOR_PREFIXES.items() if name.startswith(prefix)), None)
@@ -138,7 +131,8 @@ def with_country_dummies(panel: DataFrame, encodings: Mapping[str, Encoding]) ->
 
 def with_indicators(panel: DataFrame, encoding: Encoding) -> DataFrame:
     """Add the indicators as 0/1 columns."""
-    return panel.withColumns(encoding.indicator_columns())
+    columns = {name: F.expr(f"int(indicators[{index}])") for index, name in enumerate(encoding.indicators)}
+    return panel.withColumn("indicators", encoding.indicator_array()).withColumns(columns).drop("indicators")
 
 
 def _name_array(encoding: Encoding) -> Column:

@@ -11,7 +11,8 @@ from ledgercast.schema import REPORT_COLUMNS
 from ledgercast.sources.stored_table import Batch, StoredTable
 from ledgercast.sources.workbooks import decode_workbooks
 
-CLEAN_COLUMNS = ("file_path", "sheet_row", "table_name", "file_name", "report_type", "country", "file_date", *REPORT_COLUMNS)
+_STAMPS = ("file_path", "sheet_row", "table_name", "file_name", "report_type", "country", "file_date")
+CLEAN_COLUMNS = (*_STAMPS, *REPORT_COLUMNS)
 LOADED = "loaded"
 _FILE_LOG, _QUARANTINE = "file_log", "quarantine"
 
@@ -32,7 +33,9 @@ class CleanTables:
     def append(self, workbooks: DataFrame, batch: Batch | None = None) -> None:
         """Clean and store the given workbooks as one run."""
         on_path = F.col("country").isNotNull()
-        to_decode = with_path_columns(workbooks).withColumn("workbook", F.when(on_path, F.col("workbook")).otherwise(b""))
+        # A file on a bad path needs its receipt, but no decoding.
+        content = F.when(on_path, F.col("workbook")).otherwise(b"")
+        to_decode = with_path_columns(workbooks).withColumn("workbook", content)
         is_receipt = F.col("sheet_row").isNull()
         file_reason = F.when(~on_path, BAD_PATH).when(F.col("problem").isNotNull(), UNREADABLE)
         destination = (
@@ -53,7 +56,10 @@ class CleanTables:
     def lines(self, report_type: str | None = None) -> DataFrame:
         """The table of one report type, or all of them together."""
         name = F.col("table_name")
-        wanted = name.startswith(CLEAN_TABLE_PREFIX) if report_type is None else name == clean_table_name(F.lit(report_type))
+        if report_type is None:
+            wanted = name.startswith(CLEAN_TABLE_PREFIX)
+        else:
+            wanted = name == clean_table_name(F.lit(report_type))
         return self._store.read().where(wanted).selectExpr(*CLEAN_COLUMNS)
 
     def files(self) -> DataFrame:
@@ -89,7 +95,9 @@ def load_reports(
         pending = file_positions(listed).where(in_slice).select("file_path")
     if tables.exists():
         pending = pending.join(tables.files(), "file_path", "left_anti")
-    tables.append(workbooks if pending is listed else restricted_to(workbooks, pending))
+    to_load = workbooks if pending is listed else restricted_to(workbooks, pending)
+    if not (tables.exists() and to_load.isEmpty()):
+        tables.append(to_load)
 
 
 def load_progress(workbooks: DataFrame, tables: CleanTables) -> DataFrame:

@@ -108,7 +108,7 @@ class FeatureTable:
             {"first_merge": F.lit(merge_no), "last_merge": F.lit(merge_no)}
         )
         if self._table.exists():
-            touched = self._table.read().join(panel.select(*SERIES).distinct(), list(SERIES), "left_semi")
+            touched = self._table.lookup(panel.select(*SERIES))
             panel = (
                 panel.unionByName(touched.selectExpr(*panel.columns))
                 .groupBy(*PANEL_KEY)

@@ -42,7 +42,8 @@ def measure_captions(components: DataFrame) -> list[str]:
 def publish_actuals(actuals: DataFrame, components: DataFrame, database: Database) -> list[str]:
     """Append the actuals to one 50-column table per country, under the report captions. Returns the countries."""
     rows = nan_to_null(actuals).selectExpr("country", *LEDGER_COLUMNS)
-    return _append_per_country(rows, countries_in(actuals), database, ACTUALS_TABLE, [*LEDGER_TEXT, *measure_captions(components)])
+    stored_names = [*LEDGER_TEXT, *measure_captions(components)]
+    return _append_per_country(rows, countries_in(actuals), database, ACTUALS_TABLE, stored_names)
 
 
 def read_actuals(spark: SparkSession, database: Database, countries: Sequence[str]) -> DataFrame:

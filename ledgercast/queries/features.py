@@ -1,11 +1,13 @@
 """The monthly panel and the model inputs that rest on it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.countries import country_slug
 from ledgercast.functions.dates import month_text
-from ledgercast.ml.inputs import feature_table, measures_needed, with_model_inputs
+from ledgercast.ml.inputs import InputLayout, feature_table, measures_needed, with_model_inputs
 from ledgercast.operators import series, sparsity
 from ledgercast.operators.indicators import (
     CodeLists,
@@ -14,7 +16,14 @@ from ledgercast.operators.indicators import (
     with_country_dummies,
     with_indicators,
 )
-from ledgercast.operators.panel import before_cutoff, dated_lines, monthly_panel, panel_keys, panel_with_blanks
+from ledgercast.operators.panel import (
+    RUN_DATE,
+    before_cutoff,
+    dated_lines,
+    monthly_panel,
+    panel_keys,
+    panel_with_blanks,
+)
 from ledgercast.operators.scaling import RangeScaler
 from ledgercast.operators.splitting import labelled_row_counts, split_labelled_rows
 from ledgercast.plans.preparation import PrunedPanels
@@ -72,18 +81,18 @@ def category_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row's product, customer and month indicator under its country's levels, which are saved."""
     actuals, lists = read_tables(spark, data_dir, "pl_actuals", "category_lists")
     encodings = fit_country_encodings(dated_lines(actuals), CodeLists(lists))
-    saved = Folder(spark, work_folder(spark, "encodings"))
+    saved = Folder(spark, work_folder(spark, "layouts"))
     for country, encoding in encodings.items():
-        saved.create_text(f"{country_slug(country)}.json", encoding.to_json())
+        saved.create_text(f"{country_slug(country)}.json", InputLayout(encoding).to_json())
     return with_country_dummies(panel_keys(actuals), encodings)
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete model input with twelve labels per target, cut at the training date."""
+def training_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The complete model input with twelve labels per target, cut at the training date. Its layout is saved."""
     actuals, lists = read_tables(spark, data_dir, "pl_actuals", "category_lists")
     encoding = fit_encoding(dated_lines(actuals), CodeLists(lists).named())
-    Folder(spark, work_folder(spark, "encodings")).create_text("all.json", encoding.to_json())
-    return feature_table(monthly_panel(actuals, measures_needed()), encoding)
+    Folder(spark, work_folder(spark, "layouts")).create_text("all.json", InputLayout(encoding).to_json())
+    return feature_table(monthly_panel(actuals, measures_needed()), encoding, run_date=run_date)
 
 
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ _PER_TARGET = each("SELECT *, '{0}' AS target_name, {0} AS current_value FROM wi
 _ALONG_TARGET = f"(PARTITION BY {SERIES}, target_name ORDER BY month_start)"
 _INPUTS = each("{0}", (*QUANTITIES, *COSTS)) + ", " + each("coalesce({0}, 0) AS {0}", RATIOS)
 _PANEL_WITH_BLANKS = f"""(
-SELECT {SERIES}, month_start, {each("sum(if(isnan({0}), NULL, {0})) AS {0}", MEASURES)} FROM {ACTUAL_LINES} GROUP BY ALL)"""
+SELECT {SERIES}, month_start, {each("sum({0}) FILTER (NOT isnan({0})) AS {0}", MEASURES)}
+FROM {ACTUAL_LINES} GROUP BY ALL)"""
 
 
 def _levels(list_name: str) -> str:

@@ -81,7 +81,8 @@ def register_dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the reports as of New Year 2020 and as of now, and summarize both stored versions."""
     lines = read_table(spark, data_dir, "report_lines")
     catalog, name = DatasetCatalog(spark, work_folder(spark, "datasets")), "clean_reports"
-    versions = [catalog.register(name, reports_as_of(lines, moment)) for moment in (datetime(2020, 1, 1, tzinfo=UTC), None)]
+    moments = datetime(2020, 1, 1, tzinfo=UTC), None
+    versions = [catalog.register(name, reports_as_of(lines, moment)) for moment in moments]
     earlier, later = (
         dataset_summary(catalog.get(name, version)).select(F.lit(version).alias("dataset_version"), "*")
         for version in versions

@@ -93,7 +93,8 @@ SELECT fiscal_year_period, n_lines, month_start, strftime(month_start, '%Y%m01')
 FROM parsed
 """
 
-_NAME_IF_OFF = f"if(abs(sum(if({IS_DETAIL}, {AS_ZERO}, 0)) - sum(if({IS_DETAIL}, 0, {AS_ZERO}))) > 0.005, '{{0}}', NULL)"
+_BALANCE = f"sum(if({IS_DETAIL}, {AS_ZERO}, 0)) - sum(if({IS_DETAIL}, 0, {AS_ZERO}))"
+_NAME_IF_OFF = f"if(abs({_BALANCE}) > 0.005, '{{0}}', NULL)"
 
 TOTAL_LINE_CHECK = f"""
 WITH deliveries AS (

@@ -21,14 +21,15 @@ MELTED_FORECASTS = f"""
 SELECT country,
        CASE WHEN regexp_full_match(origin_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND origin_date >= '0001'
             THEN try_cast(origin_date AS DATE) END AS origin_date,
-       ship_to_party, material, model_type, feature_forecasted, window_prediction, if(isnan(forecast), NULL, forecast) AS forecast
+       ship_to_party, material, model_type, feature_forecasted, window_prediction,
+       if(isnan(forecast), NULL, forecast) AS forecast
 FROM ({each("SELECT *, {0} AS window_prediction, forecast_{0} AS forecast FROM forecast_wide", HORIZONS, UNION_ALL)})
 """
 
 FORECAST_TABLES = f"""
 SELECT country, strftime(origin_date, '%Y-%m-%d') AS file_date, window_prediction AS forecast_window, model_type,
        ship_to_party, material,
-       {each("sum(coalesce(if(isnan(forecast), NULL, forecast), 0)) FILTER (feature_forecasted = '{0}') AS {0}", TARGETS)}
+       {each("sum(if(NOT isnan(forecast), forecast, 0)) FILTER (feature_forecasted = '{0}') AS {0}", TARGETS)}
 FROM forecast_long WHERE {HAS_CODES} GROUP BY ALL
 """
 

@@ -103,9 +103,9 @@ def tune_lasso_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.penalty_search(*_panel_and_lists(spark, data_dir))
 
 
-def boosting_stop_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test error one step ahead after every boosting round, up to the early stop."""
-    return studies.learning_curves(*_panel_and_lists(spark, data_dir))
+def boosting_stop_curve(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
+    """Training and test error at one horizon after every boosting round, up to the early stop."""
+    return studies.learning_curves(*_panel_and_lists(spark, data_dir), horizon)
 
 
 def lasso_scaled_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ WITH cells AS (
     FROM cells LEFT JOIN terms ON model_name = 'model_lasso_' || feature_forecasted || '_' || horizon || '_month.pkl'
     GROUP BY ALL
 )
-SELECT {SERIES}, origin_date, feature_forecasted, {each("max(forecast) FILTER (horizon = {0}) AS forecast_{0}", HORIZONS)}
+SELECT {SERIES}, origin_date, feature_forecasted,
+       {each("max(forecast) FILTER (horizon = {0}) AS forecast_{0}", HORIZONS)}
 FROM scored GROUP BY ALL
 """
 

@@ -25,7 +25,7 @@ _R2 = """CASE WHEN max(actual) - min(actual) >= 0.005
 
 
 def _components(lines: str, value: str) -> str:
-    sums = ", ".join(f"sum(if(isnan({name}), NULL, {name})) AS \"{caption}\"" for name, caption in TARGET_CAPTIONS.items())
+    sums = ", ".join(f'sum({name}) FILTER (NOT isnan({name})) AS "{TARGET_CAPTIONS[name]}"' for name in TARGETS)
     return f"""UNPIVOT (
         SELECT CASE country WHEN 'CAN' THEN 'Canada' WHEN 'MEX' THEN 'Mexico' ELSE 'USA' END AS country,
                {REPORT_DAY} AS report_date, ship_to_party, material, {sums}

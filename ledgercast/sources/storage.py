@@ -61,12 +61,17 @@ class Folder:
             raise FileExistsError(f"cannot create {target.toString()}")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may fall back to a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="ledgercast-")
     if context.getCheckpointDir() is None:

@@ -10,10 +10,11 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgercast.functions.names import quoted
 from ledgercast.sources.csv_files import CSV_OPTIONS, KEEP_EMPTY_TEXT
 from ledgercast.sources.storage import Folder
 
@@ -80,12 +81,33 @@ class StoredTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         commit = self._commit(version)
-        return self._read_parts(commit["parts"], commit["schema"])
+        first, *later = commit["parts"]
+        rows = self._scan(commit, commit["parts"])
+        if self.key and later:
+            # Only the keys of the later parts are gathered, so the large first part is scanned just once.
+            rewritten = rows.where(F.col(_PART) > first).select(*self.key, _PART).distinct()
+            same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
+            superseded = F.expr(f"{same_key} AND old.{_PART} < new.{_PART}")
+            rows = rows.alias("old").join(rewritten.alias("new"), superseded, "left_anti")
+        return rows.drop(_PART)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, whose columns are part of the key.
+
+        Rows are picked out before their versions are compared, so a small batch shuffles only what it touches.
+        That comparison is a window by key, so this suits tables with few rows per key.
+        """
+        commit = self._commit()
+        rows = self._scan(commit, commit["parts"]).join(wanted.distinct(), wanted.columns, "left_semi")
+        if len(commit["parts"]) > 1:
+            is_current = F.col(_PART) == F.max(_PART).over(Window.partitionBy(*self.key))
+            rows = rows.withColumn("is_current", is_current).where("is_current").drop("is_current")
+        return rows.drop(_PART)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the most recent write brought."""
         commit = self._commit()
-        return self._read_parts(commit["parts"][-1:], commit["schema"])
+        return self._scan(commit, commit["parts"][-1:]).drop(_PART)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless ``batch`` has been applied before."""
@@ -128,24 +150,14 @@ class StoredTable:
         self._commits.create_text(_commit_name(version), json.dumps(commit))
         return version
 
-    def _read_parts(self, parts: list[str], stored_schema: dict) -> DataFrame:
-        schema = StructType.fromJson(stored_schema)
-        columns = schema.fieldNames()
-        reader = self.spark.read.format("parquet").option("basePath", self.root).schema(schema.add(_PART, "string"))
+    def _scan(self, commit: dict, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit["schema"]).add(_PART, "string")
+        reader = self.spark.read.format("parquet").option("basePath", self.root).schema(schema)
         if self._as_csv:
             reader = reader.format("csv").options(**CSV_OPTIONS, **KEEP_EMPTY_TEXT)
+        decoded = {name: f"ifnull(url_decode({name}), '') AS {name}" for name in self._partition_by}
         rows = reader.load([self._folder(part) for part in parts])
-        rows = rows.withColumns({name: F.ifnull(F.url_decode(name), F.lit("")) for name in self._partition_by})
-        if self.key and len(parts) > 1:
-            rows = self._drop_superseded(rows, first_part=parts[0])
-        return rows.selectExpr(*columns)
-
-    def _drop_superseded(self, rows: DataFrame, first_part: str) -> DataFrame:
-        """Keep each key's rows from the newest part that has the key. The first part is scanned only once."""
-        rewritten = rows.where(F.col(_PART) > first_part).select(*self.key, _PART).distinct()
-        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
-        superseded = F.expr(f"{same_key} AND old.{_PART} < new.{_PART}")
-        return rows.alias("old").join(rewritten.alias("new"), superseded, "left_anti")
+        return rows.selectExpr(*(decoded.get(name, quoted(name)) for name in schema.names))
 
     def _commit(self, version: int | None = None) -> dict:
         newest = self.version

@@ -37,7 +37,8 @@ class DistinctLines:
     def start(self, actuals: DataFrame, every: str | None = None) -> StreamingQuery:
         unseen = nan_to_null(actuals).withColumn("digest", line_digest()).dropDuplicates(["digest"])
         lines = unseen.selectExpr("country", *LEDGER_COLUMNS)
-        return sinks.start(lines, lambda writer: writer.format("parquet").option("path", self._output), self._checkpoint, every)
+        writer = lines.writeStream.format("parquet").option("path", self._output)
+        return sinks.start(self._spark, writer, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(f"country string, {LEDGER_FIELDS}").parquet(self._output)

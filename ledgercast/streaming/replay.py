@@ -29,7 +29,8 @@ class _Feed:
         self._waiting = Folder(spark, f"{root}/waiting").names()
         if not self._waiting:
             table.write.parquet(f"{root}/landed")
-        files_per_arrival = max((len(Folder(spark, f"{root}/waiting/{name}").names()) for name in self._waiting), default=1)
+        file_counts = [len(Folder(spark, f"{root}/waiting/{name}").names()) for name in self._waiting]
+        files_per_arrival = max(file_counts, default=1)
         self._reader = spark.readStream.format("parquet").schema(table.schema)
         self._reader.options(path=f"{root}/landed", recursiveFileLookup=True, maxFilesPerTrigger=files_per_arrival)
 

@@ -1,12 +1,13 @@
 """Starting streams whose batches land in stored tables exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgercast.sources.storage import Folder
+from ledgercast.sources.storage import Folder, is_local
 from ledgercast.sources.stored_table import Batch, StoredTable
 
 # No report is ever too late, so state never expires. RocksDB keeps it on disk rather than on the heap, and the
@@ -20,21 +21,28 @@ _STATE_SETTINGS = {
 }
 
 
-def start(
-    rows: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a stream that runs ``every`` interval, or by default stops when it has caught up."""
-    conf = rows.sparkSession.conf
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if conf.get(name, None) is None}
-    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Streams don't coalesce partitions, and the default of 200 state stores is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _defaults(spark, settings):
+        return writer.start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in settings for a moment. A stream keeps the settings that it was started with."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
-        for name, value in unset.items():
-            conf.set(name, value)
-        return sink(writer).start()
+        yield
     finally:
         for name in unset:
-            conf.unset(name)
+            spark.conf.unset(name)
 
 
 def for_each_batch(
@@ -46,7 +54,7 @@ def for_each_batch(
         stream_id = json.loads(Folder(changes.sparkSession, checkpoint).read_text("metadata"))["id"]
         apply(changes, Batch(stream_id, number))
 
-    return start(rows, lambda writer: writer.outputMode("update").foreachBatch(identified), checkpoint, every)
+    return start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(identified), checkpoint, every)
 
 
 def upsert_changes(table: StoredTable, changes: DataFrame, batch: Batch) -> None:

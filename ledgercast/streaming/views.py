@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgercast.analytics.accuracy import with_actuals
 from ledgercast.analytics.reconciliation import FIRST_COMPARED_DAY
 from ledgercast.functions.dates import month_index, period_month_start, utc_day
 from ledgercast.functions.errors import HALF_CENT
 from ledgercast.functions.missing import null_if_missing, total, totals
 from ledgercast.operators.cleaning import is_total_line, on_report_paths, with_path_columns, with_report_month
-from ledgercast.operators.forecasts import of_targets, with_target_month
+from ledgercast.operators.forecasts import of_targets, value_of_target, with_target_month
 from ledgercast.operators.panel import dated_lines, reported_since
 from ledgercast.schema import DELIVERY, PANEL_KEY, REVENUE, SERIES, TARGETS
+from ledgercast.sources.storage import checkpointed
 from ledgercast.sources.stored_table import Batch, StoredTable
 from ledgercast.streaming import sinks
 
@@ -60,7 +60,7 @@ class DerivedView(StreamedSums):
         self._view = StoredTable(spark, f"{folder}/view", key=self.VIEW_KEY)
 
     @abstractmethod
-    def derive(self, sums: DataFrame, changed: DataFrame) -> DataFrame:
+    def derive(self, changed: DataFrame) -> DataFrame:
         """The rows of the view that the ``changed`` sums affect."""
 
     def read(self) -> DataFrame:
@@ -68,7 +68,7 @@ class DerivedView(StreamedSums):
 
     def _apply(self, changes: DataFrame, batch: Batch) -> None:
         super()._apply(changes, batch)
-        self._view.upsert(self.derive(self._sums.read(), self._sums.read_last_write()), batch)
+        self._view.upsert(self.derive(self._sums.read_last_write()), batch)
 
 
 class LivePanel(StreamedSums):
@@ -119,11 +119,13 @@ class DeliveredTotals(DerivedView):
         dated = on_report_paths(lines).withColumn("month_start", month)
         return dated.groupBy(*self.SUM_KEY).agg(F.count("*").alias("n_lines"), *totals(TARGETS))
 
-    def derive(self, sums: DataFrame, changed: DataFrame) -> DataFrame:
+    def derive(self, changed: DataFrame) -> DataFrame:
+        """The sums have a row per delivery and month, which is few enough to total anew for every batch."""
         touched = changed.select("file_path", F.lit(True).alias("touched")).distinct()
         is_current = F.col("uploaded_at") == F.max("uploaded_at").over(Window.partitionBy("file_path"))
         return (
-            sums.withColumn("is_current", is_current)
+            self._sums.read()
+            .withColumn("is_current", is_current)
             .where(F.col("month_start").isNotNull())
             .join(touched, "file_path", "left")
             .groupBy(*self.VIEW_KEY)
@@ -149,7 +151,7 @@ class PlanAttainment(DerivedView):
 
     def __init__(self, spark: SparkSession, folder: str, budget: DataFrame):
         super().__init__(spark, folder)
-        self._budget = self._revenue(budget, "le0")
+        self._budget = checkpointed(self._revenue(budget, "le0"))
 
     @staticmethod
     def _revenue(lines: DataFrame, name: str) -> DataFrame:
@@ -159,16 +161,18 @@ class PlanAttainment(DerivedView):
     def summarize(self, actuals: DataFrame) -> DataFrame:
         return self._revenue(actuals, "actuals")
 
-    def derive(self, sums: DataFrame, changed: DataFrame) -> DataFrame:
+    def derive(self, changed: DataFrame) -> DataFrame:
         touched = changed.select(*self.VIEW_KEY).distinct()
-        sold, planned = (side.join(touched, list(self.VIEW_KEY), "left_semi") for side in (sums, self._budget))
+        planned = self._budget.join(touched, list(self.VIEW_KEY), "left_semi")
+        actuals, le0 = F.sum("actuals"), F.sum("le0")
         return (
-            sold.join(planned, list(PANEL_KEY), "full")
+            self._sums.lookup(touched)
+            .join(planned, list(PANEL_KEY), "full")
             .groupBy(*self.VIEW_KEY)
             .agg(
-                F.sum("actuals").alias("actuals"),
-                F.sum("le0").alias("le0"),
-                F.when(F.abs(F.sum("le0")) > HALF_CENT, F.try_divide(F.sum("actuals"), F.sum("le0"))).alias("attainment"),
+                actuals.alias("actuals"),
+                le0.alias("le0"),
+                F.when(F.abs(le0) > HALF_CENT, F.try_divide(actuals, le0)).alias("attainment"),
                 total("actuals", where="le0 IS NULL").alias("unplanned_revenue"),
             )
         )
@@ -193,12 +197,16 @@ class ForecastErrors(DerivedView):
             .agg(F.max_by(null_if_missing("forecast"), "exported_at").alias("forecast"), *totals(TARGETS))
         )
 
-    def derive(self, sums: DataFrame, changed: DataFrame) -> DataFrame:
+    def derive(self, changed: DataFrame) -> DataFrame:
+        """A series' month has one row of actuals, which has no origin, and one row per forecast made for it."""
         cell = [*SERIES, "target_month"]
-        is_forecast = F.col("origin_date").isNotNull()
-        panel = sums.where(~is_forecast).join(changed.select(*cell).distinct(), cell, "left_semi")
-        forecasts = sums.where(is_forecast).drop(*TARGETS)
-        paired = with_actuals(forecasts, panel.withColumnRenamed("target_month", "month_start"))
+        is_actual, same_cell = F.col("origin_date").isNull(), Window.partitionBy(*cell)
+        paired = (
+            self._sums.lookup(changed.select(*cell))
+            .withColumns({name: F.max(F.when(is_actual, F.col(name))).over(same_cell) for name in TARGETS})
+            .withColumn("actual", value_of_target())
+            .where(F.col("actual").isNotNull())
+        )
         error = F.round(F.col("forecast") - F.col("actual"), 4).alias("forecast_error")
         return paired.select(*self.SUM_KEY, "forecast", "actual", error)
 

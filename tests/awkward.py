@@ -87,7 +87,8 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     dice = random.Random(seed)
-    plans = [line | {"report_type": dice.choice(["LE0", "LE0", "LE2", "LE3", "LE3", "le0", "Actuals"])} for line in _ledger(dice, 1500)]
+    rounds = ["LE0", "LE0", "LE2", "LE3", "LE3", "le0", "Actuals"]
+    plans = [line | {"report_type": dice.choice(rounds)} for line in _ledger(dice, 1500)]
     return {
         "report_workbooks": _workbooks(dice),
         "report_lines": _report_lines(dice),
@@ -131,7 +132,8 @@ def _ledger(dice: random.Random, count: int) -> list[dict]:
         }
         lines.append(line | _series(dice) | _measures(dice))
     repeats = [line | {"loaded_at": dice.choice(MOMENTS)} for line in lines[:60]]
-    alike = [lines[0] | {"waste": value, "repair": other} for value in (0.0, -0.0, None, math.nan) for other in (0.0, None)]
+    blanks = (0.0, -0.0, None, math.nan)
+    alike = [lines[0] | {"waste": value, "repair": other} for value in blanks for other in (0.0, None)]
     no_divisor = [
         {"country": "CAN", "file_name": "z", "ship_to_party": "9", "material": "9", "loaded_at": NEW_YEAR}
         | {"file_date": f"{year}{month:02d}01", "labor": -0.001}
@@ -171,7 +173,8 @@ def _workbooks(dice: random.Random) -> list[dict]:
 
     def sheet() -> bytes:
         header = ["Fiscal year/period", dice.choice(["COMPANY CODE", "Company Code"]), None, 2020, *[None] * 45, "Note"]
-        return workbook({3: ["Title"], 16: header} | {17 + 2 * number: cells() for number in range(dice.randint(5, 25))})
+        lines = {17 + 2 * number: cells() for number in range(dice.randint(5, 25))}
+        return workbook({3: ["Title"], 16: header} | lines)
 
     contents = {path: sheet() for path in PATHS}
     original = contents[PATHS[0]]
@@ -183,24 +186,27 @@ def _workbooks(dice: random.Random) -> list[dict]:
         "US/LE0/no sheet": workbook({17: [1.202]}, sheet_name="data"),
         "US/LE0/no lines": workbook({}),
     }
-    return [{"file_path": path, "uploaded_at": dice.choice(MOMENTS), "workbook": data} for path, data in contents.items()]
+    return [{"file_path": path, "uploaded_at": dice.choice(MOMENTS), "workbook": contents[path]} for path in contents]
 
 
 def _csv_lines(dice: random.Random) -> list[dict]:
     def record() -> str:
         counters = [7, dice.choice([2019, 2020, 2020, None, 999]), dice.choice([1, 2, 12, 13, None])]
         text = io.StringIO()
-        values = (value.replace("\n", " ") if isinstance(value, str) else value for value in _report_line(dice).values())
-        csv.writer(text, lineterminator="", quoting=dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow([*counters, *values])
+        values = [each.replace("\n", " ") if isinstance(each, str) else each for each in _report_line(dice).values()]
+        quoting = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, lineterminator="", quoting=quoting).writerow([*counters, *values])
         return text.getvalue()
 
     def line() -> str:
         good = record()
         bare = good.rpartition(",")[0]
-        damaged = ["", " ", ",year,month,x", good + ",", bare, bare + ',"1,204.50"', bare + ',"1', bare + ",1d", "x" + good]
+        damaged = ["", " ", ",year,month,x", good + ",", "x" + good]
+        damaged += [bare + ending for ending in ("", ',"1,204.50"', ',"1', ",1d")]
         return dice.choice(damaged) if dice.random() < 0.3 else good
 
-    return [{"file_path": path, "line_no": number, "line_text": line()} for number in range(30, 0, -1) for path in PATHS]
+    numbers = range(30, 0, -1)
+    return [{"file_path": path, "line_no": number, "line_text": line()} for number in numbers for path in PATHS]
 
 
 def _forecast_labels(dice: random.Random) -> dict:
@@ -209,9 +215,12 @@ def _forecast_labels(dice: random.Random) -> dict:
 
 
 def _wide_forecasts(dice: random.Random) -> list[dict]:
-    origins = ["2019-12-01", "2020-12-01"] * 6 + [None, "", "01-12-2019", "2019-12-1", "2019-02-30", "2019-12-01 ", "2019-11-15"]
+    origins = ["2019-12-01", "2020-12-01"] * 6
+    origins += [None, "", "01-12-2019", "2019-12-1", "2019-02-30", "2019-12-01 ", "2019-11-15"]
     rows = [
-        _forecast_labels(dice) | {"origin_date": dice.choice(origins)} | {name: _amount(dice) for name in FORECAST_COLUMNS}
+        _forecast_labels(dice)
+        | {"origin_date": dice.choice(origins)}
+        | {name: _amount(dice) for name in FORECAST_COLUMNS}
         for _ in range(400)
     ]
     return rows + rows[:20]
@@ -234,8 +243,9 @@ def _long_forecasts(dice: random.Random) -> list[dict]:
 def _registry(dice: random.Random) -> list[dict]:
     features = ["labor", "pbt", "ratio_labor", "ratio_pbt", "c_month_01", "c_month_1", "c_ship_other", "c_ship_7", None]
     features += ["c_ship_0007", "c_commercial_name_other", 'c_commercial_name_it\'s "${x}" \\', "c_ship_", "country"]
-    names = [f"model_{family}_{name}_{h}_month.pkl" for family in ("lasso", "gbm") for name in TARGETS for h in (1, 2, 12)]
-    names += ["model_lasso_new_cogs_01_month", "model_lasso_new_cogs_3_month", "model_X_a_1_month", "model_a__1_month", "x"]
+    names = [f"model_{kind}_{name}_{h}_month.pkl" for kind in ("lasso", "gbm") for name in TARGETS for h in (1, 2, 12)]
+    names += ["model_lasso_new_cogs_01_month", "model_lasso_new_cogs_3_month"]
+    names += ["model_X_a_1_month", "model_a__1_month", "x"]
 
     def weights() -> list | None:
         terms = [{"feature": dice.choice(features), "weight": _amount(dice)} for _ in range(12)]
@@ -256,4 +266,6 @@ def _category_lists() -> list[dict]:
         ("brazil", "customer"): ["#", "Ａ"],
         ("brazil", "material"): ["other", "😀", "Ａ"],
     }
-    return [{"list_name": name, "code_kind": kind, "code": code} for (name, kind), codes in listed.items() for code in codes]
+    return [
+        {"list_name": name, "code_kind": kind, "code": code} for (name, kind), codes in listed.items() for code in codes
+    ]

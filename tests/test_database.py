@@ -59,7 +59,9 @@ def test_jdbc_appends_go_in_batches_with_the_configured_connection(spark, small_
     publishing.load_forecast_tables(read_table(spark, small_tables, "forecast_long"), jdbc_database)
     properties = {"user": "loader", "password": "made-up", "batchsize": "10000", "numPartitions": "3"}
     assert len(sent) == 4
-    assert sent["pl_data_mex_predicted"] == ("jdbc:sqlserver://reports.invalid", {"mode": "append", "properties": properties})
+    url, options = sent["pl_data_mex_predicted"]
+    assert url == "jdbc:sqlserver://reports.invalid"
+    assert options == {"mode": "append", "properties": properties}
 
 
 def test_jdbc_tables_are_read_in_slices_that_cover_every_row(spark, jdbc_database, monkeypatch):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgercast.analytics.reconciliation import reconcile
 from ledgercast.functions import dates
 from ledgercast.functions.countries import country_slug
+from ledgercast.ml.inputs import InputLayout
 from ledgercast.operators import bounded, ordering, series
 from ledgercast.operators.indicators import Encoding, fit_encoding, with_dummies, with_indicators
 from ledgercast.operators.panel import before_cutoff, monthly_panel, panel_keys, panel_with_blanks
@@ -42,7 +43,8 @@ def test_fiscal_periods_get_their_lost_zeros_back(spark):
 
 def test_days_are_added_from_text_to_text(spark):
     assert evaluate(spark, lambda day: dates.add_days(day, 365), ["2020-01-01", "soon"]) == ["2020-12-31", None]
-    assert evaluate(spark, lambda day: dates.add_days(day, -1, "yyyyMMdd", "dd/MM/yyyy"), ["20200301"]) == ["29/02/2020"]
+    day_before = evaluate(spark, lambda day: dates.add_days(day, -1, "yyyyMMdd", "dd/MM/yyyy"), ["20200301"])
+    assert day_before == ["29/02/2020"]
 
 
 def test_the_training_cut_follows_the_run_date(spark):
@@ -60,12 +62,14 @@ def test_labels_count_rows_unless_the_calendar_is_filled(spark):
     panel = monthly_panel(actuals(spark, {"labor": 1.0}, {"file_date": "20190301", "labor": 3.0}), ["labor"])
     filled = series.fill_calendar_gaps(panel, ["labor"])
     assert rows_of(series.with_labels(panel, "labor"), "labor", "target_1_month") == [(1.0, 3.0), (3.0, None)]
-    assert rows_of(series.with_labels(filled, "labor"), "labor", "target_1_month") == [(0.0, 3.0), (1.0, 0.0), (3.0, None)]
+    by_calendar = series.with_labels(filled, "labor")
+    assert rows_of(by_calendar, "labor", "target_1_month") == [(0.0, 3.0), (1.0, 0.0), (3.0, None)]
 
 
 def test_a_plan_with_a_blank_code_matches_a_dash_and_also_shows_alone(spark):
     sold = actuals(spark, {"material": "-", "new_cogs": 1.0}, {"material": "sold", "new_cogs": 2.0}, {"new_cogs": None})
-    planned = actuals(spark, {"material": None, "new_cogs": 10.0}, {"material": "-", "new_cogs": 20.0}, {"new_cogs": 30.0})
+    plan = {None: 10.0, "-": 20.0, "m": 30.0}
+    planned = actuals(spark, *({"material": material, "new_cogs": cost} for material, cost in plan.items()))
     assert rows_of(reconcile(sold, planned), "material", "actuals", "le0") == [
         (None, None, 10.0),
         ("-", 1.0, 10.0),
@@ -81,7 +85,8 @@ def test_a_column_stays_up_to_30_percent_missing_and_labels_always_do(spark, tmp
         for month in range(1, 11)
     ]
     pruned = PrunedPanels(spark, str(tmp_path))
-    pruned.store(series.with_labels(panel_with_blanks(actuals(spark, *months, {"country": "CAN", "waste": 1.0})), "labor"))
+    lines = actuals(spark, *months, {"country": "CAN", "waste": 1.0})
+    pruned.store(series.with_labels(panel_with_blanks(lines), "labor"))
     assert {country: (panel.columns, panel.count()) for country, panel in pruned.by_country().items()} == {
         "US": ([*PANEL_KEY, "labor", *LABEL_COLUMNS], 10),
         "CAN": ([*PANEL_KEY, "waste", *LABEL_COLUMNS], 1),
@@ -90,9 +95,11 @@ def test_a_column_stays_up_to_30_percent_missing_and_labels_always_do(spark, tmp
 
 def test_saved_levels_encode_new_rows_as_training_did(spark):
     training = panel_keys(actuals(spark, {}, {"material": "n", "file_date": "20190201"}, {"material": "unlisted"}))
-    encoding = Encoding.from_json(fit_encoding(training, Encoding(materials=("m", "n", "unsold"))).to_json())
+    saved = InputLayout(fit_encoding(training, Encoding(materials=("m", "n", "unsold")))).to_json()
+    encoding = InputLayout.from_json(saved).encoding
     assert encoding.indicators == ("c_commercial_name_n", "c_commercial_name_other", "c_month_02")
-    later = panel_keys(actuals(spark, {"material": "n", "file_date": "20210201"}, {"material": "unsold", "file_date": "20210301"}))
+    new_lines = {"material": "n", "file_date": "20210201"}, {"material": "unsold", "file_date": "20210301"}
+    later = panel_keys(actuals(spark, *new_lines))
     assert rows_of(with_indicators(later, encoding), *encoding.indicators) == [(0, 0, 0), (1, 0, 1)]
     assert rows_of(with_dummies(later, encoding), "product_dummy") == [(None,), ("c_commercial_name_n",)]
 

@@ -76,7 +76,7 @@ def test_refreshed_features_equal_a_rebuild_and_a_repeated_batch_changes_nothing
 def test_a_correction_takes_back_its_predecessor_even_if_the_stream_dies_halfway(spark, tmp_path, monkeypatch):
     def deliver(*lines: tuple) -> None:
         rows = [
-            {"file_path": "US/LE0/a", "uploaded_at": MOMENTS[moment], "sheet_row": 17, "fiscal_year_period": period, "new_cogs": cost}
+            {"file_path": "US/LE0/a", "uploaded_at": MOMENTS[moment], "fiscal_year_period": period, "new_cogs": cost}
             for moment, period, cost in lines
         ]
         stream = land(frame(spark, "report_lines", rows), tmp_path / "landing")
@@ -96,13 +96,15 @@ def test_a_correction_takes_back_its_predecessor_even_if_the_stream_dies_halfway
 
 def test_forecast_errors_follow_late_actuals_and_newer_exports(spark, tmp_path):
     series = {"country": "US", "ship_to_party": "c", "material": "m"}
-    export = series | {"origin_date": date(2019, 12, 1), "model_type": "gbm", "feature_forecasted": "new_cogs", "window_prediction": 2}
+    export = series | {"origin_date": date(2019, 12, 1), "window_prediction": 2}
+    export |= {"model_type": "gbm", "feature_forecasted": "new_cogs"}
     job = ForecastErrors(spark, f"{tmp_path}/job")
 
     def errors_after(forecasts: dict[int, float | None], costs: list[float]) -> list[tuple]:
         exports = [export | {"exported_at": MOMENTS[moment], "forecast": value} for moment, value in forecasts.items()]
         actuals = [series | {"file_date": "20200215", "new_cogs": cost} for cost in costs]
-        streams = [land(frame(spark, name, rows), tmp_path / name) for name, rows in (("forecast_long", exports), ("pl_actuals", actuals))]
+        arrivals = {"forecast_long": exports, "pl_actuals": actuals}
+        streams = [land(frame(spark, name, rows), tmp_path / name) for name, rows in arrivals.items()]
         job.start(*streams).awaitTermination()
         return rows_of(job.read(), "forecast", "actual", "forecast_error")
 
@@ -113,7 +115,8 @@ def test_forecast_errors_follow_late_actuals_and_newer_exports(spark, tmp_path):
 
 
 def test_preparation_counts_rows_quarantines_bad_periods_and_is_redone_only_for_new_input(spark, tmp_path):
-    line = {"file_path": "US/Actuals/a", "uploaded_at": NEW_YEAR, "fiscal_year_period": "1.202", "ship_to_party": "007", "material": "m"}
+    line = {"file_path": "US/Actuals/a", "uploaded_at": NEW_YEAR, "fiscal_year_period": "1.202"}
+    line |= {"ship_to_party": "007", "material": "m"}
     changes = [{}, {}, {"material": None}, {"company_code": "Result"}, {"fiscal_year_period": "#"}]
     lines = frame(spark, "report_lines", [line | change | {"sheet_row": row} for row, change in enumerate(changes)])
     prepared = prepare_panels(lines, str(tmp_path))
@@ -139,9 +142,10 @@ def test_the_cycle_resumes_after_its_last_finished_stage(spark, given_tables, tm
 
 
 def test_the_cycle_charts_the_reported_totals_and_the_year_after_each_scored_december(spark, given_tables):
-    reported = f"""SELECT country, lower(report_type) AS source, month_start, {each(SUMMED, TARGETS)} FROM {NEWEST_DETAIL_LINES}
-                   WHERE report_type IN ('Actuals', 'LE0', 'LE3') AND month_start IS NOT NULL AND {HAS_CODES} GROUP BY ALL"""
-    sums = {(row["country"], row["source"], row["month_start"]): row for row in run_sql(given_tables, reported).to_pylist()}
+    reported = f"""
+        SELECT country, lower(report_type) AS source, month_start, {each(SUMMED, TARGETS)} FROM {NEWEST_DETAIL_LINES}
+        WHERE report_type IN ('Actuals', 'LE0', 'LE3') AND month_start IS NOT NULL AND {HAS_CODES} GROUP BY ALL"""
+    sums = {tuple(row.values())[:3]: row for row in run_sql(given_tables, reported).to_pylist()}
     scored = {
         (country, date(origin.year + 1, month, 1))
         for country, source, origin in sums
@@ -149,8 +153,10 @@ def test_the_cycle_charts_the_reported_totals_and_the_year_after_each_scored_dec
         for month in range(1, 13)
     }
     charts = models.reports_to_charts(spark, given_tables).collect()
-    assert {(row.country, row.month_start) for row in charts} == scored | {(country, month) for country, _, month in sums}
+    reported_months = {(country, month) for country, _, month in sums}
+    assert {(row.country, row.month_start) for row in charts} == scored | reported_months
     for row in charts:
         for source in ("actuals", "le0", "le3"):
-            assert row[source] == pytest.approx(sums.get((row.country, source, row.month_start), {}).get(row.measure_name, 0))
+            totals = sums.get((row.country, source, row.month_start), {})
+            assert row[source] == pytest.approx(totals.get(row.measure_name, 0))
         assert all((row[family] != 0) == ((row.country, row.month_start) in scored) for family in MODEL_FAMILIES)

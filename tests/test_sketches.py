@@ -21,13 +21,15 @@ def test_distinct_counts(spark, any_tables):
                count(DISTINCT (ship_to_party, material))
         FROM (SELECT *, unnest([strftime(month_start, '%Y-%m'), strftime(month_start, '%Y'), 'all']) AS span
               FROM {ACTUAL_LINES}) GROUP BY ALL"""
-    for estimate, truth in zip(rows_of(reports.approx_active_series(spark, any_tables)), exact(any_tables, counted), strict=True):
+    estimates = rows_of(reports.approx_active_series(spark, any_tables))
+    for estimate, truth in zip(estimates, exact(any_tables, counted), strict=True):
         assert estimate[:3] == truth[:3]
         assert all(abs(got - wanted) <= max(2, 0.05 * wanted) for got, wanted in zip(estimate[3:], truth[3:]))
 
 
 def test_error_quantiles(spark, any_tables):
-    listed = f"""SELECT model_type, feature_forecasted, window_prediction, count(*), list_sort(list(abs(forecast - actual)))
+    listed = f"""SELECT model_type, feature_forecasted, window_prediction, count(*),
+                        list_sort(list(abs(forecast - actual)))
                  FROM {FORECAST_OUTCOMES} GROUP BY ALL"""
     estimates = rows_of(reports.approx_error_quantiles(spark, any_tables))
     for estimate, (*group, errors) in zip(estimates, exact(any_tables, listed), strict=True):
@@ -53,7 +55,10 @@ def test_frequent_codes(spark, any_tables):
 def test_sketches_hold_when_there_are_far_more_codes_than_they_keep(spark):
     code = "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'too rare' ELSE string(id) END"
     lines = spark.range(400_000, numPartitions=8).selectExpr(
-        "'US' AS country", f"{code} AS ship_to_party", "'m' AS material", "make_date(2020, id % 12 + 1, 1) AS month_start"
+        "'US' AS country",
+        f"{code} AS ship_to_party",
+        "'m' AS material",
+        "make_date(2020, id % 12 + 1, 1) AS month_start",
     )
     ((name, estimate),) = rows_of(frequent_codes(lines).where("code_kind = 'customer'"), "code", "estimated_lines")
     assert name == "one percent" and abs(estimate - 4000) <= 1000

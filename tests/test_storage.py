@@ -37,6 +37,7 @@ def test_upserts_replace_all_rows_of_a_key_and_keep_old_versions(spark, tmp_path
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 3), ("c", 8)]
     assert rows_of(table.read(1)) == [(None, 4), ("a", 1), ("a", 2), ("b", 3)]
     assert rows_of(table.read_last_write()) == [("c", 8)]
+    assert rows_of(table.lookup(pairs(("a", 0), ("a", 0), ("b", 0), ("x", 0)).select("code"))) == [("a", 5), ("b", 3)]
 
 
 def test_a_batch_is_applied_once_also_across_compaction(spark, tmp_path, pairs, monkeypatch):
@@ -52,7 +53,8 @@ def test_an_unfinished_registration_is_never_visible(spark, tmp_path, pairs):
     catalog = DatasetCatalog(spark, str(tmp_path))
     assert catalog.register("sales", pairs(("a", 1))) == 1
     with pytest.raises(Exception, match="lost"):
-        catalog.register("sales", spark.range(100, numPartitions=4).select(F.when(F.col("id") > 98, F.raise_error("lost")).cast("int")))
+        failing_late = F.when(F.col("id") > 98, F.raise_error("lost")).cast("int")
+        catalog.register("sales", spark.range(100, numPartitions=4).select(failing_late))
     assert rows_of(catalog.get("sales")) == [("a", 1)]
     assert catalog.register("sales", pairs(("b", 2))) == 2
     assert (rows_of(catalog.get("sales")), rows_of(catalog.get("sales", 1))) == ([("b", 2)], [("a", 1)])
@@ -63,7 +65,8 @@ def test_an_unfinished_registration_is_never_visible(spark, tmp_path, pairs):
 
 @pytest.mark.parametrize("as_csv", [False, True])
 def test_any_text_survives_as_a_value_and_as_a_partition(spark, tmp_path, as_csv):
-    texts = ["", " ", "007", "1.0", "null", 'a,"b"', '"', "\\", "a\\\"", "#", "a/b=c%2F+é", "x\ny", "x\r\ny", "x\r", "😀", "\t"]
+    texts = ["", " ", "007", "1.0", "null", 'a,"b"', '"', "\\", 'a\\"', "#", "a/b=c%2F+é", "😀"]
+    texts += ["x\ny", "x\r\ny", "x\r", "\t"]
     rows = [(text, text, 0.1) for text in texts] + [("n", None, None)]
     table = StoredTable(spark, str(tmp_path), partition_by=["country"], as_csv=as_csv)
     table.replace(small_table(spark, rows, "country string, name string, amount double"))
@@ -110,7 +113,8 @@ def test_sources_are_matched_by_name_or_position_and_checked_for_width(spark, tm
     }
     for number, (schema, row) in enumerate(layouts.items()):
         small_table(spark, [row], schema).write.parquet(f"{tmp_path}/{number}")
-        assert rows_of(read_source(spark, f"{tmp_path}/{number}", "category_lists")) == [("standard", "customer", "007")]
+        source = read_source(spark, f"{tmp_path}/{number}", "category_lists")
+        assert rows_of(source) == [("standard", "customer", "007")]
     with pytest.raises(ValueError, match="3 columns instead of 52"):
         read_source(spark, f"{tmp_path}/0", "pl_actuals")
 
@@ -126,17 +130,20 @@ def test_lines_of_split_text_files_keep_their_numbers(spark, tmp_path, set_conf)
 
 
 def csv_frame(spark, texts: list[str]):
-    return frame(spark, "csv_lines", [{"file_path": "f", "line_no": at, "line_text": text} for at, text in enumerate(texts)])
+    lines = [{"file_path": "f", "line_no": number, "line_text": text} for number, text in enumerate(texts)]
+    return frame(spark, "csv_lines", lines)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.randoms(use_true_random=True))
 def test_csv_text_fields_round_trip(spark, dice):
-    records = [["".join(dice.choices("a0 ,\"\"\\'#\té", k=dice.randint(0, 4))) for _ in REPORT_TEXT] for _ in range(500)]
+    signs = "a0 ,\"\"\\'#\té"
+    records = [["".join(dice.choices(signs, k=dice.randint(0, 4))) for _ in REPORT_TEXT] for _ in range(500)]
     text = io.StringIO()
     csv.writer(text).writerows([1, 2020, 1, *record, *[1.5] * 41] for record in records)
     parsed = good_records(csv_frame(spark, text.getvalue().splitlines()))
-    assert rows_of(parsed, "line_no", *REPORT_TEXT) == [(at, *(field or None for field in record)) for at, record in enumerate(records)]
+    expected = [(number, *(field or None for field in record)) for number, record in enumerate(records)]
+    assert rows_of(parsed, "line_no", *REPORT_TEXT) == expected
 
 
 def test_numbers_in_csv_records_are_read_strictly(spark, tmp_path):
@@ -147,5 +154,6 @@ def test_numbers_in_csv_records_are_read_strictly(spark, tmp_path):
     texts += [f"1,{year},1{',' * 49}" for year in ("2020.0", "99999999999")]
     lines = csv_frame(spark, texts)
     assert rows_of(scan_records(lines, str(tmp_path)), "line_no", "group_net_income") == list(enumerate(good.values()))
-    assert rows_of(StoredTable(spark, str(tmp_path)).read(), "line_no", "line_text") == list(enumerate(texts))[len(good) :]
+    quarantine = StoredTable(spark, str(tmp_path)).read()
+    assert rows_of(quarantine, "line_no", "line_text") == list(enumerate(texts))[len(good) :]
     assert malformed_records(csv_frame(spark, ["", ",year,month,x"])).count() == 0

@@ -85,7 +85,8 @@ def test_all_families_generalise(spark, given_tables):
 
 def test_market_model_sets(spark, small_tables):
     assert len(US_COST_MODELS.targets) == 14 and BRAZIL_MODELS.targets[:21] == MEASURES[:21]
-    us, brazil = local(models.train_us_cost_targets(spark, small_tables)), local(models.train_brazil_targets(spark, small_tables))
+    us = local(models.train_us_cost_targets(spark, small_tables))
+    brazil = local(models.train_brazil_targets(spark, small_tables))
     assert_sound_report(us, labelled_counts(small_tables, "US"), US_COST_MODELS.targets)
     assert_sound_report(brazil, labelled_counts(small_tables, "Brazil"), BRAZIL_MODELS.targets)
     assert (len(us), len(brazil)) == (504, 828)
@@ -94,7 +95,11 @@ def test_market_model_sets(spark, small_tables):
 
 @pytest.mark.parametrize(
     "query, target",
-    [(models.train_lasso, REVENUE), (models.train_gbm, "new_cogs"), (models.train_boosted_early_stop, "operating_income")],
+    [
+        (models.train_lasso, REVENUE),
+        (models.train_gbm, "new_cogs"),
+        (models.train_boosted_early_stop, "operating_income"),
+    ],
 )
 def test_predictions_cover_the_labelled_rows_and_hold_up_on_test_rows(spark, given_tables, feature_rows, query, target):
     rows = local(query(spark, given_tables))
@@ -109,12 +114,15 @@ def test_predictions_cover_the_labelled_rows_and_hold_up_on_test_rows(spark, giv
         assert (rows.n_rounds == np.minimum(rows.best_round + 20, 500)).all()
 
 
-def test_saved_linear_models_are_the_minimisers_and_have_the_reported_errors(spark, given_tables, feature_rows, lists, tmp_path):
+def test_saved_linear_models_are_the_minimisers_and_have_the_reported_errors(
+    spark, given_tables, feature_rows, lists, tmp_path
+):
     data = build_training_set(monthly_panel(read_table(spark, given_tables, "pl_actuals")), lists, QUICK_LINEAR)
     run = train_on(data, ModelStore(spark, str(tmp_path)))
     report, predictions = local(run.report()).set_index("model_name"), local(labelled_predictions(data, run.models()))
     for model in run.models():
-        rows = predictions[predictions.model_name == model.name].merge(feature_rows[feature_rows.target_name == "new_cogs"])
+        own = predictions[predictions.model_name == model.name]
+        rows = own.merge(feature_rows[feature_rows.target_name == "new_cogs"])
         train, test = rows[~rows.is_test], rows[rows.is_test]
         inputs = design(train).reindex(columns=model.layout.names, fill_value=0.0).to_numpy()
         assert_minimises(inputs, train.actual.to_numpy(), model.predictor.intercept, model.predictor.weights, 0.8)
@@ -133,7 +141,8 @@ def test_scaled_weights_are_the_minimisers_on_all_labelled_rows(spark, given_tab
         own, weights = inputs.loc[labels.index], entries.set_index("feature").weight
         scaled = ((own - own.min()) / (own.max() - own.min())).fillna(0.0)
         assert set(weights.index) == {*inputs.columns, "intercept"} and set(entries.n_rows) == {len(labels)}
-        assert_minimises(scaled.to_numpy(), labels.to_numpy(), weights["intercept"], weights[inputs.columns].to_numpy(), 0.8)
+        slopes = weights[inputs.columns].to_numpy()
+        assert_minimises(scaled.to_numpy(), labels.to_numpy(), weights["intercept"], slopes, 0.8)
 
 
 def test_cross_validation_equals_refitting_and_predicting_each_fold(panel, lists):
@@ -152,7 +161,8 @@ def test_cross_validation_equals_refitting_and_predicting_each_fold(panel, lists
 
 def test_penalty_search_marks_the_lowest_error(spark, given_tables):
     scores = local(models.tune_lasso_alpha(spark, given_tables))
-    best = scores.sort_values(["cv_rmse", "penalty"], ascending=[True, False]).groupby(["target_name", "horizon"]).head(1)
+    ranked = scores.sort_values(["cv_rmse", "penalty"], ascending=[True, False])
+    best = ranked.groupby(["target_name", "horizon"]).head(1)
     assert len(scores) == 240 and np.isfinite(scores.cv_rmse).all()
     assert best.is_best.all() and scores.is_best.sum() == 48
 
@@ -178,7 +188,8 @@ def test_the_backtest_beats_the_mean(spark, given_tables):
 
 def test_the_backtest_knows_nothing_of_later_months_or_of_row_order(spark, small_tables, panel, lists):
     earlier = read_table(spark, small_tables, "pl_actuals").where("file_date < '2021'").repartition(5, "new_cogs")
-    whole, cut = (studies.backtest(rows, lists, settings=QUICK).drop("actual") for rows in (panel, monthly_panel(earlier)))
+    panels = panel, monthly_panel(earlier)
+    whole, cut = (studies.backtest(rows, lists, settings=QUICK).drop("actual") for rows in panels)
     assert_same_rows(whole, cut)
 
 
@@ -188,7 +199,8 @@ def test_a_country_s_models_depend_on_its_own_rows_alone(spark, awkward_tables,
         assert_sound_report(own, labelled_counts(awkward_tables, country), TARGETS, ["lasso"])
     brazil = monthly_panel(read_table(spark, awkward_tables, "pl_actuals").where("country = 'Brazil'"))
     code_lists = CodeLists(read_table(spark, awkward_tables, "category_lists"))
-    alone = train_models(brazil, code_lists, ModelStore(spark, str(tmp_path)), replace(QUICK_LINEAR, code_list="brazil"))
+    settings = replace(QUICK_LINEAR, code_list="brazil")
+    alone = train_models(brazil, code_lists, ModelStore(spark, str(tmp_path)), settings)
     paired = local(alone.report()).merge(report[report.country == "Brazil"], on=["target_name", "horizon"])
     np.testing.assert_allclose(paired.test_rmse_x, paired.test_rmse_y)
 
@@ -197,7 +209,8 @@ def test_forecasts_cover_every_month_and_beat_the_mean(spark, given_tables):
     forecasts = local(models.forecast_job(spark, given_tables))
     labels = run_sql(given_tables, features_sql.LEAD_LABELS).to_pandas().drop(columns="current_value")
     labels.columns = [*SERIES, "origin_date", "feature_forecasted", *HORIZONS]
-    labels = labels[labels.origin_date > date(2017, 12, 1)].melt(labels.columns[:5], None, "window_prediction", "actual")
+    scored = labels[labels.origin_date > date(2017, 12, 1)]
+    labels = scored.melt(labels.columns[:5], var_name="window_prediction", value_name="actual")
     paired = forecasts.merge(labels.astype({"window_prediction": int}))
     assert len(paired) == len(forecasts) == 3 * len(labels) and np.isfinite(forecasts.forecast).all()
     assert all(r2(own, "forecast") > 0.5 for _, own in paired.dropna().groupby(["model_type", "feature_forecasted"]))

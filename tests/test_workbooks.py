@@ -25,7 +25,8 @@ from tests.workbooks import LETTERS, plain_files, plain_lines, workbook, workboo
 
 def assert_holds(result, expected: list[dict]):
     assert expected
-    assert Counter(map(tuple, result.collect())) == Counter(tuple(row[name] for name in result.columns) for row in expected)
+    columns = result.columns
+    assert Counter(map(tuple, result.collect())) == Counter(tuple(row[name] for name in columns) for row in expected)
 
 
 def details(data_dir: str) -> list[dict]:
@@ -47,7 +48,9 @@ def stamped_and_filled(data_dir: str, year_pattern: str) -> list[dict]:
 
 def clean_lines(data_dir: str) -> list[dict]:
     return [
-        line | {"table_name": f"pl_data_{line['report_type'].lower()}", "file_date": f"{line['year']:0<4}{line['month']:02d}01"}
+        line
+        | {"table_name": f"pl_data_{line['report_type'].lower()}"}
+        | {"file_date": f"{line['year']:0<4}{line['month']:02d}01"}
         for line in stamped_and_filled(data_dir, "[1-9][0-9]{0,3}")
         if line["month"]
     ]
@@ -78,7 +81,8 @@ def test_every_kind_of_cell_is_decoded():
 
 # The damaged files are made up for the test.
 @pytest.mark.parametrize(
-    "content", [b"", b"~lock", workbook({})[:100], workbook_of_xml("<row>"), workbook_of_xml('<row><c t="s"><v>5</v></c></row>')]
+    "content",
+    [b"", b"~lock", workbook({})[:100], workbook_of_xml("<row>"), workbook_of_xml('<row><c t="s"><v>5</v></c></row>')],
 )
 def test_damaged_files_are_reported(content):
     with pytest.raises(UnreadableWorkbook, match="not a readable workbook"):
@@ -91,7 +95,8 @@ def test_a_sheet_that_breaks_off_gives_no_lines_at_all(spark):
 
 
 def test_sheet_name_rows_and_columns_are_parameters(spark):
-    content = workbook({1: ["code", "tons"], 2: [147203.0, 1.5, 9.0], 3: [None, None, 9.0], 4: [1e-7, "n/a"]}, "B", "Sales")
+    rows = {1: ["code", "tons"], 2: [147203.0, 1.5, 9.0], 3: [None, None, 9.0], 4: [1e-7, "n/a"]}
+    content = workbook(rows, first_column="B", sheet_name="Sales")
     layout = SheetLayout("Sales", skipped_rows=0, first_column="B", text_columns=["code"], number_columns=["tons"])
     lines = scan_lines(files_frame(spark, {"a": content}), layout)
     assert rows_of(lines, "sheet_row", "code", "tons") == [(2, "147203", 1.5), (4, "0.0000001", None)]
@@ -190,7 +195,8 @@ def test_an_export_spread_over_files_is_in_order_and_a_rerun_replaces_it(spark,
     exports, quarantine = consolidate(workbooks, str(tmp_path))
     (folder,) = exports.folders()
     files = sorted(Path(folder, "country=MEX", "report_type=LE0").glob("*.csv"))
-    positions = [int(row["line_position"]) for file in files for row in csv.DictReader(file.read_text().splitlines(True))]
+    records = (record for file in files for record in csv.DictReader(file.read_text().splitlines(keepends=True)))
+    positions = [int(record["line_position"]) for record in records]
     assert len(files) > 1
     assert positions == list(range(1, exports.read().where(F.col("country") == "MEX").count() + 1))
     assert rows_of(quarantine.read().select("reason").distinct()) == [("bad_period",), ("unreadable",)]
