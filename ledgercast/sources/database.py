@@ -4,7 +4,6 @@ import os
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgercast.operators.bounded import collect_at_most
 from ledgercast.sources.storage import Folder, work_folder

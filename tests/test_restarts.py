@@ -14,7 +14,7 @@ from ledgercast.operators.series import with_labels, with_year_ago
 from ledgercast.plans.merges import CurrentForecasts, DeliveredReports, FeatureTable
 from ledgercast.plans.monthly_cycle import run_monthly_cycle
 from ledgercast.plans.preparation import prepare_panels
-from ledgercast.queries import loading_sql, models, streams_sql
+from ledgercast.queries import loading_sql, models
 from ledgercast.queries.shared_sql import HAS_CODES, NEWEST_DETAIL_LINES, SUMMED, each
 from ledgercast.schema import MODEL_FAMILIES, REVENUE, TARGETS
 from ledgercast.sources.storage import Folder

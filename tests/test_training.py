@@ -7,7 +7,6 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from ledgercast.ml import models as model_families
 from ledgercast.ml.evaluation import labelled_predictions
