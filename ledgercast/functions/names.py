@@ -67,6 +67,13 @@ def caption_to_name(caption: Column, position: Column) -> Column:
     return name.otherwise(plain)
 
 
+def column_names(captions: Iterable[str]) -> list[str]:
+    """The library's column names for a report's header: ``caption_to_name``, made plain identifiers."""
+    plain = (caption.lower().replace(" ", "_") for caption in captions)
+    names = (re.sub("^3p", "p3", CAPTION_RENAMES.get(name, name)).replace(":", "") for name in plain)
+    return [UNCAPTIONED_NAME if at == UNCAPTIONED_POSITION else name for at, name in enumerate(names, start=1)]
+
+
 def horizon_of(column_name: str) -> int:
     """The horizon in the name of a forecast column: 12 for ``forecast_12``."""
     return int(column_name.rpartition("_")[2])

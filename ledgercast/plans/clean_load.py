@@ -7,7 +7,7 @@ from ledgercast.functions.names import CLEAN_TABLE_PREFIX, clean_table_name
 from ledgercast.operators.bounded import restricted_to
 from ledgercast.operators.cleaning import BAD_PATH, UNREADABLE, clean_lines, with_path_columns
 from ledgercast.operators.ordering import with_position
-from ledgercast.schema import REPORT_COLUMNS
+from ledgercast.schema import LEDGER_COLUMNS, REPORT_COLUMNS
 from ledgercast.sources.stored_table import Batch, StoredTable
 from ledgercast.sources.workbooks import decode_workbooks
 
@@ -53,14 +53,19 @@ class CleanTables:
         )
         self._store.append(routed.selectExpr(*CLEAN_COLUMNS, "uploaded_at", "run_no", "reason", "problem"), batch)
 
-    def lines(self, report_type: str | None = None) -> DataFrame:
-        """The table of one report type, or all of them together."""
+    def lines(self, report_type: str | None = None, first_run: int = 1) -> DataFrame:
+        """The table of one report type, or all of them together, with the lines loaded from ``first_run`` on."""
         name = F.col("table_name")
         if report_type is None:
             wanted = name.startswith(CLEAN_TABLE_PREFIX)
         else:
             wanted = name == clean_table_name(F.lit(report_type))
-        return self._store.read().where(wanted).selectExpr(*CLEAN_COLUMNS)
+        return self._store.read().where(wanted & (F.col("run_no") >= first_run)).selectExpr(*CLEAN_COLUMNS)
+
+    def as_ledger(self, report_type: str) -> DataFrame:
+        """A clean table in the layout of the actuals and plans, for the jobs that read those."""
+        lines = self.lines(report_type).withColumnRenamed("company_code", "company_name")
+        return lines.selectExpr("country", *LEDGER_COLUMNS)
 
     def files(self) -> DataFrame:
         """Every finished file with the run that handled it and its ``load_status``."""

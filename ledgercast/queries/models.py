@@ -108,6 +108,11 @@ def boosting_stop_curve(spark: SparkSession, data_dir: str, horizon: int = 1) ->
     return studies.learning_curves(*_panel_and_lists(spark, data_dir), horizon)
 
 
+def input_importance(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
+    """How much each model's test error grows when one of its inputs is taken from another row."""
+    return studies.influential_inputs(*_panel_and_lists(spark, data_dir), horizon).drop("country")
+
+
 def lasso_scaled_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparable weights of the linear models on range-scaled inputs: what drives each forecast."""
     return studies.comparable_weights(*_panel_and_lists(spark, data_dir), _new_store(spark))

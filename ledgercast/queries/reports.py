@@ -9,6 +9,7 @@ from ledgercast.analytics.reconciliation import reconcile
 from ledgercast.analytics.statement import yearly_statement
 from ledgercast.operators.forecasts import with_parsed_origin
 from ledgercast.operators.panel import dated_lines, monthly_panel
+from ledgercast.plans.clean_load import CleanTables, load_reports
 from ledgercast.plans.publishing import load_components
 from ledgercast.plans.reporting import ComparisonFiles, read_compared_sources
 from ledgercast.schema import ACTUALS, BUDGET, TARGETS
@@ -22,6 +23,13 @@ def actual_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(*_actuals_and_budget(spark, data_dir))
 
 
+def workbook_actual_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison from the raw files: load all workbooks, then reconcile the actuals and LE0 tables."""
+    tables = CleanTables(spark, work_folder(spark, "clean"))
+    load_reports(read_table(spark, data_dir, "report_workbooks"), tables)
+    return reconcile(tables.as_ledger(ACTUALS), tables.as_ledger(BUDGET))
+
+
 def comparison_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export actuals, two plan rounds and the year-ahead forecasts as one monthly data set, and return it."""
     files = ComparisonFiles(spark, work_folder(spark, "comparison"))

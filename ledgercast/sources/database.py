@@ -1,6 +1,7 @@
 """The reporting database: a JDBC database if the session is configured for one, else a folder of tables."""
 
 import os
+import re
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,11 @@ class JdbcDatabase:
     def append_routed(self, rows: DataFrame) -> None:
         staged = FolderDatabase(self.spark, work_folder(self.spark, "routed"))
         staged.append_routed(rows)
-        for table in staged.tables():
+        tables = staged.tables()
+        # These names come from the data, and go into SQL statements as they are.
+        if unsafe := [table for table in tables if not re.fullmatch(r"\w+", table)]:
+            raise ValueError(f"not usable as table names: {', '.join(unsafe)}")
+        for table in tables:
             self.append(staged.read(table), table)
 
     def read(self, table: str, slice_by: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +70,13 @@ def is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may fall back to a temporary folder."""
     context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="ledgercast-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlparse(root).path not in in_use:
         context.setCheckpointDir(root)
     return root
 

@@ -1,13 +1,17 @@
 """Streams that pass rows on: workbooks into the clean tables, and report lines without their repeats."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgercast.analytics.audits import line_digest
-from ledgercast.operators.bounded import spread
 from ledgercast.operators.columns import nan_to_null
 from ledgercast.plans.clean_load import CleanTables
-from ledgercast.schema import LEDGER_COLUMNS, LEDGER_FIELDS
+from ledgercast.schema import LEDGER_FIELDS
+from ledgercast.sources.stored_table import Batch
 from ledgercast.streaming import sinks
 
 
@@ -19,11 +23,17 @@ class WorkbookIntake:
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, workbooks: DataFrame, every: str | None = None) -> StreamingQuery:
-        return sinks.for_each_batch(spread(workbooks, "file_path"), self.tables.append, self._checkpoint, every)
+        return sinks.for_each_batch(workbooks, self._load, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         return self.tables.lines()
 
+    def _load(self, workbooks: DataFrame, batch: Batch) -> None:
+        cores = workbooks.sparkSession.sparkContext.defaultParallelism
+        if workbooks.rdd.getNumPartitions() < cores:
+            workbooks = workbooks.repartition(cores, "file_path")
+        self.tables.append(workbooks, batch)
+
 
 class DistinctLines:
     """Appends each report line once, however often and however much later it is loaded again.
@@ -35,10 +45,19 @@ class DistinctLines:
         self._spark, self._output, self._checkpoint = spark, f"{folder}/lines", f"{folder}/checkpoint"
 
     def start(self, actuals: DataFrame, every: str | None = None) -> StreamingQuery:
-        unseen = nan_to_null(actuals).withColumn("digest", line_digest()).dropDuplicates(["digest"])
-        lines = unseen.selectExpr("country", *LEDGER_COLUMNS)
-        writer = lines.writeStream.format("parquet").option("path", self._output)
+        lines = nan_to_null(actuals.drop("loaded_at")).withColumn("digest", line_digest())
+        unseen = lines.mapInArrow(_thin_out_copies, lines.schema).dropDuplicates(["digest"]).drop("digest")
+        writer = unseen.writeStream.format("parquet").option("path", self._output)
         return sinks.start(self._spark, writer, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(f"country string, {LEDGER_FIELDS}").parquet(self._output)
+
+
+def _thin_out_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one copy per chunk of rows.
+
+    Streaming deduplication has no map-side step, so all copies of a line would otherwise meet in one task.
+    """
+    for chunk in chunks:
+        yield chunk.take(pc.index_in(chunk["digest"].unique(), chunk["digest"]))

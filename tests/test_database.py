@@ -76,6 +76,13 @@ def test_jdbc_tables_are_read_in_slices_that_cover_every_row(spark, jdbc_databas
     assert asked[-1] == ("actuals", ["\"File Date\" = '20200101'", "\"File Date\" = 'it''s'", '"File Date" IS NULL'])
 
 
+def test_table_names_from_the_data_never_reach_sql_unchecked(spark, jdbc_database):
+    # The hostile name is made up for the test.
+    rows = small_table(spark, [("pl_data_x; DROP TABLE y", 1)], "table_name string, amount int")
+    with pytest.raises(ValueError, match="not usable as table names"):
+        jdbc_database.append_routed(rows)
+
+
 def test_a_database_must_be_named(spark):
     with pytest.raises(ValueError, match="jdbc.url"):
         open_database(spark)

@@ -25,7 +25,7 @@ from ledgercast.plans.training import train_models, train_on
 from ledgercast.queries import features, features_sql, ingest_sql, models
 from ledgercast.schema import HORIZONS, MEASURES, MODEL_FAMILIES, NUMERIC_INPUTS, PANEL_KEY, REVENUE, SERIES, TARGETS
 from ledgercast.sources.tables import read_table
-from tests.awkward import NEW_YEAR, frame
+from tests.awkward import NEW_YEAR, frame, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.test_lasso import assert_minimises
 
@@ -176,6 +176,21 @@ def test_learning_curves_end_when_patience_runs_out(spark, any_tables):
         assert not (improving.diff() > 20).any() and not (curve.train_rmse.diff() > 1e-9).any()
 
 
+def test_the_only_input_that_matters_is_the_most_important_in_every_family(spark, tmp_path):
+    waste = np.random.default_rng(0).uniform(0, 100, (20, 37))
+    lines = [
+        {"country": "US", "ship_to_party": str(customer), "material": "m", "waste": waste[customer, month + 1]}
+        | {"file_date": f"{2017 + month // 12}{month % 12 + 1:02d}01"}
+        | dict.fromkeys(TARGETS, 10 * waste[customer, month])
+        for customer in range(20)
+        for month in range(36)
+    ]
+    importance = local(models.input_importance(spark, write_tables(tmp_path, pl_actuals=lines)))
+    is_waste = importance.feature == "waste"
+    assert is_waste.sum() == 12 and set(importance.feature) == {*NUMERIC_INPUTS, "month_dummy"}
+    assert importance.rmse_increase[is_waste].min() > 300 and importance.rmse_increase[~is_waste].max() < 10
+
+
 def test_the_backtest_beats_the_mean(spark, given_tables):
     forecasts = local(models.backtest_by_time(spark, given_tables))
     whole = run_sql(given_tables, features_sql.MONTHLY_PANEL).to_pandas()

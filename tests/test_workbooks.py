@@ -12,14 +12,14 @@ from ledgercast.operators import bounded
 from ledgercast.plans.clean_load import CleanTables, load_reports
 from ledgercast.plans.consolidation import consolidate
 from ledgercast.plans.conversion import convert_reports
-from ledgercast.queries import ingest, streams
+from ledgercast.queries import ingest, reports, reports_sql, streams
 from ledgercast.schema import MEASURES, REPORT_TEXT
 from ledgercast.sources.sheets import UnreadableWorkbook, sheet_rows
 from ledgercast.sources.storage import Folder
 from ledgercast.sources.tables import read_table
 from ledgercast.sources.workbooks import SheetLayout, read_workbook_files, scan_lines
-from tests.awkward import NEW_YEAR, frame
-from tests.compare import rows_of
+from tests.awkward import NEW_YEAR, frame, write_tables
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.workbooks import LETTERS, plain_files, plain_lines, workbook, workbook_of_xml
 
 
@@ -232,3 +232,11 @@ def test_from_workbooks_to_the_panel(spark, awkward_tables):
             expected[line["country"], *codes, line["file_date"]] += line["new_cogs"]
     panel = ingest.workbooks_to_panel(spark, awkward_tables).collect()
     assert {(*row[:3], f"{row.month_start:%Y%m%d}"): row.new_cogs for row in panel} == dict(expected)
+
+
+def test_reconciling_straight_from_workbooks(spark, any_tables, tmp_path):
+    lines = clean_lines(any_tables)
+    actuals = [line for line in lines if line["table_name"] == "pl_data_actuals"]
+    budget = [line | {"report_type": "LE0"} for line in lines if line["table_name"] == "pl_data_le0"]
+    expected = run_sql(write_tables(tmp_path, pl_actuals=actuals, pl_plans=budget), reports_sql.ACTUALS_BESIDE_BUDGET)
+    assert_same_rows(reports.workbook_actual_vs_plan(spark, any_tables), expected)
