@@ -10,11 +10,11 @@ from ledgercast.sources.tables import TABLE_SCHEMAS, table_path
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL with the input tables as views."""
+    """Run DuckDB SQL on the input tables. They are loaded first, since Parquet statistics hide NaN from it."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+            connection.execute(f"CREATE TABLE {name} AS FROM '{table_path(data_dir, name)}'")
         return connection.sql(sql).to_arrow_table()
 
 
