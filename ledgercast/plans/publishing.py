@@ -67,9 +67,11 @@ def read_forecast_tables(spark: SparkSession, database: Database, countries: Seq
     return _read_per_country(spark, database, FORECAST_TABLE, countries, _FORECAST_TABLE_FIELDS)
 
 
-def load_outside_predictions(spark: SparkSession, csv_path: str, database: Database) -> DataFrame:
+def load_outside_predictions(
+    spark: SparkSession, csv_path: str, database: Database, multi_line: bool = False
+) -> DataFrame:
     """Append CSV predictions made elsewhere, unchanged, to the all-country table, and return that table."""
-    database.append(read_csv(spark, csv_path, TABLE_SCHEMAS["forecast_wide"]), ALL_PREDICTIONS_TABLE)
+    database.append(read_csv(spark, csv_path, TABLE_SCHEMAS["forecast_wide"], multi_line), ALL_PREDICTIONS_TABLE)
     return database.read(ALL_PREDICTIONS_TABLE, slice_by=1)
 
 

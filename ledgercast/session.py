@@ -7,6 +7,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Outputs have few partitions, such as countries or report types, so writing them needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Panel rows compress well and are costly to score, so even a small shuffle is worth sharing out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression dominates planning on 50-column tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

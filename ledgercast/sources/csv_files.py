@@ -14,16 +14,17 @@ CSV_OPTIONS = {
 KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files whose columns are those of ``schema`` by position, whatever their header calls them.
 
     A leading column without a caption is a row index and is dropped. A header of another width is rejected
-    here, and a malformed record fails the job that reads it.
+    here, and a malformed record fails the job that reads it. ``multi_line`` allows line breaks within quotes,
+    at the price that a file can't be split over several tasks.
     """
-    declared = StructType.fromDDL(schema)
-    captions = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    declared, options = StructType.fromDDL(schema), CSV_OPTIONS | {"multiLine": multi_line}
+    captions = spark.read.options(**options).csv(path).columns
     has_index = captions[:1] == ["_c0"] and len(captions) == len(declared) + 1
     if len(captions) - has_index != len(declared):
         raise ValueError(f"{path} has {len(captions)} columns instead of {len(declared)}")
-    reader = spark.read.options(mode="FAILFAST", **CSV_OPTIONS)
+    reader = spark.read.options(mode="FAILFAST", **options)
     return reader.schema(f"_c0 string, {schema}" if has_index else schema).csv(path).drop("_c0")

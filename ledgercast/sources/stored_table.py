@@ -136,9 +136,7 @@ class StoredTable:
         version = self.version + 1
         previous = self._commit(version - 1) if version > 1 else {"parts": [], "batches": {}}
         part = f"{version:08d}-{uuid.uuid4().hex[:8]}"
-        files = rows.withColumns({name: F.url_encode(name) for name in self._partition_by})
-        if self._sort_by:
-            files = files.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        files = rows.sortWithinPartitions(*self._partition_by, *self._sort_by) if self._sort_by else rows
         writer = files.write.format("csv").options(**CSV_OPTIONS) if self._as_csv else files.write.format("parquet")
         writer.save(self._folder(part), partitionBy=self._partition_by or None)
         commit = {
@@ -155,9 +153,10 @@ class StoredTable:
         reader = self.spark.read.format("parquet").option("basePath", self.root).schema(schema)
         if self._as_csv:
             reader = reader.format("csv").options(**CSV_OPTIONS, **KEEP_EMPTY_TEXT)
-        decoded = {name: f"ifnull(url_decode({name}), '') AS {name}" for name in self._partition_by}
         rows = reader.load([self._folder(part) for part in parts])
-        return rows.selectExpr(*(decoded.get(name, quoted(name)) for name in schema.names))
+        # Spark stores an empty partition value as null.
+        restored = {name: f"ifnull({name}, '') AS {name}" for name in self._partition_by}
+        return rows.selectExpr(*(restored.get(name, quoted(name)) for name in schema.names))
 
     def _commit(self, version: int | None = None) -> dict:
         newest = self.version

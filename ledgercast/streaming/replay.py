@@ -24,7 +24,7 @@ class _Feed:
         spark = table.sparkSession
         root = work_folder(spark, "feed")
         dealt = table.withColumn("arrival", F.pmod(F.expr("hash(*)"), arrivals))
-        dealt.write.parquet(f"{root}/waiting", partitionBy="arrival")
+        dealt.write.option("parquet.enable.dictionary", False).parquet(f"{root}/waiting", partitionBy="arrival")
         self._folder = Folder(spark, root)
         self._waiting = Folder(spark, f"{root}/waiting").names()
         if not self._waiting:
