@@ -1,0 +1,96 @@
+"""Two ways of finding the splits of a model's next trees: quickly in one block, or exactly in all of them.
+
+Both take each model's trees so far, and give per slot the new trees, without leaf values, and the mean residual
+of the rows that they saw.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from ledgercast.ml.blocks import Blocks, Examples
+from ledgercast.ml.settings import Group, Slot
+from ledgercast.ml.trees import BinnedRows, Forest, SplitFinder, cut_points, numbered_cuts, split_gains, tree_inputs
+
+_ENOUGH_CUTS = 32
+
+Drafts = dict[Slot, tuple[Forest, float]]
+
+
+def draft_in_one_block(
+    blocks: Blocks, forests: dict[Slot, Forest], stage: int, n_trees: int, depth: int, rate: float
+) -> Drafts:
+    """Many trees per model from one random block, another one at each stage (Friedman, 2002).
+
+    The models take different blocks, so their searches run side by side.
+    """
+    turns = {slot: blocks.targets.index(slot.target) + slot.horizon + stage for slot in forests}
+    chosen = {slot: turn % blocks.counts[slot.country] for slot, turn in turns.items()}
+
+    def search(examples: Examples) -> Iterator[tuple]:
+        own = {slot: forests[slot] for slot in examples.labels if chosen.get(slot) == examples.block}
+        columns, residuals = _training_residuals(examples, own)
+        finder = SplitFinder(columns) if residuals else None
+        for slot, values in residuals.items():
+            yield slot, (tuple(finder.draft(values, n_trees, depth, rate)), values.mean())
+
+    found = dict.fromkeys(forests, (Forest.unsplit(n_trees, depth), 0.0))
+    found |= blocks.gather(forests, search, set(chosen.values()))
+    return {slot: (Forest(*arrays), mean) for slot, (arrays, mean) in found.items()}
+
+
+def shared_cut_points(blocks: Blocks, groups: set[Group]) -> dict[Group, list[np.ndarray]]:
+    """Cut points for all blocks to use. An input with few values, such as an indicator, gets those of every block."""
+
+    def own_cuts(examples: Examples) -> Iterator[tuple]:
+        if examples.group in groups:
+            yield examples.group, [cut_points(column) for column in tree_inputs(examples.inputs)]
+
+    def merge(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.union1d(some, more) if len(some) < _ENOUGH_CUTS else some for some, more in zip(left, right)]
+
+    return blocks.aggregate(list(groups), own_cuts, merge, lambda _, cuts: cuts)
+
+
+def draft_in_all_blocks(
+    blocks: Blocks, forests: dict[Slot, Forest], cuts: dict[Group, list[np.ndarray]], depth: int
+) -> Drafts:
+    """One tree per model, each split the best over all training rows. Every level costs a pass over them."""
+    trees, means = {slot: Forest.unsplit(1, depth) for slot in forests}, {}
+
+    def histograms(examples: Examples) -> Iterator[tuple]:
+        """Counts and residual sums per leaf: first of the whole leaf, then above each cut."""
+        columns, residuals = _training_residuals(examples, forests)
+        binned = BinnedRows(columns, cuts[examples.group]) if residuals else None
+        for slot, values in residuals.items():
+            (leaves,), (n_leaves,) = trees[slot].leaves(columns).astype(np.intp), trees[slot].leaf_counts
+            sums = [
+                np.column_stack([np.bincount(leaves, summed, n_leaves), binned.sums_above(summed, leaves, n_leaves)])
+                for summed in (np.ones_like(values), values)
+            ]
+            yield slot, np.array(sums)
+
+    for _ in range(depth):
+        for slot, (leaves, best, mean) in blocks.aggregate(forests, histograms, np.add, _best_cuts).items():
+            features, thresholds = numbered_cuts(cuts[slot.group])
+            trees[slot].add_splits(0, leaves, features[best], thresholds[best])
+            means[slot] = mean
+    return {slot: (trees[slot], means[slot]) for slot in forests}
+
+
+def _best_cuts(_: Slot, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The leaves that gain from a split, the best cut of each, and the mean residual."""
+    counts, sums = histograms
+    divides = (0 < counts) & (counts < counts[:, :1])
+    gains = split_gains(counts[:, :1], sums[:, :1], counts, sums) * divides
+    (leaves,) = gains.max(axis=1).nonzero()
+    return leaves, gains[leaves].argmax(axis=1) - 1, sums[:, 0].sum() / counts[:, 0].sum()
+
+
+def _training_residuals(examples: Examples, forests: dict[Slot, Forest]) -> tuple[np.ndarray | None, dict]:
+    """A block's training rows as tree inputs, and the residuals of those of ``forests`` that belong to it."""
+    own, train = [slot for slot in examples.labels if slot in forests], ~examples.is_test
+    if not (own and train.any()):
+        return None, {}
+    columns = tree_inputs(examples.inputs[train])
+    return columns, {slot: examples.labels[slot][train] - forests[slot].total(columns) for slot in own}

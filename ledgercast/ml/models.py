@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import inheritable_thread_target
@@ -42,7 +42,7 @@ def fit_family(data: TrainingSet, family: str) -> list[Model]:
 
     if family not in BOOSTED_FAMILIES:
         return [model(*fit) for fit in fit_lasso(data).items()]
-    boosting = BOOSTED_FAMILIES[family]
+    boosting = replace(BOOSTED_FAMILIES[family], exact_splits=data.settings.exact_splits)
     fits = fit_boosted(data.blocks, data.slots, boosting)
     return [model(slot, fit.forest, fit.best_round if boosting.patience else None) for slot, fit in fits.items()]
 

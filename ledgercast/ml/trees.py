@@ -1,5 +1,6 @@
 """Regression trees within one task: routing a block's rows through them, and finding splits in a block."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,12 @@ class Forest(NamedTuple):
     def leaf_counts(self) -> np.ndarray:
         return (self.thresholds < np.inf).sum(axis=1) + 1
 
+    def add_splits(self, tree: int, parents: Sequence[int], features: np.ndarray, thresholds: np.ndarray) -> None:
+        """Fill in the next unused splits of a tree."""
+        used = np.count_nonzero(self.thresholds[tree] < np.inf)
+        free = tree, slice(used, used + len(parents))
+        self.parents[free], self.features[free], self.thresholds[free] = parents, features, thresholds
+
     def trees(self, start: int, stop: int | None = None) -> "Forest":
         return Forest(*(array[start:stop] for array in self))
 
@@ -67,6 +74,37 @@ class Forest(NamedTuple):
         return total
 
 
+class BinnedRows:
+    """A block's rows sorted into the bins between cut points. Cuts are numbered through all inputs in turn."""
+
+    def __init__(self, columns: np.ndarray, cuts: Sequence[np.ndarray]):
+        sizes = np.array([len(points) for points in cuts])
+        self.features, self.thresholds = numbered_cuts(cuts)
+        # Bin k + 1 lies just above cut k. Values below an input's first cut need no bin, which leaves out most
+        # of the indicators.
+        above = np.array([points.searchsorted(column) for points, column in zip(cuts, columns)], np.int32)
+        above += (above > 0) * (sizes.cumsum() - sizes).astype(np.int32)[:, None]
+        bins = np.sort(above.T.copy(), axis=1)
+        self._bins = np.ascontiguousarray(bins[:, bins.any(axis=0)], np.intp)
+        self._last_bins = sizes.cumsum()[self.features]
+
+    def sums_above(self, values: np.ndarray, groups: np.ndarray | None = None, n_groups: int = 1) -> np.ndarray:
+        """Per group of rows and cut, the sum of ``values`` above the cut. Rows of group -1 are left out."""
+        bins, n_bins = self._bins, len(self.thresholds) + 1
+        if groups is not None:
+            (rows,) = (groups >= 0).nonzero()
+            bins, values = bins.take(rows, axis=0) + (groups[rows] * n_bins)[:, None], values[rows]
+        histograms = np.bincount(bins.ravel(), values.astype(float).repeat(bins.shape[1]), n_groups * n_bins)
+        running = histograms.astype(values.dtype).reshape(n_groups, n_bins).cumsum(axis=1)
+        return running.take(self._last_bins, axis=1) - running[:, :-1]
+
+
+def split_gains(count: np.ndarray, total: np.ndarray, count_above: np.ndarray, total_above: np.ndarray) -> np.ndarray:
+    """Per leaf and cut, a number proportional to the squared error that the split removes; 0 if none."""
+    surplus = total_above - count_above / count * total
+    return surplus * surplus / np.maximum(count_above * (count - count_above), 1)
+
+
 class SplitFinder:
     """Grows trees level by level on histograms of the rows of one block.
 
@@ -75,32 +113,22 @@ class SplitFinder:
     """
 
     def __init__(self, columns: np.ndarray):
-        cuts = [_cut_points(column) for column in columns]
         self._columns = columns
+        self._binned = BinnedRows(columns, [cut_points(column) for column in columns])
+        self._features, self._thresholds = self._binned.features, self._binned.thresholds
         self._count_bits = columns.shape[1].bit_length()
-        self._cuts_per_input = np.array([len(points) for points in cuts])
-        self._thresholds = np.concatenate(cuts)
-        self._features = np.repeat(np.arange(len(cuts)), self._cuts_per_input)
-        # All inputs share one row of bins, in which bin k + 1 lies just above cut k. Values below an input's
-        # first cut need no bin, which leaves out most of the indicators.
-        self._last_bins = self._cuts_per_input.cumsum()
-        above = np.array([points.searchsorted(column) for points, column in zip(cuts, columns)], np.int32)
-        above += (above > 0) * (self._last_bins - self._cuts_per_input).astype(np.int32)[:, None]
-        bins = np.sort(above.T.copy(), axis=1)
-        self._bins = np.ascontiguousarray(bins[:, bins.any(axis=0)], np.intp)
 
     def draft(self, residuals: np.ndarray, n_trees: int, depth: int, rate: float) -> Forest:
         """The splits of the next trees, found by boosting on this block. Leaf values are left at 0."""
         forest, residuals = Forest.unsplit(n_trees, depth), residuals - residuals.mean()
+        steps = 2.0 ** min(_RESIDUAL_BITS, _EXACT_BITS - 2 * self._count_bits)
         for tree in range(n_trees):
             largest = np.abs(residuals).max()
             if not (self._thresholds.size and _NEGLIGIBLE < largest < np.inf):
                 break
-            rounded = np.rint(residuals * (2.0 ** min(_RESIDUAL_BITS, _EXACT_BITS - 2 * self._count_bits) / largest))
-            parents, cuts, leaves = self._grow(rounded * 2.0**self._count_bits + 1, depth)
-            forest.parents[tree, : len(cuts)] = parents
-            forest.features[tree, : len(cuts)] = self._features[cuts]
-            forest.thresholds[tree, : len(cuts)] = self._thresholds[cuts]
+            rounded = np.rint(residuals * (steps / largest))
+            parents, cuts, leaves = self._grow((rounded.astype(np.int64) << self._count_bits) + 1, depth)
+            forest.add_splits(tree, parents, self._features[cuts], self._thresholds[cuts])
             residuals -= (rate * np.bincount(leaves, residuals) / np.bincount(leaves))[leaves]
         return forest
 
@@ -108,11 +136,11 @@ class SplitFinder:
         """One tree: the leaf and the cut of each split, and the leaf that each row ends in."""
         parents, cuts, rows = [], [], np.arange(len(entries))
         leaves, open_leaves = np.zeros_like(rows), np.zeros(1, np.intp)
-        totals, above = np.array([entries.sum()], np.int64), self._sums_above_cuts(self._bins, entries, 1)
+        totals, above = entries.sum(keepdims=True), self._binned.sums_above(entries)
         for levels_left in reversed(range(depth)):
-            gains = self._gains(totals[:, None], above)
+            gains = split_gains(*self._unpack(totals[:, None]), *self._unpack(above))
             best = gains.argmax(axis=1)
-            splitting = np.flatnonzero(gains[np.arange(len(best)), best])
+            (splitting,) = gains[np.arange(len(best)), best].nonzero()
             if not splitting.size:
                 break
             best, old = best[splitting], open_leaves[splitting]
@@ -120,7 +148,7 @@ class SplitFinder:
             parents += old.tolist()
             cuts += best.tolist()
 
-            cut_of_leaf, step_of_leaf, bins_of_leaf = np.zeros((3, len(cuts) + 1), np.intp)
+            cut_of_leaf, step_of_leaf = np.zeros((2, len(cuts) + 1), np.intp)
             cut_of_leaf[old], step_of_leaf[old] = best, new - old
             compared = self._columns.take((self._features[cut_of_leaf] * len(rows))[leaves] + rows)
             leaves += step_of_leaf[leaves] * (compared > self._thresholds[cut_of_leaf][leaves])
@@ -129,36 +157,27 @@ class SplitFinder:
 
             # Only the smaller side of each split is counted; the other side is what remains of its parent.
             moved = above[splitting, best]
-            stayed = totals[splitting] - moved
-            sides = np.array([[new, moved], [old, stayed]])
-            sides = np.where(self._counts(moved) <= self._counts(stayed), sides, sides[::-1])
-            open_leaves, totals = sides[:, 0].ravel(), sides[:, 1].ravel()
-            bins_of_leaf[:] = -1
-            bins_of_leaf[sides[0, 0]] = np.arange(len(old)) * (len(self._thresholds) + 1)
-            first_bins = bins_of_leaf[leaves]
-            (counted,) = (first_bins >= 0).nonzero()
-            bins = self._bins.take(counted, axis=0) + first_bins[counted, None]
-            smaller = self._sums_above_cuts(bins, entries[counted], len(old))
+            sums = np.array([moved, totals[splitting] - moved])
+            new_is_smaller = np.less_equal(*self._unpack(sums)[0])
+            open_leaves = np.where(new_is_smaller, [new, old], [old, new]).ravel()
+            totals = np.where(new_is_smaller, sums, sums[::-1]).ravel()
+            group_of_leaf = np.full(len(cuts) + 1, -1)
+            group_of_leaf[open_leaves[: len(old)]] = np.arange(len(old))
+            smaller = self._binned.sums_above(entries, group_of_leaf[leaves], len(old))
             above = np.concatenate([smaller, above[splitting] - smaller])
         return parents, cuts, leaves
 
-    def _counts(self, sums: np.ndarray) -> np.ndarray:
-        return (sums.astype(np.int32) & ((1 << self._count_bits) - 1)).astype(np.float32)
+    def _unpack(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts and residual sums. The latter keep their low bits, which shift all residuals alike."""
+        return (sums.astype(np.int32) & ((1 << self._count_bits) - 1)).astype(np.float32), sums.astype(np.float32)
 
-    def _gains(self, totals: np.ndarray, above: np.ndarray) -> np.ndarray:
-        """Per leaf and cut, a number proportional to the squared error that the split removes; 0 if none."""
-        count, count_above = self._counts(totals), self._counts(above)
-        surplus = above.astype(np.float32) - count_above / count * totals.astype(np.float32)
-        return surplus * surplus / np.maximum(count_above * (count - count_above), 1)
 
-    def _sums_above_cuts(self, bins: np.ndarray, entries: np.ndarray, n_leaves: int) -> np.ndarray:
-        """Per leaf and cut, the sum of the entries of the rows above the cut."""
-        histograms = np.bincount(bins.ravel(), entries.repeat(bins.shape[1]), n_leaves * (len(self._thresholds) + 1))
-        running = histograms.astype(np.int64).reshape(n_leaves, -1).cumsum(axis=1)
-        return running.take(self._last_bins[self._features], axis=1) - running[:, :-1]
+def numbered_cuts(cuts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The input and the threshold of each cut."""
+    return np.repeat(np.arange(len(cuts)), [len(points) for points in cuts]), np.concatenate(cuts)
 
 
-def _cut_points(column: np.ndarray) -> np.ndarray:
+def cut_points(column: np.ndarray) -> np.ndarray:
     """Thresholds halfway between neighbouring values: at quantiles, and evenly spaced to resolve the tails."""
     ordered = np.sort(column[np.isfinite(column)])
     (steps,) = (ordered[1:] > ordered[:-1]).nonzero()
