@@ -29,11 +29,11 @@ def yearly_statement(actuals: DataFrame, components: DataFrame) -> DataFrame:
     totals = long.groupingSets([["line_position", *keys[:depth]] for depth in (3, 2, 1)], "line_position", *keys).agg(
         level.alias("total_level"), F.sum("n_values").alias("n_values"), F.sum("amount").alias("amount")
     )
-    # Positions are unique, so at most one caption per measure is broadcast.
-    captions = F.broadcast(components.where(F.col("line_position").between(1, len(MEASURES))))
+    # At most one caption per measure is left, so they can be broadcast.
+    captions = components.where(F.col("line_position").between(1, len(MEASURES))).dropDuplicates(["line_position"])
     return (
         totals.withColumn("line_position", F.col("line_position").cast("bigint"))
         .fillna(ALL, ["country", "bpc_product"])
-        .join(captions, "line_position", "left")
+        .join(F.broadcast(captions), "line_position", "left")
         .select("total_level", *keys, "line_position", "component", "statement_section", "n_values", "amount")
     )

@@ -32,6 +32,10 @@ class Model:
     def n_rounds(self) -> int | None:
         return self.predictor.n_trees if isinstance(self.predictor, Forest) else None
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(np.asarray(part).nbytes for part in self.predictor)
+
 
 def fit_family(data: TrainingSet, family: str) -> list[Model]:
     """Fit one family's model for every slot that has labelled rows."""

@@ -17,6 +17,8 @@ from ledgercast.schema import FORECAST_COLUMNS, FORECAST_ORIGIN, HORIZONS, MODEL
 
 # Earlier months serve only as history for the year-ago values.
 LAST_UNSCORED_MONTH = date(2017, 12, 1)
+# Room for 2,000 models of the largest possible size: more than all measures, families and horizons make.
+MAX_MODEL_BYTES = 1 << 30
 
 
 def with_predictions(rows: DataFrame, models: Sequence[Model], vectors: Sequence[str] | None = None) -> DataFrame:
@@ -24,6 +26,8 @@ def with_predictions(rows: DataFrame, models: Sequence[Model], vectors: Sequence
 
     ``vectors`` names the column that each model reads, by default ``inputs``.
     """
+    if sum(model.n_bytes for model in models) > MAX_MODEL_BYTES:
+        raise ValueError("these models are too large to send to the tasks together; score fewer targets or countries")
     vectors = vectors or ["inputs"] * len(models)
     readers = {column: [index for index, name in enumerate(vectors) if name == column] for column in set(vectors)}
     kept = [field for field in rows.schema if field.name not in readers]

@@ -1,12 +1,14 @@
 """Row numbers for groups of any size. ``row_number()`` would put a whole group into one task."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgercast.operators.bounded import MAX_BROADCAST_ROWS
 from ledgercast.sources.storage import checkpointed
+from ledgercast.sources.tables import small_table
 
 
 def range_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -20,25 +22,29 @@ def with_position(
     """Number the rows of each ``within`` group in ``order``; the result is sorted that way too.
 
     After one range sort, a row's number is its place in its partition plus the number of the group's rows in
-    earlier partitions. Only those counts, one per partition and group, pass through a window. The columns
-    of ``within`` must not be null.
+    earlier partitions. That takes one count per partition and group, which is broadcast unless there are very
+    many groups. The columns of ``within`` must not be null.
     """
-    sort_key = [*within, *order]
+    sort_key, run = [*within, *order], [*within, "_slice"]
     # Range boundaries come from a sample, so the partitions must be fixed before they are counted.
     placed = checkpointed(
         range_sorted(rows, sort_key).withColumns(
             {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
-    up_to_slice = Window.partitionBy(*within or [F.col("_slice").isNull()]).orderBy("_slice")
-    offset = F.sum("_rows").over(up_to_slice) - F.col("_rows") - F.col("_first") + start
-    offsets = checkpointed(
-        placed.groupBy(*within, "_slice")
-        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-        .select(*within, "_slice", offset.alias("_offset"))
-    )
-    if offsets.count() <= MAX_BROADCAST_ROWS:
-        joined = placed.join(F.broadcast(offsets), [*within, "_slice"])
+    runs = placed.groupBy(*run).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    counted = runs.limit(MAX_BROADCAST_ROWS + 1).collect()
+    if len(counted) <= MAX_BROADCAST_ROWS:
+        schema = f"{runs.select(*run).schema.toDDL()}, _offset bigint"
+        joined = placed.join(F.broadcast(small_table(rows.sparkSession, list(_offsets(counted)), schema)), run)
     else:
-        joined = range_sorted(placed.join(offsets, [*within, "_slice"]), sort_key)
-    return joined.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
+        earlier = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice")) - F.col("_rows")
+        joined = range_sorted(placed.join(runs.withColumn("_offset", earlier - F.col("_first")), run), sort_key)
+    return joined.selectExpr(*rows.columns, f"_place + _offset + {start} AS {name}")
+
+
+def _offsets(runs: list[Row]) -> Iterator[tuple]:
+    earlier = Counter()
+    for *group, partition, n_rows, first_place in sorted(runs):
+        yield *group, partition, earlier[*group] - first_place
+        earlier[*group] += n_rows

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what DuckDB gives, on the given tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgercast.queries import (
@@ -75,8 +77,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The pending results of the selected tests. Small queries leave most cores idle, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def start(query, tables: str):
+        data_dir = request.getfixturevalue(tables)
+        return pool.submit(lambda: query(spark, data_dir).toArrow())
+
+    yield {(case["query"], case["tables"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["given_tables", "awkward_tables"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_statement(spark, query, any_tables):
-    expected = run_sql(any_tables, STATEMENTS[query])
+def test_query_equals_its_statement(results, request, query, tables):
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[query])
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, any_tables), expected)
+    assert_same_rows(results[query, tables].result(), expected)
