@@ -25,17 +25,26 @@ def countries_in(rows: DataFrame) -> list[str]:
     return sorted(country for (country,) in distinct)
 
 
-def restricted_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows whose value in the one text column of ``wanted`` occurs there.
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows that agree with a row of ``wanted`` in its columns, shuffling as little of ``rows`` as may be.
 
-    A short list becomes a filter, which reaches the scan and skips files unread. A longer one is broadcast, which
-    spares ``rows`` a shuffle, and only a very long one takes an ordinary join.
+    The range of each wanted column, such as a batch's months, becomes a filter that reaches the scan. What is
+    left is matched by broadcast if ``wanted`` is small, and by an ordinary join if not.
     """
+    columns = wanted.columns
+    ends = (f"array(string(min({name})), string(max({name})))" for name in columns)
+    count, *ranges = wanted.selectExpr("count(*)", *ends).first()
+    for (name, kind), (low, high) in zip(wanted.dtypes, ranges):
+        rows = rows.where(F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+    keys = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted.distinct()
+    return rows.join(keys, columns, "left_semi")
+
+
+def restricted_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``matching`` on one text column. A short list becomes a filter itself, which skips all other files unread."""
     (column,) = wanted.columns
     values = [value for (value,) in wanted.limit(MAX_FILTER_VALUES + 1).collect()]
-    if len(values) <= MAX_FILTER_VALUES:
-        return rows.where(is_one_of(column, values))
-    return rows.join(F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted, column, "left_semi")
+    return rows.where(is_one_of(column, values)) if len(values) <= MAX_FILTER_VALUES else matching(rows, wanted)
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:

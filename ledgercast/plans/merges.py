@@ -79,7 +79,8 @@ class CurrentForecasts:
                 for name, newer in is_newer.items()
                 for column in (name, f"{name}_at")
             )
-            both = rows.alias("new").join(self._table.read().alias("old"), list(self.KEY), "left")
+            stored = self._table.lookup(of_targets(exports).select(*self.KEY))
+            both = rows.alias("new").join(stored.alias("old"), list(self.KEY), "left")
             rows = both.where(" OR ".join(is_newer.values())).selectExpr(*self.KEY, *winners)
         self._table.upsert(rows)
 
@@ -108,7 +109,7 @@ class FeatureTable:
             {"first_merge": F.lit(merge_no), "last_merge": F.lit(merge_no)}
         )
         if self._table.exists():
-            touched = self._table.lookup(panel.select(*SERIES))
+            touched = self._table.lookup(lines.select(*SERIES).distinct())
             panel = (
                 panel.unionByName(touched.selectExpr(*panel.columns))
                 .groupBy(*PANEL_KEY)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgercast.functions.names import quoted
+from ledgercast.operators.bounded import matching
 from ledgercast.sources.csv_files import CSV_OPTIONS, KEEP_EMPTY_TEXT
 from ledgercast.sources.storage import Folder
 
@@ -98,7 +99,7 @@ class StoredTable:
         That comparison is a window by key, so this suits tables with few rows per key.
         """
         commit = self._commit()
-        rows = self._scan(commit, commit["parts"]).join(wanted.distinct(), wanted.columns, "left_semi")
+        rows = matching(self._scan(commit, commit["parts"]), wanted)
         if len(commit["parts"]) > 1:
             is_current = F.col(_PART) == F.max(_PART).over(Window.partitionBy(*self.key))
             rows = rows.withColumn("is_current", is_current).where("is_current").drop("is_current")

@@ -15,6 +15,7 @@ from ledgercast.analytics.reconciliation import FIRST_COMPARED_DAY
 from ledgercast.functions.dates import month_index, period_month_start, utc_day
 from ledgercast.functions.errors import HALF_CENT
 from ledgercast.functions.missing import null_if_missing, total, totals
+from ledgercast.operators.bounded import matching
 from ledgercast.operators.cleaning import is_total_line, on_report_paths, with_path_columns, with_report_month
 from ledgercast.operators.forecasts import of_targets, value_of_target, with_target_month
 from ledgercast.operators.panel import dated_lines, reported_since
@@ -162,8 +163,8 @@ class PlanAttainment(DerivedView):
         return self._revenue(actuals, "actuals")
 
     def derive(self, changed: DataFrame) -> DataFrame:
-        touched = changed.select(*self.VIEW_KEY).distinct()
-        planned = self._budget.join(touched, list(self.VIEW_KEY), "left_semi")
+        touched = changed.select(*self.VIEW_KEY)
+        planned = matching(self._budget, touched)
         actuals, le0 = F.sum("actuals"), F.sum("le0")
         return (
             self._sums.lookup(touched)

@@ -150,6 +150,16 @@ def test_a_restriction_keeps_the_same_rows_at_any_length(spark, monkeypatch, fil
     assert rows_of(bounded.restricted_to(paths, paths.where("path <> 'a'"))) == [("${c}",), ("b'\\",)]
 
 
+def test_matching_pushes_the_wanted_range_into_the_scan(spark, small_tables, capsys):
+    exports = read_table(spark, small_tables, "forecast_long")
+    wanted = small_table(spark, [(3,), (5,), (5,)], "window_prediction int")
+    matched = bounded.matching(exports, wanted)
+    matched.explain("formatted")
+    assert "LessThanOrEqual(window_prediction,5)" in capsys.readouterr().out
+    assert matched.count() == exports.where("window_prediction IN (3, 5)").count()
+    assert bounded.matching(exports, wanted.limit(0)).count() == 0
+
+
 def test_a_result_larger_than_its_bound_is_an_error_and_not_cut_short(spark):
     assert len(bounded.collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 2 rows"):
