@@ -17,6 +17,7 @@ from ledgercast.operators.forecasts import if_target, of_targets
 from ledgercast.operators.panel import monthly_panel
 from ledgercast.operators.series import with_labels, with_year_ago
 from ledgercast.schema import DELIVERY, MEASURES, PANEL_KEY, REPORT_COLUMNS, REVENUE, SERIES, TARGETS, TREND_MEASURES
+from ledgercast.sources.storage import checkpointed
 from ledgercast.sources.stored_table import Batch, StoredTable
 
 
@@ -36,6 +37,9 @@ class DeliveredReports:
             stored = self._content("receipts").select("file_path", F.col("uploaded_at").alias("stored_at"))
             is_newer = F.ifnull(F.col("uploaded_at") > F.col("stored_at"), F.lit(True))
             newer = newer.join(stored, "file_path", "left").where(is_newer).drop("stored_at")
+        newer = checkpointed(newer)
+        if self._table.exists() and newer.isEmpty():
+            return
         content = F.when(F.col("reason").isNull(), "lines").otherwise("quarantine")
         cleaned = clean_lines(join_slices(lines, newer)).withColumn("content", content)
         receipts = newer.select(*DELIVERY, F.lit("receipts").alias("content")).distinct()
@@ -79,8 +83,8 @@ class CurrentForecasts:
                 for name, newer in is_newer.items()
                 for column in (name, f"{name}_at")
             )
-            stored = self._table.lookup(of_targets(exports).select(*self.KEY))
-            both = rows.alias("new").join(stored.alias("old"), list(self.KEY), "left")
+            new = checkpointed(rows).alias("new")
+            both = new.join(self._table.lookup(new.select(*self.KEY)).alias("old"), list(self.KEY), "left")
             rows = both.where(" OR ".join(is_newer.values())).selectExpr(*self.KEY, *winners)
         self._table.upsert(rows)
 
@@ -109,7 +113,8 @@ class FeatureTable:
             {"first_merge": F.lit(merge_no), "last_merge": F.lit(merge_no)}
         )
         if self._table.exists():
-            touched = self._table.lookup(lines.select(*SERIES).distinct())
+            panel = checkpointed(panel)
+            touched = self._table.lookup(panel.select(*SERIES))
             panel = (
                 panel.unionByName(touched.selectExpr(*panel.columns))
                 .groupBy(*PANEL_KEY)
