@@ -56,6 +56,12 @@ def measures_needed(targets: Sequence[str] = TARGETS) -> list[str]:
     return [name for name in MEASURES if name in needed]
 
 
+def finite_measures(panel: DataFrame) -> DataFrame:
+    """The panel with infinite sums as 0, like missing ones. A single one would spoil every model."""
+    finite = {name: f"if(abs({name}) < double('Infinity'), {name}, 0D) AS {name}" for name in MEASURES}
+    return panel.selectExpr(*(finite.get(name, name) for name in panel.columns))
+
+
 def with_model_inputs(panel: DataFrame) -> DataFrame:
     """Add the year-ago ratios to the panel; one that is undefined counts as 0."""
     return with_year_ago_ratios(panel).fillna(0.0, list(RATIOS))

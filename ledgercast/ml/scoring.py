@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from ledgercast.functions.countries import by_country
-from ledgercast.ml.inputs import as_matrix, with_model_inputs
+from ledgercast.ml.inputs import as_matrix, finite_measures, with_model_inputs
 from ledgercast.ml.models import Model, predict
 from ledgercast.schema import FORECAST_COLUMNS, FORECAST_ORIGIN, HORIZONS, MODEL_FAMILIES, SERIES, TARGETS
 
@@ -60,7 +60,7 @@ def score_panel(
     layouts = dict.fromkeys(model.layout for model in models)
     vectors = {layout: f"inputs_{number}" for number, layout in enumerate(layouts)}
     rows = (
-        with_model_inputs(panel)
+        with_model_inputs(finite_measures(panel))
         .where(origins)
         .select(
             *SERIES,

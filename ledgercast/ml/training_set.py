@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.countries import by_country
 from ledgercast.ml.blocks import Blocks
-from ledgercast.ml.inputs import InputLayout, measures_needed, with_model_inputs
+from ledgercast.ml.inputs import InputLayout, finite_measures, measures_needed, with_model_inputs
 from ledgercast.ml.settings import Group, Slot, TrainingSettings
 from ledgercast.operators.bounded import MAX_COUNTRIES, collect_at_most
 from ledgercast.operators.indicators import CodeLists, fit_country_encodings, fit_encoding
@@ -50,7 +50,7 @@ class TrainingSet:
 
 def build_training_set(panel: DataFrame, code_lists: CodeLists, settings: TrainingSettings) -> TrainingSet:
     """Derive the training rows once for all targets, horizons and families, and store them in blocks."""
-    panel = checkpointed(panel.selectExpr(*PANEL_KEY, *measures_needed(settings.targets)))
+    panel = checkpointed(finite_measures(panel.selectExpr(*PANEL_KEY, *measures_needed(settings.targets))))
     if settings.per_country:
         encodings, owner = fit_country_encodings(panel, code_lists), F.col("country")
     else:

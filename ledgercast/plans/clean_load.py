@@ -53,6 +53,10 @@ class CleanTables:
         )
         self._store.append(routed.selectExpr(*CLEAN_COLUMNS, "uploaded_at", "run_no", "reason", "problem"), batch)
 
+    def compact(self) -> None:
+        """Rewrite the output of many small loads, such as a stream's, into few large files."""
+        self._store.compact()
+
     def lines(self, report_type: str | None = None, first_run: int = 1) -> DataFrame:
         """The table of one report type, or all of them together, with the lines loaded from ``first_run`` on."""
         name = F.col("table_name")

@@ -272,9 +272,10 @@ def test_a_stopped_run_resumes_and_a_new_run_makes_new_versions(spark, panel, li
     assert_same_rows(*(score_panel(panel, chosen, ["lasso"]) for chosen in (from_weights, store.load_run(2))))
 
 
-def test_short_series_and_constant_labels(spark, lists, tmp_path):
+def test_short_series_constant_labels_and_infinite_inputs(spark, lists, tmp_path):
     line = {"country": "US", "ship_to_party": "1", "material": "m", "new_cogs": 5.1, "loaded_at": NEW_YEAR}
     lines = [line | {"file_date": f"20190{month}01", "labor": float(month)} for month in (1, 2, 3, 4)]
+    lines[0]["waste"] = np.inf
     short, store = monthly_panel(frame(spark, "pl_actuals", lines)), ModelStore(spark, str(tmp_path))
     run = train_models(short, lists, store, TrainingSettings(targets=("new_cogs",), test_share=1.0))
     assert rows_of(run.report(), "horizon", "n_train", "n_test", "test_rmse", "train_r2") == [
