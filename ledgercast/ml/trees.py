@@ -1,12 +1,13 @@
 """Regression trees within one task: routing a block's rows through them, and finding splits in a block."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 _QUANTILE_CUTS, _EVEN_CUTS = 40, 24
-_CELLS_PER_CHUNK = 1 << 17
+_TREES_AT_ONCE = 100
 _EXACT_BITS, _RESIDUAL_BITS = 52, 18
 _NEGLIGIBLE = 1e-9
 
@@ -55,24 +56,39 @@ class Forest(NamedTuple):
         return Forest(*map(np.concatenate, zip(self, later)))
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf of each row of ``tree_inputs`` in each tree."""
+        """The leaf of each row of ``tree_inputs`` in each tree. A leaf's rows are followed as a set of bits."""
+        above, comparisons = self._compare(columns)
+        trees, numbers = map(np.arange, self.values.shape)
+        members = np.zeros((*self.values.shape, above.shape[1]), np.uint8)
+        members[:, 0] = 0xFF
+        for split in range(self.leaf_counts.max() - 1):
+            parents = trees, self.parents[:, split]
+            members[:, split + 1] = members[parents] & above[comparisons[:, split]]
+            members[parents] ^= members[:, split + 1]
         leaves = np.zeros((self.n_trees, columns.shape[1]), np.uint8)
-        trees_per_chunk = max(1, _CELLS_PER_CHUNK // max(1, columns.shape[1]))
-        for start in range(0, self.n_trees, trees_per_chunk):
-            chunk, reached = self.trees(start, start + trees_per_chunk), leaves[start : start + trees_per_chunk]
-            for split in range(chunk.leaf_counts.max() - 1):
-                moves = columns[chunk.features[:, split]] > chunk.thresholds[:, split, None]
-                moves &= reached == chunk.parents[:, split, None]
-                np.maximum(reached, moves.view(np.uint8) * np.uint8(split + 1), out=reached)
+        for bit in range(int(numbers[-1]).bit_length()):
+            has_bit = np.bitwise_or.reduce(members[:, (numbers >> bit) & 1 == 1], axis=1)
+            leaves += np.unpackbits(has_bit, axis=1, count=columns.shape[1]) * np.uint8(1 << bit)
         return leaves
 
     def total(self, columns: np.ndarray) -> np.ndarray:
         """The prediction for each row of ``tree_inputs``."""
         total = np.zeros(columns.shape[1])
-        for values, leaves in zip(self.values, self.leaves(columns)):
-            total += values.take(leaves)
+        for start in range(0, self.n_trees, _TREES_AT_ONCE):
+            some = self.trees(start, start + _TREES_AT_ONCE)
+            for values, leaves in zip(some.values, some.leaves(columns)):
+                total += values.take(leaves)
         return total
 
+    def _compare(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each distinct comparison the rows that pass it, as bits, and for each split its comparison."""
+        keys = (self.features.astype(np.int64) << 32) | self.thresholds.view(np.uint32)
+        _, firsts, comparisons = np.unique(keys, return_index=True, return_inverse=True)
+        features, thresholds = self.features.take(firsts), self.thresholds.take(firsts)
+        runs = pairwise(np.flatnonzero(np.diff(features, prepend=-1, append=-1)).tolist())
+        above = [np.packbits(columns[features[start]] > thresholds[start:stop, None], axis=1) for start, stop in runs]
+        return np.concatenate(above), comparisons.reshape(keys.shape)
+
 
 class BinnedRows:
     """A block's rows sorted into the bins between cut points. Cuts are numbered through all inputs in turn."""
