@@ -63,7 +63,7 @@ def model_overview(registry: DataFrame) -> DataFrame:
 def registered_linear_models(
     registry: DataFrame, codes: Encoding, targets: Sequence[str] = TARGETS, suffix: str = ".pkl"
 ) -> list[Model]:
-    """The newest lasso model per target and horizon, rebuilt from the weights that the registry lists.
+    """The newest lasso model per target and horizon, rebuilt from its listed weights on unscaled inputs.
 
     Names that are not registered are logged. A version without intercept or weights gives no model; unknown
     features and missing weights add nothing.
