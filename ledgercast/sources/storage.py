@@ -22,6 +22,11 @@ class Folder:
     def _child(self, name: str):
         return self._path_type(self._path, name)
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, as libraries other than Hadoop need it."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     @property
     def absolute_path(self) -> str:
         """The path without scheme and host."""
