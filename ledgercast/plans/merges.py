@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgercast.functions.missing import null_if_missing, totals
 from ledgercast.functions.names import PATH_SEGMENTS
 from ledgercast.operators.cleaning import clean_lines
-from ledgercast.operators.deliveries import extreme_slices, join_slices
+from ledgercast.operators.deliveries import extreme_slices, join_slices, sheet_slice
 from ledgercast.operators.forecasts import if_target, of_targets
 from ledgercast.operators.panel import monthly_panel
 from ledgercast.operators.series import with_labels, with_year_ago
@@ -25,7 +25,7 @@ class DeliveredReports:
     """The clean lines of each report's newest delivery, in whatever order the deliveries are merged."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, key=["file_path"], partition_by=["content"])
+        self._table = StoredTable(spark, folder, key=["file_path"], partition_by=["content"], slice_by=sheet_slice())
 
     def merge(self, lines: DataFrame) -> None:
         """Merge a batch of whole deliveries. One that is newer than the stored one replaces it entirely.

@@ -3,6 +3,8 @@
 Every write is an ordinary Spark write into a new ``part=...`` folder, followed by one small commit file
 that lists the parts of the new version. A job that dies before that file exists has changed nothing, no
 file is ever overwritten or deleted, and earlier versions stay readable. A table has one writer at a time.
+
+A retention job may remove any commit but the newest, and any folder that no remaining commit lists or lies above.
 """
 
 import json
@@ -21,7 +23,10 @@ from ledgercast.sources.storage import Folder
 
 # A keyed table is rewritten into one part when its changes have piled up to this many.
 MAX_KEYED_PARTS = 64
-_PART = "part"
+# This many appended parts are merged into one, and this many of those again, so a row is rewritten only a few times.
+APPENDS_PER_MERGE = 32
+_NEVER_MERGED = -1
+_PART, _SLICE = "part", "key_slice"
 
 
 class Batch(NamedTuple):
@@ -36,7 +41,8 @@ class StoredTable:
 
     With a ``key``, the rows that a write brings for a key replace all rows stored for that key, so a change
     costs its own size and not the table's. ``partition_by`` names text columns that are never null, and
-    ``sort_by`` the order of the rows within each file.
+    ``sort_by`` the order of the rows within each file. Where one key can have very many rows, ``slice_by`` is an SQL
+    expression that divides them. ``index`` names a first column that has no caption in the CSV files.
     """
 
     def __init__(
@@ -47,22 +53,27 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        slice_by: str | None = None,
         as_csv: bool = False,
+        index: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
-        self._as_csv = as_csv
+        self._slice_by = slice_by
+        self._as_csv, self._index = as_csv, index
         self._commits = Folder(spark, f"{self.root}/_commits")
-        self._version = len(self._commits.names())
+        self._version = self._highest_commit()
 
     @property
     def version(self) -> int:
         """Number of the newest version, counted from 1; 0 before the first write."""
         while self._commits.has(_commit_name(self._version + 1)):
             self._version += 1
+        if not self._commits.has(_commit_name(self._version)):
+            self._version = self._highest_commit()
         return self._version
 
     def exists(self) -> bool:
@@ -84,13 +95,7 @@ class StoredTable:
         commit = self._commit(version)
         first, *later = commit["parts"]
         rows = self._scan(commit, commit["parts"])
-        if self.key and later:
-            # Only the keys of the later parts are gathered, so the large first part is scanned just once.
-            rewritten = rows.where(F.col(_PART) > first).select(*self.key, _PART).distinct()
-            same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
-            superseded = F.expr(f"{same_key} AND old.{_PART} < new.{_PART}")
-            rows = rows.alias("old").join(rewritten.alias("new"), superseded, "left_anti")
-        return rows.drop(_PART)
+        return (self._current(rows, first) if self.key and later else rows).drop(_PART)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are part of the key.
@@ -111,9 +116,15 @@ class StoredTable:
         return self._scan(commit, commit["parts"][-1:]).drop(_PART)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless ``batch`` has been applied before."""
-        if not self.has_applied(batch):
-            self._write(rows, keep_parts=True, batch=batch)
+        """Add rows, unless ``batch`` has been applied before. The parts of earlier appends are merged in time."""
+        if self.has_applied(batch):
+            return
+        previous = self._previous()
+        parts, levels = previous["parts"], previous.get("levels") or [0] * len(previous["parts"])
+        while len(parts) >= APPENDS_PER_MERGE and levels[-APPENDS_PER_MERGE] == levels[-1]:
+            merged = self._write_part(self._scan(previous, parts[-APPENDS_PER_MERGE:]).drop(_PART))
+            parts[-APPENDS_PER_MERGE:], levels[-APPENDS_PER_MERGE:] = [merged], [levels[-1] + 1]
+        self._publish(rows, [*parts, self._write_part(rows)], batch, levels=[*levels, 0])
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, **notes) -> None:
         """Put ``rows`` in the place of the stored rows with the same keys, unless ``batch`` has been applied."""
@@ -123,32 +134,64 @@ class StoredTable:
             return
         if self.exists() and len(self.folders()) >= MAX_KEYED_PARTS:
             self.compact()
-        self._write(rows, keep_parts=True, batch=batch, notes=notes)
+        self._publish(rows, [*self._previous()["parts"], self._write_part(rows)], batch, notes=notes)
 
     def replace(self, rows: DataFrame, **notes) -> int:
         """Make ``rows`` the whole next version and return its number."""
-        return self._write(rows, keep_parts=False, notes=notes)
+        return self._publish(rows, [self._write_part(rows)], notes=notes, levels=[_NEVER_MERGED])
+
+    def replace_partitions(self, rows: DataFrame, **notes) -> int:
+        """Make ``rows`` the whole content of the partitions that they fall into. No other partition is touched."""
+        written = self._write_part(rows)
+        parts = (each for part in (*self._previous()["parts"], written) for each in self._partitions_of(part))
+        newest = {part.partition("/")[2]: part for part in parts}
+        return self._publish(rows, list(newest.values()) or [written], notes=notes)
 
     def compact(self) -> None:
         """Rewrite the current rows into one part, which makes reading cheaper."""
         self.replace(self.read(), **self.notes())
 
-    def _write(self, rows: DataFrame, keep_parts: bool, batch: Batch | None = None, notes: dict | None = None) -> int:
-        version = self.version + 1
-        previous = self._commit(version - 1) if version > 1 else {"parts": [], "batches": {}}
-        part = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+    def _current(self, rows: DataFrame, first_part: str) -> DataFrame:
+        """Leave out the rows whose key a later part has too."""
+        if self._slice_by:
+            rows, same = rows.withColumn(_SLICE, F.expr(self._slice_by)), [*self.key, _SLICE]
+            newest = F.max(_PART).over(Window.partitionBy(*self.key))
+            rewritten = rows.groupBy(*same).agg(F.max(_PART).alias(_PART)).withColumn(_PART, newest)
+        else:
+            # Only the keys of the later parts are gathered, so the large first part is scanned just once.
+            same, rewritten = self.key, rows.select(*self.key, _PART).distinct()
+        superseded = " AND ".join([*(f"old.{name} <=> new.{name}" for name in same), f"old.{_PART} < new.{_PART}"])
+        later = rewritten.where(F.col(_PART) > first_part).alias("new")
+        return rows.alias("old").join(later, F.expr(superseded), "left_anti").drop(_SLICE)
+
+    def _partitions_of(self, part: str) -> list[str]:
+        """The innermost partition folders of a part, which may itself be one."""
+        if part.count("/") == len(self._partition_by):
+            return [part]
+        names = Folder(self.spark, self._folder(part)).names()
+        return [each for name in names for each in self._partitions_of(f"{part}/{name}")]
+
+    def _write_part(self, rows: DataFrame) -> str:
+        part = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         files = rows.sortWithinPartitions(*self._partition_by, *self._sort_by) if self._sort_by else rows
-        writer = files.write.format("csv").options(**CSV_OPTIONS) if self._as_csv else files.write.format("parquet")
+        writer = files.withColumnRenamed(self._index, "").write.option("emptyValue", "") if self._index else files.write
+        writer = writer.format("csv").options(**CSV_OPTIONS) if self._as_csv else writer.format("parquet")
         writer.save(self._folder(part), partitionBy=self._partition_by or None)
-        commit = {
-            "parts": [*previous["parts"], part] if keep_parts else [part],
-            "batches": previous["batches"] | ({batch.source: batch.number} if batch else {}),
-            "schema": rows.schema.jsonValue(),
-            "notes": notes or {},
-        }
+        return part
+
+    def _publish(self, rows: DataFrame, parts: list[str], batch: Batch | None = None, **details) -> int:
+        version = self.version + 1
+        batches = self._previous()["batches"] | ({batch.source: batch.number} if batch else {})
+        commit = {"parts": parts, "batches": batches, "schema": rows.schema.jsonValue(), "notes": {}} | details
         self._commits.create_text(_commit_name(version), json.dumps(commit))
         return version
 
+    def _previous(self) -> dict:
+        return self._commit() if self.exists() else {"parts": [], "batches": {}}
+
+    def _highest_commit(self) -> int:
+        return max((int(name.partition(".")[0]) for name in self._commits.names()), default=0)
+
     def _scan(self, commit: dict, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"]).add(_PART, "string")
         reader = self.spark.read.format("parquet").option("basePath", self.root).schema(schema)
@@ -160,9 +203,8 @@ class StoredTable:
         return rows.selectExpr(*(restored.get(name, quoted(name)) for name in schema.names))
 
     def _commit(self, version: int | None = None) -> dict:
-        newest = self.version
-        version = newest if version is None else version
-        if not 1 <= version <= newest:
+        version = self.version if version is None else version
+        if not self._commits.has(_commit_name(version)):
             raise LookupError(f"{self.root} has no version {version}")
         return json.loads(self._commits.read_text(_commit_name(version)))
 

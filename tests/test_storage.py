@@ -49,6 +49,28 @@ def test_a_batch_is_applied_once_also_across_compaction(spark, tmp_path, pairs,
     assert len(table.folders()) == 2
 
 
+def test_a_table_outlives_its_oldest_commits(spark, tmp_path, pairs):
+    opened_early = StoredTable(spark, str(tmp_path))
+    for amount in (1, 2, 3):
+        StoredTable(spark, str(tmp_path)).replace(pairs(("a", amount)))
+    for commit in sorted((tmp_path / "_commits").glob("*.json"))[:2]:
+        commit.unlink()
+    for table in (StoredTable(spark, str(tmp_path)), opened_early):
+        assert (table.version, rows_of(table.read())) == (3, [("a", 3)])
+    with pytest.raises(LookupError):
+        table.read(1)
+    assert table.replace(pairs()) == 4
+
+
+def test_appended_parts_are_merged_without_losing_or_repeating_rows(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(stored_table, "APPENDS_PER_MERGE", 3)
+    table = StoredTable(spark, str(tmp_path), partition_by=["code"])
+    for number in (*range(11), 4):
+        table.append(pairs(("a", number)), Batch("feed", number))
+    assert rows_of(table.read(), "amount") == [(number,) for number in range(11)]
+    assert (table.version, len(table.folders()), rows_of(table.read_last_write())) == (11, 3, [("a", 10)])
+
+
 def test_an_unfinished_registration_is_never_visible(spark, tmp_path, pairs):
     catalog = DatasetCatalog(spark, str(tmp_path))
     assert catalog.register("sales", pairs(("a", 1))) == 1
@@ -71,6 +93,9 @@ def test_any_text_survives_as_a_value_and_as_a_partition(spark, tmp_path, as_csv
     table = StoredTable(spark, str(tmp_path), partition_by=["country"], as_csv=as_csv)
     table.replace(small_table(spark, rows, "country string, name string, amount double"))
     assert rows_of(table.read()) == sorted(rows)
+    for some in (rows[::2], []):
+        table.replace_partitions(small_table(spark, some, "country string, name string, amount double"))
+        assert rows_of(table.read()) == sorted(rows)
 
 
 def test_marker_files_are_never_overwritten(spark, tmp_path):
