@@ -121,23 +121,20 @@ class DeliveredTotals(DerivedView):
         return dated.groupBy(*self.SUM_KEY).agg(F.count("*").alias("n_lines"), *totals(TARGETS))
 
     def derive(self, changed: DataFrame) -> DataFrame:
-        """The sums have a row per delivery and month, which is few enough to total anew for every batch."""
-        touched = changed.select("file_path", F.lit(True).alias("touched")).distinct()
-        is_current = F.col("uploaded_at") == F.max("uploaded_at").over(Window.partitionBy("file_path"))
+        """Total anew only the months that a changed file reports on, or did in an earlier delivery."""
+        of_changed_files = self._sums.lookup(changed.select("file_path"))
+        months = checkpointed(of_changed_files.select(*self.VIEW_KEY).dropna().distinct())
+        sums = checkpointed(self._sums.lookup(months))
+        deliveries = self._sums.lookup(sums.select("file_path")).groupBy("file_path")
         return (
-            self._sums.read()
-            .withColumn("is_current", is_current)
-            .where(F.col("month_start").isNotNull())
-            .join(touched, "file_path", "left")
+            sums.join(deliveries.agg(F.max("uploaded_at").alias("newest")), "file_path")
+            .withColumn("is_current", F.col("uploaded_at") == F.col("newest"))
             .groupBy(*self.VIEW_KEY)
             .agg(
                 F.count_if("is_current").alias("n_files"),
                 F.expr("sum(if(is_current, n_lines, 0)) AS n_lines"),
                 *(total(name, where="is_current").alias(name) for name in TARGETS),
-                F.bool_or("touched").alias("touched"),
             )
-            .where("touched")
-            .drop("touched")
         )
 
     def read(self) -> DataFrame:
