@@ -22,14 +22,16 @@ _BY_MEASURE = f"ON {_TARGETS} INTO NAME measure_name VALUE amount"
 _RMSE = "sqrt(avg((forecast - actual) ** 2))"
 _R2 = """CASE WHEN max(actual) - min(actual) >= 0.005
     THEN 1 - sum((forecast - actual) ** 2) / (var_pop(actual) * count(*)) END"""
+_COMPARED = "country IN ('CAN', 'MEX', 'US') AND report_date >= DATE '2018-01-01'"
 
 
 def _components(lines: str, value: str) -> str:
     sums = ", ".join(f'sum({name}) FILTER (NOT isnan({name})) AS "{TARGET_CAPTIONS[name]}"' for name in TARGETS)
     return f"""UNPIVOT (
-        SELECT CASE country WHEN 'CAN' THEN 'Canada' WHEN 'MEX' THEN 'Mexico' ELSE 'USA' END AS country,
+        SELECT CASE country WHEN 'CAN' THEN 'Canada' WHEN 'MEX' THEN 'Mexico' WHEN 'US' THEN 'USA' ELSE country END
+                   AS country,
                {REPORT_DAY} AS report_date, ship_to_party, material, {sums}
-        FROM {lines} WHERE country IN ('CAN', 'MEX', 'US') AND report_date >= DATE '2018-01-01'
+        FROM {lines} WHERE {_COMPARED}
         GROUP BY 1, 2, 3, 4
     ) ON {each('"{0}"', TARGET_CAPTIONS.values())} INTO NAME component VALUE {value}"""
 
@@ -44,6 +46,8 @@ UNION ALL BY NAME
 FROM p ANTI JOIN a USING (country, report_date, component, ship_to_party, material)
 """
 
+ALL_ACTUALS_BESIDE_BUDGET = ACTUALS_BESIDE_BUDGET.replace(_COMPARED, "report_date IS NOT NULL")
+
 MONTHLY_BY_SOURCE = f"""
 SELECT country, source_type, month_start, ship_to_party, material, {each(SUMMED, TARGETS)}
 FROM (
@@ -224,3 +228,35 @@ SELECT country, code_kind, row_number() OVER w::INT AS code_rank, code, revenue,
 FROM revenues r WINDOW w AS (PARTITION BY country, code_kind ORDER BY revenue DESC, code)
 QUALIFY code_rank <= if(code_kind = 'material', 10, 4)
 """
+
+OUTLOOK_BY_CLOSE = f"""
+WITH sold AS (UNPIVOT (SELECT country, month_start, {_TARGETS} FROM {PANEL}) {_BY_MEASURE}),
+planned AS (
+    UNPIVOT (SELECT {SERIES}, month_start, {each(SUMMED, TARGETS)} FROM {PLAN_LINES}
+             WHERE report_type = 'LE0' GROUP BY ALL) {_BY_MEASURE}
+), closes AS (
+    SELECT *, row_number() OVER (ORDER BY country, closed_month, model_type, measure_name) AS close_no
+    FROM (SELECT DISTINCT country, month_start AS closed_month, unnest(['lasso', 'gbm', 'xgboost']) AS model_type,
+                          measure_name FROM sold)
+), picked AS (
+    SELECT close_no, ship_to_party, material, target_month AS month_start, arg_max(forecast, origin_date) AS amount
+    FROM closes c JOIN {STANDING_FORECASTS} f USING (country, model_type)
+    WHERE feature_forecasted = measure_name AND date_trunc('month', origin_date) <= closed_month
+      AND target_month > closed_month AND year(target_month) = year(closed_month)
+    GROUP BY ALL
+), budget AS (
+    FROM closes JOIN planned USING (country, measure_name) WHERE year(month_start) = year(closed_month)
+), parts AS (
+    SELECT close_no, 'forecast' AS part, amount FROM picked
+    UNION ALL SELECT close_no, 'year', amount FROM budget
+    UNION ALL SELECT close_no, 'plan', amount
+    FROM budget ANTI JOIN picked USING (close_no, ship_to_party, material, month_start) WHERE month_start > closed_month
+    UNION ALL SELECT close_no, 'actual', amount FROM closes JOIN sold USING (country, measure_name)
+    WHERE month_start <= closed_month AND year(month_start) = year(closed_month)
+)
+SELECT country, closed_month, model_type, measure_name, count(*) FILTER (part = 'forecast') AS n_forecasts,
+       sum(if(part = 'actual', amount, 0)) AS actuals_ytd, sum(if(part = 'forecast', amount, 0)) AS forecast_rest,
+       sum(if(part = 'plan', amount, 0)) AS plan_rest, sum(if(part <> 'year', amount, 0)) AS outlook,
+       sum(if(part = 'year', amount, 0)) AS le0_year
+FROM closes JOIN parts USING (close_no) GROUP BY ALL
+"""
