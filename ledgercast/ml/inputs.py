@@ -1,7 +1,8 @@
 """What the models see: quantities, costs, year-ago ratios and indicators."""
 
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -24,6 +25,9 @@ from ledgercast.schema import (
     TARGETS,
     TREND_MEASURES,
 )
+from ledgercast.sources.storage import checkpointed
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -56,10 +60,17 @@ def measures_needed(targets: Sequence[str] = TARGETS) -> list[str]:
     return [name for name in MEASURES if name in needed]
 
 
-def finite_measures(panel: DataFrame) -> DataFrame:
-    """The panel with infinite sums as 0, like missing ones. A single one would spoil every model."""
-    finite = {name: f"if(abs({name}) < double('Infinity'), {name}, 0D) AS {name}" for name in MEASURES}
-    return panel.selectExpr(*(finite.get(name, name) for name in panel.columns))
+def finite_panel(panel: DataFrame) -> DataFrame:
+    """The panel as all training and scoring sees it: an infinite sum counts as 0, like a missing one.
+
+    A single one would spoil every model. The panel is stored on the way, and the rows affected are logged.
+    """
+    panel = checkpointed(panel)
+    is_finite = {name: f"abs({name}) < double('Infinity')" for name in panel.columns if name in MEASURES}
+    if n_rows := panel.where(f"NOT ({' AND '.join(is_finite.values())})").count():
+        log.warning("%d panel rows have infinite sums, which count as 0", n_rows)
+        return panel.withColumns({name: F.expr(f"if({test}, {name}, 0D)") for name, test in is_finite.items()})
+    return panel
 
 
 def with_model_inputs(panel: DataFrame) -> DataFrame:
@@ -83,3 +94,16 @@ def feature_table(
 def as_matrix(arrays: pa.ListArray) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix with a row for each."""
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
+def as_arrays(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of ``as_matrix``."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Split each batch by the values of a whole-number column, and give each part with its value."""
+    for batch in batches:
+        values, starts, counts = np.unique(batch[column].sort(), return_index=True, return_counts=True)
+        ordered = batch.sort_by(column) if len(values) > 1 else batch
+        yield from zip(values.tolist(), map(ordered.slice, starts, counts))

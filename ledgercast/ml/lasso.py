@@ -4,22 +4,33 @@ Squared error depends on the rows only through their means and cross-products. S
 and every model, penalty and cross-validation fold is then solved exactly from a matrix of about 50 by 50.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgercast.ml.blocks import Examples
+from ledgercast.ml.inputs import as_matrix
 from ledgercast.ml.settings import Slot
 from ledgercast.ml.training_set import TrainingSet
 
 PENALTY = 0.8
 FOLDS = 5
+SHARDS_PER_MERGE = 512
 # Keeps the equations solvable when inputs are collinear, as total cost and its parts are.
 _RIDGE = 1e-12
 _TOLERANCE = 1e-9
 _STEPS_PER_INPUT = 40
+_NUMBERS = pa.list_(pa.float64())
+_PREDICTOR = {"intercept": pa.float64(), "weights": _NUMBERS, "lows": _NUMBERS, "spans": _NUMBERS}
+_MOMENTS = pa.schema(
+    {"group_no": pa.int32(), "shard": pa.int32(), "fold": pa.int32(), "count": pa.int64()}
+    | dict.fromkeys(("mean", "products", "low", "high"), _NUMBERS)
+)
 
 
 class LinearPredictor(NamedTuple):
@@ -35,22 +46,26 @@ class LinearPredictor(NamedTuple):
         # Unlike a BLAS product, this sums every row in the same order, so equal rows get equal forecasts.
         return self.intercept + (scaled * self.weights).sum(axis=1)
 
+    def unscaled(self) -> "LinearPredictor":
+        """The same model with weights that apply to the inputs as they are."""
+        if self.lows is None:
+            return self
+        weights = self.weights / self.spans
+        return LinearPredictor(self.intercept - float(self.lows @ weights), weights)
+
 
 def fit_lasso(data: TrainingSet, penalty: float = PENALTY) -> dict[Slot, LinearPredictor]:
     """Minimise half the mean squared error on the training rows plus ``penalty`` times the weights' L1 norm.
 
     The intercept is free. If the settings ask for it, each input is first mapped to 0..1 over those rows.
     """
-    targets, range_scaled = data.settings.targets, data.settings.range_scaled
-
-    def summarize(examples: Examples) -> Iterator[tuple]:
-        yield examples.group, moments_of(_inputs_and_labels(examples)[~examples.is_test])
+    targets, range_scaled, groups = data.settings.targets, data.settings.range_scaled, list(data.sizes)
 
-    def solve_targets(_, moments: dict) -> list[tuple]:
-        return [tuple(model) for model in solve_lasso(moments, len(targets), penalty, range_scaled)]
+    def solve(by_fold: list[dict]) -> list[dict]:
+        return [model._asdict() for model in solve_lasso(*by_fold, len(targets), penalty, range_scaled)]
 
-    solved = data.blocks.aggregate(data.sizes, summarize, merge_moments, solve_targets)
-    return {slot: LinearPredictor(*solved[slot.group][targets.index(slot.target)]) for slot in data.slots}
+    solved = _solved(data.examples().where("NOT is_test"), 1, solve, _PREDICTOR)
+    return {groups[number].slot(targets[target]): LinearPredictor(*parts) for number, target, parts in solved}
 
 
 def cross_validate(data: TrainingSet, penalties: Sequence[float], folds: int = FOLDS) -> dict[Slot, list[float]]:
@@ -58,25 +73,67 @@ def cross_validate(data: TrainingSet, penalties: Sequence[float], folds: int = F
 
     All labelled rows take part, dealt out evenly over the folds. Slots with fewer rows than folds are left out.
     """
-    groups = [group for group, size in data.sizes.items() if size.n_rows >= folds]
-    targets = data.settings.targets
-
-    def summarize(examples: Examples) -> Iterator[tuple]:
-        if examples.group in groups:
-            rows = _inputs_and_labels(examples)
-            yield examples.group, [moments_of(rows[(fold + examples.block) % folds :: folds]) for fold in range(folds)]
+    targets, groups = data.settings.targets, list(data.sizes)
 
-    def errors(_, by_fold: list[dict]) -> np.ndarray:
+    def errors(by_fold: list[dict]) -> list[dict]:
         squared = np.zeros((len(targets), len(penalties)))
         for fold, held_out in enumerate(by_fold):
             others = reduce(merge_moments, by_fold[:fold] + by_fold[fold + 1 :])
             for column, penalty in enumerate(penalties):
                 for target, model in enumerate(solve_lasso(others, len(targets), penalty)):
                     squared[target, column] += _squared_error(held_out, model, target)
-        return np.sqrt(squared / sum(moments["count"] for moments in by_fold))
+        return [{"rmse": row} for row in np.sqrt(squared / sum(moments["count"] for moments in by_fold))]
+
+    large_enough = [number for number, group in enumerate(groups) if data.sizes[group].n_rows >= folds]
+    scored = _solved(data.examples().where(F.col("group_no").isin(large_enough)), folds, errors, {"rmse": _NUMBERS})
+    return {groups[number].slot(targets[target]): rmse.tolist() for number, target, (rmse,) in scored}
+
 
-    scored = data.blocks.aggregate(groups, summarize, lambda *sides: list(map(merge_moments, *sides)), errors)
-    return {group.slot(name): row.tolist() for group in groups for name, row in zip(targets, scored[group])}
+def _solved(examples: DataFrame, folds: int, solve: Callable[[list[dict]], list[dict]], fields: dict) -> list[tuple]:
+    """Sum each group's moments by fold, and collect what ``solve`` makes of them for each target.
+
+    Shards are summed first, then runs of shards, then those runs, always in the same order.
+    """
+
+    def summed(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("draw")
+        rows = np.hstack([as_matrix(shard[name].combine_chunks()) for name in ("inputs", "labels")])
+        first = shard["shard"][0].as_py()
+        return _moment_rows(shard, [moments_of(rows[(fold + first) % folds :: folds]) for fold in range(folds)])
+
+    def solved(parts: pa.Table) -> pa.Table:
+        number, by_target = parts["group_no"][0].as_py(), enumerate(solve(_merged(parts, folds)))
+        return pa.Table.from_pylist([{"group_no": number, "target": at} | row for at, row in by_target], schema)
+
+    schema, moments = pa.schema({"group_no": pa.int32(), "target": pa.int32()} | fields), from_arrow_schema(_MOMENTS)
+    results = (
+        examples.select("group_no", "shard", "draw", "inputs", "labels")
+        .groupBy("group_no", "shard")
+        .applyInArrow(summed, moments)
+        .withColumn("run", F.expr(f"shard DIV {SHARDS_PER_MERGE}"))
+        .groupBy("group_no", "run")
+        .applyInArrow(lambda parts: _moment_rows(parts, _merged(parts, folds)), moments)
+        .groupBy("group_no")
+        .applyInArrow(solved, from_arrow_schema(schema))
+    )
+    return [
+        (number, target, [np.array(part) if isinstance(part, list) else part for part in parts])
+        for number, target, *parts in results.collect()
+    ]
+
+
+def _moment_rows(source: pa.Table, by_fold: list[dict]) -> pa.Table:
+    place = {name: source[name].to_numpy().min() for name in ("group_no", "shard")}
+    rows = [place | {"fold": fold} | own | {"products": own["products"].ravel()} for fold, own in enumerate(by_fold)]
+    return pa.Table.from_pylist(rows, _MOMENTS)
+
+
+def _merged(parts: pa.Table, folds: int) -> list[dict]:
+    parts = parts.sort_by([("shard", "ascending"), ("fold", "ascending")])
+    arrays = {name: as_matrix(parts[name].combine_chunks()) for name in ("mean", "products", "low", "high")}
+    arrays |= {"products": arrays["products"].reshape(*arrays["mean"].shape, -1), "count": parts["count"].to_pylist()}
+    rows = [dict(zip(arrays, values)) for values in zip(*arrays.values())]
+    return [reduce(merge_moments, rows[fold::folds]) for fold in range(folds)]
 
 
 def moments_of(rows: np.ndarray) -> dict:
@@ -132,12 +189,12 @@ def _active_set(gram: np.ndarray, pull: np.ndarray, penalties: np.ndarray) -> np
     """
     gram = gram + _RIDGE * np.eye(len(pull))
     weights, signs = np.zeros(len(pull)), np.zeros(len(pull))
-    for _ in range(_STEPS_PER_INPUT * len(pull)):
+    for _ in range(_STEPS_PER_INPUT * len(pull) + 1):
         slope = pull - gram @ weights
         excess = np.where(signs == 0, np.abs(slope) - penalties, 0.0)
+        if not (excess > _TOLERANCE * np.abs(pull).max(initial=0)).any():
+            return weights
         entering = excess.argmax()
-        if not excess[entering] > _TOLERANCE * np.abs(pull).max():
-            break
         signs[entering] = np.sign(slope[entering])
         while (active := np.flatnonzero(signs)).size:
             goal = np.linalg.solve(gram[active][:, active], (pull - penalties * signs)[active])
@@ -149,11 +206,7 @@ def _active_set(gram: np.ndarray, pull: np.ndarray, penalties: np.ndarray) -> np
             weights[active] += reach.min() * (goal - weights[active])
             leaving = active[crossing][reach.argmin()]
             weights[leaving] = signs[leaving] = 0.0
-    return weights
-
-
-def _inputs_and_labels(examples: Examples) -> np.ndarray:
-    return np.column_stack([examples.inputs, *examples.labels.values()])
+    raise ArithmeticError(f"a linear model did not converge in {_STEPS_PER_INPUT} steps per input")
 
 
 def _squared_error(moments: dict, model: LinearPredictor, target: int) -> float:

@@ -1,20 +1,25 @@
 """A fitted model with everything needed to apply it, and the three families that fit one."""
 
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import dataclass
+from queue import SimpleQueue
+from threading import Event
 
 import numpy as np
 from pyspark import inheritable_thread_target
 
+from ledgercast.ml.binning import BinnedSet, bin_inputs
 from ledgercast.ml.boosting import DEEP, SHALLOW, fit_boosted
 from ledgercast.ml.inputs import InputLayout
 from ledgercast.ml.lasso import LinearPredictor, fit_lasso
 from ledgercast.ml.settings import Slot
 from ledgercast.ml.training_set import TrainingSet
-from ledgercast.ml.trees import Forest, tree_inputs
+from ledgercast.ml.trees import Forest
 
 BOOSTED_FAMILIES = {"gbm": SHALLOW, "xgboost": DEEP}
+# Models that finish within this time of each other are handed over together.
+SECONDS_PER_HANDOVER = 10.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,36 +42,49 @@ class Model:
         return sum(np.asarray(part).nbytes for part in self.predictor)
 
 
-def fit_family(data: TrainingSet, family: str) -> list[Model]:
-    """Fit one family's model for every slot that has labelled rows."""
+def fit_models(data: TrainingSet, skipped: Collection[str] = ()) -> Iterator[list[Model]]:
+    """Fit the models of the settings, but for the names in ``skipped``, and yield them as they finish.
 
-    def model(slot: Slot, predictor: LinearPredictor | Forest, best_round: int | None = None) -> Model:
-        name = data.settings.model_name(family, slot)
-        return Model(name, family, slot, data.layouts[slot.country], predictor, best_round)
-
-    if family not in BOOSTED_FAMILIES:
-        return [model(*fit) for fit in fit_lasso(data).items()]
-    boosting = replace(BOOSTED_FAMILIES[family], exact_splits=data.settings.exact_splits)
-    fits = fit_boosted(data.blocks, data.slots, boosting)
-    return [model(slot, fit.forest, fit.best_round if boosting.patience else None) for slot, fit in fits.items()]
-
-
-def fit_families(data: TrainingSet, families: Sequence[str]) -> Iterator[tuple[str, list[Model]]]:
-    """Fit families as concurrent Spark jobs, which fill each other's pauses, and yield each when it is done.
-
-    If one fails, its error is raised after the others have been yielded, so that their work isn't lost.
+    The families run as concurrent Spark jobs, which fill each other's pauses. If one fails, its error is raised
+    after all finished models have been yielded, so that no work is lost.
     """
-    spark = data.rows.sparkSession
+    name = data.settings.model_name
+    pending = {
+        family: slots
+        for family in data.settings.families
+        if (slots := [slot for slot in data.slots if name(family, slot) not in skipped])
+    }
+    binned = bin_inputs(data) if pending.keys() & BOOSTED_FAMILIES else None
+    finished, abandoned = SimpleQueue(), Event()
+
+    @inheritable_thread_target(data.rows.sparkSession)
+    def hand_over(models: Iterable[Model]) -> None:
+        for model in models:
+            if abandoned.is_set():
+                return
+            finished.put(model)
+
     with ThreadPoolExecutor() as pool:
-        fits = {pool.submit(inheritable_thread_target(spark)(fit_family), data, family): family for family in families}
-        yield from ((fits[fit], fit.result()) for fit in as_completed(fits) if not fit.exception())
+        running = fits = [pool.submit(hand_over, _fit_family(data, binned, *own)) for own in pending.items()]
+        try:
+            while running:
+                _, running = wait(running, SECONDS_PER_HANDOVER)
+                if models := [finished.get() for _ in range(finished.qsize())]:
+                    yield models
+        finally:
+            abandoned.set()
     for fit in fits:
         fit.result()
 
 
-def predict(models: Sequence[Model], inputs: np.ndarray) -> np.ndarray:
-    """The predictions of models that share a layout: one row per model, one column per input row."""
-    predictors = [model.predictor for model in models]
-    columns = tree_inputs(inputs) if any(isinstance(each, Forest) for each in predictors) else None
-    predictions = [each.total(columns) if isinstance(each, Forest) else each.predict(inputs) for each in predictors]
-    return np.array(predictions).reshape(len(models), len(inputs))
+def _fit_family(data: TrainingSet, binned: BinnedSet | None, family: str, slots: list[Slot]) -> Iterator[Model]:
+    def model(slot: Slot, predictor: LinearPredictor | Forest, best_round: int | None = None) -> Model:
+        name = data.settings.model_name(family, slot)
+        return Model(name, family, slot, data.layouts[slot.country], predictor, best_round)
+
+    if boosting := BOOSTED_FAMILIES.get(family):
+        for slot, fit in fit_boosted(binned, slots, boosting):
+            yield model(slot, fit.forest, fit.best_round if boosting.patience else None)
+    else:
+        predictors = fit_lasso(data)
+        yield from (model(slot, predictors[slot]) for slot in slots)

@@ -1,47 +1,50 @@
-"""Applying many models to the panel in one pass. The models travel to the rows, so nothing is shuffled."""
+"""Applying many models to the panel in one pass. The models travel to the rows, which stay where they are.
 
-from collections.abc import Iterator, Sequence
+Linear models become column expressions, and trees are applied in Arrow batches.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from ledgercast.functions.countries import by_country
-from ledgercast.ml.inputs import as_matrix, finite_measures, with_model_inputs
-from ledgercast.ml.models import Model, predict
-from ledgercast.schema import FORECAST_COLUMNS, FORECAST_ORIGIN, HORIZONS, MODEL_FAMILIES, SERIES, TARGETS
+from ledgercast.ml.inputs import as_matrix, finite_panel, with_model_inputs
+from ledgercast.ml.lasso import LinearPredictor
+from ledgercast.ml.models import Model
+from ledgercast.ml.trees import Forest
+from ledgercast.schema import (
+    FORECAST_COLUMNS,
+    FORECAST_ORIGIN,
+    HORIZONS,
+    MEASURES,
+    MODEL_FAMILIES,
+    PANEL_KEY,
+    SERIES,
+    TARGETS,
+    TREND_MEASURES,
+)
 
 # Earlier months serve only as history for the year-ago values.
 LAST_UNSCORED_MONTH = date(2017, 12, 1)
-# Room for 2,000 models of the largest possible size: more than all measures, families and horizons make.
+# Room for 1,600 models of the largest possible size: more than all measures, families and horizons make.
 MAX_MODEL_BYTES = 1 << 30
 
 
-def with_predictions(rows: DataFrame, models: Sequence[Model], vectors: Sequence[str] | None = None) -> DataFrame:
-    """Replace input vectors by ``predictions``, an array with an entry per model.
-
-    ``vectors`` names the column that each model reads, by default ``inputs``.
-    """
-    if sum(model.n_bytes for model in models) > MAX_MODEL_BYTES:
-        raise ValueError("these models are too large to send to the tasks together; score fewer targets or countries")
-    vectors = vectors or ["inputs"] * len(models)
-    readers = {column: [index for index, name in enumerate(vectors) if name == column] for column in set(vectors)}
-    kept = [field for field in rows.schema if field.name not in readers]
+class SharedPredictors:
+    """The predictors of some models, broadcast to the executors as plain arrays."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            predictions = np.empty((len(batch), len(models)))
-            for column, indexes in readers.items():
-                predictions[:, indexes] = predict([models[index] for index in indexes], as_matrix(batch[column])).T
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(models)
-            arrays = pa.ListArray.from_arrays(offsets, predictions.ravel())
-            yield batch.drop_columns(list(readers)).append_column("predictions", arrays)
+    def __init__(self, spark: SparkSession, models: Sequence[Model]):
+        _check_size(models)
+        self._kinds = [type(model.predictor) for model in models]
+        self._parts = spark.sparkContext.broadcast([tuple(model.predictor) for model in models])
 
-    return rows.mapInArrow(score, StructType(kept).add("predictions", ArrayType(DoubleType())))
+    def __getitem__(self, number: int) -> LinearPredictor | Forest:
+        return self._kinds[number](*self._parts.value[number])
 
 
 def score_panel(
@@ -54,27 +57,59 @@ def score_panel(
     """Wide forecasts: ``forecast_1`` to ``forecast_12`` per panel row, family and target; null without a model.
 
     ``origins`` picks the panel rows to forecast from, by default all after 2017. Their inputs always come from
-    the series' whole history. A country's own model takes precedence over one for all countries.
+    the series' whole history, by the rule of ``finite_panel``. A country's own model takes precedence over one for
+    all countries.
     """
-    origins = F.col("month_start") > LAST_UNSCORED_MONTH if origins is None else origins
-    layouts = dict.fromkeys(model.layout for model in models)
-    vectors = {layout: f"inputs_{number}" for number, layout in enumerate(layouts)}
-    rows = (
-        with_model_inputs(finite_measures(panel))
-        .where(origins)
-        .select(
-            *SERIES,
-            F.col("month_start").alias("origin_date"),
-            *(layout.vector().alias(name) for layout, name in vectors.items()),
-        )
+    _check_size(models)
+    sets = {}
+    for model in models:
+        sets.setdefault((model.slot.country, model.layout, type(model.predictor)), []).append(model)
+    vectors, predictions = [], [F.expr("CAST(array() AS ARRAY<DOUBLE>)")]
+    for number, ((country, layout, kind), own) in enumerate(sets.items()):
+        applies = F.lit(True) if country is None else F.col("country") == country
+        vectors.append(F.when(applies, layout.vector()).alias(name := f"inputs_{number}"))
+        predicted = _tree_sums(panel.sparkSession, own, name) if kind is Forest else _weighted_sums(own, name)
+        predictions.append(F.when(applies, predicted).otherwise(F.expr(f"array_repeat(double(NULL), {len(own)})")))
+
+    used = {*TREND_MEASURES, *(name for _, layout, _ in sets for name in layout.numeric)}
+    outputs = partial(_outputs, [model for own in sets.values() for model in own], families, targets)
+    own_countries = {country: country for country, _, _ in sets if country is not None}
+    forecasts = (f"get(predictions, picks[{step}]) AS {name}" for step, name in enumerate(FORECAST_COLUMNS))
+    return (
+        with_model_inputs(finite_panel(panel.selectExpr(*PANEL_KEY, *(name for name in MEASURES if name in used))))
+        .where(F.col("month_start") > LAST_UNSCORED_MONTH if origins is None else origins)
+        .select(*SERIES, F.col("month_start").alias("origin_date"), *vectors)
+        .withColumn("predictions", F.concat(*predictions))
+        .select("*", F.inline(by_country(own_countries, outputs, outputs(None))))
+        .selectExpr(*FORECAST_ORIGIN, *forecasts)
     )
-    scored = with_predictions(rows, models, [vectors[model.layout] for model in models])
 
-    outputs = partial(_outputs, models, families, targets)
-    own_countries = {model.slot.country: model.slot.country for model in models if model.slot.country is not None}
-    forecasts = (f"get(predictions, picks[{step}]) AS {name}" for step, name in enumerate(FORECAST_COLUMNS))
-    per_output = scored.select("*", F.inline(by_country(own_countries, outputs, outputs(None))))
-    return per_output.selectExpr(*FORECAST_ORIGIN, *forecasts)
+
+def _check_size(models: Sequence[Model]) -> None:
+    if sum(model.n_bytes for model in models) > MAX_MODEL_BYTES:
+        raise ValueError("these models are too large to send to the tasks together; score fewer targets or countries")
+
+
+def _weighted_sums(models: Sequence[Model], inputs: str) -> Column:
+    """An array with each linear model's prediction from the column ``inputs``."""
+    plain = (model.predictor.unscaled() for model in models)
+    numbers = (", ".join(f"double('{number}')" for number in (each.intercept, *each.weights)) for each in plain)
+    terms = " + ".join(f"own[{place + 1}] * {inputs}[{place}]" for place in range(len(models[0].layout.names)))
+    return F.expr(f"transform(array({', '.join(f'array({own})' for own in numbers)}), own -> own[0] + {terms})")
+
+
+def _tree_sums(spark: SparkSession, models: Sequence[Model], inputs: str) -> Column:
+    """An array with each forest's prediction from the column ``inputs``; empty where that is null."""
+    forests, n_models = SharedPredictors(spark, models), len(models)
+
+    @F.arrow_udf("array<double>")
+    def predict(vectors: pa.Array) -> pa.Array:
+        present = vectors.drop_null()
+        sums = [forests[number].predict(as_matrix(present)) for number in range(n_models) if len(present)]
+        offsets = np.append(0, vectors.is_valid().to_numpy(zero_copy_only=False).cumsum()) * n_models
+        return pa.ListArray.from_arrays(offsets, np.transpose(sums).ravel())
+
+    return predict(inputs)
 
 
 def _outputs(models: Sequence[Model], families: Sequence[str], targets: Sequence[str], country: str | None) -> Column:

@@ -39,7 +39,6 @@ class TrainingSettings:
 
     ``tag`` goes into the models' names, so that a run for one market leaves the other models alone.
     ``range_scaled`` maps the inputs of the linear models to 0..1, which makes their weights comparable.
-    ``exact_splits`` makes the trees choose every split on all rows, which takes about a hundred times the passes.
     """
 
     targets: tuple[str, ...] = TARGETS
@@ -49,7 +48,6 @@ class TrainingSettings:
     code_list: str = STANDARD_LIST
     per_country: bool = False
     range_scaled: bool = False
-    exact_splits: bool = False
     tag: str = ""
     test_share: float = TEST_SHARE
     seed: int = SEED

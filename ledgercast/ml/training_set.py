@@ -2,16 +2,14 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from itertools import accumulate
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.countries import by_country
-from ledgercast.ml.blocks import Blocks
-from ledgercast.ml.inputs import InputLayout, finite_measures, measures_needed, with_model_inputs
+from ledgercast.ml.inputs import InputLayout, finite_panel, measures_needed, with_model_inputs
 from ledgercast.ml.settings import Group, Slot, TrainingSettings
 from ledgercast.operators.bounded import MAX_COUNTRIES, collect_at_most
 from ledgercast.operators.indicators import CodeLists, fit_country_encodings, fit_encoding
@@ -19,10 +17,12 @@ from ledgercast.operators.panel import before_cutoff
 from ledgercast.operators.series import with_values_ahead
 from ledgercast.operators.splitting import is_held_out, with_draw
 from ledgercast.schema import HORIZONS, PANEL_KEY
-from ledgercast.sources.storage import checkpointed
+from ledgercast.sources.identity import content_id, digest
+from ledgercast.sources.storage import written
+from ledgercast.sources.tables import small_table
 
-ROWS_PER_BLOCK = 65_536
-MIN_BLOCKS = 2
+ROWS_PER_SHARD = 65_536
+MIN_SHARDS = 2
 
 
 class Size(NamedTuple):
@@ -31,49 +31,84 @@ class Size(NamedTuple):
     n_rows: int
     n_test: int
 
+    @property
+    def n_train(self) -> int:
+        return self.n_rows - self.n_test
+
+    @property
+    def n_shards(self) -> int:
+        """Among how many tasks the rows are shared, by their ``draw``, when they are summed up."""
+        return max(MIN_SHARDS, math.ceil(self.n_rows / ROWS_PER_SHARD))
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has the panel key and the arrays ``inputs``, ``labels`` and ``held_out``; ``blocks`` packs them."""
+    """``rows`` is a stored table with the panel key, ``owner``, ``draw``, ``inputs`` and ``outcomes``.
+
+    ``owner`` is the country whose models a row trains, or null for all. ``outcomes`` has an entry for each horizon
+    with labels: the ``horizon``, the targets' ``labels``, and whether the row ``is_drawn`` for testing.
+    """
 
     settings: TrainingSettings
     layouts: dict[str | None, InputLayout]
     sizes: dict[Group, Size]
     rows: DataFrame
-    blocks: Blocks
 
     @property
     def slots(self) -> list[Slot]:
         """The models that can be fitted. A horizon without labelled rows has none."""
         return [group.slot(target) for group in self.sizes for target in self.settings.targets]
 
+    @property
+    def group_numbers(self) -> dict[Group, int]:
+        return {group: number for number, group in enumerate(self.sizes)}
+
+    def examples(self) -> DataFrame:
+        """``rows`` with a row for each outcome, and its ``group_no``, ``shard`` and ``is_test``."""
+        listed = [(*group, number, size.n_shards, size.n_test) for number, (group, size) in enumerate(self.sizes.items())]
+        columns = "group_owner string, group_horizon int, group_no int, n_shards int, n_test bigint"
+        groups = F.broadcast(small_table(self.rows.sparkSession, listed, columns))
+        own_group = F.expr("owner <=> group_owner AND horizon = group_horizon")
+        kept = [name for name in self.rows.columns if name != "outcomes"]
+        return (
+            self.rows.select(*kept, F.inline("outcomes"))
+            .join(groups, own_group)
+            .withColumns({"shard": F.expr("int(pmod(draw, n_shards))"), "is_test": F.expr("is_drawn AND n_test > 0")})
+            .select(*kept, "horizon", "labels", "group_no", "shard", "is_test")
+        )
+
+    def identity(self) -> str:
+        """The same for training sets with the same settings and, within rounding, the same rows."""
+        outcomes = "transform(outcomes, each -> CAST(each.labels AS ARRAY<FLOAT>)) AS labels"
+        rounded = self.rows.selectExpr(*PANEL_KEY, "CAST(inputs AS ARRAY<FLOAT>) AS inputs", outcomes)
+        return digest(content_id(rounded), self.layouts, self.settings)
+
 
 def build_training_set(panel: DataFrame, code_lists: CodeLists, settings: TrainingSettings) -> TrainingSet:
-    """Derive the training rows once for all targets, horizons and families, and store them in blocks."""
-    panel = checkpointed(finite_measures(panel.selectExpr(*PANEL_KEY, *measures_needed(settings.targets))))
+    """Derive and store the training rows once for all targets, horizons and families."""
+    panel = finite_panel(panel.selectExpr(*PANEL_KEY, *map(_without_noise, measures_needed(settings.targets))))
     if settings.per_country:
-        encodings, owner = fit_country_encodings(panel, code_lists), F.col("country")
+        encodings = fit_country_encodings(panel, code_lists)
     else:
-        encodings, owner = {None: fit_encoding(panel, code_lists.named(settings.code_list))}, F.expr("string(NULL)")
+        encodings = {None: fit_encoding(panel, code_lists.named(settings.code_list))}
     layouts = {country: InputLayout(encoding) for country, encoding in encodings.items()}
-    rows = _training_rows(panel, layouts, settings)
-
-    lengths = panel.where(before_cutoff(settings.run_date)).groupBy(owner).count()
-    block_counts = {
-        country: max(MIN_BLOCKS, math.ceil(length / ROWS_PER_BLOCK))
-        for country, length in collect_at_most(lengths, MAX_COUNTRIES, "countries")
-    }
-    first_tasks = dict(zip(block_counts, accumulate(block_counts.values(), initial=0)))
-    block = F.pmod("draw", _of_owner(block_counts, F.lit)).cast("int")
-    task = _of_owner(first_tasks, F.lit) + block
-    dealt = rows.withColumns({"owner": owner, "block": block, "task": task}).drop(*PANEL_KEY)
-    blocks = Blocks.store(dealt, settings.targets, settings.horizons, block_counts)
+    rows = written(_training_rows(panel, layouts, settings), "training-rows")
 
+    outcomes = rows.select("owner", F.inline("outcomes"))
+    counts = outcomes.groupBy("owner", "horizon").agg(F.count("*"), F.count_if("is_drawn"))
+    counted = sorted(collect_at_most(counts, MAX_COUNTRIES * len(HORIZONS), "countries and horizons"))
     # Where the draw would leave nothing to train on, nothing is held out.
-    counted = sorted(collect_at_most(blocks.row_counts(), MAX_COUNTRIES * len(HORIZONS), "countries and horizons"))
     sizes = {Group(country, horizon): Size(n, drawn if drawn < n else 0) for country, horizon, n, drawn in counted}
-    untested = frozenset(group for group, size in sizes.items() if not size.n_test)
-    return TrainingSet(settings, layouts, sizes, rows, replace(blocks, untested=untested))
+    return TrainingSet(settings, layouts, sizes, rows)
+
+
+def _without_noise(measure: str) -> str:
+    """A sum's last bits depend on the order of its lines, and nearly collinear inputs would magnify that.
+
+    A sum that is a whole number of millionths but for those bits is therefore taken as that number.
+    """
+    rounded = f"rint({measure} * 1e6) / 1e6"
+    return f"if(abs({measure} - {rounded}) < 1e-10 + 1e-14 * abs({measure}), {rounded} + 0, {measure}) AS {measure}"
 
 
 def _training_rows(panel: DataFrame, layouts: dict[str | None, InputLayout], settings: TrainingSettings) -> DataFrame:
@@ -81,13 +116,17 @@ def _training_rows(panel: DataFrame, layouts: dict[str | None, InputLayout], set
     horizons = settings.horizons
     labelled = with_model_inputs(with_values_ahead(panel, settings.targets, horizons))
     usable = labelled.where(before_cutoff(settings.run_date)).where(f"ahead_{min(horizons)} IS NOT NULL")
-    unknown = f"array_repeat(double('NaN'), {len(settings.targets)})"
+
+    def outcome(horizon: int) -> Column:
+        is_drawn = is_held_out(horizon, settings.test_share).alias("is_drawn")
+        return F.struct(F.lit(horizon).alias("horizon"), F.col(f"ahead_{horizon}").alias("labels"), is_drawn)
+
     return with_draw(usable, settings.seed).select(
         *PANEL_KEY,
+        F.expr("country" if settings.per_country else "string(NULL)").alias("owner"),
         "draw",
         _of_owner(layouts, InputLayout.vector).cast("array<double>").alias("inputs"),
-        F.expr(f"concat({', '.join(f'coalesce(ahead_{h}, {unknown})' for h in horizons)}) AS labels"),
-        F.array(*(is_held_out(horizon, settings.test_share) for horizon in horizons)).alias("held_out"),
+        F.filter(F.array(*map(outcome, horizons)), lambda each: each.labels.isNotNull()).alias("outcomes"),
     )
 
 

@@ -1,30 +1,19 @@
-"""Regression trees within one task: routing a block's rows through them, and finding splits in a block."""
+"""Fitted regression trees, and how rows find their leaves."""
 
-from collections.abc import Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-_QUANTILE_CUTS, _EVEN_CUTS = 40, 24
-_TREES_AT_ONCE = 100
-_EXACT_BITS, _RESIDUAL_BITS = 52, 18
-_NEGLIGIBLE = 1e-9
-
-
-def tree_inputs(inputs: np.ndarray) -> np.ndarray:
-    """A matrix of inputs as trees read it: single precision, with one contiguous row per input."""
-    return np.ascontiguousarray(inputs.round(6).T, dtype=np.float32)
+_PATHS_AT_ONCE = 1 << 16
 
 
 class Forest(NamedTuple):
-    """Trees whose leaf values add up to a prediction. Each array has a row per tree.
+    """Trees of one depth, whose leaf values add up to a prediction. Each array has a row per tree.
 
-    All rows start in leaf 0. Split ``i`` moves the rows of leaf ``parents[i]`` whose input ``features[i]``
-    exceeds ``thresholds[i]`` into the new leaf ``i + 1``. Unused splits have an infinite threshold.
+    Node ``i`` sends a row to node ``2i + 2`` if its input ``features[i]`` exceeds ``thresholds[i]``, and to node
+    ``2i + 1`` otherwise. A node that isn't split has an infinite threshold.
     """
 
-    parents: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
     values: np.ndarray
@@ -32,173 +21,31 @@ class Forest(NamedTuple):
     @classmethod
     def unsplit(cls, n_trees: int, depth: int) -> "Forest":
         shape = (n_trees, 2**depth - 1)
-        thresholds = np.full(shape, np.inf, np.float32)
-        return cls(np.zeros(shape, np.uint8), np.zeros(shape, np.int16), thresholds, np.zeros((n_trees, 2**depth)))
+        return cls(np.zeros(shape, np.int32), np.full(shape, np.inf), np.zeros((n_trees, 2**depth)))
 
     @property
     def n_trees(self) -> int:
         return len(self.values)
 
     @property
-    def leaf_counts(self) -> np.ndarray:
-        return (self.thresholds < np.inf).sum(axis=1) + 1
-
-    def add_splits(self, tree: int, parents: Sequence[int], features: np.ndarray, thresholds: np.ndarray) -> None:
-        """Fill in the next unused splits of a tree."""
-        used = np.count_nonzero(self.thresholds[tree] < np.inf)
-        free = tree, slice(used, used + len(parents))
-        self.parents[free], self.features[free], self.thresholds[free] = parents, features, thresholds
-
-    def trees(self, start: int, stop: int | None = None) -> "Forest":
-        return Forest(*(array[start:stop] for array in self))
-
-    def followed_by(self, later: "Forest") -> "Forest":
-        return Forest(*map(np.concatenate, zip(self, later)))
-
-    def leaves(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf of each row of ``tree_inputs`` in each tree. A leaf's rows are followed as a set of bits."""
-        above, comparisons = self._compare(columns)
-        trees, numbers = map(np.arange, self.values.shape)
-        members = np.zeros((*self.values.shape, above.shape[1]), np.uint8)
-        members[:, 0] = 0xFF
-        for split in range(self.leaf_counts.max() - 1):
-            parents = trees, self.parents[:, split]
-            members[:, split + 1] = members[parents] & above[comparisons[:, split]]
-            members[parents] ^= members[:, split + 1]
-        leaves = np.zeros((self.n_trees, columns.shape[1]), np.uint8)
-        for bit in range(int(numbers[-1]).bit_length()):
-            has_bit = np.bitwise_or.reduce(members[:, (numbers >> bit) & 1 == 1], axis=1)
-            leaves += np.unpackbits(has_bit, axis=1, count=columns.shape[1]) * np.uint8(1 << bit)
-        return leaves
-
-    def total(self, columns: np.ndarray) -> np.ndarray:
-        """The prediction for each row of ``tree_inputs``."""
-        total = np.zeros(columns.shape[1])
-        for start in range(0, self.n_trees, _TREES_AT_ONCE):
-            some = self.trees(start, start + _TREES_AT_ONCE)
-            for values, leaves in zip(some.values, some.leaves(columns)):
+    def depth(self) -> int:
+        return self.features.shape[1].bit_length()
+
+    def leaves(self, inputs: np.ndarray) -> np.ndarray:
+        """For each tree and row of ``inputs``, the leaf that it reaches, numbered from the left."""
+        roots = np.arange(self.n_trees)[:, None] * self.features.shape[1]
+        row_starts = np.arange(len(inputs)) * inputs.shape[1]
+        nodes = np.zeros((self.n_trees, len(inputs)), np.intp)
+        for level in range(self.depth):
+            at = nodes + (roots + 2**level - 1)
+            nodes += nodes + (inputs.take(row_starts + self.features.take(at)) > self.thresholds.take(at))
+        return nodes
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The trees' values are added one by one, so a row's sum doesn't depend on which rows come with it."""
+        total, step = np.zeros(len(inputs)), _PATHS_AT_ONCE // max(len(inputs), 1) + 1
+        for start in range(0, self.n_trees, step):
+            some = Forest(*(array[start : start + step] for array in self))
+            for values, leaves in zip(some.values, some.leaves(inputs)):
                 total += values.take(leaves)
         return total
-
-    def _compare(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each distinct comparison the rows that pass it, as bits, and for each split its comparison."""
-        keys = (self.features.astype(np.int64) << 32) | self.thresholds.view(np.uint32)
-        _, firsts, comparisons = np.unique(keys, return_index=True, return_inverse=True)
-        features, thresholds = self.features.take(firsts), self.thresholds.take(firsts)
-        runs = pairwise(np.flatnonzero(np.diff(features, prepend=-1, append=-1)).tolist())
-        above = [np.packbits(columns[features[start]] > thresholds[start:stop, None], axis=1) for start, stop in runs]
-        return np.concatenate(above), comparisons.reshape(keys.shape)
-
-
-class BinnedRows:
-    """A block's rows sorted into the bins between cut points. Cuts are numbered through all inputs in turn."""
-
-    def __init__(self, columns: np.ndarray, cuts: Sequence[np.ndarray]):
-        sizes = np.array([len(points) for points in cuts])
-        self.features, self.thresholds = numbered_cuts(cuts)
-        # Bin k + 1 lies just above cut k. Values below an input's first cut need no bin, which leaves out most
-        # of the indicators.
-        above = np.array([points.searchsorted(column) for points, column in zip(cuts, columns)], np.int32)
-        above += (above > 0) * (sizes.cumsum() - sizes).astype(np.int32)[:, None]
-        bins = np.sort(above.T.copy(), axis=1)
-        self._bins = np.ascontiguousarray(bins[:, bins.any(axis=0)], np.intp)
-        self._last_bins = sizes.cumsum()[self.features]
-
-    def sums_above(self, values: np.ndarray, groups: np.ndarray | None = None, n_groups: int = 1) -> np.ndarray:
-        """Per group of rows and cut, the sum of ``values`` above the cut. Rows of group -1 are left out."""
-        bins, n_bins = self._bins, len(self.thresholds) + 1
-        if groups is not None:
-            (rows,) = (groups >= 0).nonzero()
-            bins, values = bins.take(rows, axis=0) + (groups[rows] * n_bins)[:, None], values[rows]
-        histograms = np.bincount(bins.ravel(), values.astype(float).repeat(bins.shape[1]), n_groups * n_bins)
-        running = histograms.astype(values.dtype).reshape(n_groups, n_bins).cumsum(axis=1)
-        return running.take(self._last_bins, axis=1) - running[:, :-1]
-
-
-def split_gains(count: np.ndarray, total: np.ndarray, count_above: np.ndarray, total_above: np.ndarray) -> np.ndarray:
-    """Per leaf and cut, a number proportional to the squared error that the split removes; 0 if none."""
-    surplus = total_above - count_above / count * total
-    return surplus * surplus / np.maximum(count_above * (count - count_above), 1)
-
-
-class SplitFinder:
-    """Grows trees level by level on histograms of the rows of one block.
-
-    A row enters the histograms as one whole number: its rounded residual in the high bits and a count of 1 in
-    the low bits. One sum then carries both, and is exact, so rounding noise never decides between two splits.
-    """
-
-    def __init__(self, columns: np.ndarray):
-        self._columns = columns
-        self._binned = BinnedRows(columns, [cut_points(column) for column in columns])
-        self._features, self._thresholds = self._binned.features, self._binned.thresholds
-        self._count_bits = columns.shape[1].bit_length()
-
-    def draft(self, residuals: np.ndarray, n_trees: int, depth: int, rate: float) -> Forest:
-        """The splits of the next trees, found by boosting on this block. Leaf values are left at 0."""
-        forest, residuals = Forest.unsplit(n_trees, depth), residuals - residuals.mean()
-        steps = 2.0 ** min(_RESIDUAL_BITS, _EXACT_BITS - 2 * self._count_bits)
-        for tree in range(n_trees):
-            largest = np.abs(residuals).max()
-            if not (self._thresholds.size and _NEGLIGIBLE < largest < np.inf):
-                break
-            rounded = np.rint(residuals * (steps / largest))
-            parents, cuts, leaves = self._grow((rounded.astype(np.int64) << self._count_bits) + 1, depth)
-            forest.add_splits(tree, parents, self._features[cuts], self._thresholds[cuts])
-            residuals -= (rate * np.bincount(leaves, residuals) / np.bincount(leaves))[leaves]
-        return forest
-
-    def _grow(self, entries: np.ndarray, depth: int) -> tuple[list[int], list[int], np.ndarray]:
-        """One tree: the leaf and the cut of each split, and the leaf that each row ends in."""
-        parents, cuts, rows = [], [], np.arange(len(entries))
-        leaves, open_leaves = np.zeros_like(rows), np.zeros(1, np.intp)
-        totals, above = entries.sum(keepdims=True), self._binned.sums_above(entries)
-        for levels_left in reversed(range(depth)):
-            gains = split_gains(*self._unpack(totals[:, None]), *self._unpack(above))
-            best = gains.argmax(axis=1)
-            (splitting,) = gains[np.arange(len(best)), best].nonzero()
-            if not splitting.size:
-                break
-            best, old = best[splitting], open_leaves[splitting]
-            new = np.arange(len(old)) + (len(cuts) + 1)
-            parents += old.tolist()
-            cuts += best.tolist()
-
-            cut_of_leaf, step_of_leaf = np.zeros((2, len(cuts) + 1), np.intp)
-            cut_of_leaf[old], step_of_leaf[old] = best, new - old
-            compared = self._columns.take((self._features[cut_of_leaf] * len(rows))[leaves] + rows)
-            leaves += step_of_leaf[leaves] * (compared > self._thresholds[cut_of_leaf][leaves])
-            if not levels_left:
-                break
-
-            # Only the smaller side of each split is counted; the other side is what remains of its parent.
-            moved = above[splitting, best]
-            sums = np.array([moved, totals[splitting] - moved])
-            new_is_smaller = np.less_equal(*self._unpack(sums)[0])
-            open_leaves = np.where(new_is_smaller, [new, old], [old, new]).ravel()
-            totals = np.where(new_is_smaller, sums, sums[::-1]).ravel()
-            group_of_leaf = np.full(len(cuts) + 1, -1)
-            group_of_leaf[open_leaves[: len(old)]] = np.arange(len(old))
-            smaller = self._binned.sums_above(entries, group_of_leaf[leaves], len(old))
-            above = np.concatenate([smaller, above[splitting] - smaller])
-        return parents, cuts, leaves
-
-    def _unpack(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts and residual sums. The latter keep their low bits, which shift all residuals alike."""
-        return (sums.astype(np.int32) & ((1 << self._count_bits) - 1)).astype(np.float32), sums.astype(np.float32)
-
-
-def numbered_cuts(cuts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The input and the threshold of each cut."""
-    return np.repeat(np.arange(len(cuts)), [len(points) for points in cuts]), np.concatenate(cuts)
-
-
-def cut_points(column: np.ndarray) -> np.ndarray:
-    """Thresholds halfway between neighbouring values: at quantiles, and evenly spaced to resolve the tails."""
-    ordered = np.sort(column[np.isfinite(column)])
-    (steps,) = (ordered[1:] > ordered[:-1]).nonzero()
-    if len(steps) > _QUANTILE_CUTS + _EVEN_CUTS:
-        quantiles = np.linspace(0, len(ordered), _QUANTILE_CUTS + 2)[1:-1]
-        even = ordered.searchsorted(np.linspace(ordered[0], ordered[-1], _EVEN_CUTS + 2)[1:-1]) - 1
-        steps = steps[np.unique(steps[:-1].searchsorted(np.concatenate([quantiles, even]).astype(int)))]
-    return ordered[steps] / 2 + ordered[steps + 1] / 2

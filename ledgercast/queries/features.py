@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.countries import country_slug
 from ledgercast.functions.dates import month_text
-from ledgercast.ml.inputs import InputLayout, feature_table, measures_needed, with_model_inputs
+from ledgercast.ml.inputs import InputLayout, feature_table, finite_panel, measures_needed, with_model_inputs
 from ledgercast.operators import series, sparsity
 from ledgercast.operators.indicators import (
     CodeLists,
@@ -99,7 +99,7 @@ def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row as the models see it: the numeric inputs, then one 0/1 column per indicator."""
     actuals, lists = read_tables(spark, data_dir, "pl_actuals", "category_lists")
     encoding = fit_encoding(dated_lines(actuals), CodeLists(lists).named())
-    inputs = with_model_inputs(monthly_panel(actuals, measures_needed()))
+    inputs = with_model_inputs(finite_panel(monthly_panel(actuals, measures_needed())))
     return with_indicators(inputs.selectExpr(*PANEL_KEY, *NUMERIC_INPUTS), encoding)
 
 

@@ -2,8 +2,8 @@
 
 from ledgercast.queries.features_sql import STANDARD_LEVELS
 from ledgercast.queries.ingest_sql import CSV_PANEL
-from ledgercast.queries.shared_sql import PANEL, PANEL_WITH_RATIOS, SERIES, TARGET_NAMES, each
-from ledgercast.schema import HORIZONS, MEASURES, RATIOS
+from ledgercast.queries.shared_sql import ALONG_SERIES, PANEL, PANEL_WITH_RATIOS, SERIES, TARGET_NAMES, each
+from ledgercast.schema import HORIZONS, MEASURES, RATIOS, TARGETS
 
 MODEL_OVERVIEW = r"""
 WITH newest AS (
@@ -23,6 +23,10 @@ SELECT *, model_name IN (SELECT first(model_name ORDER BY rmse, model_name) FROM
 FROM named
 """
 
+_LINEAR_FORECAST = f"""max(intercept) + coalesce(sum(if(isnan(weight), NULL, weight) * CASE feature
+    {each("WHEN '{0}' THEN {0}", (*MEASURES, *RATIOS), " ")}
+    ELSE (feature IN (product_dummy, customer_dummy, month_dummy))::DOUBLE END), 0)"""
+
 REGISTERED_MODEL_FORECASTS = f"""
 WITH cells AS (
     SELECT *, unnest(range(1, 13)) AS horizon
@@ -34,9 +38,7 @@ WITH cells AS (
     WHERE NOT isnan(intercept) AND weights IS NOT NULL
 ), scored AS (
     SELECT {SERIES}, month_start AS origin_date, feature_forecasted, horizon,
-           max(intercept) + coalesce(sum(if(isnan(weight), NULL, weight) * CASE feature
-               {each("WHEN '{0}' THEN {0}", (*MEASURES, *RATIOS), " ")}
-               ELSE (feature IN (product_dummy, customer_dummy, month_dummy))::DOUBLE END), 0) AS forecast
+           {_LINEAR_FORECAST} AS forecast
     FROM cells LEFT JOIN terms ON model_name = 'model_lasso_' || feature_forecasted || '_' || horizon || '_month.pkl'
     GROUP BY ALL
 )
@@ -46,3 +48,33 @@ FROM scored GROUP BY ALL
 """
 
 CSV_EXPORT_FORECASTS = REGISTERED_MODEL_FORECASTS.replace(PANEL, f"(FROM ({CSV_PANEL}) WHERE report_type = 'Actuals')")
+
+VERSION_ERRORS = f"""
+WITH numbered AS (
+    SELECT *, {STANDARD_LEVELS}, row_number() OVER {ALONG_SERIES} AS place FROM {PANEL_WITH_RATIOS}
+), outcomes AS (
+    UNPIVOT (SELECT {SERIES}, place AS later_place, {each("{0}", TARGETS)} FROM numbered)
+    ON {each("{0}", TARGETS)} INTO NAME target_name VALUE actual
+), pairs AS (
+    SELECT *, later_place - place AS horizon FROM numbered JOIN outcomes USING ({SERIES})
+    WHERE month_start >= DATE '2021-01-01'
+), versions AS (
+    FROM model_registry
+    JOIN (SELECT unnest([{TARGET_NAMES}]) AS target_name, range::INT AS horizon FROM range(1, 13))
+      ON model_name = 'model_lasso_' || target_name || '_' || horizon || '_month.pkl'
+), terms AS (
+    SELECT target_name, horizon, model_version, intercept, unnest(list_append(weights, NULL), recursive := true)
+    FROM versions WHERE NOT isnan(intercept) AND weights IS NOT NULL
+), errors AS (
+    SELECT target_name, horizon, model_version, {SERIES}, place, {_LINEAR_FORECAST} - max(actual) AS error
+    FROM terms JOIN pairs USING (target_name, horizon) GROUP BY ALL
+), scores AS (
+    SELECT target_name, horizon::INT AS horizon, model_version, count(error) AS n_pairs,
+           sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae
+    FROM versions LEFT JOIN errors USING (target_name, horizon, model_version) GROUP BY ALL
+)
+SELECT *, model_version = max(model_version) OVER (PARTITION BY target_name, horizon) AS is_newest,
+       n_pairs > 0 AND row_number() OVER (
+           PARTITION BY target_name, horizon ORDER BY round(rmse, 4) NULLS LAST, model_version DESC) = 1 AS is_best
+FROM scores
+"""

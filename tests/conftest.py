@@ -1,11 +1,20 @@
 import os
+from dataclasses import replace
 
 import pytest
 
+from ledgercast.ml.boosting import DEEP, SHALLOW
+from ledgercast.ml.models import BOOSTED_FAMILIES
 from ledgercast.session import build_session
 from tests import awkward
 
 
+def tables_of_scale(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sf0.001 and sf0.01 tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its time zone is deliberately not UTC, since no result may depend on it."""
@@ -25,12 +34,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_of_scale("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def given_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_of_scale("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +52,13 @@ def any_tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def few_rounds(monkeypatch):
+    """Short boosting, for tests of what surrounds the fitting."""
+    monkeypatch.setitem(BOOSTED_FAMILIES, "gbm", replace(SHALLOW, max_rounds=6))
+    monkeypatch.setitem(BOOSTED_FAMILIES, "xgboost", replace(DEEP, max_rounds=5, patience=2))
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgercast.ml import lasso
 from ledgercast.ml.lasso import merge_moments, moments_of, solve_lasso
 
 
@@ -45,6 +46,12 @@ def test_one_input_gives_the_soft_threshold():
     assert model.weights[0] == pytest.approx((np.cov(x, y, bias=True)[0, 1] - 0.8) / x.var())
 
 
+def test_a_solve_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(lasso, "_STEPS_PER_INPUT", 0)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        solve_lasso(moments_of(np.column_stack(hard_problem(0, 300))), 1, 0.8)
+
+
 def test_merged_moments_equal_those_of_all_rows():
     rows = np.random.default_rng(0).normal(1e8, 1, (100, 3))
     merged = reduce(merge_moments, map(moments_of, np.split(rows, [0, 0, 1, 40, 100])))

@@ -1,15 +1,16 @@
 """A file, content or key that holds most of the rows stays spread over the tasks."""
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.analytics.audits import file_catalog
 from ledgercast.ml import training_set
+from ledgercast.ml.residuals import Residuals
 from ledgercast.ml.settings import TrainingSettings
 from ledgercast.operators import deliveries
 from ledgercast.operators.indicators import CodeLists
-from ledgercast.schema import MEASURES
+from ledgercast.plans.merges import DeliveredReports
+from ledgercast.schema import MEASURES, REPORT_TEXT
 from tests.awkward import frame
 
 
@@ -33,6 +34,17 @@ def test_one_huge_delivery(spark, monkeypatch):
     assert sum(sizes) == 39_900 and max(sizes) < 8_000
 
 
+def test_one_huge_file_that_was_delivered_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "LINES_PER_SLICE", 100)
+    reports = DeliveredReports(spark, str(tmp_path))
+    content = [*(f"'1.202' AS {name}" for name in REPORT_TEXT), *(f"1D AS {name}" for name in MEASURES)]
+    for moment, n_lines in enumerate([45_000, 40_000]):
+        delivery = "'US/Actuals/a' AS file_path", f"timestamp_seconds({moment}) AS uploaded_at", "id AS sheet_row"
+        reports.merge(spark.range(n_lines).selectExpr(*delivery, *content))
+    sizes = task_sizes(reports.lines())
+    assert sum(sizes) == 40_000 and max(sizes) < 8_000
+
+
 def test_one_content_copied_throughout_the_store(spark):
     files = spark.range(8_000).selectExpr(
         "string(id) AS file_path", "timestamp_seconds(-id) AS uploaded_at", "binary('same') AS workbook"
@@ -41,8 +53,8 @@ def test_one_content_copied_throughout_the_store(spark):
     assert sum(sizes) == 7_999 and max(sizes) < 1_600
 
 
-def test_training_blocks_are_even_when_one_customer_has_all_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(training_set, "ROWS_PER_BLOCK", 1_000)
+def test_training_rows_are_spread_evenly_when_one_customer_has_all_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "ROWS_PER_SHARD", 100)
     panel = spark.range(10_000).selectExpr(
         "'US' AS country",
         "'only' AS ship_to_party",
@@ -52,6 +64,6 @@ def test_training_blocks_are_even_when_one_customer_has_all_the_rows(spark, monk
     )
     lists = CodeLists(frame(spark, "category_lists", []))
     data = training_set.build_training_set(panel, lists, TrainingSettings(horizons=(1,)))
-    counted = data.blocks.map(lambda examples: [{"n": len(examples.inputs)}], pa.schema({"n": pa.int64()}))
-    sizes = [size for (size,) in counted.collect()]
-    assert sum(sizes) == 9_000 and max(sizes) < 1_000
+    rows = Residuals(data, list(data.sizes), depth=3).rows
+    sizes = [count for _, count in rows.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 9_000 and max(sizes) < 1.5 * 9_000 / min(spark.sparkContext.defaultParallelism, 30)
