@@ -1,5 +1,6 @@
 """Actuals beside the budget, per country, date, customer, product and component."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -19,17 +20,26 @@ BLANK_CODE = "-"
 _CELL = ("country", "report_date", *CODES)
 
 
-def reconcile(actuals: DataFrame, budget: DataFrame, since: date = FIRST_COMPARED_DAY) -> DataFrame:
+def reconcile(
+    actuals: DataFrame,
+    budget: DataFrame,
+    since: date | None = FIRST_COMPARED_DAY,
+    countries: Mapping[str, str] | None = COUNTRY_NAMES,
+) -> DataFrame:
     """Pair each actual with its plan values, and add the plan values that no actual answers.
 
     An actual takes every plan value whose codes equal its own once blanks read as ``-``. A plan value counts
     as answered only by an actual with the very same codes, none of them blank; so a plan value with a blank
-    code can show twice. Missing amounts give no row.
+    code can show twice. Missing amounts give no row. With ``since`` or ``countries`` of None, all dates or all
+    countries are compared.
 
     No join is needed. One aggregation puts both sides of a cell on one row, and the cells that differ only in
     blank versus ``-``, four at most, then share their plan values through a window.
     """
-    both = _side(actuals, since, is_actual=True).unionByName(_side(budget, since, is_actual=False))
+    compared = F.lit(True) if since is None else reported_since(since)
+    if countries is not None:
+        compared &= F.col("country").isin(*countries)
+    both = _side(actuals.where(compared), is_actual=True).unionByName(_side(budget.where(compared), is_actual=False))
     cells = both.groupBy(*_CELL).agg(
         *(total_or_null(name, "is_actual").alias(f"actual_{name}") for name in TARGETS),
         *(total_or_null(name, "NOT is_actual").alias(f"plan_{name}") for name in TARGETS),
@@ -50,7 +60,7 @@ def reconcile(actuals: DataFrame, budget: DataFrame, since: date = FIRST_COMPARE
     paired = F.when(actual.isNotNull(), F.transform(matches, lambda match: pair(actual, match)))
     unanswered = F.when(plan.isNotNull() & ~(actual.isNotNull() & has_codes()), F.array(pair(blank, plan)))
     return long.select(
-        by_country(COUNTRY_NAMES, F.lit).alias("country"),
+        by_country(countries or {}, F.lit, F.col("country")).alias("country"),
         "report_date",
         *CODES,
         "component",
@@ -58,6 +68,5 @@ def reconcile(actuals: DataFrame, budget: DataFrame, since: date = FIRST_COMPARE
     )
 
 
-def _side(lines: DataFrame, since: date, is_actual: bool) -> DataFrame:
-    compared = with_report_date(lines.where(F.col("country").isin(*COUNTRY_NAMES) & reported_since(since)))
-    return compared.select(*_CELL, *TARGETS, F.lit(is_actual).alias("is_actual"))
+def _side(lines: DataFrame, is_actual: bool) -> DataFrame:
+    return with_report_date(lines).select(*_CELL, *TARGETS, F.lit(is_actual).alias("is_actual"))

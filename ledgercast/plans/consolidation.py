@@ -15,40 +15,50 @@ from ledgercast.operators.cleaning import (
     with_path_columns,
 )
 from ledgercast.operators.ordering import with_position
-from ledgercast.schema import REPORT_COLUMNS
-from ledgercast.sources.storage import checkpointed
+from ledgercast.schema import REPORT_COLUMNS, REPORT_TEXT
+from ledgercast.sources.consolidated_csv import EXPORT_KEY, export_table
+from ledgercast.sources.storage import written
 from ledgercast.sources.stored_table import StoredTable
 from ledgercast.sources.workbooks import decode_workbooks
 
-_EXPORT = ("country", "report_type")
+_EXPORTED = "exported"
 
 
 class Consolidated(NamedTuple):
+    """The exports, and a quarantine that has a version for each run."""
+
     exports: StoredTable
     quarantine: StoredTable
 
+    def lines(self) -> DataFrame:
+        """The exported lines. None of their fields is missing, so an empty one is empty text."""
+        return self.exports.read().drop("year", "month").fillna("", list(REPORT_TEXT))
+
 
 def consolidate(workbooks: DataFrame, folder: str) -> Consolidated:
-    """Write the exports, in place of those of an earlier run.
+    """Write the exports of the workbooks' countries and report types in place of earlier ones; all others stay.
 
     An export is a folder whose files follow each other in ``line_position`` order, each with a header. A
-    large country is thus sorted and written by many tasks.
+    large country is thus sorted and written by many tasks. Its records are those that training and the comparison
+    read: the position, the year, the month, and the line itself.
     """
     spark, period = workbooks.sparkSession, F.col("fiscal_year_period")
     reason = (
         F.when(F.col("problem").isNotNull(), UNREADABLE)
-        .when(F.col("sheet_row").isNotNull() & F.col("month").isNull(), BAD_PERIOD)
+        .when(F.col("month").isNotNull(), _EXPORTED)
+        .when(F.col("sheet_row").isNotNull(), BAD_PERIOD)
     )
-    decoded = checkpointed(
+    decoded = (
         with_path_columns(drop_total_lines(decode_workbooks(on_report_paths(workbooks))))
         .withColumns({"year": period_year_multiplied(period), "month": period_month_number(period)})
         .withColumn("reason", reason)
     )
+    decoded = written(decoded, "decoded", partition_by="reason")
     quarantine = StoredTable(spark, f"{folder}/quarantine")
-    quarantine.replace(decoded.where(F.col("reason").isNotNull()).drop("year", "month"))
+    quarantine.replace(decoded.where(F.col("reason") != _EXPORTED).drop("year", "month"))
 
-    lines = decoded.where(F.col("month").isNotNull())
-    numbered = with_position(lines, "line_position", ["year", "month", "file_path", "sheet_row"], within=_EXPORT)
-    exports = StoredTable(spark, f"{folder}/exports", partition_by=_EXPORT, sort_by=["line_position"], as_csv=True)
-    exports.replace(fill_blanks(numbered.selectExpr(*_EXPORT, "line_position", *REPORT_COLUMNS)))
+    lines = decoded.where(F.col("reason") == _EXPORTED)
+    numbered = with_position(lines, "line_position", ["year", "month", "file_path", "sheet_row"], within=EXPORT_KEY)
+    exports, columns = export_table(spark, folder), (*EXPORT_KEY, "line_position", "year", "month", *REPORT_COLUMNS)
+    exports.replace_partitions(fill_blanks(numbered.selectExpr(*columns)))
     return Consolidated(exports, quarantine)

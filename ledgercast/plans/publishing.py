@@ -1,4 +1,4 @@
-"""Loading the reporting database: actuals, the component dimension, and forecasts."""
+"""Loading the reporting database: clean lines, actuals and plans by country, dimensions, and forecasts."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,20 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.functions.countries import by_country, country_slug
+from ledgercast.analytics.reconciliation import COUNTRY_NAMES, reconcile
+from ledgercast.functions.countries import REPORTING_COUNTRIES, by_country, country_slug
 from ledgercast.operators.bounded import collect_at_most, countries_in
 from ledgercast.operators.columns import name_by_position, nan_to_null
 from ledgercast.operators.forecasts import pivot_targets
 from ledgercast.operators.panel import has_codes
-from ledgercast.schema import LEDGER_COLUMNS, LEDGER_FIELDS, LEDGER_TEXT, MEASURES, TARGETS, fields
+from ledgercast.schema import ACTUALS, BUDGET, LEDGER_COLUMNS, LEDGER_FIELDS, LEDGER_TEXT, MEASURES, TARGETS, fields
 from ledgercast.sources.csv_files import read_csv
 from ledgercast.sources.database import Database
 from ledgercast.sources.tables import LONG_FORECAST_FIELDS, TABLE_SCHEMAS, small_table
 
-ACTUALS_TABLE = "pl_data_{}_actuals"
-FORECAST_TABLE = "pl_data_{}_predicted"
+# A country's tables are named pl_data_<country>_<content>, where the content is a report type or this.
+PREDICTED = "predicted"
 ALL_PREDICTIONS_TABLE = "pl_data_all_predicted"
 COMPONENT_TABLE = "d_component"
+# The published countries whose spelling their table names don't give away.
+COUNTRY_TABLE = "d_country"
 _FORECAST_TABLE_FIELDS = (
     "file_date string, forecast_window int, model_type string, ship_to_party string, material string, "
     + fields(TARGETS, "double")
@@ -39,16 +42,32 @@ def measure_captions(components: DataFrame) -> list[str]:
     return names
 
 
-def publish_actuals(actuals: DataFrame, components: DataFrame, database: Database) -> list[str]:
-    """Append the actuals to one 50-column table per country, under the report captions. Returns the countries."""
-    rows = nan_to_null(actuals).selectExpr("country", *LEDGER_COLUMNS)
+def publish_clean_lines(lines: DataFrame, database: Database) -> None:
+    """Append each clean line to the table of the clean schema that its ``table_name`` names."""
+    database.append_routed(lines.withColumn("table_name", F.concat(F.lit(f"{database.schemas.clean}."), "table_name")))
+
+
+def publish_ledger(lines: DataFrame, components: DataFrame, database: Database, report_type: str = ACTUALS) -> list[str]:
+    """Append actuals or one plan round to a 50-column table per country, under the report captions.
+
+    Returns the countries.
+    """
+    rows = nan_to_null(lines).selectExpr("country", *LEDGER_COLUMNS)
     stored_names = [*LEDGER_TEXT, *measure_captions(components)]
-    return _append_per_country(rows, countries_in(actuals), database, ACTUALS_TABLE, stored_names)
+    return _append_per_country(rows, countries_in(lines), database, report_type, stored_names)
+
+
+def read_ledger(database: Database, report_type: str = ACTUALS, countries: Sequence[str] | None = None) -> DataFrame:
+    """The published lines of some countries, by default of all, with columns named by position alone.
 
+    A country without a table has no lines. A table of another width is rejected.
+    """
+    return _read_per_country(database, report_type, countries, LEDGER_FIELDS)
 
-def read_actuals(spark: SparkSession, database: Database, countries: Sequence[str]) -> DataFrame:
-    """The published actuals, with columns named by position alone. A table of another width is rejected."""
-    return _read_per_country(spark, database, ACTUALS_TABLE, countries, LEDGER_FIELDS)
+
+def reconcile_published(database: Database) -> DataFrame:
+    """Actuals beside the budget, from the database's country tables alone."""
+    return reconcile(*(read_ledger(database, report_type, list(COUNTRY_NAMES)) for report_type in (ACTUALS, BUDGET)))
 
 
 def read_forecast_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -60,46 +79,57 @@ def read_forecast_files(spark: SparkSession, *paths: str) -> DataFrame:
 def load_forecast_tables(long: DataFrame, database: Database) -> list[str]:
     """Append long forecasts, one column per target, to one table per country. Returns the countries."""
     rows = pivot_targets(long)
-    return _append_per_country(rows, countries_in(long.where(has_codes())), database, FORECAST_TABLE, rows.columns[1:])
+    return _append_per_country(rows, countries_in(long.where(has_codes())), database, PREDICTED, rows.columns[1:])
 
 
-def read_forecast_tables(spark: SparkSession, database: Database, countries: Sequence[str]) -> DataFrame:
-    return _read_per_country(spark, database, FORECAST_TABLE, countries, _FORECAST_TABLE_FIELDS)
+def read_forecast_tables(database: Database, countries: Sequence[str]) -> DataFrame:
+    return _read_per_country(database, PREDICTED, countries, _FORECAST_TABLE_FIELDS)
 
 
 def load_outside_predictions(
     spark: SparkSession, csv_path: str, database: Database, multi_line: bool = False
 ) -> DataFrame:
     """Append CSV predictions made elsewhere, unchanged, to the all-country table, and return that table."""
-    database.append(read_csv(spark, csv_path, TABLE_SCHEMAS["forecast_wide"], multi_line), ALL_PREDICTIONS_TABLE)
-    return database.read(ALL_PREDICTIONS_TABLE, slice_by=1)
+    table = f"{database.schemas.reporting}.{ALL_PREDICTIONS_TABLE}"
+    database.append(read_csv(spark, csv_path, TABLE_SCHEMAS["forecast_wide"], multi_line), table)
+    return database.read(table, slice_by=1)
 
 
 def load_components(components: DataFrame, database: Database) -> DataFrame:
     """Append the component dimension, unchanged, to its own table, and return that table."""
-    database.append(components, COMPONENT_TABLE)
-    return database.read(COMPONENT_TABLE)
+    table = f"{database.schemas.clean}.{COMPONENT_TABLE}"
+    database.append(components, table)
+    return database.read(table)
+
+
+def _country_table(database: Database, country: str, content: str) -> str:
+    return f"{database.schemas.reporting}.pl_data_{country_slug(country)}_{content.lower()}"
 
 
 def _append_per_country(
-    rows: DataFrame, countries: list[str], database: Database, pattern: str, stored_names: Sequence[str]
+    rows: DataFrame, countries: list[str], database: Database, content: str, stored_names: Sequence[str]
 ) -> list[str]:
     """Route rows whose first column is ``country`` to their tables in a single pass."""
-    tables = {country: pattern.format(country_slug(country)) for country in countries}
+    if unusual := [(country,) for country in countries if country not in REPORTING_COUNTRIES]:
+        listed = small_table(database.spark, unusual, "country string")
+        database.append(listed, f"{database.schemas.clean}.{COUNTRY_TABLE}")
+    tables = {country: _country_table(database, country, content) for country in countries}
     routed = rows.withColumn("country", by_country(tables, F.lit).cast("string"))
     database.append_routed(routed.toDF("table_name", *stored_names))
     return countries
 
 
-def _read_per_country(
-    spark: SparkSession, database: Database, pattern: str, countries: Sequence[str], schema: str
-) -> DataFrame:
-    no_rows = small_table(spark, [], f"country string, {schema}")
-    names = no_rows.columns[1:]
+def _read_per_country(database: Database, content: str, countries: Sequence[str] | None, schema: str) -> DataFrame:
+    no_rows = small_table(database.spark, [], f"country string, {schema}")
+    names, existing = no_rows.columns[1:], set(map(str.lower, database.tables()))
+    if countries is None:
+        listing = f"{database.schemas.clean}.{COUNTRY_TABLE}"
+        unusual = countries_in(database.read(listing)) if listing.lower() in existing else []
+        countries = [*REPORTING_COUNTRIES, *unusual]
 
-    def read(country: str) -> DataFrame:
-        table = pattern.format(country_slug(country))
+    def read(country: str, table: str) -> DataFrame:
         stored = database.read(table, slice_by=names.index("file_date"))
         return name_by_position(stored, names, table).withColumn("country", F.lit(country))
 
-    return reduce(DataFrame.unionByName, map(read, countries), no_rows)
+    tables = {country: _country_table(database, country, content) for country in countries}
+    return reduce(DataFrame.unionByName, (read(*own) for own in tables.items() if own[1].lower() in existing), no_rows)

@@ -15,7 +15,7 @@ from ledgercast.plans.preparation import prepare_panels
 from ledgercast.schema import CODES, MEASURES, REPORT_COLUMNS
 from ledgercast.sources import consolidated_csv
 from ledgercast.sources.storage import work_folder
-from ledgercast.sources.tables import read_table
+from ledgercast.sources.tables import read_table, table_id
 from ledgercast.sources.workbooks import scan_headers, scan_lines, unreadable_files
 
 PREVIEW_RECORDS = 3
@@ -68,7 +68,7 @@ def clean_reports_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each country and report type as CSV in period order, and return the exported lines."""
     workbooks = read_table(spark, data_dir, "report_workbooks")
-    return consolidate(workbooks, work_folder(spark, "consolidated")).exports.read()
+    return consolidate(workbooks, work_folder(spark, "consolidated")).lines()
 
 
 def transform_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +92,14 @@ def register_dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the newest deliveries of the actuals up to the stored panel that training reads."""
-    return prepare_panels(read_table(spark, data_dir, "report_lines"), work_folder(spark, "prepared")).panel()
+    lines, input_id = read_table(spark, data_dir, "report_lines"), table_id(spark, data_dir, "report_lines")
+    return prepare_panels(lines, work_folder(spark, "prepared"), input_id=input_id).panel()
 
 
 def workbooks_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The way from raw files to training: convert the workbooks, register them as a data set, and prepare it."""
+    """The way from raw files to training: convert all workbooks, register them as a data set, and prepare it."""
     folder = work_folder(spark, "intake")
-    converted = convert_reports(read_table(spark, data_dir, "report_workbooks"), f"{folder}/converted")
+    converted = convert_reports(read_table(spark, data_dir, "report_workbooks"), f"{folder}/converted", countries=None)
     catalog, name = DatasetCatalog(spark, f"{folder}/datasets"), "converted_reports"
     version = catalog.register(name, converted.distinct_lines())
     return prepare_panels(catalog.get(name), f"{folder}/prepared", input_id=f"{name}/{version}").panel()

@@ -23,8 +23,8 @@ INITIAL_LOAD_UNTIL = datetime(2021, 1, 1, tzinfo=UTC)
 def publish_country_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the actuals as one table per country under the report captions, and read them back by position."""
     database = open_database(spark, work_folder(spark, "database"))
-    countries = publishing.publish_actuals(*read_tables(spark, data_dir, "pl_actuals", "pl_components"), database)
-    return publishing.read_actuals(spark, database, countries)
+    countries = publishing.publish_ledger(*read_tables(spark, data_dir, "pl_actuals", "pl_components"), database)
+    return publishing.read_ledger(database, countries=countries)
 
 
 def melt_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the long forecasts, one column per target, to each country's forecast table, and return those."""
     database = open_database(spark, work_folder(spark, "database"))
     long = publishing.read_forecast_files(spark, table_path(data_dir, "forecast_long"))
-    return publishing.read_forecast_tables(spark, database, publishing.load_forecast_tables(long, database))
+    return publishing.read_forecast_tables(database, publishing.load_forecast_tables(long, database))
 
 
 def upsert_redelivered_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,21 @@ from ledgercast.ml.scoring import score_panel
 from ledgercast.ml.settings import BRAZIL_MODELS, US_COST_MODELS, TrainingSettings
 from ledgercast.ml.store import ModelStore
 from ledgercast.ml.training_set import build_training_set
+from ledgercast.ml.versions import version_errors
+from ledgercast.operators.forecasts import value_of_target
 from ledgercast.operators.indicators import CodeLists
 from ledgercast.operators.panel import monthly_panel
 from ledgercast.plans import studies
+from ledgercast.plans.consolidation import consolidate
 from ledgercast.plans.forecasting import forecast
 from ledgercast.plans.monthly_cycle import run_monthly_cycle
 from ledgercast.plans.preparation import prepare_panels
 from ledgercast.plans.training import prepare_then_train, train_models, train_on
 from ledgercast.schema import FORECAST_COLUMNS, PANEL_KEY, SERIES
-from ledgercast.sources.consolidated_csv import csv_panel
-from ledgercast.sources.storage import checkpointed, work_folder
+from ledgercast.sources.consolidated_csv import checked_records, read_exports, records_panel
+from ledgercast.sources.storage import checkpointed, work_folder, written
 from ledgercast.sources.stored_table import StoredTable
-from ledgercast.sources.tables import read_table
+from ledgercast.sources.tables import read_table, table_id
 
 _MODEL = ("model_type", "target_name", "horizon")
 _PREDICTION = (*PANEL_KEY, "horizon", "is_test", "actual", "prediction")
@@ -70,8 +73,9 @@ def train_boosted_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation step, then the linked run, which reuses the panel and registers the models."""
     lines, folder = read_table(spark, data_dir, "report_lines"), work_folder(spark, "prepared")
-    prepare_panels(lines, folder)
-    prepared, run = prepare_then_train(lines, _code_lists(spark, data_dir), folder, _new_store(spark))
+    input_id, code_lists = table_id(spark, data_dir, "report_lines"), _code_lists(spark, data_dir)
+    prepare_panels(lines, folder, input_id=input_id)
+    prepared, run = prepare_then_train(lines, code_lists, folder, _new_store(spark), input_id=input_id)
     counts = (F.lit(count).cast("bigint").alias(name) for name, count in prepared.row_counts.items())
     return run.report().select(*_MODEL, "model_version", *counts, *METRIC_COLUMNS)
 
@@ -87,8 +91,25 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reports_to_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monthly cycle, from report lines to the charts of actuals, plans and fresh forecasts."""
-    lines = read_table(spark, data_dir, "report_lines")
-    return run_monthly_cycle(lines, _code_lists(spark, data_dir), work_folder(spark, "cycle")).comparison.charts.read()
+    lines, input_id = read_table(spark, data_dir, "report_lines"), table_id(spark, data_dir, "report_lines")
+    outputs = run_monthly_cycle(lines, _code_lists(spark, data_dir), work_folder(spark, "cycle"), input_id=input_id)
+    return outputs.comparison.charts.read()
+
+
+def exports_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate the workbooks, then train and score each country's own models on its new and its earlier exports."""
+    folder, settings = work_folder(spark, "country-exports"), TrainingSettings(per_country=True)
+    consolidate(read_table(spark, data_dir, "report_workbooks"), folder)
+    earlier = checked_records(read_table(spark, data_dir, "csv_lines"), f"{folder}/malformed")
+    panel = written(records_panel(read_exports(spark, folder, f"{folder}/malformed").unionByName(earlier)), "panel")
+    store = ModelStore(spark, f"{folder}/models")
+    train_models(panel, _code_lists(spark, data_dir), store, settings)
+    wide = forecast(panel, store, f"{folder}/forecasts", settings).wide.read()
+    return wide.join(panel.withColumnRenamed("month_start", "origin_date"), [*SERIES, "origin_date"]).select(
+        *(*SERIES, "origin_date", "model_type", "feature_forecasted", "n_lines"),
+        value_of_target().alias("current_value"),
+        *FORECAST_COLUMNS,
+    )
 
 
 def backtest_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +151,14 @@ def score_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same forecasts for a team without the database: straight from the consolidated exports of actuals."""
-    return _registered_forecasts(spark, data_dir, csv_panel(read_table(spark, data_dir, "csv_lines")))
+    records = checked_records(read_table(spark, data_dir, "csv_lines"), work_folder(spark, "csv-quarantine"))
+    return _registered_forecasts(spark, data_dir, records_panel(records))
+
+
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of every registered version of each linear model on the months after the training cut."""
+    panel, code_lists = _panel_and_lists(spark, data_dir)
+    return version_errors(panel, read_table(spark, data_dir, "model_registry"), code_lists.named())
 
 
 def _registered_forecasts(spark: SparkSession, data_dir: str, panel: DataFrame) -> DataFrame:

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from ledgercast.analytics import accuracy, codes, planning, sketches
 from ledgercast.analytics.comparison import tagged, year_ahead_forecasts
+from ledgercast.analytics.outlook import outlook_by_close
 from ledgercast.analytics.reconciliation import reconcile
 from ledgercast.analytics.statement import yearly_statement
+from ledgercast.functions.names import path_segments
 from ledgercast.operators.forecasts import with_parsed_origin
 from ledgercast.operators.panel import dated_lines, monthly_panel
 from ledgercast.plans.clean_load import CleanTables, load_reports
-from ledgercast.plans.publishing import load_components
+from ledgercast.plans.publishing import load_components, publish_ledger, reconcile_published
 from ledgercast.plans.reporting import ComparisonFiles, read_compared_sources
 from ledgercast.schema import ACTUALS, BUDGET, TARGETS
-from ledgercast.sources.database import FolderDatabase
+from ledgercast.sources.database import FolderDatabase, open_database
 from ledgercast.sources.storage import work_folder
 from ledgercast.sources.tables import read_table, read_tables, table_path
 
@@ -24,10 +26,26 @@ def actual_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_actual_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same comparison from the raw files: load all workbooks, then reconcile the actuals and LE0 tables."""
+    """The same comparison for all countries and dates, from the raw workbooks of the actuals and of LE0."""
     tables = CleanTables(spark, work_folder(spark, "clean"))
-    load_reports(read_table(spark, data_dir, "report_workbooks"), tables)
-    return reconcile(tables.as_ledger(ACTUALS), tables.as_ledger(BUDGET))
+    is_compared = F.lower(path_segments(F.col("file_path"))["report_type"]).isin(ACTUALS.lower(), BUDGET.lower())
+    load_reports(read_table(spark, data_dir, "report_workbooks").where(is_compared), tables)
+    return reconcile(tables.as_ledger(ACTUALS), tables.as_ledger(BUDGET), since=None, countries=None)
+
+
+def publish_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the component dimension and each country's actuals and budget, and reconcile from those tables."""
+    database = open_database(spark, work_folder(spark, "database"))
+    components = read_table(spark, data_dir, "pl_components")
+    load_components(components, database)
+    for lines, report_type in zip(_actuals_and_budget(spark, data_dir), (ACTUALS, BUDGET)):
+        publish_ledger(lines, components, database, report_type)
+    return reconcile_published(database)
+
+
+def year_end_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each monthly close, the full year from the actuals so far and each model's newest forecasts."""
+    return outlook_by_close(*_actuals_and_budget(spark, data_dir), read_table(spark, data_dir, "forecast_long"))
 
 
 def comparison_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +148,8 @@ def _actuals_and_budget(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def _compared_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     actuals, plans, results = (table_path(data_dir, name) for name in ("pl_actuals", "pl_plans", "forecast_wide"))
-    return read_compared_sources(spark, actuals, le0=plans, le3=plans, results=results)
+    reports = {ACTUALS: actuals, "LE0": plans, "LE3": plans}
+    return read_compared_sources(spark, reports, [results], work_folder(spark, "csv-quarantine"))
 
 
 def _forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

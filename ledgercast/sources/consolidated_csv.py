@@ -4,20 +4,29 @@ Spark's CSV parser forgives too much for a load that has to account for every li
 and closes open quotes. So each line is first matched against the record grammar, and only then parsed.
 """
 
+import csv
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.dates import year_month_start
+from ledgercast.functions.missing import totals
 from ledgercast.operators.cleaning import on_report_paths
 from ledgercast.operators.columns import nan_to_null
 from ledgercast.operators.ordering import with_position
-from ledgercast.operators.panel import is_placeable, roll_up
-from ledgercast.schema import ACTUALS, MEASURES, REPORT_FIELDS, REPORT_TEXT
-from ledgercast.sources.storage import path_below
+from ledgercast.operators.panel import is_placeable
+from ledgercast.schema import ACTUALS, MEASURES, PANEL_KEY, REPORT_COLUMNS, REPORT_FIELDS, REPORT_TEXT
+from ledgercast.sources.csv_files import first_line
+from ledgercast.sources.storage import Folder, path_below
 from ledgercast.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
+EXPORT_KEY = ("country", "report_type")
 HEADER_START = ",year,month,"
 _COUNTERS = {"row_index": "bigint", "report_year": "int", "report_month": "int"}
+_N_FIELDS = len(_COUNTERS) + len(REPORT_COLUMNS)
 RECORD_FIELDS = ", ".join([*(f"{name} {kind}" for name, kind in _COUNTERS.items()), REPORT_FIELDS])
 
 
@@ -76,7 +85,7 @@ def malformed_records(lines: DataFrame) -> DataFrame:
 
 def scan_records(lines: DataFrame, quarantine_folder: str) -> DataFrame:
     """Store the malformed lines as the next version of a quarantine table, and return the good records."""
-    StoredTable(lines.sparkSession, quarantine_folder).replace(malformed_records(lines))
+    _quarantine(lines, quarantine_folder)
     return good_records(lines)
 
 
@@ -88,10 +97,55 @@ def first_records(lines: DataFrame, count: int) -> DataFrame:
 
 def dated_records(lines: DataFrame) -> DataFrame:
     """The good records that have a place in a panel, with ``country``, ``report_type`` and ``month_start``."""
-    month = year_month_start(F.col("report_year"), F.col("report_month"))
-    return on_report_paths(good_records(lines)).withColumn("month_start", month).where(is_placeable())
+    return _dated(on_report_paths(good_records(lines)), "report_year", "report_month")
+
+
+def checked_records(lines: DataFrame, quarantine_folder: str) -> DataFrame:
+    """``dated_records``, after the malformed lines have been quarantined and counted."""
+    _quarantine(lines, quarantine_folder)
+    return dated_records(lines)
+
+
+def export_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The exports that the consolidating job keeps in ``folder``."""
+    layout = {"partition_by": EXPORT_KEY, "sort_by": ["line_position"], "index": "line_position"}
+    return StoredTable(spark, f"{folder}/exports", as_csv=True, **layout)
+
+
+def holds_exports(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is the output of the consolidating job, or text files that start with the exports' header."""
+    return export_table(spark, path).exists() or first_line(spark, path).startswith(HEADER_START)
+
+
+def read_exports(spark: SparkSession, path: str, quarantine_folder: str) -> DataFrame:
+    """The dated records of the consolidating job's output, or of files laid out as ``country/report_type/name``.
+
+    ``path`` may be any folder above such files, or one of them. Other headers and other layouts are rejected.
+    """
+    if (own := export_table(spark, path)).exists():
+        return _dated(own.read(), "year", "month")
+    header = first_line(spark, path)
+    if not header.startswith(HEADER_START) or len(next(csv.reader([header]))) != _N_FIELDS:
+        raise ValueError(f"{path} fits no declared layout: exports have {_N_FIELDS} fields, from {HEADER_START} on")
+    # The country and the report type may be part of ``path`` itself.
+    whole_path = F.concat_ws("/", F.lit(Folder(spark, path).absolute_path), F.nullif("file_path", F.lit("")))
+    lines = read_csv_lines(spark, path).withColumn("file_path", F.substring_index(whole_path, "/", -3))
+    return checked_records(lines, quarantine_folder)
+
+
+def records_panel(records: DataFrame, report_type: str = ACTUALS) -> DataFrame:
+    """The monthly panel of one report type's dated records, with the ``n_lines`` behind each row."""
+    chosen = records.where(F.col("report_type") == report_type)
+    return chosen.groupBy(*PANEL_KEY).agg(F.count("*").alias("n_lines"), *totals(MEASURES))
+
+
+def _dated(records: DataFrame, year: str, month: str) -> DataFrame:
+    dated = records.withColumn("month_start", year_month_start(F.col(year), F.col(month))).where(is_placeable())
+    return dated.selectExpr(*EXPORT_KEY, "month_start", *REPORT_COLUMNS)
 
 
-def csv_panel(lines: DataFrame, report_type: str = ACTUALS) -> DataFrame:
-    """The monthly panel of one report type's exports."""
-    return roll_up(dated_records(lines).where(F.col("report_type") == report_type))
+def _quarantine(lines: DataFrame, folder: str) -> None:
+    table = StoredTable(lines.sparkSession, folder)
+    version = table.replace(malformed_records(lines))
+    if count := table.read().count():
+        log.warning("%d malformed records are quarantined in version %d of %s", count, version, folder)

@@ -14,6 +14,13 @@ CSV_OPTIONS = {
 KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of one of the text files at ``path``; empty if there is none, or if they are Parquet."""
+    files = spark.read.option("recursiveFileLookup", True).text(path)
+    starts = files.where("_metadata.file_block_start = 0 AND NOT endswith(_metadata.file_name, '.parquet')")
+    return next((line for (line,) in starts.take(1)), "")
+
+
 def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files whose columns are those of ``schema`` by position, whatever their header calls them.
 
@@ -23,8 +30,9 @@ def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = Fal
     """
     declared, options = StructType.fromDDL(schema), CSV_OPTIONS | {"multiLine": multi_line}
     captions = spark.read.options(**options).csv(path).columns
-    has_index = captions[:1] == ["_c0"] and len(captions) == len(declared) + 1
+    has_index = captions[:1] == ["_c0"]
     if len(captions) - has_index != len(declared):
-        raise ValueError(f"{path} has {len(captions)} columns instead of {len(declared)}")
+        beside = " beside a row index" if has_index else ""
+        raise ValueError(f"{path} has {len(captions)} columns instead of {len(declared)}{beside}")
     reader = spark.read.options(mode="FAILFAST", **options)
     return reader.schema(f"_c0 string, {schema}" if has_index else schema).csv(path).drop("_c0")

@@ -1,8 +1,11 @@
-"""The reporting database: a JDBC database if the session is configured for one, else a folder of tables."""
+"""The reporting database: a JDBC database if the session is configured for one, else a folder of tables.
+
+Every table is named with its schema, as ``schema.table``.
+"""
 
 import os
 import re
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +13,38 @@ from ledgercast.operators.bounded import collect_at_most
 from ledgercast.sources.storage import Folder, work_folder
 
 JDBC_SETTING = "spark.ledgercast.jdbc."
+SCHEMA_SETTING = "spark.ledgercast.schema."
 PASSWORD_VARIABLE = "LEDGERCAST_JDBC_PASSWORD"
 ROWS_PER_INSERT = 10_000
 DEFAULT_CONNECTIONS = 16
 MAX_READ_SLICES = 100_000
+MAX_TABLES = 100_000
 _TABLE = "table_name"
+_TABLE_LIST = "(SELECT TABLE_SCHEMA, TABLE_NAME FROM INFORMATION_SCHEMA.TABLES) listed"
+
+
+class Schemas(NamedTuple):
+    """The schema of the clean report lines and dimensions, and that of the tables which reports read."""
+
+    clean: str = "clean"
+    reporting: str = "dbo"
+
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Schemas":
+        """From the settings ``spark.ledgercast.schema.clean`` and ``.reporting``."""
+        names = cls(*(spark.conf.get(SCHEMA_SETTING + role, name) for role, name in cls._field_defaults.items()))
+        if not all(re.fullmatch(r"\w+", name) for name in names):
+            raise ValueError(f"not usable as schema names: {', '.join(names)}")
+        return names
 
 
 class Database(Protocol):
+    spark: SparkSession
+    schemas: Schemas
+
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it if need be. No index column is added."""
 
@@ -32,7 +59,7 @@ class FolderDatabase:
     """Tables as Parquet folders under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+        self.spark, self.root, self.schemas = spark, root, Schemas.configured(spark)
 
     def tables(self) -> list[str]:
         return [name.removeprefix(f"{_TABLE}=") for name in Folder(self.spark, self.root).names()]
@@ -52,7 +79,11 @@ class JdbcDatabase:
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str], connections: int):
         self.spark, self.url, self.connections = spark, url, connections
-        self._properties = properties
+        self.schemas, self._properties = Schemas.configured(spark), properties
+
+    def tables(self) -> list[str]:
+        listed = self.spark.read.jdbc(self.url, _TABLE_LIST, properties=self._properties)
+        return sorted(f"{schema}.{table}" for schema, table in collect_at_most(listed, MAX_TABLES, "tables"))
 
     def append(self, rows: DataFrame, table: str) -> None:
         batching = {"batchsize": str(ROWS_PER_INSERT), "numPartitions": str(self.connections)}
@@ -63,7 +94,7 @@ class JdbcDatabase:
         staged.append_routed(rows)
         tables = staged.tables()
         # These names come from the data, and go into SQL statements as they are.
-        if unsafe := [table for table in tables if not re.fullmatch(r"\w+", table)]:
+        if unsafe := [table for table in tables if not re.fullmatch(r"\w+\.\w+", table)]:
             raise ValueError(f"not usable as table names: {', '.join(unsafe)}")
         for table in tables:
             self.append(staged.read(table), table)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from ledgercast.operators.columns import name_by_position
 from ledgercast.schema import FORECAST_COLUMNS, FORECAST_ORIGIN, LEDGER_FIELDS, REPORT_FIELDS, fields
 from ledgercast.sources.csv_files import read_csv
+from ledgercast.sources.identity import files_id
 
 LONG_FORECAST_FIELDS = (
     "country string, origin_date date, ship_to_party string, material string, model_type string, "
@@ -43,6 +44,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_id(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Identifies the present state of an input table by its list of files."""
+    return files_id(spark, table_path(data_dir, name))
+
+
 def read_source(spark: SparkSession, path: str, like: str) -> DataFrame:
     """Read Parquet, or CSV if ``path`` ends in ``.csv``, with the columns of the input table named ``like``.
 

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from ledgercast.plans import publishing
+from ledgercast.queries import reports
 from ledgercast.schema import FORECAST_COLUMNS, FORECAST_ORIGIN, MEASURES
 from ledgercast.sources.database import PASSWORD_VARIABLE, FolderDatabase, open_database
 from ledgercast.sources.tables import read_table, read_tables, small_table, table_path
-from tests.compare import rows_of
+from tests.awkward import frame
+from tests.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -22,9 +24,9 @@ def jdbc_database(spark, set_conf, monkeypatch):
 
 def test_each_country_gets_a_table_of_50_captioned_columns(spark, small_tables, tmp_path):
     database = FolderDatabase(spark, str(tmp_path))
-    publishing.publish_actuals(*read_tables(spark, small_tables, "pl_actuals", "pl_components"), database)
-    assert database.tables() == [f"pl_data_{name}_actuals" for name in ("brazil", "can", "mex", "us")]
-    columns = database.read("pl_data_us_actuals").columns
+    publishing.publish_ledger(*read_tables(spark, small_tables, "pl_actuals", "pl_components"), database)
+    assert database.tables() == [f"dbo.pl_data_{name}_actuals" for name in ("brazil", "can", "mex", "us")]
+    columns = database.read("dbo.pl_data_us_actuals").columns
     assert (len(columns), columns[10], columns[22]) == (50, "3P Sales Qty Total MT", "Supplies & Packaging")
 
 
@@ -34,9 +36,9 @@ def test_captions_that_clash_or_are_absent_give_way_to_the_measure_s_name(spark,
 
 def test_a_table_of_another_width_is_rejected(spark, tmp_path):
     database = FolderDatabase(spark, str(tmp_path))
-    database.append(spark.range(1), "pl_data_us_actuals")
+    database.append(spark.range(1), "dbo.pl_data_us_actuals")
     with pytest.raises(ValueError, match="1 columns instead of 50"):
-        publishing.read_actuals(spark, database, ["US"])
+        publishing.read_ledger(database)
 
 
 def test_outside_predictions_are_appended_unchanged(spark, tmp_path):
@@ -59,7 +61,7 @@ def test_jdbc_appends_go_in_batches_with_the_configured_connection(spark, small_
     publishing.load_forecast_tables(read_table(spark, small_tables, "forecast_long"), jdbc_database)
     properties = {"user": "loader", "password": "made-up", "batchsize": "10000", "numPartitions": "3"}
     assert len(sent) == 4
-    url, options = sent["pl_data_mex_predicted"]
+    url, options = sent["dbo.pl_data_mex_predicted"]
     assert url == "jdbc:sqlserver://reports.invalid"
     assert options == {"mode": "append", "properties": properties}
 
@@ -76,9 +78,35 @@ def test_jdbc_tables_are_read_in_slices_that_cover_every_row(spark, jdbc_databas
     assert asked[-1] == ("actuals", ["\"File Date\" = '20200101'", "\"File Date\" = 'it''s'", '"File Date" IS NULL'])
 
 
+def test_jdbc_tables_are_written_and_read_by_their_configured_schema(
+    spark, small_tables, jdbc_database, set_conf, monkeypatch
+):
+    tables, read = {}, []
+
+    def answer(_, url, table, properties, predicates=None):
+        read.append(table)
+        if "INFORMATION_SCHEMA" in table:
+            return small_table(spark, [name.split(".") for name in tables], "owner string, name string")
+        return tables.get(table) or small_table(spark, [], "slice string")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, url, table, **_: tables.update({table: writer._df}))
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    set_conf("spark.ledgercast.schema.reporting", "finance")
+    assert_same_rows(reports.publish_and_reconcile(spark, small_tables), reports.actual_vs_plan(spark, small_tables))
+    assert {"clean.d_component", "finance.pl_data_brazil_le0", "finance.pl_data_us_actuals"} <= tables.keys()
+    assert "finance.pl_data_can_le0" in read and "finance.pl_data_brazil_le0" not in read
+
+
+def test_every_published_country_is_read_back_in_its_own_spelling(spark, tmp_path):
+    countries, database = ["Côte d'Ivoire", "MEX", "us"], FolderDatabase(spark, str(tmp_path))
+    actuals = frame(spark, "pl_actuals", [{"country": country} for country in countries])
+    publishing.publish_ledger(actuals, frame(spark, "pl_components", []), database)
+    assert rows_of(publishing.read_ledger(database), "country") == [(country,) for country in countries]
+
+
 def test_table_names_from_the_data_never_reach_sql_unchecked(spark, jdbc_database):
     # The hostile name is made up for the test.
-    rows = small_table(spark, [("pl_data_x; DROP TABLE y", 1)], "table_name string, amount int")
+    rows = small_table(spark, [("dbo.pl_data_x; DROP TABLE y", 1)], "table_name string, amount int")
     with pytest.raises(ValueError, match="not usable as table names"):
         jdbc_database.append_routed(rows)
 

@@ -51,6 +51,8 @@ STATEMENTS = {
     loading.upsert_forecasts: loading_sql.NEWEST_FORECASTS,
     loading.refresh_features_late_rows: loading_sql.REFRESHED_FEATURES,
     reports.actual_vs_plan: reports_sql.ACTUALS_BESIDE_BUDGET,
+    reports.publish_and_reconcile: reports_sql.ACTUALS_BESIDE_BUDGET,
+    reports.year_end_outlook: reports_sql.OUTLOOK_BY_CLOSE,
     reports.comparison_dataset: reports_sql.MONTHLY_BY_SOURCE,
     reports.comparison_charts: reports_sql.CHART_TABLES,
     reports.plan_coverage: reports_sql.PLAN_COVERAGE,
@@ -73,6 +75,7 @@ STATEMENTS = {
     streams.stream_forecast_errors: streams_sql.FORECAST_ERRORS,
     models.latest_registered_models: models_sql.MODEL_OVERVIEW,
     models.score_registered_models: models_sql.REGISTERED_MODEL_FORECASTS,
+    models.compare_model_versions: models_sql.VERSION_ERRORS,
     models.score_csv_exports: models_sql.CSV_EXPORT_FORECASTS,
 }
 

@@ -7,11 +7,14 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from ledgercast.ml import lasso, training_set, versions
 from ledgercast.ml import models as model_families
+from ledgercast.ml.boosting import fit_boosted
 from ledgercast.ml.evaluation import labelled_predictions
 from ledgercast.ml.lasso import cross_validate, moments_of, solve_lasso
-from ledgercast.ml.models import fit_family
+from ledgercast.ml.models import fit_models
 from ledgercast.ml.registry import model_overview, registered_linear_models
 from ledgercast.ml.scoring import score_panel
 from ledgercast.ml.settings import BRAZIL_MODELS, US_COST_MODELS, TrainingSettings
@@ -22,7 +25,7 @@ from ledgercast.operators.panel import monthly_panel
 from ledgercast.plans import studies
 from ledgercast.plans.forecasting import forecast
 from ledgercast.plans.training import train_models, train_on
-from ledgercast.queries import features, features_sql, ingest_sql, models
+from ledgercast.queries import features, features_sql, ingest, ingest_sql, models, models_sql
 from ledgercast.schema import HORIZONS, MEASURES, MODEL_FAMILIES, NUMERIC_INPUTS, PANEL_KEY, REVENUE, SERIES, TARGETS
 from ledgercast.sources.tables import read_table
 from tests.awkward import NEW_YEAR, frame, write_tables
@@ -146,7 +149,7 @@ def test_scaled_weights_are_the_minimisers_on_all_labelled_rows(spark, given_tab
 
 def test_cross_validation_equals_refitting_and_predicting_each_fold(panel, lists):
     data = build_training_set(panel, lists, replace(QUICK, horizons=(12,)))
-    drawn = sorted(data.rows.select("draw", "inputs", "labels").collect())
+    drawn = sorted(data.examples().select("draw", "inputs", "labels").collect())
     blocks = [[inputs + labels for draw, inputs, labels in drawn if draw % 2 == block] for block in (0, 1)]
     rows = np.concatenate(blocks)
     folds = np.concatenate([(np.arange(len(own)) - block) % 5 for block, own in enumerate(blocks)])
@@ -200,11 +203,36 @@ def test_the_backtest_beats_the_mean(spark, given_tables):
     assert all(r2(own, "forecast") > 0.5 for _, own in forecasts.dropna().groupby("model_type"))
 
 
-def test_the_backtest_knows_nothing_of_later_months_or_of_row_order(spark, small_tables, panel, lists):
-    earlier = read_table(spark, small_tables, "pl_actuals").where("file_date < '2021'").repartition(5, "new_cogs")
-    panels = panel, monthly_panel(earlier)
-    whole, cut = (studies.backtest(rows, lists, settings=QUICK).drop("actual") for rows in panels)
-    assert_same_rows(whole, cut)
+@pytest.mark.usefixtures("few_rounds")
+def test_the_backtest_knows_nothing_of_later_months(spark, small_tables, panel, lists):
+    distorted = {name: F.expr(f"if(file_date >= '2021', 1e6 - 1000 * {name}, {name})") for name in MEASURES}
+    panels = panel, monthly_panel(read_table(spark, small_tables, "pl_actuals").withColumns(distorted))
+    assert_same_rows(*(studies.backtest(rows, lists, settings=QUICK).drop("actual") for rows in panels))
+
+
+@pytest.mark.usefixtures("few_rounds")
+def test_the_order_of_the_lines_changes_no_model(spark, small_tables, panel, lists):
+    """Training takes the summation noise out of the panel, so the models agree far below the usual tolerance."""
+    reordered = monthly_panel(read_table(spark, small_tables, "pl_actuals").repartition(5, "new_cogs"))
+    first, second = (
+        {model.name: model.predictor for fitted in fit_models(build_training_set(rows, lists, QUICK)) for model in fitted}
+        for rows in (panel, reordered)
+    )
+    assert len(first) == 6
+    for name, predictor in first.items():
+        for part, again in zip(predictor, second[name]):
+            assert part is again is None or np.allclose(part, again, rtol=1e-12, atol=0)
+
+
+def test_linear_models_from_many_shards_are_those_from_two(panel, lists, monkeypatch):
+    data = build_training_set(panel, lists, QUICK_LINEAR)
+    inputs = np.array([row.inputs for row in data.rows.collect()])
+    expected = lasso.fit_lasso(data)
+    monkeypatch.setattr(training_set, "ROWS_PER_SHARD", 20)
+    monkeypatch.setattr(lasso, "SHARDS_PER_MERGE", 3)
+    for slot, predictor in lasso.fit_lasso(data).items():
+        # Sums in another order differ by 1e-16, which the nearly collinear costs magnify by up to 1e9.
+        np.testing.assert_allclose(predictor.predict(inputs), expected[slot].predict(inputs), rtol=1e-6)
 
 
 def test_a_country_s_models_depend_on_its_own_rows_alone(spark, awkward_tables, tmp_path):
@@ -230,10 +258,11 @@ def test_forecasts_cover_every_month_and_beat_the_mean(spark, given_tables):
     assert all(r2(own, "forecast") > 0.5 for _, own in paired.dropna().groupby(["model_type", "feature_forecasted"]))
 
 
+@pytest.mark.usefixtures("few_rounds")
 def test_saved_models_forecast_as_before_saving_whatever_levels_the_scored_rows_have(spark, panel, lists, tmp_path):
     settings = replace(QUICK, range_scaled=True, per_country=True)
     data, store = build_training_set(panel, lists, settings), ModelStore(spark, f"{tmp_path}/models")
-    fresh = [model for family in MODEL_FAMILIES for model in fit_family(data, family)]
+    fresh = [model for fitted in fit_models(data) for model in fitted]
     train_on(data, store)
     files = forecast(panel, store, f"{tmp_path}/forecasts", settings, country="MEX")
     expected = score_panel(panel, fresh, targets=settings.targets).where("country = 'MEX'")
@@ -242,23 +271,33 @@ def test_saved_models_forecast_as_before_saving_whatever_levels_the_scored_rows_
     assert dict(known.collect()) == dict.fromkeys(settings.horizons, expected.count())
 
 
-def test_a_stopped_run_resumes_and_a_new_run_makes_new_versions(spark, panel, lists, tmp_path, monkeypatch):
-    settings, fitted = replace(QUICK, families=("lasso", "gbm")), Counter()
+@pytest.mark.usefixtures("few_rounds")
+def test_a_run_stopped_within_a_family_resumes_by_itself(spark, panel, lists, tmp_path, monkeypatch):
+    settings, fitted = replace(QUICK, families=("lasso", "xgboost"), horizons=(1, 2, 3)), Counter()
 
-    def failing_once(data, family):
-        fitted[family] += 1
-        if (family, fitted[family]) == ("gbm", 1):
-            raise InterruptedError
-        return fit_family(data, family)
+    def failing_once(*arguments):
+        for slot, fit in fit_boosted(*arguments):
+            fitted[slot.horizon] += 1
+            yield slot, fit
+            if fitted.total() == 1:
+                raise InterruptedError
 
-    monkeypatch.setattr(model_families, "fit_family", failing_once)
+    monkeypatch.setattr(model_families, "fit_boosted", failing_once)
     with pytest.raises(InterruptedError):
-        train_models(panel, lists, ModelStore(spark, str(tmp_path)), settings, run_id=1)
+        train_models(panel, lists, ModelStore(spark, str(tmp_path)), settings)
     store = ModelStore(spark, str(tmp_path))
-    for _ in range(2):
-        train_models(panel, lists, store, settings, run_id=1)
-    assert fitted == {"lasso": 1, "gbm": 2}
+    assert store.registry().count() == 4
+    run = train_models(panel.repartition(3), lists, store, settings)
+    assert fitted == {1: 1, 2: 1, 3: 1}
+    assert rows_of(store.registry(), "model_version", "run_id") == [(1, run.run_id)] * 6
+    assert rows_of(train_models(panel, lists, store, settings).report(), "model_version") == [(2,)] * 6
 
+
+@pytest.mark.usefixtures("few_rounds")
+def test_a_named_run_is_done_once_and_a_new_run_makes_new_versions(spark, panel, lists, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    for _ in range(2):
+        train_models(panel, lists, store, replace(QUICK, families=("lasso", "gbm")), run_id=1)
     train_models(panel, lists, store, QUICK_LINEAR, run_id=2)
     train_models(panel, lists, store, replace(QUICK_LINEAR, horizons=(1,), tag="brazil"), run_id=3)
     assert rows_of(model_overview(store.registry()), "model_name", "n_versions", "model_version", "run_id") == [
@@ -272,6 +311,7 @@ def test_a_stopped_run_resumes_and_a_new_run_makes_new_versions(spark, panel, li
     assert_same_rows(*(score_panel(panel, chosen, ["lasso"]) for chosen in (from_weights, store.load_run(2))))
 
 
+@pytest.mark.usefixtures("few_rounds")
 def test_short_series_constant_labels_and_infinite_inputs(spark, lists, tmp_path):
     line = {"country": "US", "ship_to_party": "1", "material": "m", "new_cogs": 5.1, "loaded_at": NEW_YEAR}
     lines = [line | {"file_date": f"20190{month}01", "labor": float(month)} for month in (1, 2, 3, 4)]
@@ -285,6 +325,41 @@ def test_short_series_constant_labels_and_infinite_inputs(spark, lists, tmp_path
     assert forecasts == [(pytest.approx(5.1), None)] * 12
 
 
+def test_an_infinite_sum_counts_as_zero_for_scoring_and_for_the_input_matrix(spark, tmp_path, caplog):
+    line = {"country": "US", "ship_to_party": "1", "material": "m", "file_date": "20190101", "labor": 2.0}
+    weights = [{"feature": name, "weight": 3.0} for name in ("waste", "labor")]
+    model = {"model_name": "model_lasso_new_cogs_1_month.pkl", "model_version": 1, "intercept": 1.0, "weights": weights}
+    data_dir = write_tables(tmp_path, pl_actuals=[line | {"waste": np.inf}], model_registry=[model])
+    scored = models.score_registered_models(spark, data_dir)
+    assert rows_of(scored.dropna(subset="forecast_1"), "forecast_1") == [(7.0,)]
+    assert rows_of(features.model_input_matrix(spark, data_dir), "waste", "labor") == [(0.0, 2.0)]
+    assert caplog.text.count("1 panel rows have infinite sums") == 2
+
+
+def test_versions_too_many_to_broadcast_are_judged_alike(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_BROADCAST_WEIGHTS", 0)
+    expected = run_sql(awkward_tables, models_sql.VERSION_ERRORS)
+    assert_same_rows(models.compare_model_versions(spark, awkward_tables), expected)
+
+
+@pytest.mark.usefixtures("few_rounds")
+def test_each_country_is_forecast_from_its_new_and_its_earlier_exports(spark, small_tables):
+    columns = [*PANEL_KEY, "n_lines", *TARGETS]
+    exported = local(ingest.consolidate_reports(spark, small_tables)).assign(n_lines=1)
+    periods = ((int(part) for part in period.split(".")) for period in exported.fiscal_year_period)
+    exported["month_start"] = [date(year * 10 if year < 2016 else year, month, 1) for month, year in periods]
+    lines = pd.concat([exported, run_sql(small_tables, ingest_sql.CSV_PANEL).to_pandas()])
+    scored = lines[(lines.report_type == "Actuals") & (lines.month_start > date(2017, 12, 1))]
+    sums = scored[columns].groupby(list(PANEL_KEY), as_index=False).sum().rename(columns={"month_start": "origin_date"})
+    expected = sums.melt(sums.columns[:5], var_name="feature_forecasted")
+
+    forecasts = local(models.exports_to_forecasts(spark, small_tables))
+    paired = forecasts.merge(expected)
+    assert len(paired) == len(forecasts) == 3 * len(expected) > 0
+    np.testing.assert_allclose(paired.current_value, paired.value, atol=1e-7)
+    assert np.isfinite(forecasts.forecast_1).all()
+
+
 def test_linked_steps_report_the_prepared_panel(spark, given_tables):
     report = local(models.prepare_and_train(spark, given_tables))
     prepared = run_sql(given_tables, ingest_sql.PREPARED_PANEL).to_pandas().sort_values("month_start")

@@ -14,6 +14,7 @@ from ledgercast.plans.consolidation import consolidate
 from ledgercast.plans.conversion import convert_reports
 from ledgercast.queries import ingest, reports, reports_sql, streams
 from ledgercast.schema import MEASURES, REPORT_TEXT
+from ledgercast.sources.consolidated_csv import good_records, malformed_records, read_csv_lines
 from ledgercast.sources.sheets import UnreadableWorkbook, sheet_rows
 from ledgercast.sources.storage import Folder
 from ledgercast.sources.tables import read_table
@@ -196,12 +197,24 @@ def test_an_export_spread_over_files_is_in_order_and_a_rerun_replaces_it(spark,
     (folder,) = exports.folders()
     files = sorted(Path(folder, "country=MEX", "report_type=LE0").glob("*.csv"))
     records = (record for file in files for record in csv.DictReader(file.read_text().splitlines(keepends=True)))
-    positions = [int(record["line_position"]) for record in records]
+    positions = [int(record[""]) for record in records]
     assert len(files) > 1
     assert positions == list(range(1, exports.read().where(F.col("country") == "MEX").count() + 1))
     assert rows_of(quarantine.read().select("reason").distinct()) == [("bad_period",), ("unreadable",)]
 
 
+def test_consolidating_one_country_leaves_the_other_exports_alone(spark, small_tables, tmp_path):
+    workbooks = read_table(spark, small_tables, "report_workbooks")
+    for country in ("US", "MEX", "US"):
+        consolidated = consolidate(workbooks.where(F.col("file_path").startswith(f"{country}/")), str(tmp_path))
+    expected = ingest.consolidate_reports(spark, small_tables).where("country IN ('US', 'MEX')")
+    assert rows_of(expected.select("country").distinct()) == [("MEX",), ("US",)]
+    assert_same_rows(consolidated.lines(), expected)
+    for folder in consolidated.exports.folders():
+        lines = read_csv_lines(spark, folder)
+        assert malformed_records(lines).isEmpty() and not good_records(lines).isEmpty()
+
+
 def test_converted_lines(spark, any_tables):
     expected = []
     for line in details(any_tables):
@@ -224,19 +237,21 @@ def test_converting_one_file_again_replaces_only_its_lines(spark, tmp_path, capl
     assert rows_of(converted.files().where("problem IS NOT NULL"), "file_path") == [("c US.xlsm",)]
 
 
-def test_from_workbooks_to_the_panel(spark, awkward_tables):
+def test_from_workbooks_to_the_panel(spark, any_tables):
     expected = Counter()
-    for line in clean_lines(awkward_tables):
+    for line in clean_lines(any_tables):
         codes = line["raw"]["ship_to_party"], line["raw"]["material"]
-        if line["report_type"] == "Actuals" and re.search("US|Brazil", line["file_name"]) and None not in codes:
+        if line["report_type"] == "Actuals" and None not in codes:
             expected[line["country"], *codes, line["file_date"]] += line["new_cogs"]
-    panel = ingest.workbooks_to_panel(spark, awkward_tables).collect()
-    assert {(*row[:3], f"{row.month_start:%Y%m%d}"): row.new_cogs for row in panel} == dict(expected)
+    panel = ingest.workbooks_to_panel(spark, any_tables).collect()
+    assert {(*row[:3], f"{row.month_start:%Y%m%d}"): row.new_cogs for row in panel} == pytest.approx(dict(expected))
 
 
 def test_reconciling_straight_from_workbooks(spark, any_tables, tmp_path):
     lines = clean_lines(any_tables)
     actuals = [line for line in lines if line["table_name"] == "pl_data_actuals"]
     budget = [line | {"report_type": "LE0"} for line in lines if line["table_name"] == "pl_data_le0"]
-    expected = run_sql(write_tables(tmp_path, pl_actuals=actuals, pl_plans=budget), reports_sql.ACTUALS_BESIDE_BUDGET)
+    data_dir = write_tables(tmp_path, pl_actuals=actuals, pl_plans=budget)
+    expected = run_sql(data_dir, reports_sql.ALL_ACTUALS_BESIDE_BUDGET)
+    assert len(set(expected["country"].to_pylist())) == len({line["country"] for line in actuals + budget})
     assert_same_rows(reports.workbook_actual_vs_plan(spark, any_tables), expected)
