@@ -1,6 +1,6 @@
 """Actuals beside the budget, per country, date, customer, product and component."""
 
-from collections.abc import Mapping
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -24,7 +24,7 @@ def reconcile(
     actuals: DataFrame,
     budget: DataFrame,
     since: date | None = FIRST_COMPARED_DAY,
-    countries: Mapping[str, str] | None = COUNTRY_NAMES,
+    countries: Collection[str] | None = tuple(COUNTRY_NAMES),
 ) -> DataFrame:
     """Pair each actual with its plan values, and add the plan values that no actual answers.
 
@@ -60,7 +60,7 @@ def reconcile(
     paired = F.when(actual.isNotNull(), F.transform(matches, lambda match: pair(actual, match)))
     unanswered = F.when(plan.isNotNull() & ~(actual.isNotNull() & has_codes()), F.array(pair(blank, plan)))
     return long.select(
-        by_country(countries or {}, F.lit, F.col("country")).alias("country"),
+        by_country(COUNTRY_NAMES, F.lit, F.col("country")).alias("country"),
         "report_date",
         *CODES,
         "component",

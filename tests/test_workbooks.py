@@ -194,8 +194,8 @@ def test_an_export_spread_over_files_is_in_order_and_a_rerun_replaces_it(spark,
     workbooks = read_table(spark, awkward_tables, "report_workbooks")
     consolidate(workbooks, str(tmp_path))
     exports, quarantine = consolidate(workbooks, str(tmp_path))
-    (folder,) = exports.folders()
-    files = sorted(Path(folder, "country=MEX", "report_type=LE0").glob("*.csv"))
+    (folder,) = (folder for folder in exports.folders() if folder.endswith("/country=MEX/report_type=LE0"))
+    files = sorted(Path(folder).glob("*.csv"))
     records = (record for file in files for record in csv.DictReader(file.read_text().splitlines(keepends=True)))
     positions = [int(record[""]) for record in records]
     assert len(files) > 1
