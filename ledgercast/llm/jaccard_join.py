@@ -8,11 +8,14 @@
    connects the group. The members that this leaves outside are then compared with all others, tile by tile.
 
 No link that could change a group goes unchecked, and a tile returns one link per member rather than all its pairs.
+``similar_pairs`` lists every link instead, for corpora whose groups of near copies are small enough for that.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import CHUNK_BYTES, Ragged, run_offsets
@@ -27,13 +30,34 @@ _CHUNK_MEMBERS = 800
 _MATRIX_CELLS = 1 << 22
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` has ``doc_id``, a smaller ``other`` id, and their ``jaccard`` index, for each two similar sets.
+
+    Equal sets appear there under their smallest id only. ``copies`` gives every further ``doc_id`` its ``original``.
+    """
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, task_bytes: int = CHUNK_BYTES
+) -> SimilarPairs:
+    """All links of the join. Rows without an id or without words have none."""
+    _, sets, copies = _distinct_candidates(docs, similarity, task_bytes)
+    chunk, all_chunks = F.pmod(F.xxhash64("digest"), "n_chunks"), F.sequence(F.lit(0), F.col("n_chunks") - 1)
+    tiled = _tiled(_members(sets, task_bytes), F.transform(all_chunks, lambda other: _tile(chunk, other)))
+    pairs = tiled.applyInArrow(lambda tile: _pair_tile(tile, similarity), "doc_id long, other long, jaccard double")
+    return SimilarPairs(pairs.distinct(), copies.distinct())
+
+
 def similarity_groups(
     docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, task_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a chain of links leads to.
 
-    A text without words is linked with nothing. Rows without an id are left out. Rows that share an id are one
-    document with the links of all of them. A task holds about ``task_bytes`` of text at a time.
+    A text without words is linked with nothing. A row without an id is too, and its component is null. Rows that
+    share an id are one document with the links of all of them. A task holds about ``task_bytes`` of text at a time.
     """
     signed, roots = _signed_and_grouped(docs, similarity, task_bytes)
     grouped = signed.join(broadcast_if_small(roots), F.col("doc_id") == F.col("node"), "left")
@@ -48,15 +72,19 @@ def drop_near_duplicates(
     return without(docs, F.col("doc_id"), roots.select("node"))
 
 
-def _signed_and_grouped(docs: DataFrame, similarity: Similarity, task_bytes: int) -> tuple[DataFrame, DataFrame]:
-    identified = docs.where(F.col("doc_id").isNotNull())
-    signed = stored(with_leaders(identified, similarity, similarity.partition_signatures, task_bytes), "signed")
+def _distinct_candidates(docs: DataFrame, similarity: Similarity, task_bytes: int) -> tuple[DataFrame, ...]:
+    """All rows with their leaders; each set that has a leader, once; and the links from copies to those sets."""
+    signed = stored(with_leaders(docs, similarity, similarity.partition_signatures, task_bytes), "signed")
     candidates = signed.where(F.size("leaders") > 0)
     firsts = F.min("doc_id").alias("doc_id"), F.first("leaders").alias("leaders"), F.first("text").alias("text")
     sets = stored(candidates.groupBy("digest").agg(*firsts), "candidate-sets")
     originals = stored(sets.select("digest", F.col("doc_id").alias("original")), "originals")
-    copies = look_up(candidates.select("digest", "doc_id"), originals, ["digest"], "doc_id").drop("digest")
+    copies = look_up(candidates.select("digest", "doc_id"), originals, ["digest"], "doc_id")
+    return signed, sets, copies.where("doc_id <> original").select("doc_id", "original")
+
 
+def _signed_and_grouped(docs: DataFrame, similarity: Similarity, task_bytes: int) -> tuple[DataFrame, DataFrame]:
+    signed, sets, copies = _distinct_candidates(docs, similarity, task_bytes)
     members = _members(sets, task_bytes)
     one_tile = F.array(_tile(F.lit(0), F.lit(0)))
     links = copies.union(_links_in(members.where("n_chunks <= 2"), one_tile, similarity))
@@ -81,7 +109,8 @@ def _links_in_chunks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links for neighbourhoods of any size. The work is linear in all members times those outside the main group."""
     chunk, last = F.pmod(F.xxhash64("digest"), "n_chunks"), F.col("n_chunks") - 1
     tree_edges = F.filter(F.array(chunk, 2 * chunk + 1, 2 * chunk + 2), lambda child: child.between(F.sign(last), last))
-    links = _links_in(members, F.transform(tree_edges, lambda child: _tile(F.floor((child - 1) / 2), child)), similarity)
+    tree = F.transform(tree_edges, lambda child: _tile(F.floor((child - 1) / 2), child))
+    links = _links_in(members, tree, similarity)
     large = members.where("n_chunks > 2")
     if large.isEmpty():
         return links
@@ -112,10 +141,22 @@ def _tile(chunk: Column, other: Column) -> Column:
     return F.struct(F.least(chunk, other).alias("low_chunk"), F.greatest(chunk, other).alias("high_chunk"))
 
 
+def _tiled(members: DataFrame, tiles: Column) -> GroupedData:
+    return members.select("leader", F.inline(tiles), "doc_id", "text").groupBy("leader", "low_chunk", "high_chunk")
+
+
 def _links_in(members: DataFrame, tiles: Column, similarity: Similarity) -> DataFrame:
     """Send each member to its ``tiles``, and link it with the smallest id that it reaches within each."""
-    tiled = members.select("leader", F.inline(tiles), "doc_id", "text").groupBy("leader", "low_chunk", "high_chunk")
-    return stored(tiled.applyInArrow(lambda tile: _link_tile(tile, similarity), "doc_id long, other long"), "links")
+    links = _tiled(members, tiles).applyInArrow(lambda tile: _link_tile(tile, similarity), "doc_id long, other long")
+    return stored(links, "links")
+
+
+def _pair_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    ids, sets = tile["doc_id"].to_numpy(), similarity.shingle_sets(tile["text"])
+    overlaps, size_sums = _overlaps(sets), np.add.outer(sets.lengths, sets.lengths)
+    pairs = (similarity.reached(overlaps, size_sums) & np.greater.outer(ids, ids)).nonzero()
+    jaccard = overlaps[pairs] / (size_sums - overlaps)[pairs]
+    return pa.table({"doc_id": ids[pairs[0]], "other": ids[pairs[1]], "jaccard": jaccard})
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -52,14 +52,19 @@ class _Census:
     sign: Callable[[Ragged], Signatures]
     n_buckets: int
 
+    def _signatures(self, block: pa.Table, sets: Ragged) -> Signatures:
+        """A row without an id has none, since no link could name it."""
+        has_id = block["doc_id"].is_valid().to_numpy()
+        return self.sign(Ragged.of_lengths(sets.values[has_id.repeat(sets.lengths)], sets.lengths * has_id))
+
     def _addresses(self, signatures: Signatures) -> np.ndarray:
         keys = signatures.keys.view(np.int64)
         return ((keys >> 32 & _LOW_HALF) * self.n_buckets & ~_LOW_HALF) | keys & _LOW_HALF
 
     def questions(self, block: pa.Table) -> pa.Table:
-        signatures = self.sign(self.similarity.shingle_sets(block["text"]))
+        signatures = self._signatures(block, self.similarity.shingle_sets(block["text"]))
         addresses = self._addresses(signatures).ravel()
-        holders = np.repeat(block["doc_id"].to_numpy()[signatures.row_owners], signatures.keys.shape[1])
+        holders = np.repeat(block["doc_id"].fill_null(0).to_numpy()[signatures.row_owners], signatures.keys.shape[1])
         n_holders, leaders, firsts = _pooled(addresses, np.ones_like(holders), holders)
         # Within a bucket the entries stay in document order, where their leaders compress to next to nothing.
         chosen = np.sort(addresses[firsts] & ~_LOW_HALF | firsts) & _LOW_HALF
@@ -69,7 +74,7 @@ class _Census:
 
     def choices(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         sets = self.similarity.shingle_sets(block["text"])
-        signatures = self.sign(sets)
+        signatures = self._signatures(block, sets)
         addresses = self._addresses(signatures)
         shared = _per_entry(answers, "bucket") << 32 | flattened(answers["fingerprint"]).view(np.uint32)
         places = pc.index_in(addresses.ravel("F"), pa.array(shared)).fill_null(-1).to_numpy()
