@@ -6,8 +6,6 @@ the operating system's cache, so all tasks of a machine share them and they neve
 """
 
 import os
-import shutil
-import tempfile
 import uuid
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -32,7 +30,7 @@ class _Shard(NamedTuple):
 
 @dataclass
 class HashArrays:
-    """A table in ``folder`` with ``2 ** shard_bits`` shards and ``width`` counts per key.
+    """A table in ``folder``, a URI or absolute path, with ``2 ** shard_bits`` shards and ``width`` counts per key.
 
     With ``stored_bits`` of 64 keys are matched in full. With 32, about one absent key in 200 million finds a match.
     """
@@ -98,27 +96,17 @@ class HashArrays:
         return self._mapped[number]
 
     def _open(self, number: int) -> _Shard | None:
-        """A shard without keys has no file. One in a remote store is mapped from the task's own nameless copy."""
-        files, path = self._locate(number)
-        if not files.get_file_info(path).is_file:
-            if files.get_file_info(os.path.dirname(path)).type != fs.FileType.Directory:
-                raise FileNotFoundError(f"{self.folder} cannot be reached from this machine")
+        """Reading needs the folder on a mounted file system. A shard without keys has no file."""
+        _, path = self._locate(number)
+        if not os.path.isdir(os.path.dirname(path)):
+            raise FileNotFoundError(f"{self.folder} cannot be reached from this machine")
+        if not os.path.exists(path):
             return None
-        if isinstance(files, fs.LocalFileSystem):
-            return _map(path)
-        with files.open_input_stream(path) as source, tempfile.NamedTemporaryFile() as copy:
-            shutil.copyfileobj(source, copy)
-            copy.flush()
-            return _map(copy.name)
+        with pa.memory_map(path) as source:
+            return _Shard(*(column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns))
 
     def _locate(self, number: int) -> tuple[fs.FileSystem, str]:
-        folder = self.folder if ":/" in self.folder else os.path.abspath(self.folder)
-        return fs.FileSystem.from_uri(f"{folder}/{number:06d}.arrow")
-
-
-def _map(path: str) -> _Shard:
-    with pa.memory_map(path) as source:
-        return _Shard(*(column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns))
+        return fs.FileSystem.from_uri(f"{self.folder}/{number:06d}.arrow")
 
 
 def _bits(keys: np.ndarray, skipped: int, count: int) -> np.ndarray:

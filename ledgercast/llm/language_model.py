@@ -7,10 +7,13 @@ Tokens are the words of a text, with A-Z in lower case, and one end token.
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +69,15 @@ class KneserNeyModel:
         ``unigram_log10_prob`` is a baseline from word counts with one added. All unknown words count as one more
         word of the vocabulary. A null text is just the end token. A model of no texts gives probability 1.
         """
+        # Files in HDFS or an object store cannot be mapped, so Spark fetches those to each executor once.
+        if is_remote := not self.tables.folder.startswith("file:"):
+            docs.sparkSession.sparkContext.addFile(self.tables.folder, recursive=True)
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = self._fetched() if is_remote else self
             for batch in batches:
                 for rows in chunks(batch["text"]):
-                    yield pa.record_batch({"doc_id": batch["doc_id"][rows]} | self._text_sums(batch["text"][rows]))
+                    yield pa.record_batch({"doc_id": batch["doc_id"][rows]} | model._text_sums(batch["text"][rows]))
 
         layout = "doc_id long, n_tokens long, n_known long, unigram_log10_prob double, log10_prob double"
         scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score_batches, layout)
@@ -86,6 +93,10 @@ class KneserNeyModel:
                 return np.append(0.0, estimates)
         return np.array(FALLBACK_DISCOUNTS)
 
+    def _fetched(self) -> "KneserNeyModel":
+        copy = SparkFiles.get(PurePosixPath(unquote(self.tables.folder)).name)
+        return replace(self, tables=replace(self.tables, folder=copy))
+
     def _text_sums(self, texts: pa.Array) -> dict[str, np.ndarray]:
         tokens = token_stream(texts)
         (word_counts,) = self.tables.find(WORDS, [tokens.values])

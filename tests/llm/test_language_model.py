@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyarrow import fs
 
 from ledgercast.llm import queries
 from ledgercast.llm.arrays import word_hashes
@@ -71,11 +70,7 @@ def test_words_share_a_hash_exactly_if_they_are_equal(texts):
     assert len(pairs) == len({pair[0] for pair in pairs}) == len({pair[1] for pair in pairs})
 
 
-@pytest.mark.parametrize("is_remote", [False, True])
-def test_hash_arrays_return_what_was_written(tmp_path, monkeypatch, is_remote):
-    if is_remote:
-        store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-        monkeypatch.setattr(HashArrays, "_locate", lambda _, number: (store, f"table/{number}"))
+def test_hash_arrays_return_what_was_written(tmp_path):
     rng, table = np.random.default_rng(0), HashArrays(str(tmp_path), shard_bits=2, width=2, stored_bits=32)
     keys, counts = np.sort(rng.integers(2**63, size=5_000, dtype=np.uint64)), rng.integers(1, 2**40, (2, 5_000))
     for shard in (0, 1):
@@ -118,6 +113,14 @@ def test_a_common_pair_of_words_is_spread_over_shards(spark, tmp_path):
     assert max(sizes) < 4 * sum(sizes) / len(sizes)
 
 
+def test_a_model_in_a_store_that_only_spark_reads_is_fetched(spark, tmp_path):
+    docs = documents(spark, [(1, "a b a b c"), (2, "b c d")])
+    mounted = KneserNeyModel.train(docs, str(tmp_path / "remote-model"))
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
+    remote = KneserNeyModel.load(spark, "viewfs://models/all/remote-model")
+    assert in_order(remote.score(docs).collect()) == in_order(mounted.score(docs).collect())
+
+
 def test_no_documents(spark, tmp_path):
     model = KneserNeyModel.train(documents(spark, []), str(tmp_path))
     assert model.score(documents(spark, [])).collect() == []
