@@ -72,7 +72,7 @@ class Residuals:
 
     @contextmanager
     def pending_trees(self, unfinished: Iterable[Forest]) -> Iterator[Broadcast]:
-        """Broadcast the trees that ``rows`` doesn't account for yet, then the ``unfinished``: 20 kB per model at most."""
+        """Broadcast the trees that ``rows`` doesn't account for yet, then the ``unfinished``: under 20 kB a model."""
         by_model = [np.stack(arrays, axis=1) for arrays in zip(*self._recent, *unfinished)]
         shared = self.rows.sparkSession.sparkContext.broadcast(by_model)
         try:

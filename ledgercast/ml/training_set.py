@@ -65,7 +65,7 @@ class TrainingSet:
 
     def examples(self) -> DataFrame:
         """``rows`` with a row for each outcome, and its ``group_no``, ``shard`` and ``is_test``."""
-        listed = [(*group, number, size.n_shards, size.n_test) for number, (group, size) in enumerate(self.sizes.items())]
+        listed = [(*group, at, size.n_shards, size.n_test) for at, (group, size) in enumerate(self.sizes.items())]
         columns = "group_owner string, group_horizon int, group_no int, n_shards int, n_test bigint"
         groups = F.broadcast(small_table(self.rows.sparkSession, listed, columns))
         own_group = F.expr("owner <=> group_owner AND horizon = group_horizon")

@@ -21,7 +21,9 @@ _PREDICTION = """aggregate(terms, intercept, (total, term) -> total + term.weigh
     if(term.place > 0, element_at(numbers, term.place), double(array_contains(levels, term.feature))))"""
 
 
-def version_errors(panel: DataFrame, registry: DataFrame, codes: Encoding, since: date = FIRST_JUDGED_MONTH) -> DataFrame:
+def version_errors(
+    panel: DataFrame, registry: DataFrame, codes: Encoding, since: date = FIRST_JUDGED_MONTH
+) -> DataFrame:
     """Per target, horizon and version, RMSE and MAE on the panel rows from ``since`` whose outcome is known.
 
     A version without intercept or weights has no pairs. ``is_best`` marks the lowest RMSE to four decimals, and of
@@ -54,7 +56,7 @@ def _linear_versions(registry: DataFrame) -> DataFrame:
     place = f"int(array_position(array({', '.join(map(repr, _NUMERIC))}), term.feature))"
     present = "filter(weights, term -> term.feature IS NOT NULL AND nanvl(term.weight, NULL) IS NOT NULL)"
     terms = f"transform({present}, term -> struct(term.feature AS feature, term.weight AS weight, {place} AS place))"
-    named = registry.select("model_name", "model_version", "intercept", "weights").join(F.broadcast(names), "model_name")
+    named = registry.drop(*_MODEL).join(F.broadcast(names), "model_name")
     return named.selectExpr(*_MODEL, "model_version", "intercept", f"{terms} AS terms")
 
 

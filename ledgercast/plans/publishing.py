@@ -47,7 +47,9 @@ def publish_clean_lines(lines: DataFrame, database: Database) -> None:
     database.append_routed(lines.withColumn("table_name", F.concat(F.lit(f"{database.schemas.clean}."), "table_name")))
 
 
-def publish_ledger(lines: DataFrame, components: DataFrame, database: Database, report_type: str = ACTUALS) -> list[str]:
+def publish_ledger(
+    lines: DataFrame, components: DataFrame, database: Database, report_type: str = ACTUALS
+) -> list[str]:
     """Append actuals or one plan round to a 50-column table per country, under the report captions.
 
     Returns the countries.

@@ -215,7 +215,7 @@ def test_the_order_of_the_lines_changes_no_model(spark, small_tables, panel, lis
     """Training takes the summation noise out of the panel, so the models agree far below the usual tolerance."""
     reordered = monthly_panel(read_table(spark, small_tables, "pl_actuals").repartition(5, "new_cogs"))
     first, second = (
-        {model.name: model.predictor for fitted in fit_models(build_training_set(rows, lists, QUICK)) for model in fitted}
+        {model.name: model.predictor for some in fit_models(build_training_set(rows, lists, QUICK)) for model in some}
         for rows in (panel, reordered)
     )
     assert len(first) == 6
