@@ -6,10 +6,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgercast.llm.arrays import CHUNK_BYTES
 from ledgercast.sources.storage import work_folder
 
 MAX_BROADCAST_BYTES = 16 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +51,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def map_texts(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts.
+
+    A batch is held several times over outside the JVM's heap, so unless the session sets their size, it is made small.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+    return rows.mapInArrow(work, schema)
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, which takes no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -58,10 +71,10 @@ def parts_needed(rows: DataFrame, size: Column, part_size: int) -> int:
     return max(1, math.ceil((rows.select(F.sum(size)).first()[0] or 0) / part_size))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within ``MAX_BROADCAST_BYTES``, both on disk and when spelled out."""
-    spelled_out = F.octet_length(F.to_json(F.struct("*")))
-    return planned_bytes(table) <= MAX_BROADCAST_BYTES and parts_needed(table, spelled_out, MAX_BROADCAST_BYTES) == 1
+def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
+    """Whether a stored table is within ``allowance`` times ``MAX_BROADCAST_BYTES``, on disk and when spelled out."""
+    limit, spelled_out = allowance * MAX_BROADCAST_BYTES, F.octet_length(F.to_json(F.struct("*")))
+    return planned_bytes(table) <= limit and parts_needed(table, spelled_out, limit) == 1
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -69,13 +82,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str = "inner", allowance: int = 1
+) -> DataFrame:
     """Join a stored table with few rows per key to ``rows``, in which a key may be arbitrarily common.
 
     A small table is broadcast. Otherwise a key's rows are sliced by their ``spread_by`` column, and the table's
     row is copied to just those slices that exist.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, allowance):
         return rows.join(F.broadcast(table), on, how)
     n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = rows.withColumn("key_slice", F.pmod(F.xxhash64(spread_by), n_slices))

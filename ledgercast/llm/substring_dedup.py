@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import GOLDEN, Ragged, as_lists, chunks, ranges, run_offsets, text_bytes
-from ledgercast.llm.frames import look_up, parts_needed, row_key, stored, whole_text
+from ledgercast.llm.frames import look_up, map_texts, parts_needed, row_key, stored, whole_text
 from ledgercast.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 
 MIN_BYTES = 400
@@ -43,7 +43,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("data"))
     spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), min_bytes, max(1, min_bytes * 4 // 5), shard_bytes)
     marked = texts.join(stored(spans, "repeated-spans"), "key", "left").select("key.doc_id", "data", "spans")
-    return marked.mapInArrow(_cut_out, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")
+    return map_texts(marked, _cut_out, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, choices: int, shard_bytes: int) -> DataFrame:
@@ -51,7 +51,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, choices: int, shard_bytes:
     key_type = texts.schema["key"].dataType.simpleString()
     cut = partial(_segments, min_bytes=min_bytes, choices=choices)
     layout = f"key {key_type}, copies int, start long, length long, anchor long, digest binary, periodic boolean"
-    segments = stored(texts.mapInArrow(cut, layout), "segments")
+    segments = stored(map_texts(texts, cut, layout), "segments")
     pieces = _shared_segments(texts, segments, max_per_anchor=shard_bytes // (min_bytes + choices))
 
     crowded = F.col("crowded") & F.lit(choices > 1)
@@ -89,7 +89,7 @@ def _shared_segments(texts: DataFrame, segments: DataFrame, max_per_anchor: int)
         .agg(F.collect_list(F.struct("digest", "anchor", "crowded", "copies", "place.start", "length")).alias("parts"))
     )
     layout = "digest binary, anchor long, crowded boolean, copies int, start long, length long, data binary"
-    return stored(texts.join(wanted, "key").select("data", "parts").mapInArrow(_with_bytes, layout), "shared-segments")
+    return stored(map_texts(texts.join(wanted, "key").select("data", "parts"), _with_bytes, layout), "shared-segments")
 
 
 def _segments(batches: Iterator[pa.RecordBatch], min_bytes: int, choices: int) -> Iterator[pa.RecordBatch]:
