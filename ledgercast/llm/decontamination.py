@@ -9,19 +9,20 @@ Only built-in functions are used. While the benchmark is small enough to broadca
 """
 
 import string
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.frames import let, look_up, row_key, stored, whole_text, without
+from ledgercast.llm.frames import look_up, row_key, stored, whole_text, without
+from ledgercast.llm.words import sliding, word_pattern
 
 WINDOW = 10
 GRAM = 5
-# Digits, small letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_OF_EITHER_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is made of letters, digits and everything beyond ASCII.
+_WORD = word_pattern("".join(sign for sign in map(chr, range(128)) if not sign.isalnum()))
 _POSITION_BITS = 32
+# Broadcasting the benchmark's fingerprints saves a shuffle of the corpus, so it is done up to some 15 million words.
+_BROADCAST_ALLOWANCE = 8
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
@@ -38,7 +39,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         .groupBy("key")
         .agg(_sorted_union(covered).alias("hit_words"), _sorted_union(F.collect_set("item_ids")).alias("item_ids"))
     )
-    n_words = F.regexp_count(whole_text(), F.lit(_WORD_OF_EITHER_CASE)).cast("long")
+    n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
     counted = docs.select(row_key().alias("key"), n_words.alias("n_words"))
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
     return counted.join(found, "key", "left").select("key.doc_id", "n_words", *lists)
@@ -52,7 +53,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """A row for each occurrence of a benchmark window: ``key``, ``start``, ``length`` and ``item_ids``."""
     windows = stored(_benchmark_windows(benchmark, window, gram), "benchmark-windows")
-    probes = stored(windows.select("fingerprint", "offset", "length").distinct(), "benchmark-fingerprints")
+    probes = stored(windows.select("fingerprint", "offset", "length").distinct(), "benchmark-offsets")
     # Short items are shorter windows, and documents are winnowed once for each of these at most ``window`` lengths.
     lengths = probes.select(F.collect_set("length")).first()[0] or [window]
     marks = F.concat(*(_winnowed(F.col("words"), length, gram) for length in lengths))
@@ -73,8 +74,10 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Data
     )
     start = F.greatest(F.col("position") - F.col("offset"), F.lit(0))
     passage = F.array_join(F.slice("nearby", start - F.col("first") + 1, F.col("length")), " ")
-    extended = look_up(fingerprints, probes, ["fingerprint"], "key")
-    candidates = stored(extended.select("key", start.alias("start"), passage.alias("passage")), "candidate-passages")
+    wanted = stored(probes.select("fingerprint").distinct(), "benchmark-fingerprints")
+    matched = stored(look_up(fingerprints, wanted, ["fingerprint"], "key", allowance=_BROADCAST_ALLOWANCE), "matches")
+    extended = look_up(matched, probes, ["fingerprint"], "key")
+    candidates = extended.select("key", start.alias("start"), passage.alias("passage"))
     return look_up(candidates, windows.select("passage", "length", "item_ids"), ["passage"], "key")
 
 
@@ -88,7 +91,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> DataFram
         .groupBy("words")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
-    mark = F.array_min(_marks(F.col("words"), F.least(F.size("words"), F.lit(gram))))
+    longest_first = (F.when(F.size("words") >= size, _marks(F.col("words"), size)) for size in range(gram, 0, -1))
+    mark = F.array_min(F.coalesce(*longest_first))
     return windows.select(
         F.array_join("words", " ").alias("passage"),
         F.size("words").alias("length"),
@@ -106,24 +110,18 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def _marks(words: Column, gram: Column) -> Column:
+def _marks(words: Column, gram: int) -> Column:
     """Each gram's hash and position in one number, so that the smallest is the leftmost of the smallest hashes."""
-    return F.transform(
-        F.sequence(F.lit(0), F.size(words) - gram),
-        lambda at: F.shiftleft(F.xxhash64(F.slice(words, at + 1, gram)), _POSITION_BITS) + at,
-    )
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    hashes = sliding(word_hashes, gram, lambda left, right: F.xxhash64(left, right))
+    return F.transform(hashes, lambda value, at: F.shiftleft(value, _POSITION_BITS).bitwiseOR(at))
 
 
 def _winnowed(words: Column, length: int, gram: int) -> Column:
     """The distinct marks that are the smallest in some window of ``length`` words."""
     gram = min(gram, length)
-
-    def minima(marks: Column) -> Column:
-        in_window = partial(F.slice, marks, length=length - gram + 1)
-        return F.transform(_positions(F.lit(1), F.size(words) - length + 1), lambda at: F.array_min(in_window(at)))
-
-    kept = F.array_distinct(let(_marks(words, F.lit(gram)), minima))
-    return F.when(F.size(words) >= length, kept).otherwise(F.array())
+    minima = sliding(_marks(words, gram), length - gram + 1, lambda left, right: F.least(left, right))
+    return F.when(F.size(words) >= length, F.array_distinct(minima)).otherwise(F.array())
 
 
 def _fingerprint(mark: Column) -> Column:
