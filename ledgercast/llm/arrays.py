@@ -1,6 +1,6 @@
 """Vectorised work within a task: texts as bytes, word hashes, and runs of values as array columns."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -43,6 +43,18 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES, row_bytes: int = 0) -> Iter
     return (slice(*ends) for ends in pairwise(run_offsets((sizes.cumsum() - sizes) // size).tolist()))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches with a ``text`` column, cut and joined to about ``size`` bytes each."""
+    held = []
+    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        held.append(part)
+        if sum(each.nbytes for each in held) >= size:
+            joined, held = pa.concat_batches(held), []
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     """The bytes of each string; none for null."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgercast.llm.arrays import chunks
-from ledgercast.llm.frames import planned_bytes
+from ledgercast.llm.arrays import gathered
+from ledgercast.llm.frames import map_texts, planned_bytes
 from ledgercast.llm.tokenizing import ID_TYPE, TextEncoder
 
 # Each task leaves one sequence part-filled, so tiny inputs are given to few tasks.
 _MIN_TASK_BYTES = 1 << 19
+# The more text is encoded at once, the fewer of its words are new.
+_ENCODED_AT_ONCE = 32 << 20
 _SEQUENCES_PER_BATCH = 256
 _PIECES = pa.schema(
     dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"), pa.int64())
@@ -116,10 +118,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, packing: Harmon
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = TextEncoder(tokenizer)
-        for batch in batches:
-            for rows in chunks(batch["text"]):
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows])):
-                    yield Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize + 1, ids + end)
+        for batch in gathered(batches, _ENCODED_AT_ONCE):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                yield Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize + 1, ids + end)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = enumerate(packing.pack(documents(batches)), TaskContext.get().partitionId() << 32)
@@ -128,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, packing: Harmon
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     n_tasks = min(planned_bytes(docs) // _MIN_TASK_BYTES + 1, 1 << 30)
     # In a fixed order, a task that is run again makes the very same sequences.
-    return texts.coalesce(n_tasks).sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECES))
+    return map_texts(texts.coalesce(n_tasks).sortWithinPartitions("doc_id", "text"), pack, from_arrow_schema(_PIECES))
 
 
 def padded_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

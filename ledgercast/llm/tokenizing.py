@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,6 @@ from ledgercast.llm.arrays import Ragged, text_bytes
 from ledgercast.sources.storage import Folder
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 700_000
 _WORDS_PER_CALL = 500
 
 
@@ -27,7 +25,7 @@ class TextEncoder:
     """Encodes texts without special tokens, each as little-endian unsigned 32-bit ids.
 
     A vocabulary that marks word ends and drops white space gives a word the same ids wherever it stands. Then each
-    distinct word is encoded once and remembered, which is several times faster. Others encode every text in full.
+    distinct word of a call is encoded only once, which is several times faster. Others encode every text in full.
     """
 
     def __init__(self, definition: str):
@@ -38,7 +36,6 @@ class TextEncoder:
         self._tokenizer.no_padding()
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_word_ends and not len(self._ids(" \t\n\v\f\r"))
-        self._known: dict[str, bytes] = {}
         if self._by_word:
             # No word holds a line break, so as a token of its own it keeps many words apart in a single call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -50,18 +47,17 @@ class TextEncoder:
             return (self._ids(text).tobytes() for text in texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = text_bytes(pa.array(self._word_ids(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices))
+        ids = text_bytes(self._word_ids(coded.dictionary).take(coded.indices))
         return (row.tobytes() for row in Ragged(ids.values, ids.offsets[words.offsets.to_numpy()]).rows())
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        known, separator = self._known, self._tokenizer.token_to_id("\n")
-        for new in batched([word for word in words if word not in known], _WORDS_PER_CALL):
-            ids = self._ids("\n".join(["", *new, ""]))
-            data, breaks = ids.tobytes(), (np.flatnonzero(ids == separator) * ID_TYPE.itemsize).tolist()
-            known.update(zip(new, (data[start + ID_TYPE.itemsize : end] for start, end in zip(breaks, breaks[1:]))))
-        return [known[word] for word in words]
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
+        calls = pc.binary_join(groups, pa.scalar("\n", words.type))
+        ids = np.concatenate([np.empty(0, ID_TYPE), *(self._ids(f"{call}\n") for call in calls.to_pylist())])
+        is_break = ids == self._tokenizer.token_to_id("\n")
+        offsets = np.append(0, np.flatnonzero(is_break) - np.arange(len(words))) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_break])]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
