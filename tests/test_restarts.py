@@ -19,7 +19,7 @@ from ledgercast.queries.shared_sql import HAS_CODES, NEWEST_DETAIL_LINES, SUMMED
 from ledgercast.schema import MODEL_FAMILIES, REVENUE, TARGETS
 from ledgercast.sources.storage import Folder
 from ledgercast.sources.stored_table import Batch
-from ledgercast.sources.tables import read_table, read_tables
+from ledgercast.sources.tables import read_table, read_tables, table_id, table_path
 from ledgercast.streaming.views import DeliveredTotals, ForecastErrors
 from tests.awkward import MOMENTS, NEW_YEAR, frame
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -126,6 +126,17 @@ def test_preparation_counts_rows_quarantines_bad_periods_and_is_redone_only_for_
     assert prepare_panels(lines.where("sheet_row > 0"), str(tmp_path)).panels.version == 2
 
 
+def test_preparation_recognises_its_input_by_the_list_of_files(spark, small_tables, tmp_path):
+    def prepared_version() -> int:
+        lines, input_id = (ask(spark, str(tmp_path), "report_lines") for ask in (read_table, table_id))
+        return prepare_panels(lines, f"{tmp_path}/prepared", input_id=input_id).panels.version
+
+    for version, part in enumerate(["sheet_row < 20", "sheet_row >= 20"], start=1):
+        more = read_table(spark, small_tables, "report_lines").where(part)
+        more.write.parquet(table_path(str(tmp_path), "report_lines"), mode="append")
+        assert prepared_version() == prepared_version() == version
+
+
 def test_the_cycle_resumes_after_its_last_finished_stage(spark, given_tables, tmp_path, monkeypatch):
     lines, lists = read_tables(spark, given_tables, "report_lines", "category_lists")
     arguments = lines, CodeLists(lists), str(tmp_path), TrainingSettings(families=("lasso",))
