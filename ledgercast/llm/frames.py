@@ -12,6 +12,7 @@ from ledgercast.llm.arrays import CHUNK_BYTES
 from ledgercast.sources.storage import work_folder
 
 MAX_BROADCAST_BYTES = 16 << 20
+ROWS_PER_SLICE = 10_000
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -85,16 +86,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def look_up(
     rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str = "inner", allowance: int = 1
 ) -> DataFrame:
-    """Join a stored table with few rows per key to ``rows``, in which a key may be arbitrarily common.
-
-    A small table is broadcast. Otherwise a key's rows are sliced by their ``spread_by`` column, and the table's
-    row is copied to just those slices that exist.
-    """
+    """Join a stored table to ``rows``: by broadcast if it fits, and by ``sliced_join`` if not."""
     if fits_broadcast(table, allowance):
         return rows.join(F.broadcast(table), on, how)
-    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = rows.withColumn("key_slice", F.pmod(F.xxhash64(spread_by), n_slices))
-    copies = sliced.select(*on, "key_slice").distinct().join(table, on)
+    return sliced_join(rows, table, on, spread_by, how)
+
+
+def sliced_join(rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a table with few rows per key to ``rows``, in which a key may be arbitrarily common.
+
+    The keys are counted first. The rows of a popular one are sliced by their ``spread_by`` column, and only its
+    rows of the table are copied, once for each slice.
+    """
+    needed = F.ceil(F.count("*") / ROWS_PER_SLICE).alias("n_slices")
+    popular = broadcast_if_small(stored(rows.groupBy(*on).agg(needed).where("n_slices > 1"), "popular-keys"))
+    rows, table = (side.join(popular, on, "left").fillna(1, ["n_slices"]) for side in (rows, table))
+    sliced = rows.withColumn("key_slice", F.pmod(F.xxhash64(spread_by), "n_slices")).drop("n_slices")
+    copies = table.withColumn("key_slice", F.expr("explode(sequence(0, n_slices - 1))")).drop("n_slices")
     return sliced.join(copies, [*on, "key_slice"], how).drop("key_slice")
 
 

@@ -2,7 +2,7 @@
 
 When a server answers 304, the crawler stores a revisit record without a payload. Its content is that of the latest
 earlier full response for the same page, provided that their validators agree. Finding that response is an as-of
-join, which runs on the records' addresses and dates alone; payloads move only for the revisits that resolve.
+join, which runs on the records' addresses and dates alone. The payloads are joined last, and shuffled once.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.llm.frames import let, look_up, stored
+from ledgercast.llm.frames import let, look_up, sliced_join, stored
 
 # The header fields that a 304 answer may update in a stored response (RFC 9110, section 15.4.5).
 UPDATABLE_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -63,19 +63,23 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     source = F.struct(F.col("visit.page"), F.col("original_date").alias("date"))
 
     responses = captures.where("NOT is_revisit AND visit.page IS NOT NULL AND visit.date IS NOT NULL")
-    response = F.struct("record_id", "payload_digest", "http_headers", "payload")
-    originals = responses.groupBy(F.col("visit").alias("source")).agg(F.max(response).alias("original"))
+    responses = responses.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
+    head = F.struct("record_id", "payload_digest", "http_headers", "place")
+    originals = stored(responses.groupBy(F.col("visit").alias("source")).agg(F.max(head).alias("original")), "heads")
     paired = look_up(dated.withColumn("source", source), originals, ["source"], "record_id", "left").withColumns(
         {"old": _header_list(F.col("original.http_headers")), "new": _header_list(F.col("http_headers"))}
     )
     is_resolved = F.col("outcome") == "resolved"
-    return paired.withColumn("outcome", _outcome()).select(
+    judged = paired.withColumn("outcome", _outcome()).select(
         *("record_id", "url", "visit.date", "outcome"),
         F.col("original.record_id").alias("original_id"),
         "original_date",
         F.when(is_resolved, _updated(F.col("old"), F.col("new"), updatable)).alias("headers"),
-        F.when(is_resolved, F.col("original.payload")).alias("payload"),
+        "original.place",
     )
+    judged = stored(judged, "revisits")
+    resolved = sliced_join(judged.where(is_resolved), responses.select("place", "payload"), ["place"], "record_id")
+    return judged.where(~is_resolved).unionByName(resolved, allowMissingColumns=True).drop("place")
 
 
 def _latest_earlier_responses(captures: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ def given_rows(given_tables) -> list[tuple[int, str]]:
 
 @pytest.fixture
 def no_broadcast(monkeypatch, set_conf):
-    """Treat every table as too large to broadcast."""
+    """Treat every table as too large to broadcast, and a key as popular from 20 rows on."""
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(frames, "ROWS_PER_SLICE", 20)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

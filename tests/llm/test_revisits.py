@@ -115,5 +115,13 @@ def test_the_latest_earlier_response_is_found_across_hours(spark, no_broadcast):
     assert in_order(found.collect()) == in_order(expected)
 
 
+def test_a_much_revisited_response_is_handed_out_by_many_tasks(spark, no_broadcast, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    archives = [response("full", 0, "ETag: 1"), *(revisit(str(n), 1 + n % 3, "ETag: 1") for n in range(2_000))]
+    resolved = resolve_revisits(records_of(spark, archives)).where(F.col("payload") == b"body")
+    loads = [count for _, count in resolved.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2_000 and max(loads) < 700
+
+
 def test_no_records(spark):
     assert resolve_revisits(records_of(spark, [])).collect() == []
