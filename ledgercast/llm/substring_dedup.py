@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import GOLDEN, Ragged, as_lists, chunks, ranges, run_offsets, text_bytes
-from ledgercast.llm.frames import look_up, map_texts, parts_needed, row_key, stored, whole_text
+from ledgercast.llm.frames import look_up, map_texts, parts_needed, row_key, sliced_join, stored, whole_text
 from ledgercast.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 
 MIN_BYTES = 400
@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     """
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("data"))
     spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), min_bytes, max(1, min_bytes * 4 // 5), shard_bytes)
-    marked = texts.join(stored(spans, "repeated-spans"), "key", "left").select("key.doc_id", "data", "spans")
+    marked = texts.join(spans, "key", "left").select("key.doc_id", "data", "spans")
     return map_texts(marked, _cut_out, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")
 
 
@@ -52,44 +52,42 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, choices: int, shard_bytes:
     cut = partial(_segments, min_bytes=min_bytes, choices=choices)
     layout = f"key {key_type}, copies int, start long, length long, anchor long, digest binary, periodic boolean"
     segments = stored(map_texts(texts, cut, layout), "segments")
-    pieces = _shared_segments(texts, segments, max_per_anchor=shard_bytes // (min_bytes + choices))
-
-    crowded = F.col("crowded") & F.lit(choices > 1)
-    shard = F.pmod(F.xxhash64("anchor"), parts_needed(pieces.where(~crowded), F.col("length"), shard_bytes))
-    found = (
-        pieces.where(~crowded)
-        .select(shard.alias("shard"), "digest", "data", "copies")
-        .groupBy("shard")
-        .applyInArrow(lambda rows: _search_shard(rows, min_bytes), f"digest binary, spans {_SPANS}")
-    )
-    overflow = pieces.where(crowded).select(F.col("digest").alias("key"), "data", "copies")
-    if not overflow.isEmpty():
+    uses = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("uses")
+    repeating = segments.groupBy("anchor").agg(uses).where("uses > 1").drop("uses")
+    suspects = stored(sliced_join(segments, repeating, ["anchor"], "key"), "suspect-segments")
+    pieces = _distinct_segments(texts, suspects)
+
+    sizes = pieces.groupBy("anchor").agg((F.sum("length") > shard_bytes).alias("crowded"))
+    crowded = stored(sizes.where(F.col("crowded") & F.lit(choices > 1)), "crowded-anchors")
+    pieces = look_up(pieces, crowded, ["anchor"], "digest", "left")
+    found = _search_shards(pieces.where("crowded IS NULL"), min_bytes, shard_bytes)
+    if not crowded.isEmpty():
+        overflow = stored(pieces.where("crowded").selectExpr("digest AS key", "data", "copies"), "crowded-segments")
         found = found.union(_repeated_spans(overflow, min_bytes, max(1, choices // _NARROWING), shard_bytes))
 
-    found = stored(found.distinct(), "segment-spans")
-    placed = look_up(segments.select("key", F.col("start").alias("shift"), "digest"), found, ["digest"], "key")
+    placed = sliced_join(suspects.selectExpr("key", "start AS shift", "digest"), found.distinct(), ["digest"], "key")
     span = F.struct(*((F.col(name) + F.col("shift")).alias(name) for name in ("start", "end")))
-    return placed.select("key", "shift", F.inline("spans")).groupBy("key").agg(F.collect_set(span).alias("spans"))
+    spans = placed.select("key", "shift", F.inline("spans")).groupBy("key").agg(F.collect_set(span).alias("spans"))
+    return stored(spans, "repeated-spans")
 
 
-def _shared_segments(texts: DataFrame, segments: DataFrame, max_per_anchor: int) -> DataFrame:
-    """Each distinct segment whose anchor repeats, with its bytes and whether it has one copy or at least two."""
-    uses = F.sum(F.col("copies") + F.col("periodic").cast("int"))
-    anchors = (
-        segments.groupBy("anchor")
-        .agg(uses.alias("uses"), (F.count_distinct("digest") > max_per_anchor).alias("crowded"))
-        .where("uses > 1")
-        .drop("uses")
-    )
+def _distinct_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each distinct segment with its bytes, and whether it has one copy or at least two."""
     wanted = (
-        look_up(segments, stored(anchors, "anchors"), ["anchor"], "key")
-        .groupBy("digest", "anchor", "length", "crowded")
+        segments.groupBy("digest", "anchor", "length")
         .agg(F.expr("int(least(sum(copies), 2)) AS copies"), F.min(F.struct("key", "start")).alias("place"))
         .groupBy("place.key")
-        .agg(F.collect_list(F.struct("digest", "anchor", "crowded", "copies", "place.start", "length")).alias("parts"))
+        .agg(F.collect_list(F.struct("digest", "anchor", "copies", "place.start", "length")).alias("parts"))
     )
-    layout = "digest binary, anchor long, crowded boolean, copies int, start long, length long, data binary"
-    return stored(map_texts(texts.join(wanted, "key").select("data", "parts"), _with_bytes, layout), "shared-segments")
+    layout = "digest binary, anchor long, copies int, start long, length long, data binary"
+    return stored(map_texts(texts.join(wanted, "key").select("data", "parts"), _with_bytes, layout), "segment-bytes")
+
+
+def _search_shards(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    shard = F.pmod(F.xxhash64("anchor"), parts_needed(pieces, F.col("length"), shard_bytes))
+    shards = pieces.select(shard.alias("shard"), "digest", "data", "copies").groupBy("shard")
+    found = shards.applyInArrow(lambda rows: _search_shard(rows, min_bytes), f"digest binary, spans {_SPANS}")
+    return stored(found, "segment-spans")
 
 
 def _segments(batches: Iterator[pa.RecordBatch], min_bytes: int, choices: int) -> Iterator[pa.RecordBatch]:
