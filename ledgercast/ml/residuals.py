@@ -14,11 +14,19 @@ from ledgercast.ml.inputs import as_arrays, as_matrix, runs_of
 from ledgercast.ml.settings import Group
 from ledgercast.ml.training_set import ROWS_PER_SHARD, TrainingSet
 from ledgercast.ml.trees import Forest
+from ledgercast.session import session_with
 from ledgercast.sources.storage import RollingTable
 from ledgercast.sources.tables import small_table
 
 # The table is written anew after this many trees. Until then, tasks subtract those trees as they read.
 TREES_PER_REWRITE = 8
+# The table is read hundreds of times with the same simple plan. Each pass must free its shuffle files at once.
+_PASS_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(ROWS_PER_SHARD),
+}
 
 
 class Residuals:
@@ -42,7 +50,8 @@ class Residuals:
         listed = list(zip(numbers, range(0, means.size, n_targets), first_shards, means.tolist(), units.tolist()))
         columns = "group_no int, first_model int, first_shard int, means array<double>, units array<double>"
         residuals = F.expr("transform(labels, (label, at) -> rint((label - means[at]) / units[at]) * units[at])")
-        self._table, self._recent = RollingTable(spark, "residuals"), [Forest.unsplit(means.size, depth)]
+        self._table = RollingTable(session_with(spark, _PASS_SETTINGS), "residuals")
+        self._recent = [Forest.unsplit(means.size, depth)]
         self.rows = self._table.write(
             examples.join(F.broadcast(small_table(spark, listed, columns)), "group_no")
             .withColumn("residuals", residuals)

@@ -16,6 +16,16 @@ SETTINGS = {
 }
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A second session on the same cluster, which differs from ``spark`` only in ``settings``."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if inherited.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("ledgercast").config(map=SETTINGS | (settings or {}))

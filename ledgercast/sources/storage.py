@@ -99,27 +99,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, from which readers take only what they need."""
-    return _write_and_read(rows, work_folder(rows.sparkSession, label), partition_by)
+    return _write_and_read(rows.sparkSession, rows, work_folder(rows.sparkSession, label), partition_by)
 
 
 class RollingTable:
     """An intermediate result that is rewritten many times, in a work folder of its own. Only the newest is kept."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._root, self._version = work_folder(spark, label), 0
+        self._spark, self._root, self._version = spark, work_folder(spark, label), 0
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Store the next version, which may be computed from the one before, and then remove that one."""
         self._version += 1
-        stored = _write_and_read(rows, f"{self._root}/{self._version}")
-        earlier = Folder(rows.sparkSession, f"{self._root}/{self._version - 1}")
+        stored = _write_and_read(self._spark, rows, f"{self._root}/{self._version}")
+        earlier = Folder(self._spark, f"{self._root}/{self._version - 1}")
         earlier._files.delete(earlier._path, True)
         return stored
 
 
-def _write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def path_below(spark: SparkSession, folder: str) -> Column:
