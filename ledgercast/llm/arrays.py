@@ -43,16 +43,16 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES, row_bytes: int = 0) -> Iter
     return (slice(*ends) for ends in pairwise(run_offsets((sizes.cumsum() - sizes) // size).tolist()))
 
 
-def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Batches with a ``text`` column, cut and joined to about ``size`` bytes each."""
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Batches with a ``text`` column as tables of about ``size`` bytes, made of small chunks."""
     held = []
     for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         held.append(part)
         if sum(each.nbytes for each in held) >= size:
-            joined, held = pa.concat_batches(held), []
-            yield joined
+            yield pa.Table.from_batches(held)
+            held = []
     if held:
-        yield pa.concat_batches(held)
+        yield pa.Table.from_batches(held)
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> Ragged:

@@ -52,13 +52,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def map_texts(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for rows with whole texts.
+def limit_batches(spark: SparkSession) -> None:
+    """Make the batches that go to Python small, unless the session sets their size.
 
-    A batch is held several times over outside the JVM's heap, so unless the session sets their size, it is made small.
+    A batch of texts is held several times over, and all of that outside the JVM's heap.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+
+def map_texts(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts."""
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

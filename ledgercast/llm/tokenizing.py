@@ -40,15 +40,19 @@ class TextEncoder:
             # No word holds a line break, so as a token of its own it keeps many words apart in a single call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text; none for null."""
+    def encode(self, texts: pa.ChunkedArray) -> Iterator[bytes]:
+        """The ids of each text; none for null. Only one chunk at a time is held as words or as ids."""
         texts = texts.fill_null("")
         if not self._by_word:
-            return (self._ids(text).tobytes() for text in texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = text_bytes(self._word_ids(coded.dictionary).take(coded.indices))
-        return (row.tobytes() for row in Ragged(ids.values, ids.offsets[words.offsets.to_numpy()]).rows())
+            yield from (self._ids(text.as_py()).tobytes() for text in texts)
+            return
+        split = map(pc.ascii_split_whitespace, texts.chunks)
+        offsets, coded = zip(*((words.offsets.to_numpy(), words.flatten().dictionary_encode()) for words in split))
+        coded = pa.chunked_array(coded).unify_dictionaries()
+        word_ids = self._word_ids(coded.chunk(0).dictionary)
+        for first_words, words in zip(offsets, coded.chunks):
+            ids = text_bytes(word_ids.take(words.indices))
+            yield from (row.tobytes() for row in Ragged(ids.values, ids.offsets[first_words]).rows())
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
