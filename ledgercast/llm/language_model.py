@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import chunks
+from ledgercast.llm.frames import map_texts
 from ledgercast.llm.ngram_counts import SHARD_BYTES, WORDS, CountTables, Table, count_ngrams, histories, token_stream
 from ledgercast.sources.storage import Folder
 
@@ -80,7 +81,7 @@ class KneserNeyModel:
                     yield pa.record_batch({"doc_id": batch["doc_id"][rows]} | model._text_sums(batch["text"][rows]))
 
         layout = "doc_id long, n_tokens long, n_known long, unigram_log10_prob double, log10_prob double"
-        scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score_batches, layout)
+        scored = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), score_batches, layout)
         return scored.withColumn("perplexity", F.pow(10, -F.col("log10_prob") / F.col("n_tokens")))
 
     def discounts(self, order: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgercast.llm.arrays import GOLDEN, Ragged, as_lists, chunks, flattened, mixed, run_offsets, word_hashes
-from ledgercast.llm.frames import parts_needed, stored, whole_text
+from ledgercast.llm.frames import map_texts, parts_needed, stored, whole_text
 from ledgercast.llm.hash_arrays import HashArrays
 
 SHARD_BYTES = 4 << 20
@@ -122,11 +122,11 @@ def count_ngrams(docs: DataFrame, folder: str, order: int, shard_bytes: int) ->
     texts = docs.select("text")
     n_shards = parts_needed(texts, F.octet_length(whole_text()) + 1, shard_bytes)
     counter = _Counter(CountTables(folder, order, (n_shards - 1).bit_length()))
-    results = [counter.merged(texts.mapInArrow(counter.word_sums, counter.layout), UNIGRAMS.order)]
+    results = [counter.merged(map_texts(texts, counter.word_sums, counter.layout), UNIGRAMS.order)]
 
     counter = _Counter(replace(counter.tables, n_tokens=int(_tallies(results, order)[0, :, 1].sum())))
     for wave in range(1 << counter.tables.wave_bits):
-        results.append(counter.merged(texts.mapInArrow(partial(counter.gram_sums, wave=wave), counter.layout), order))
+        results.append(counter.merged(map_texts(texts, partial(counter.gram_sums, wave=wave), counter.layout), order))
     results.append(counter.merged(reduce(DataFrame.union, results).where("kind = 'grams'"), UNIGRAMS.order))
     return counter.tables, _tallies(results, order)
 
