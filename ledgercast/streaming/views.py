@@ -1,13 +1,13 @@
 """Stored summaries that streams keep current. No row is too late, and the order of arrival doesn't matter.
 
-Each is a streaming aggregation in update mode, so rows are summed on the map side and only changed groups are
+Most are a streaming aggregation in update mode, so rows are summed on the map side and only changed groups are
 written. Where a result can't be one aggregation, it is derived from the stored sums, again only where a batch
 has changed them.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from ledgercast.operators.cleaning import is_total_line, on_report_paths, with_p
 from ledgercast.operators.forecasts import of_targets, value_of_target, with_target_month
 from ledgercast.operators.panel import dated_lines, reported_since
 from ledgercast.schema import DELIVERY, PANEL_KEY, REVENUE, SERIES, TARGETS
-from ledgercast.sources.storage import checkpointed
+from ledgercast.sources.storage import RollingTable, checkpointed
 from ledgercast.sources.stored_table import Batch, StoredTable
 from ledgercast.streaming import sinks
 
@@ -176,38 +176,81 @@ class PlanAttainment(DerivedView):
         )
 
 
-class ForecastErrors(DerivedView):
+class ForecastErrors:
     """Each standing forecast's error, kept current as actuals follow it and newer exports replace it.
 
-    Both streams feed one aggregation. Unlike a stream-stream join, that needs no time limit and no state per
-    input row, and it can revise what it has already put out.
+    A stored row holds one month of one series: its actuals, and the newest export and the error of each forecast
+    made for it, of which there is one per model, target and horizon. A batch is summed up in the same form and
+    merged into the rows that it touches. The stream thus keeps no state of its own and needs no time limit.
     """
 
-    VIEW_KEY = (*SERIES, "origin_date", "model_type", "feature_forecasted", "window_prediction")
-    SUM_KEY = (*VIEW_KEY, "target_month")
+    KEY = (*SERIES, "target_month")
+    _FORECAST = ("origin_date", "window_prediction", "model_type", "feature_forecasted")
 
-    def summarize(self, exports: DataFrame, actuals: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str):
+        self._months = StoredTable(spark, f"{folder}/months", key=self.KEY)
+        self._checkpoint = f"{folder}/months-checkpoint"
+
+    def start(self, exports: DataFrame, actuals: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the stream, or resume it where it stopped."""
         sales = dated_lines(actuals).select(*SERIES, F.col("month_start").alias("target_month"), *TARGETS)
+        both = with_target_month(of_targets(exports)).unionByName(sales, allowMissingColumns=True)
+        needed = both.select(*self.KEY, *self._FORECAST, "exported_at", "forecast", *TARGETS)
+        arrived = RollingTable(self._months.spark, "arrived-months")
+
+        def apply(rows: DataFrame, batch: Batch) -> None:
+            if not self._months.has_applied(batch):
+                self._months.upsert(self._merged(arrived.write(self._summarized(rows))), batch)
+
+        return sinks.for_each_batch(needed, apply, self._checkpoint, every)
+
+    def read(self) -> DataFrame:
+        """A forecast that still waits for actuals, or that a blank export has withdrawn, is left out."""
         return (
-            with_target_month(of_targets(exports))
-            .unionByName(sales, allowMissingColumns=True)
-            .groupBy(*self.SUM_KEY)
-            .agg(F.max_by(null_if_missing("forecast"), "exported_at").alias("forecast"), *totals(TARGETS))
+            self._months.read()
+            .select(*self.KEY, *TARGETS, F.inline(F.arrays_zip("forecasts", "errors")))
+            .where(F.col("errors").isNotNull())
+            .select("*", "forecasts.*")
+            .withColumns({"actual": value_of_target(), "forecast_error": F.round("errors", 4)})
+            .select(
+                *(*SERIES, "origin_date", "model_type", "feature_forecasted", "window_prediction", "target_month"),
+                *("forecast", "actual", "forecast_error"),
+            )
         )
 
-    def derive(self, changed: DataFrame) -> DataFrame:
-        """A series' month has one row of actuals, which has no origin, and one row per forecast made for it."""
-        cell = [*SERIES, "target_month"]
-        is_actual, same_cell = F.col("origin_date").isNull(), Window.partitionBy(*cell)
-        paired = (
-            self._sums.lookup(changed.select(*cell))
-            .withColumns({name: F.max(F.when(is_actual, F.col(name))).over(same_cell) for name in TARGETS})
-            .withColumn("actual", value_of_target())
-            .where(F.col("actual").isNotNull())
+    def _summarized(self, rows: DataFrame) -> DataFrame:
+        """A batch in the stored form, without errors yet. Actuals have no origin; a month without any has nulls."""
+        is_actual = F.col("origin_date").isNull()
+        newest = F.max_by(null_if_missing("forecast"), "exported_at").alias("forecast")
+        entry = F.struct(*self._FORECAST, "exported_at", "forecast")
+        return (
+            rows.dropna(subset=self.KEY)
+            .groupBy(*self.KEY, *self._FORECAST)
+            .agg(F.max("exported_at").alias("exported_at"), newest, *totals(TARGETS))
+            .repartition(*self.KEY)
+            .groupBy(*self.KEY)
+            .agg(
+                *(F.max(F.when(is_actual, F.col(name))).alias(name) for name in TARGETS),
+                F.collect_list(F.when(~is_actual, entry)).alias("forecasts"),
+            )
         )
-        error = F.round(F.col("forecast") - F.col("actual"), 4).alias("forecast_error")
-        return paired.select(*self.SUM_KEY, "forecast", "actual", error)
 
-    def read(self) -> DataFrame:
-        """A forecast that a blank export has withdrawn is stored as null, and left out here."""
-        return super().read().where(F.col("forecast").isNotNull())
+    def _merged(self, months: DataFrame) -> DataFrame:
+        """Add what is stored for the same months, keep each forecast's newest export, and work out the errors."""
+        if self._months.exists():
+            stored = self._months.lookup(months.select(*self.KEY))
+            together = "concat(old.forecasts, new.forecasts), old.forecasts, new.forecasts"
+            superseded = " AND ".join(f"own.{name} <=> get(forecasts, at + 1).{name}" for name in self._FORECAST[::-1])
+            months = (
+                months.alias("new")
+                .join(stored.alias("old").hint("merge"), list(self.KEY), "left")
+                .selectExpr(
+                    *self.KEY,
+                    *(f"coalesce(old.{name} + new.{name}, old.{name}, new.{name}) AS {name}" for name in TARGETS),
+                    f"sort_array(coalesce({together})) AS forecasts",
+                )
+                .withColumn("forecasts", F.expr(f"filter(forecasts, (own, at) -> NOT ({superseded}))"))
+            )
+        actual = " ".join(f"WHEN '{name}' THEN {name}" for name in TARGETS)
+        error = f"own.forecast - CASE own.feature_forecasted {actual} END"
+        return months.withColumn("errors", F.expr(f"transform(forecasts, own -> {error})"))

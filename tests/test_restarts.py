@@ -114,6 +114,25 @@ def test_forecast_errors_follow_late_actuals_and_newer_exports(spark, tmp_path):
     assert errors_after({2: None}, []) == []
 
 
+def test_forecast_errors_keep_no_stream_state_and_revise_one_forecast_among_many(spark, tmp_path):
+    series = {"country": "US", "ship_to_party": "c", "material": "m"}
+    exports = [
+        series
+        | {"origin_date": date(2020, 6 - horizon, 1), "window_prediction": horizon, "model_type": family}
+        | {"feature_forecasted": "new_cogs", "exported_at": MOMENTS[1], "forecast": 10.0}
+        for horizon in (1, 2, 3)
+        for family in ("gbm", "lasso")
+    ]
+    newer, older = exports[0] | {"exported_at": MOMENTS[2]}, exports[5] | {"exported_at": MOMENTS[0]}
+    sale, job = series | {"file_date": "20200615", "new_cogs": 4.0}, ForecastErrors(spark, f"{tmp_path}/job")
+    for arriving in (exports, [newer | {"forecast": 20.0}, older | {"forecast": 99.0}]):
+        arrivals = {"forecast_long": arriving, "pl_actuals": [sale]}
+        stream = job.start(*(land(frame(spark, name, rows), tmp_path / name) for name, rows in arrivals.items()))
+        stream.awaitTermination()
+        assert not stream.lastProgress.stateOperators
+    assert sorted(rows_of(job.read(), "forecast", "forecast_error")) == [(10.0, 2.0)] * 5 + [(20.0, 12.0)]
+
+
 def test_preparation_counts_rows_quarantines_bad_periods_and_is_redone_only_for_new_input(spark, tmp_path):
     line = {"file_path": "US/Actuals/a", "uploaded_at": NEW_YEAR, "fiscal_year_period": "1.202"}
     line |= {"ship_to_party": "007", "material": "m"}
